@@ -1,0 +1,210 @@
+"""The command line: one command for each stage, and for the upkeep of tables."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from lauter.lake import BREWERIES, Dataset, Lake, Policy
+from lauter.plans import daily, maintenance, promote, status
+from lauter.plans.bronze import LoadReport, SchemaRule, load_bronze
+from lauter.plans.ingest import FetchLog, fetch, ingest
+from lauter.session import build_session, small_frame
+from lauter.sources.inputs import read_input
+from lauter.sources.load_log import VersionError
+from lauter.sources.schema_check import SchemaMismatch
+from lauter.sources.versioned import VersionedTable
+from lauter.streaming.layers import raw_to_bronze
+
+SHOWN_LINES = 10_000
+
+log = logging.getLogger(__name__)
+
+
+class JobFailed(Exception):
+    """A job couldn't do what it was asked, for a reason that needs no stack trace."""
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 0 only if it did all of its work."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    dataset = Dataset(*[getattr(options, field.name) for field in fields(Dataset)])
+    try:
+        options.job(Lake(build_session(), options.root, dataset), options)
+    except (JobFailed, FileNotFoundError, SchemaMismatch, VersionError) as failure:
+        log.error("%s", failure)
+        return 1
+    return 0
+
+
+def _ingest(lake: Lake, options: argparse.Namespace) -> None:
+    """Fetch one date's listings and land them in the raw layer."""
+    fetched = _fetch_log(lake, options)
+    ingest(lake, fetched.runs, fetched.responses, [options.date])
+    _require_landed(lake, options.date)
+
+
+def _bronze(lake: Lake, options: argparse.Namespace) -> None:
+    """Append one date's raw extract to bronze."""
+    _require_accepted(load_bronze(lake, [options.date], options.schema))
+
+
+def _silver(lake: Lake, options: argparse.Namespace) -> None:
+    """Promote new bronze loads to silver."""
+    promote.load_silver(lake, options.policy, evolve=options.schema is SchemaRule.EVOLVING)
+
+
+def _gold(lake: Lake, options: argparse.Namespace) -> None:
+    """Count new silver loads into gold, and show the first groups."""
+    promote.load_gold(lake, options.policy)
+    _show(promote.preview_gold(lake, options.policy))
+
+
+def _run(lake: Lake, options: argparse.Namespace) -> None:
+    """Take one date from the web service to gold, and show the first groups."""
+    fetched = _fetch_log(lake, options)
+    report = daily.run_daily(
+        lake, fetched.runs, fetched.responses, [options.date], [options.policy], options.schema
+    )
+    _require_landed(lake, options.date)
+    _require_accepted(report)
+    _show(promote.preview_gold(lake, options.policy))
+
+
+def _backfill(lake: Lake, options: argparse.Namespace) -> None:
+    """Take every landed date that some table lacks to gold."""
+    _require_accepted(daily.backfill(lake, options.schema))
+
+
+def _watch(lake: Lake, options: argparse.Namespace) -> None:
+    """Load raw files into bronze one by one as they land, instead of date by date."""
+    raw_to_bronze(lake, every=options.every).awaitTermination()
+
+
+def _status(lake: Lake, options: argparse.Namespace) -> None:
+    """Count the rows and ids of every load in bronze, silver and gold."""
+    _show(status.layer_status(lake, options.policy).orderBy("load_version", "layer"))
+
+
+def _history(lake: Lake, options: argparse.Namespace) -> None:
+    """List a table's versions."""
+    _show(_table(lake, options).history())
+
+
+def _restore(lake: Lake, options: argparse.Namespace) -> None:
+    """Make an earlier version of a table its current one."""
+    _table(lake, options).restore(options.version)
+
+
+def _repair(lake: Lake, options: argparse.Namespace) -> None:
+    """Drop the loads that were appended to a table twice."""
+    _show(status.repair_report(_table(lake, options)).orderBy("load_version"))
+
+
+def _compact(lake: Lake, options: argparse.Namespace) -> None:
+    """Rewrite a table's small files into few."""
+    maintenance.compact(_table(lake, options))
+
+
+def _expire(lake: Lake, options: argparse.Namespace) -> None:
+    """Expire a table's older versions, and print the folders that it no longer needs."""
+    for folder in _table(lake, options).expire(options.keep).reclaimable:
+        print(folder)
+
+
+def _fetch_log(lake: Lake, options: argparse.Namespace) -> FetchLog:
+    if bool(options.source) == bool(options.recorded):
+        raise JobFailed("Give either --source or --recorded")
+    if options.recorded:
+        tables = ("extract_runs", "page_responses")
+        return FetchLog(*[read_input(lake.spark, options.recorded, name) for name in tables])
+    sources = small_frame(lake.spark, options.source, "source_id bigint, url string")
+    return fetch(lake, sources, options.date)
+
+
+def _table(lake: Lake, options: argparse.Namespace) -> VersionedTable:
+    layer, _, name = options.table.partition("/")
+    table = lake.table(layer, name or lake.dataset.name)
+    if table.head is None:
+        raise JobFailed(f"There is no table at {table.path}")
+    return table
+
+
+def _require_landed(lake: Lake, day: date) -> None:
+    if day not in lake.raw.days():
+        raise JobFailed(f"Nothing landed for {day}; see {lake.path('audit', 'runs')}")
+
+
+def _require_accepted(report: LoadReport) -> None:
+    if report.rejected:
+        raise JobFailed(f"Bronze rejected {', '.join(map(str, report.rejected))}")
+
+
+def _show(frame: DataFrame) -> None:
+    frame.show(SHOWN_LINES, truncate=False)
+
+
+def _column_list(text: str) -> tuple[str, ...]:
+    return tuple(filter(None, text.split(",")))
+
+
+def _numbered_url(text: str) -> tuple[int, str]:
+    number, _, url = text.partition("=")
+    return int(number), url
+
+
+OPTIONS = {
+    "--date": {"type": date.fromisoformat, "required": True, "help": "the extraction date"},
+    "--source": {
+        "type": _numbered_url,
+        "action": "append",
+        "metavar": "ID=URL",
+        "help": "a listing to fetch; can be repeated",
+    },
+    "--recorded": {"metavar": "DIR", "help": "take the runs and pages from stored logs instead"},
+    "--schema": {"type": SchemaRule, "choices": list(SchemaRule), "default": SchemaRule.EVOLVING},
+    "--policy": {"type": Policy, "choices": list(Policy), "default": Policy.CURRENT},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},
+    "--version": {"type": int, "required": True},
+    "--keep": {"type": int, "required": True, "help": "how many of the newest versions to keep"},
+    "table": {"help": "LAYER, or LAYER/NAME for another table than the dataset's own"},
+}
+
+COMMANDS: dict[str, tuple[Callable[[Lake, argparse.Namespace], None], list[str]]] = {
+    "run": (_run, ["--date", "--source", "--recorded", "--schema", "--policy"]),
+    "ingest": (_ingest, ["--date", "--source", "--recorded"]),
+    "bronze": (_bronze, ["--date", "--schema"]),
+    "silver": (_silver, ["--schema", "--policy"]),
+    "gold": (_gold, ["--policy"]),
+    "backfill": (_backfill, ["--schema"]),
+    "watch": (_watch, ["--every"]),
+    "status": (_status, ["--policy"]),
+    "history": (_history, ["table"]),
+    "restore": (_restore, ["table", "--version"]),
+    "repair": (_repair, ["table"]),
+    "compact": (_compact, ["table"]),
+    "expire": (_expire, ["table", "--keep"]),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("root", help="the path or URI of the lake")
+    dataset = lake.add_argument_group("dataset, if it isn't the brewery listing")
+    dataset.add_argument("--name", default=BREWERIES.name)
+    dataset.add_argument("--partition-by", type=_column_list, default=BREWERIES.partition_by)
+    dataset.add_argument("--group-by", type=_column_list, default=BREWERIES.group_by)
+    dataset.add_argument("--counted", default=BREWERIES.counted)
+
+    parser = argparse.ArgumentParser(prog="lauter", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (job, option_names) in COMMANDS.items():
+        command = commands.add_parser(name, parents=[lake], help=job.__doc__)
+        command.set_defaults(job=job)
+        for option in option_names:
+            command.add_argument(option, **OPTIONS[option])
+    return parser

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from lauter.functions.payloads import json_record_texts, record_count
 from lauter.lake import Lake
 from lauter.operators.latest import latest_rows
-from lauter.operators.paging import is_answered, last_responses, run_outcomes, within_plans
+from lauter.operators.paging import (
+    PAGE_KEY,
+    is_answered,
+    last_responses,
+    run_outcomes,
+    within_plans,
+)
 from lauter.operators.skew import spread_join
 from lauter.sources.landing import EXTRACT_KEY
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
@@ -77,6 +83,7 @@ def ingest(
     A run lands whole or not at all, and replaces only its own source and date. The outcome of
     every run, with the cause of each `failure`, is added to the table `audit/runs` and returned.
     """
+    responses = responses.select("response_id", *PAGE_KEY, "status", "body")
     if days is not None:
         runs = runs.where(F.col("extracted_at").isin(list(days)))
         wanted = runs.select("run_id")

@@ -16,11 +16,12 @@ from lauter.sources.versioned import (
 )
 
 PARTITIONS_PER_STATEMENT = 500
+PATH_IS_NO_PATTERN = {"__globPaths__": "false"}
 
 
 def save_named(frame: DataFrame, name: str, path: str, mode: str | None = None) -> None:
     """Store `frame` as plain Parquet at `path` and register it as the table `name`."""
-    frame.write.saveAsTable(_sql_name(name), format="parquet", mode=mode, path=path)
+    frame.write.options(**PATH_IS_NO_PATTERN).saveAsTable(_sql_name(name), "parquet", mode, path=path)
 
 
 class PublishedTable(VersionedTable):

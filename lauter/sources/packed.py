@@ -32,19 +32,21 @@ def unpack_files(files: DataFrame, root: str) -> None:
     Spark's writers choose their own file names, so the tasks use Arrow's file systems: local or
     mounted disks, HDFS, S3 and GCS. A task that runs again writes the same bytes again.
     """
-    target = Folder(files.sparkSession, root).path.removeprefix("file:").replace("s3a://", "s3://")
+    folder = Folder(files.sparkSession, root)
+    folder.make()
+    target = folder.path.removeprefix("file:").replace("s3a://", "s3://")
 
     def write(batches):
         from pyarrow.fs import FileSystem
 
         storage, base = FileSystem.from_uri(target)
-        folders = set()
+        parents = set()
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                folder = f"{base}/{path}".rpartition("/")[0]
-                if folder not in folders:
-                    storage.create_dir(folder)
-                    folders.add(folder)
+                parent = f"{base}/{path}".rpartition("/")[0]
+                if parent not in parents:
+                    storage.create_dir(parent)
+                    parents.add(parent)
                 with storage.open_output_stream(f"{base}/{path}", compression=None) as output:
                     output.write(content.as_buffer())
             yield batch.select(["path"])

@@ -9,20 +9,24 @@ from lauter.functions.names import column
 from lauter.session import preferring
 from lauter.sources.storage import Folder
 
-
-def clustered(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together, so that a write makes few, large files.
-
-    A rebalance, unlike a repartition, lets Spark spread a dominant value over many tasks.
-    """
-    return frame.hint("rebalance", *map(column, partition_by)) if partition_by else frame
+# Spark would give a small load to one task, which then opens the files of all partitions in turn.
+ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def write_parquet(
     frame: DataFrame, path: str, mode: str | None = None, partition_by: Sequence[str] = ()
 ) -> None:
-    """Write under one of Spark's save modes. With no mode, an existing dataset is an error."""
-    clustered(frame, partition_by).write.parquet(path, mode, list(partition_by) or None)
+    """Write under one of Spark's save modes. With no mode, an existing dataset is an error.
+
+    Each partition's rows are brought together first, which makes few, large files. That is done by
+    a rebalance, under which Spark still spreads a dominant value over many tasks.
+    """
+    if not partition_by:
+        frame.write.parquet(path, mode)
+        return
+    with preferring(frame.sparkSession, ALL_CORES_WRITE):
+        clustered = frame.hint("rebalance", *map(column, partition_by))
+        clustered.write.parquet(path, mode, list(partition_by))
 
 
 def read_parquet(

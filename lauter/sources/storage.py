@@ -32,6 +32,10 @@ class Folder:
         """Whether the folder, or `name` within it, exists."""
         return self._files.exists(self._at(name))
 
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._at(""))
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a file pattern."""
         found = self._files.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}"))

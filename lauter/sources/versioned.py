@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from lauter.functions.names import column, quoted, sql_text
 from lauter.session import empty_frame, small_frame
 from lauter.sources.load_log import Commit, LoadLog
-from lauter.sources.parquet import clustered
+from lauter.sources.parquet import write_parquet
 from lauter.sources.schema_check import SchemaMismatch, aligned, fitted_schema
 from lauter.sources.storage import Folder, OwnFolder
 
@@ -299,8 +299,9 @@ class VersionedTable:
         folder = OwnFolder(self.data, f"{WRITE_ID}=")
         rows = aligned(stamped, schema, LOAD_VERSION)
         if partition_by and cluster:
-            rows = clustered(rows, [LOAD_VERSION, *partition_by])
-        rows.write.partitionBy(LOAD_VERSION, *partition_by).parquet(folder.path)
+            write_parquet(rows, folder.path, partition_by=[LOAD_VERSION, *partition_by])
+        else:
+            rows.write.parquet(folder.path, partitionBy=[LOAD_VERSION, *partition_by])
         self._own_folders[folder.token] = folder
 
         written: dict[int, list[str]] = {}
