@@ -8,11 +8,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from lauter.frames import small_frame
 from lauter.lake import BREWERIES, Dataset, Lake, Policy
-from lauter.plans import daily, maintenance, promote, status
+from lauter.plans import daily, maintenance, promote, status, versions
 from lauter.plans.bronze import LoadReport, SchemaRule, load_bronze
 from lauter.plans.ingest import FetchLog, fetch, ingest
-from lauter.session import build_session, small_frame
+from lauter.session import build_session
 from lauter.sources.inputs import read_input
 from lauter.sources.load_log import VersionError
 from lauter.sources.schema_check import SchemaMismatch
@@ -92,7 +93,7 @@ def _status(lake: Lake, options: argparse.Namespace) -> None:
 
 def _history(lake: Lake, options: argparse.Namespace) -> None:
     """List a table's versions."""
-    _show(_table(lake, options).history())
+    _show(versions.history(_table(lake, options)))
 
 
 def _restore(lake: Lake, options: argparse.Namespace) -> None:
@@ -102,7 +103,7 @@ def _restore(lake: Lake, options: argparse.Namespace) -> None:
 
 def _repair(lake: Lake, options: argparse.Namespace) -> None:
     """Drop the loads that were appended to a table twice."""
-    _show(status.repair_report(_table(lake, options)).orderBy("load_version"))
+    _show(maintenance.repair(_table(lake, options)).orderBy("load_version"))
 
 
 def _compact(lake: Lake, options: argparse.Namespace) -> None:

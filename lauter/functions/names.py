@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 
 def quoted(name: str) -> str:
@@ -16,6 +17,13 @@ def column(name: str | Column) -> Column:
     return F.col(quoted(name)) if isinstance(name, str) else name
 
 
+def comparable(field: StructField) -> Column:
+    """A column in a form that can be hashed and grouped: as JSON if it holds maps or variants."""
+    value, type_name = column(field.name), field.dataType.simpleString()
+    is_opaque = "map<" in type_name or "variant" in type_name
+    return F.to_json(value).alias(field.name) if is_opaque else value
+
+
 def sql_text(value: str) -> str:
     """`value` as a SQL string literal, with all punctuation escaped."""
     return "'" + "".join(c if c.isalnum() else f"\\U{ord(c):08x}" for c in value) + "'"

@@ -13,6 +13,7 @@ from lauter.models import naive_bayes
 from lauter.operators.duplicates import MIN_PHONE_DIGITS
 from lauter.operators.latest import current_listings
 from lauter.operators.skew import spread_join
+from lauter.sources.scratch import materialize
 
 SMOOTHING = 4.0
 UNDECIDED = 0.5
@@ -30,15 +31,14 @@ def compare(pairs: DataFrame, listings: DataFrame) -> DataFrame:
         *[folded(name).alias(name) for name in texts],
         F.when(is_real_phone, phone).alias("phone"),
         F.when(geo.is_located(), geo.position()).alias("at"),
-    )
+    ).alias("profile")
     queued = pairs.select(F.explode(F.array("left_id", "right_id")).alias("id")).distinct()
     current = current_listings(listings, *texts, "phone", "latitude", "longitude")
-    profiles = current.join(queued, "id").select("id", profile)
+    profiles = materialize(current.join(queued, "id").select("id", profile), "profiles")
     for side in ("left", "right"):
         pairs = spread_join(pairs, profiles.toDF(f"{side}_id", side), [f"{side}_id"], "review_id")
-    return pairs.withColumn("features", _agreements(F.col("left"), F.col("right"))).drop(
-        "left", "right"
-    )
+    features = _agreements(F.col("left"), F.col("right"))
+    return pairs.withColumn("features", features).drop("left", "right")
 
 
 def _agreements(left: Column, right: Column) -> Column:
@@ -50,7 +50,8 @@ def _agreements(left: Column, right: Column) -> Column:
         for name in ("city", "postal_code", "website_url", "brewery_type", "phone")
     }
     for name in ("name", "street"):
-        agreement[name] = grade(F.levenshtein(left[name], right[name], EDIT_GRADES[-1]), EDIT_GRADES)
+        edits = F.levenshtein(left[name], right[name], EDIT_GRADES[-1])
+        agreement[name] = grade(edits, EDIT_GRADES)
     agreement["at"] = grade(geo.distance_m(left["at"], right["at"]), DISTANCE_GRADES_M)
     return F.array(
         *[
@@ -69,7 +70,7 @@ def train(compared: DataFrame) -> DataFrame:
 
 
 def score(compared: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `score`, the chance of being one business, to compared pairs with a unique `review_id`."""
+    """Add `score`, the chance of being one business, to pairs with a unique `review_id`."""
     scored = naive_bayes.with_chances(compared, "review_id", model)
     chance = F.zeroifnull(F.try_element_at(F.map_from_entries("chances"), F.lit(True)))
     known = F.when(F.col("chances").isNotNull(), chance).otherwise(UNDECIDED)

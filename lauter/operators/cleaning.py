@@ -6,40 +6,40 @@ from pyspark.sql import functions as F
 from lauter.functions.geo import is_located
 from lauter.functions.text import folded, is_blank, names_that_apply, trimmed
 from lauter.operators.skew import spread_join
+from lauter.sources.scratch import materialize
 
 
-def with_known_country(rows: DataFrame, aliases: DataFrame, spread_by: str = "id") -> DataFrame:
-    """Add `known_country`: the proper name for the spelling in `country`, or null if it has none."""
+def with_known_country(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add `known_country`: the proper name for the spelling in `country`, if it has one."""
     spelt = rows.withColumn("spelling", F.lower(F.trim("country")))
     names = aliases.select("spelling", F.col("country").alias("known_country"))
-    return spread_join(spelt, names, ["spelling"], spread_by, "left").drop("spelling")
+    return spread_join(spelt, names, ["spelling"], how="left").drop("spelling")
 
 
-def with_proper_country(rows: DataFrame, aliases: DataFrame, spread_by: str = "id") -> DataFrame:
+def with_proper_country(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace each known spelling in `country` by its proper name, and leave the others."""
-    known = with_known_country(rows, aliases, spread_by)
+    known = with_known_country(rows, aliases)
     return known.withColumn("country", F.coalesce("known_country", "country")).drop("known_country")
 
 
 def cleaned(listings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The same rows with trimmed texts, lower-case types, proper countries and real coordinates."""
+    """The rows with trimmed texts, lower-case types, proper countries and real coordinates."""
     tidy = listings.withColumns(
         {name: trimmed(name) for name in ("id", "name", "city", "country")}
         | {name: F.when(is_located(), F.col(name)) for name in ("longitude", "latitude")}
         | {"brewery_type": folded("brewery_type")}
     )
-    return with_proper_country(tidy, aliases, "record_no")
+    return with_proper_country(tidy, aliases)
 
 
-def with_reasons(listings: DataFrame) -> DataFrame:
-    """One row per delivered record, with the rules that it breaks in `reasons`; empty if none."""
+def broken_rules(listings: DataFrame) -> DataFrame:
+    """The `record_no` of each record that breaks a rule, once, with those rules as `reasons`."""
     repeats = (
         listings.where(~is_blank("id"))
         .groupBy("extracted_at", "id")
         .agg(F.min("record_no").alias("first_no"), F.max("record_no").alias("last_no"))
         .where(F.col("first_no") < F.col("last_no"))
     )
-    records = listings.dropDuplicates(["record_no"])
     has_coordinates = F.col("latitude").isNotNull() | F.col("longitude").isNotNull()
     rules = {
         "no_id": is_blank("id"),
@@ -48,5 +48,10 @@ def with_reasons(listings: DataFrame) -> DataFrame:
         "bad_coordinates": has_coordinates & ~is_located(),
         "repeated_id": F.col("record_no") < F.col("last_no"),
     }
-    judged = spread_join(records, repeats, ["extracted_at", "id"], "record_no", "left")
-    return judged.select(*listings.columns, names_that_apply(rules).alias("reasons"))
+    key = ["extracted_at", "id"]
+    return (
+        spread_join(listings, materialize(repeats, "repeated-ids"), key, "record_no", "left")
+        .select("record_no", names_that_apply(rules).alias("reasons"))
+        .where(F.col("reasons") != "")
+        .distinct()
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.skew import spread_join
-from lauter.session import materialize
+from lauter.sources.scratch import materialize
 
 # The code that tasks run travels with them, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.session import small_frame
+from lauter.frames import small_frame
 
 
 def distinct_dates(frame: DataFrame, day: Column | str = "extracted_at") -> list[date]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lauter.functions import geo
 from lauter.operators.components import connected_components
 from lauter.operators.skew import spread_join
-from lauter.session import materialize
+from lauter.sources.scratch import materialize
 
 # Two cells are compared point by point only if one of them holds no more points than this.
 FEW_POINTS = 32

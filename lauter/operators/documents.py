@@ -1,6 +1,7 @@
 """From JSON documents to columns.
 
-A document is a row whose `content` should be one JSON array of objects, the records.
+A document is a row with a `path`, whose `content` should be one JSON array of objects, the records.
+`entries` takes documents apart, and the other functions start from its result.
 """
 
 import re
@@ -9,22 +10,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from lauter.functions.names import column, free_name
+from lauter.functions.names import column, free_name, quoted
 from lauter.functions.payloads import (
     KINDS,
     NUMBER_KINDS,
-    TEXT_FIELDS,
-    TYPED_FIELDS,
-    declared_struct,
     declared_value,
     json_records,
     lenient_value,
     shape_has_kind,
 )
 from lauter.functions.text import names_that_apply
-from lauter.session import materialize
+from lauter.sources.scratch import materialize
 
 # Column metadata that holds the exact name of the JSON field that a column comes from.
 SOURCE_FIELD = "source_field"
@@ -58,28 +56,46 @@ class Inspection:
     broken: DataFrame
 
 
-def inspect(documents: DataFrame, by: Sequence[str] = (), nested: bool = False) -> Inspection:
-    """Find the top-level fields in each group of documents, and the broken documents.
+def entries(documents: DataFrame, record_type: str) -> DataFrame:
+    """One row for each `record`, with its index `pos` and the other columns of its document.
 
-    With `nested`, `nested_type` is the merged type of a field's arrays or objects.
+    A document without records gives one row in which both are null. If it isn't an array of
+    objects, that row has its content in `broken`.
     """
-    parsed = documents.withColumn("records", json_records("content", TYPED_FIELDS))
-    broken = F.when(F.col("records").isNull(), F.struct("path", "content")).alias("broken")
-    values = (
-        parsed.select(*by, broken, "records")
-        .select(*by, "broken", F.explode_outer("records").alias("record"))
-        .select(
-            *by,
-            "broken",
-            F.col("record").isNotNull().alias("is_record"),
-            F.explode_outer("record").alias("field_name", "value"),
-        )
-        .withColumn("shape", F.substring_index(F.schema_of_variant("value"), "<", 1))
+    kept = documents.drop("content").columns
+    return (
+        documents.withColumn("records", json_records("content", record_type))
+        .withColumn("broken", F.when(F.col("records").isNull(), F.col("content")))
+        .select(*kept, "broken", F.posexplode_outer("records").alias("pos", "record"))
     )
+
+
+def broken_documents(entries: DataFrame) -> DataFrame:
+    """The `path` and `content` of the documents that aren't one JSON array of objects."""
+    content = F.col("broken")
+    return entries.where(content.isNotNull()).select("path", content.alias("content"))
+
+
+def _records(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("record").isNotNull())
+
+
+def inspect(entries: DataFrame, by: Sequence[str] = (), nested: bool = False) -> Inspection:
+    """Find the top-level fields in each group of `TYPED_FIELDS` entries, and the broken documents.
+
+    With `nested`, `nested_type` is the merged type of a field's arrays or objects.
+    """
+    values = entries.select(
+        *by,
+        F.when(F.col("broken").isNotNull(), F.col("path")).alias("path"),
+        "broken",
+        F.col("record").isNotNull().alias("is_record"),
+        F.explode_outer("record").alias("field_name", "value"),
+    ).withColumn("shape", F.substring_index(F.schema_of_variant("value"), "<", 1))
     container = F.when(F.col("shape").isin("ARRAY", "OBJECT"), F.col("value"))
     nested_type = F.schema_of_variant_agg(container) if nested else F.lit(None).cast("string")
     tallies = materialize(
-        values.groupBy(*by, "broken", "is_record", "field_name", "shape").agg(
+        values.groupBy(*by, "path", "broken", "is_record", "field_name", "shape").agg(
             F.count("*").alias("n"), nested_type.alias("nested_type")
         ),
         "fields",
@@ -96,7 +112,7 @@ def inspect(documents: DataFrame, by: Sequence[str] = (), nested: bool = False)
             F.min("nested_type").alias("nested_type"),
         )
     )
-    return Inspection(fields, tallies.where(F.col("broken").isNotNull()).select(*by, "broken.*"))
+    return Inspection(fields, broken_documents(tallies))
 
 
 def inferred_type(kinds: Collection[str]) -> str:
@@ -128,53 +144,47 @@ def record_schema(
     A field takes the column that is `named` for it, or else its own name. Where that is `reserved`
     or differs from another only in case, underscores are added.
     """
-    names = dict(named)
-    for field in sorted(types):
+    fields, names = sorted(types), dict(named)
+    for field in fields:
         names.setdefault(field, free_name(field, [*reserved, *names.values()]))
-    return StructType(
-        [
-            StructField(names[field], DataType.fromDDL(types[field]), True, {SOURCE_FIELD: field})
-            for field in sorted(types)
-        ]
-    )
+    declarations = ",".join(f"{quoted(names[field])}:{types[field]}" for field in fields)
+    schema = StructType.fromDDL(f"struct<{declarations}>")
+    for field, declared in zip(fields, schema):
+        declared.metadata = {SOURCE_FIELD: field}
+    return schema
 
 
-def records_as(documents: DataFrame, schema: StructType, *kept: Column | str) -> DataFrame:
-    """One row per record, with the columns of a `record_schema` after the `kept` ones."""
-    is_text = all(f.dataType == StringType() for f in schema)
-    records = F.explode(json_records("content", TEXT_FIELDS if is_text else TYPED_FIELDS))
-    values = [
-        F.col("record")[f.metadata[SOURCE_FIELD]].cast(f.dataType).alias(f.name, metadata=f.metadata)
-        for f in schema
-    ]
-    return documents.withColumn("record", records).select(*kept, *values)
+def records_as(entries: DataFrame, schema: StructType, *kept: Column | str) -> DataFrame:
+    """One row per record, with the columns of a `record_schema` after the `kept` ones.
 
+    The entries are `TYPED_FIELDS`, or `TEXT_FIELDS` if all of the columns are text.
+    """
 
-def declared_records(documents: DataFrame, types: Mapping[str, str], *kept: str) -> DataFrame:
-    """One row per record, with its index `pos` and the declared fields after the `kept` columns.
+    def value(field: StructField) -> Column:
+        found = F.col("record")[field.metadata[SOURCE_FIELD]]
+        return found.cast(field.dataType).alias(field.name, metadata=field.metadata)
 
-    Undeclared fields are skipped, and values of another JSON type than declared become null.
+    return _records(entries).select(*kept, *map(value, schema))
+
+
+def declared_records(entries: DataFrame, types: Mapping[str, str], *kept: str) -> DataFrame:
+    """One row per record of a `declared_struct`, with its fields after the `kept` columns.
+
+    Values of another JSON type than declared become null.
     """
-    records = F.posexplode(json_records("content", declared_struct(types))).alias("pos", "record")
     values = [declared_value(F.col("record")[name], t).alias(name) for name, t in types.items()]
-    return documents.select(*kept, records).select(*kept, F.col("pos").cast("bigint"), *values)
+    return _records(entries).select(*kept, *values)
 
 
-def rescued_records(documents: DataFrame, types: Mapping[str, str], *kept: str) -> DataFrame:
-    """One row per record under declared types, without losing what doesn't fit them.
+def rescued_records(entries: DataFrame, types: Mapping[str, str], *kept: str) -> DataFrame:
+    """One row per `TYPED_FIELDS` record under declared types, without losing what doesn't fit.
 
     Numbers may come as strings. `bad_fields` names the values that still don't fit, `extra_fields`
     names the undeclared fields, and `original` is the record's JSON if there are any of either.
     """
     record = F.col("_record")
-    typed = documents.select(
-        *kept, F.explode(json_records("content", TYPED_FIELDS)).alias("_record")
-    ).select(
-        *kept,
-        *[lenient_value(record[name], t).alias(name) for name, t in types.items()],
-        F.sort_array(F.array_except(F.map_keys(record), F.lit(list(types)))).alias("_extra"),
-        record,
-    )
+    extra = F.sort_array(F.array_except(F.map_keys(record), F.lit(list(types))))
+    values = [lenient_value(record[name], t).alias(name) for name, t in types.items()]
     misfits = {
         name: column(name).isNull() & record[name].cast("string").isNotNull()
         for name, type_name in types.items()
@@ -182,7 +192,10 @@ def rescued_records(documents: DataFrame, types: Mapping[str, str], *kept: str)
     }
     is_flagged = (F.col("bad_fields") != "") | (F.size("_extra") > 0)
     return (
-        typed.withColumn("bad_fields", names_that_apply(misfits))
+        _records(entries)
+        .withColumnRenamed("record", "_record")
+        .select(*kept, *values, extra.alias("_extra"), record)
+        .withColumn("bad_fields", names_that_apply(misfits))
         .withColumn("extra_fields", F.array_join("_extra", ","))
         .withColumn("original", F.when(is_flagged, F.to_json(record)))
         .drop("_extra", "_record")

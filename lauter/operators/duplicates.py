@@ -8,7 +8,7 @@ from lauter.operators.components import connected_components
 from lauter.operators.fuzzy import near_pairs
 from lauter.operators.latest import current_listings
 from lauter.operators.skew import spread_join
-from lauter.session import materialize
+from lauter.sources.scratch import materialize
 
 MAX_NAME_EDITS = 2
 MIN_PHONE_DIGITS = 7

@@ -36,7 +36,7 @@ def completeness(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per planned run: its good pages, records and repeated ids, and what it lacks of its total."""
     plans = with_plan(runs).where(F.col("pages_planned").isNotNull())
     ids = F.when(is_answered(), json_records("body", text_struct(["id"]))["id"])
-    pages = last_responses(responses.withColumn("ids", ids), ["response_id", "ids"])
+    pages = last_responses(responses.withColumn("ids", ids), ["ids"])
     tallies = (
         within_plans(pages.where(F.col("ids").isNotNull()), plans)
         .select("run_id", F.posexplode_outer("ids").alias("pos", "id"))

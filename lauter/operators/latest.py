@@ -1,12 +1,12 @@
-"""The newest row of each key.
+"""One row for each key.
 
-These are aggregates rather than windows: every task reduces its own rows first, so a key that
-holds a third of the table costs no more than any other.
+Every task reduces its own rows before the shuffle, so a key that holds a third of the table costs
+no more than any other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LISTING_ORDER = ("extracted_at", "record_no")
@@ -25,6 +25,16 @@ def latest_rows(
     return grouped.select(*keys, "_winner.*", *grouped.columns[len(keys) + 1 :])
 
 
+def without_copies(frame: DataFrame, key: str) -> DataFrame:
+    """Keep one of the rows that share a `key`, which must be copies of each other.
+
+    Spark applies the limit on the row number within every task first. On wide rows that is faster
+    than `dropDuplicates`.
+    """
+    numbered = frame.withColumn("_copy", F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
+
+
 def with_id(listings: DataFrame) -> DataFrame:
     """The rows that can be traced to a brewery. The empty id is an id."""
     return listings.where(F.col("id").isNotNull())

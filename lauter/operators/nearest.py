@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions import geo
 from lauter.operators.skew import spread_join
-from lauter.session import materialize
+from lauter.sources.scratch import materialize
 
 GRID_RATIO = 4
 MAX_SEEKERS_PER_CUBE = 256

@@ -14,7 +14,7 @@ from lauter.functions.payloads import (
 )
 from lauter.operators.latest import latest_rows
 from lauter.operators.skew import spread_join, with_earlier_sum
-from lauter.session import materialize
+from lauter.sources.scratch import materialize
 
 PAGE_KEY = ["run_id", "page"]
 PAGES_PER_BLOCK = 1_000
@@ -61,13 +61,14 @@ def planned_pages(plans: DataFrame) -> DataFrame:
 
 def last_responses(responses: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
     """The response that counts for each run and page: the one with the greatest response_id."""
-    return latest_rows(responses, PAGE_KEY, ["response_id"], columns, *measures)
+    # Planned pages are bigints. With the same type here, joining the two takes no second shuffle.
+    pages = responses.withColumn("page", F.col("page").cast("bigint"))
+    return latest_rows(pages, PAGE_KEY, ["response_id"], columns, *measures)
 
 
-def within_plans(responses: DataFrame, plans: DataFrame, *columns: str) -> DataFrame:
-    """The responses that their run's plan asks for, with the plan's `columns`."""
-    sizes = plans.select("run_id", "pages_planned", *columns)
-    joined = spread_join(responses, sizes, ["run_id"], "response_id")
+def within_plans(pages: DataFrame, plans: DataFrame) -> DataFrame:
+    """The pages that their run's plan asks for."""
+    joined = spread_join(pages, plans.select("run_id", "pages_planned"), ["run_id"], "page")
     return joined.where(is_planned()).drop("pages_planned")
 
 
@@ -82,11 +83,8 @@ def judged_pages(responses: DataFrame) -> DataFrame:
         is_answered().alias("is_answered"),
         F.when(is_answered(), record_count("body")).alias("n_records"),
     )
-    pages = last_responses(
-        verdicts.distinct(),
-        ["response_id", "is_answered", "n_records"],
-        F.count("*").alias("n_attempts"),
-    )
+    n_attempts = F.count("*").alias("n_attempts")
+    pages = last_responses(verdicts.distinct(), ["is_answered", "n_records"], n_attempts)
     outcome = (
         F.when(~F.col("is_answered"), "failed")
         .when(F.col("n_records").isNull(), "bad_body")
@@ -142,7 +140,7 @@ def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
         F.zeroifnull("pages_good").alias("pages_good"),
         F.zeroifnull("n_records").alias("n_records"),
         failure.alias("failure"),
-        F.col("fault.page").cast("bigint").alias("failed_page"),
+        F.col("fault.page").alias("failed_page"),
     )
 
 
@@ -184,13 +182,14 @@ def fetch_summary(runs: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(F.min("page").alias("failed_page"), F.min_by("status", "page").alias("failed_status"))
     )
+    counted = requests.withColumn("n_records", record_count("body"))
     tallies = (
-        spread_join(requests.withColumn("n", record_count("body")), failures, ["run_id"], "page", "left")
+        spread_join(counted, failures, ["run_id"], "page", "left")
         .where(F.col("failed_page").isNull() | (F.col("page") < F.col("failed_page")))
         .groupBy("run_id")
         .agg(
             F.count("*").alias("pages_fetched"),
-            F.sum("n").alias("n_records"),
+            F.sum("n_records").alias("n_records"),
             F.count_if("paused").alias("n_pauses"),
         )
     )

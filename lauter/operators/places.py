@@ -7,7 +7,7 @@ from lauter.functions.text import folded, trimmed
 from lauter.operators.cleaning import with_proper_country
 from lauter.operators.latest import current_listings
 from lauter.operators.skew import spread_join
-from lauter.session import materialize
+from lauter.sources.scratch import materialize
 
 PLACE = ("country", "state_province", "city")
 LEVELS = ("all", "country", "state", "city")

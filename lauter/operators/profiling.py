@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField
 
 from lauter.functions.names import column
-from lauter.functions.payloads import NUMBER_KINDS, record_count
+from lauter.functions.payloads import NUMBER_KINDS, TYPED_FIELDS, record_count
 from lauter.functions.text import names_that_apply
 from lauter.operators.dates import date_array, fill_dates
-from lauter.operators.documents import inspect
+from lauter.operators.documents import entries, inspect
 from lauter.operators.skew import spread_join
-from lauter.session import materialize
+from lauter.sources.scratch import materialize
 
 FREQUENT_SHARE = Fraction(5, 1000)
 HASH_BUCKETS = 4_096
@@ -128,11 +128,12 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def schema_drift(documents: DataFrame) -> DataFrame:
     """For every field and every date with records: its presence, its JSON types and the change."""
-    fields = inspect(documents, by=["extracted_at"]).fields
+    fields = inspect(entries(documents, TYPED_FIELDS), by=["extracted_at"]).fields
     json_types = names_that_apply(
         {name: F.arrays_overlap("kinds", F.lit(kinds)) for name, kinds in JSON_TYPES.items()}
     )
-    daily = fill_dates(fields.dropna(subset="field_name"), ["field_name"], date_array(fields)).select(
+    named = fields.dropna(subset="field_name")
+    daily = fill_dates(named, ["field_name"], date_array(fields)).select(
         "extracted_at",
         "field_name",
         F.zeroifnull("n_present").alias("n_present"),

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lauter.frames import fits_broadcast
+
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 65_536
 # A key that isn't among the 10,000 largest holds less than 0.01% of the rows.
@@ -12,15 +14,20 @@ MAX_HOT_KEYS = 10_000
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, with a `lookup` that has few rows per key.
 
     A lookup whose size is within the session's broadcast threshold is broadcast. Otherwise each
-    hot key is salted by the column `spread_by`, in proportion to its size, and only its lookup rows
-    are copied. `how` is inner, left, left_semi or left_anti.
+    hot key is salted in proportion to its size, and only its lookup rows are copied. The salt
+    comes from the column `spread_by` and from the task that holds a row. That spreads even exact
+    copies, and stays the same when a task runs again. `how` is inner, left, left_semi or left_anti.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     hot_keys = (
@@ -38,18 +45,11 @@ def spread_join(
         sized = keyed.join(F.broadcast(hot_keys), "_key", "left")
         return sized.withColumn("_salt", salt).drop("_key", "_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by or "_key", F.spark_partition_id()), salts))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
-    """The size check that Spark applies before it broadcasts of its own accord."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
-
-
 def with_earlier_sum(
     frame: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence, chunk: Column
 ) -> DataFrame:

@@ -9,17 +9,13 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructField, StructType
 
+from lauter.functions.payloads import TEXT_FIELDS, TYPED_FIELDS
 from lauter.lake import Lake, by_day
-from lauter.operators.documents import (
-    SOURCE_FIELD,
-    inferred_type,
-    inspect,
-    record_schema,
-    records_as,
-    rescued_records,
-    source_fields,
-)
+from lauter.operators import documents
 from lauter.schemas import RECORD_TYPES
+from lauter.session import preferring
+from lauter.sources.json_files import MANY_FILES_PER_TASK
+from lauter.sources.raw import RawExtracts
 from lauter.sources.schema_check import SchemaMismatch, fitted_schema
 from lauter.sources.versioned import RESERVED_COLUMNS
 
@@ -63,27 +59,29 @@ def load_bronze(
     """
     done = lake.bronze.labels()
     pending = sorted(day for day in set(days) if day.isoformat() not in done)
-    findings = _check_files(lake, pending) if pending else {}
-    if not findings:
+    if not pending:
         return LoadReport()
-    if SchemaRule(rule) is not SchemaRule.DECLARED:
-        return _load_found_fields(lake, findings, evolve=rule == SchemaRule.EVOLVING)
-    rows = rescued_records(lake.raw.documents(findings), declared, "extracted_at")
-    versions = lake.bronze.append_each(rows, "extracted_at", by_day(findings))
-    return LoadReport(dict(zip(findings, versions)))
+    extracts = lake.raw.extracts(pending)
+    with preferring(lake.spark, MANY_FILES_PER_TASK):
+        findings = _check_files(lake, extracts)
+        if SchemaRule(rule) is SchemaRule.DECLARED:
+            return _load_declared_fields(lake, extracts, list(findings), declared)
+        return _load_found_fields(lake, extracts, findings, evolve=rule == SchemaRule.EVOLVING)
 
 
 def quarantine_files(lake: Lake, broken: DataFrame) -> None:
     """Copy broken files to the table `quarantine/files`, each once. The originals stay in place."""
     table = lake.table("quarantine", "files")
-    files = broken.select("path", "content")
-    load = table.stage(files.join(table.latest(), files.columns, "left_anti") if table.head else files)
+    if table.head:
+        broken = broken.join(table.latest(), ["path", "content"], "left_anti")
+    load = table.stage(broken)
     if load.write_id:
-        log.warning("Quarantined broken files in %s, version %d", table.path, table.commit(load))
+        version = table.commit(load)
+        log.warning("Quarantined broken files in %s, version %d", table.path, version)
 
 
-def _check_files(lake: Lake, days: list[date]) -> Findings:
-    found = inspect(lake.raw.documents(days), by=["extracted_at"])
+def _check_files(lake: Lake, extracts: RawExtracts) -> Findings:
+    found = extracts.inspect(by=["extracted_at"])
     quarantine_files(lake, found.broken)
     findings: Findings = {}
     for day, name, kinds in found.fields.select("extracted_at", "field_name", "kinds").collect():
@@ -93,23 +91,48 @@ def _check_files(lake: Lake, days: list[date]) -> Findings:
     return dict(sorted(findings.items()))
 
 
-def _load_found_fields(lake: Lake, findings: Findings, evolve: bool) -> LoadReport:
-    report, schemas = LoadReport(), {}
+def _load_declared_fields(
+    lake: Lake, extracts: RawExtracts, days: list[date], declared: Mapping[str, str]
+) -> LoadReport:
+    rows = documents.rescued_records(extracts.entries(TYPED_FIELDS), declared, "extracted_at")
+    versions = lake.bronze.append_each(rows, "extracted_at", by_day(days))
+    return LoadReport(dict(zip(days, versions)))
+
+
+def _load_found_fields(
+    lake: Lake, extracts: RawExtracts, findings: Findings, evolve: bool
+) -> LoadReport:
+    schemas, rejected = _schema_after_each_day(lake, findings, evolve)
+    report = LoadReport(rejected=rejected)
+    if schemas:
+        newest = schemas[max(schemas)]
+        fields = StructType([f for f in newest if documents.SOURCE_FIELD in f.metadata])
+        entries = extracts.entries(TEXT_FIELDS if evolve else TYPED_FIELDS)
+        rows = documents.records_as(entries, fields, "extracted_at")
+        loads = lake.bronze.stage_each(rows, "extracted_at", by_day(schemas), evolve)
+        for load, (day, schema) in zip(loads, schemas.items()):
+            report.loaded[day] = lake.bronze.commit(replace(load, schema_json=schema.json()))
+    return report
+
+
+def _schema_after_each_day(
+    lake: Lake, findings: Findings, evolve: bool
+) -> tuple[dict[date, StructType], dict[date, SchemaMismatch]]:
+    """The schema that bronze will have after each date that fits, and the faults of the others."""
+    accepted, rejected = {}, {}
+    needed = {name: name for name in lake.dataset.columns}
     schema = lake.bronze.head.schema if lake.bronze.head else None
     for day, fields in findings.items():
-        types = {name: "string" if evolve else inferred_type(kinds) for name, kinds in fields.items()}
-        named = {name: name for name in lake.dataset.columns} | source_fields(schema or [])
-        columns = record_schema(types, named, [EXTRACTED_AT.name, *RESERVED_COLUMNS])
+        types = {
+            name: "string" if evolve else documents.inferred_type(kinds)
+            for name, kinds in fields.items()
+        }
+        named = needed | documents.source_fields(schema or [])
+        columns = documents.record_schema(types, named, [EXTRACTED_AT.name, *RESERVED_COLUMNS])
         wanted = StructType([EXTRACTED_AT, *columns])
         try:
-            schema = schemas[day] = fitted_schema(schema, wanted, evolve) if schema else wanted
+            schema = accepted[day] = fitted_schema(schema, wanted, evolve) if schema else wanted
         except SchemaMismatch as mismatch:
             log.warning("Rejected the extract of %s: %s", day, mismatch)
-            report.rejected[day] = mismatch
-    if schemas:
-        columns = StructType([f for f in schema if SOURCE_FIELD in f.metadata])
-        rows = records_as(lake.raw.documents(schemas), columns, "extracted_at")
-        loads = lake.bronze.stage_each(rows, "extracted_at", by_day(schemas), evolve)
-        for load, (day, schema) in zip(loads, schemas.items()):
-            report.loaded[day] = lake.bronze.commit(replace(load, schema_json=schema.json()))
-    return report
+            rejected[day] = mismatch
+    return accepted, rejected

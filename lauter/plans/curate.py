@@ -1,15 +1,15 @@
 """Jobs that separate usable listings from those that need a look."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lauter.functions.text import is_blank
 from lauter.lake import Lake
-from lauter.operators.cleaning import cleaned, with_reasons
+from lauter.operators.cleaning import broken_rules, cleaned
 from lauter.operators.dates import distinct_dates
-from lauter.operators.latest import daily_listings
+from lauter.operators.latest import daily_listings, without_copies
+from lauter.operators.skew import spread_join
 from lauter.plans.merging import replace_days
-from lauter.session import materialize
+from lauter.sources.scratch import materialize
 from lauter.sources.versioned import VersionedTable
 
 
@@ -34,9 +34,12 @@ def validate(lake: Lake, listings: DataFrame) -> tuple[VersionedTable, Versioned
     The dates of `listings` are replaced in both tables, which are returned in that order.
     """
     days = distinct_dates(listings)
-    judged = materialize(with_reasons(listings), "judged")
+    faults = materialize(broken_rules(listings), "faults")
+    faulty = without_copies(spread_join(listings, faults, ["record_no"]), "record_no")
+    sound = without_copies(listings, "record_no").join(faults, "record_no", "left_anti")
+
     passed = lake.table("silver", "validated", ["extracted_at"])
     quarantine = lake.table("quarantine", "invalid", ["extracted_at"])
-    replace_days(quarantine, judged.where(F.col("reasons") != ""), days)
-    replace_days(passed, judged.where(F.col("reasons") == "").drop("reasons"), days)
+    replace_days(quarantine, faulty, days)
+    replace_days(passed, sound, days)
     return passed, quarantine

@@ -12,7 +12,7 @@ from lauter.operators.counts import GOLD_KEYS, daily_counts
 from lauter.operators.dates import distinct_dates
 from lauter.operators.latest import latest_rows, with_id
 from lauter.plans.merging import merge
-from lauter.session import materialize
+from lauter.sources.scratch import materialize
 from lauter.sources.versioned import VersionedTable
 
 
@@ -46,8 +46,8 @@ def _summed(stored: DataFrame, added: DataFrame) -> DataFrame:
 def upsert_current(lake: Lake, listings: DataFrame) -> VersionedTable:
     """Merge each delivery into `silver/current`, which has the newest row of every id.
 
-    A late row never replaces a newer one. Rows with a null id go to `quarantine/null_id`. A delivery
-    is a full extract and touches nearly every id, so a merge writes the table anew.
+    A late row never replaces a newer one. Rows with a null id go to `quarantine/null_id`. A
+    delivery is a full extract and touches nearly every id, so a merge writes the table anew.
     """
     current = lake.table("silver", "current")
     pending = _undelivered(current, listings)
@@ -60,9 +60,11 @@ def upsert_current(lake: Lake, listings: DataFrame) -> VersionedTable:
         .withColumnRenamed("extracted_at", "last_seen")
         .select("*", F.col("last_seen").alias("first_seen"), _received_on())
     )
-    deliveries = materialize(sightings, "deliveries", ["received_on"]) if len(days) > 1 else sightings
+    if len(days) > 1:
+        # A backlog is sorted into its deliveries once, instead of being scanned for each of them.
+        sightings = materialize(sightings, "deliveries", ["received_on"])
     for day in days:
-        delivery = deliveries.where(F.col("received_on") == day).drop("received_on")
+        delivery = sightings.where(F.col("received_on") == day).drop("received_on")
         rows = current.latest(or_empty=delivery.schema).unionByName(delivery)
         merged = latest_rows(
             rows,

@@ -1,4 +1,4 @@
-"""Stored histories of the listings: periods in which a brewery stayed the same, and a change feed."""
+"""Stored histories of the listings: periods in which they stayed the same, and a change feed."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -14,6 +14,8 @@ from lauter.plans.merging import replace_days
 from lauter.sources.versioned import VersionedTable
 
 TRACKED_FIELDS = ("name", "brewery_type", "street", "city", "country")
+# The name of the partition `is_open=true`.
+OPEN = "true"
 
 
 def extend_history(
@@ -35,14 +37,15 @@ def extend_history(
     fresh = extracts.where(F.col("extracted_at").isin(days))
     sightings = daily_listings(fresh, *tracked).withColumn("valid_from", F.col("extracted_at"))
     if applied:
-        still_open = history.latest().where("is_open").withColumn("extracted_at", F.lit(applied[-1]))
+        still_open = history.read_partitions([OPEN]).withColumn("extracted_at", F.lit(applied[-1]))
         sightings = sightings.unionByName(still_open.select(sightings.columns))
     folded = periods(sightings, applied[-1:] + days, tracked)
     history.replace_partitions(
         folded.withColumn("is_open", F.col("valid_to").isNull()),
-        partitions=["true"],
+        partitions=[OPEN],
         operation="merge",
         label=",".join(day.isoformat() for day in days),
+        cluster=False,
     )
     return history
 

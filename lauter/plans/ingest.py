@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauter.frames import fits_broadcast
 from lauter.functions.payloads import json_record_texts, record_count
 from lauter.lake import Lake
 from lauter.operators.latest import latest_rows
@@ -16,11 +17,11 @@ from lauter.operators.paging import (
     PAGE_KEY,
     is_answered,
     last_responses,
+    planned_pages,
     run_outcomes,
-    within_plans,
 )
 from lauter.operators.skew import spread_join
-from lauter.sources.landing import EXTRACT_KEY
+from lauter.sources.landing import EXTRACT_KEY, RUN_ORDER
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 from lauter.sources.web import HttpClient, fetch_metadata, fetch_pages
 
@@ -83,23 +84,31 @@ def ingest(
     A run lands whole or not at all, and replaces only its own source and date. The outcome of
     every run, with the cause of each `failure`, is added to the table `audit/runs` and returned.
     """
-    responses = responses.select("response_id", *PAGE_KEY, "status", "body")
     if days is not None:
         runs = runs.where(F.col("extracted_at").isin(list(days)))
-        wanted = runs.select("run_id")
-        responses = spread_join(responses, wanted, ["run_id"], "response_id", "left_semi")
+        responses = _narrowed_to(runs, responses)
     outcomes = _stored(lake.table("audit", "runs"), run_outcomes(runs, responses))
     for cause, n_runs in outcomes.dropna(subset="failure").groupBy("failure").count().collect():
         log.warning("%d runs landed nothing: %s", n_runs, cause)
 
     successes = outcomes.where(F.col("failure").isNull())
-    order = ["started_at", "run_id"]
-    extracts = latest_rows(successes, EXTRACT_KEY, order, [*order, "pages_planned"])
-    pages = last_responses(within_plans(responses, extracts, *EXTRACT_KEY), [*EXTRACT_KEY, "body"])
+    extracts = latest_rows(successes, EXTRACT_KEY, RUN_ORDER, [*RUN_ORDER, "pages_planned"])
+    # Spark takes the unfolded plans for as small as the runs, and must not broadcast them.
+    wanted = planned_pages(extracts).hint("merge")
+    pages = last_responses(responses, ["body"]).join(wanted, PAGE_KEY)
     records = F.posexplode(json_record_texts("body")).alias("pos", "record")
-    lake.raw.landings.land(extracts, pages.select(*EXTRACT_KEY, "run_id", "page", records))
+    lake.raw.landings.land(extracts, pages.select(*EXTRACT_KEY, *PAGE_KEY, records))
     return outcomes
 
 
+def _narrowed_to(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Leave out as many responses to other runs as can be done without shuffling their bodies."""
+    ids = runs.select("run_id")
+    if fits_broadcast(ids):
+        return responses.join(F.broadcast(ids), "run_id", "left_semi")
+    least, greatest = ids.agg(F.min("run_id"), F.max("run_id")).first()
+    return responses.where(F.col("run_id").between(least, greatest))
+
+
 def _stored(table: VersionedTable, frame: DataFrame) -> DataFrame:
     return table.read_loads([table.write(frame, "append")]).drop(LOAD_VERSION)

@@ -1,15 +1,17 @@
-"""Corrections and upkeep of stored tables. Each makes one version and leaves the older ones whole."""
+"""Corrections and upkeep of stored tables. Each makes one version and leaves older ones whole."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauter.functions.names import column
+from lauter.frames import small_frame
+from lauter.functions.names import column, comparable, quoted
 from lauter.functions.text import folded
 from lauter.operators.cleaning import with_known_country, with_proper_country
 from lauter.operators.latest import current_listings
 from lauter.operators.skew import spread_join
 from lauter.plans.merging import partitions_of
-from lauter.session import materialize, small_frame
+from lauter.session import n_cores
+from lauter.sources.scratch import materialize
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
 TARGET_FILE_BYTES = 256 << 20
@@ -21,12 +23,11 @@ def correct_countries(table: VersionedTable, aliases: DataFrame) -> None:
 
     Only the misspelt partitions are read and rewritten.
     """
-    rows = table.latest()
     spellings = small_frame(table.spark, [(name,) for name in table.partitions()], "country string")
-    known = with_known_country(spellings.where(F.col("country") != ""), aliases, "country")
+    known = with_known_country(spellings.where(F.col("country") != ""), aliases)
     misspelt = partitions_of(table, known.where(F.col("known_country") != F.col("country")))
-    moved = rows.where(table.partition_name().isin(misspelt))
-    table.replace_partitions(with_proper_country(moved, aliases), misspelt, "update")
+    moved = with_proper_country(table.read_partitions(misspelt), aliases)
+    table.replace_partitions(moved, misspelt, "update")
 
 
 def closed_ids(listings: DataFrame) -> DataFrame:
@@ -35,20 +36,34 @@ def closed_ids(listings: DataFrame) -> DataFrame:
     return current.where(folded("brewery_type") == "closed").select("id")
 
 
-def delete_ids(table: VersionedTable, ids: DataFrame, spread_by: str = "record_no") -> None:
+def delete_ids(table: VersionedTable, ids: DataFrame) -> None:
     """Delete all rows of the given ids, rewriting only the partitions that hold any."""
     rows, ids = table.latest(), materialize(ids, "deleted-ids")
     if not table.partition_by:
-        kept = spread_join(rows, ids, ["id"], spread_by, "left_anti")
+        kept = spread_join(rows, ids, ["id"], how="left_anti")
         table.commit(table.stage(kept), overwrite=True, operation="delete")
         return
-    holders = rows.select("id", column(table.partition_by[0])).distinct()
-    touched = partitions_of(table, holders.join(ids, "id", "left_semi"))
-    affected = rows.where(table.partition_name().isin(touched))
-    kept = spread_join(affected, ids, ["id"], spread_by, "left_anti")
+    touched = partitions_of(table, spread_join(rows, ids, ["id"], how="left_semi"))
+    kept = spread_join(table.read_partitions(touched), ids, ["id"], how="left_anti")
     table.replace_partitions(kept, touched, "delete")
 
 
+def repair(table: VersionedTable) -> DataFrame:
+    """Remove a table's repeated loads, and show each load's twin and the rows that it has left."""
+
+    def load_sizes(name: str) -> DataFrame:
+        return table.latest(stamped=True).groupBy(LOAD_VERSION).agg(F.count("*").alias(name))
+
+    before = load_sizes("n_rows")
+    repeats = list(remove_repeated_loads(table).items())
+    twins = small_frame(table.spark, repeats, "load_version long, same_as long")
+    return (
+        before.join(twins, LOAD_VERSION, "left")
+        .join(load_sizes("n_kept"), LOAD_VERSION, "left")
+        .fillna(0, "n_kept")
+    )
+
+
 def remove_repeated_loads(table: VersionedTable) -> dict[int, int]:
     """Drop each load that holds the same rows, equally often, as an earlier one.
 
@@ -56,7 +71,7 @@ def remove_repeated_loads(table: VersionedTable) -> dict[int, int]:
     which shuffles next to nothing, and only the suspects are then compared row by row.
     """
     rows = table.latest(stamped=True)
-    values = [column(name) for name in table.head.schema.names]
+    values = [comparable(field) for field in table.head.schema]
     # Hashes pass over nulls, so where they stand is hashed as well.
     row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
     alike = Window.partitionBy("n_rows", "checksum")
@@ -77,7 +92,7 @@ def remove_repeated_loads(table: VersionedTable) -> dict[int, int]:
 def _differing_loads(rows: DataFrame, values: list[Column], twins: dict[int, int]) -> set[int]:
     """The loads in which some row occurs more or less often than in their supposed twin."""
     sides = [(load, load, 1) for load in twins] + [(twin, load, -1) for load, twin in twins.items()]
-    weights = small_frame(rows.sparkSession, sides, f"{LOAD_VERSION} long, _suspect long, _sign long")
+    weights = small_frame(rows.sparkSession, sides, "load_version long, _suspect long, _sign long")
     balances = (
         rows.where(F.col(LOAD_VERSION).isin([*twins, *twins.values()]))
         .join(F.broadcast(weights), LOAD_VERSION)
@@ -108,14 +123,14 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Non
         F.ceil(F.sum("_file_bytes") / target_bytes),
         F.ceil(F.sum("count") / MIN_ROWS_PER_FILE),
     )
-    large = files.groupBy("_partition").agg(n_files.alias("_n_files")).where("_n_files > 1").collect()
-    sizes = small_frame(table.spark, large, "_partition bigint, _n_files bigint")
-    tasks = table.spark.sparkContext.defaultParallelism + sum(n for _, n in large)
+    sizes = files.groupBy("_partition").agg(n_files.alias("_n_files"))
+    large = materialize(sizes.where(F.col("_n_files") > 1), "large-partitions")
+    [n_large_files] = large.agg(F.zeroifnull(F.sum("_n_files"))).first()
     slot = F.pmod(F.xxhash64("_file", "_file_row"), F.coalesce("_n_files", F.lit(1)))
     arranged = (
-        rows.withColumn("_partition", partition)
-        .join(F.broadcast(sizes), "_partition", "left")
-        .repartition(tasks, "_partition", slot)
-        .select(*map(column, table.head.schema.names))
+        spread_join(rows.withColumn("_partition", partition), large, ["_partition"], how="left")
+        .withColumn("_slot", slot)
+        .repartition(n_cores(table.spark) + n_large_files, "_partition", "_slot")
+        .select(*map(quoted, table.head.schema.names))
     )
     table.commit(table.stage(arranged, cluster=False), overwrite=True, operation="compact")

@@ -6,9 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauter.operators.latest import latest_rows
+from lauter.operators.latest import latest_rows, without_copies
 from lauter.sources.versioned import VersionedTable
 
+# Every task may write a file for each of this many partitions. Beyond that, a shuffle is cheaper.
+FEW_PARTITIONS = 10
+
 
 def partitions_of(table: VersionedTable, rows: DataFrame) -> list[str]:
     """The partitions of `table` in which `rows` belong."""
@@ -17,7 +20,7 @@ def partitions_of(table: VersionedTable, rows: DataFrame) -> list[str]:
 
 def replace_days(table: VersionedTable, rows: DataFrame, days: Collection[date]) -> None:
     """Store `rows` as all there is for `days`, in a table that is partitioned by date first."""
-    table.replace_partitions(rows, [day.isoformat() for day in days], "replace")
+    _rewrite(table, rows, [day.isoformat() for day in days], "replace", None)
 
 
 def merge(
@@ -33,10 +36,10 @@ def merge(
     """
     if label in table.labels():
         return
-    touched = partitions_of(table, changes) if touched is None else list(touched)
+    touched = partitions_of(table, changes) if touched is None else touched
     if touched:
-        stored = table.latest(or_empty=changes.schema).where(table.partition_name().isin(touched))
-        table.replace_partitions(combine(stored, changes), touched, "merge", label)
+        stored = table.read_partitions(touched, or_empty=changes.schema)
+        _rewrite(table, combine(stored, changes), touched, "merge", label)
 
 
 def upsert(
@@ -49,3 +52,22 @@ def upsert(
         return latest_rows(rows, keys, ["_new"], changes.drop(*keys).columns)
 
     merge(table, changes, changes_win, label)
+
+
+def unseen(rows: DataFrame, seen: VersionedTable, key: str) -> DataFrame:
+    """Each of the `rows` whose `key` the table lacks, once.
+
+    Rows with the same key must be copies. They then share a partition, so only the partitions of
+    `rows` are searched, however long ago the first copy came.
+    """
+    distinct = without_copies(rows, key)
+    if seen.is_empty():
+        return distinct
+    return distinct.join(seen.read_partitions(partitions_of(seen, rows)), key, "left_anti")
+
+
+def _rewrite(
+    table: VersionedTable, rows: DataFrame, names: Sequence[str], operation: str, label: str | None
+) -> None:
+    has_many_folders = len(names) > FEW_PARTITIONS or len(table.partition_by) > 1
+    table.replace_partitions(rows, names, operation, label, cluster=has_many_folders)

@@ -63,7 +63,7 @@ def _promote(
     done = target.labels()
     origins = {
         label: 0 if policy == Policy.FIRST else commit.version
-        for commit in source.log.commits()
+        for commit in source.log.in_effect()
         if commit.operation in LOADING_OPERATIONS
         and (label := commit.label or f"version-{commit.version}") not in done
     }

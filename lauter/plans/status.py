@@ -1,74 +1,37 @@
-"""What the tables of a lake hold, load by load and version by version, counted from their files."""
+"""What the layers of a lake hold, load by load, counted from their files."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.frames import empty_frame, stacked
 from lauter.functions.names import column
 from lauter.lake import Lake, Policy
-from lauter.plans.maintenance import remove_repeated_loads
-from lauter.session import empty_frame, small_frame
+from lauter.plans.versions import history
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
 LAYER_STATUS = "layer string, load_version bigint, extracted_at date, n_rows bigint, n_ids bigint"
-VERSION_SUMMARY = (
-    "version bigint, operation string, n_rows bigint, n_ids bigint, first_date date, last_date date"
-)
-REPAIR_REPORT = "load_version bigint, n_rows bigint, same_as bigint, n_kept bigint"
 
 
 def layer_status(lake: Lake, policy: Policy = Policy.CURRENT) -> DataFrame:
     """The rows and ids of each load in bronze, silver and gold. A date's ids should agree."""
     n_ids = F.count(column(lake.dataset.counted))
-    layers = {
-        "bronze": (lake.bronze, n_ids),
-        "silver": (lake.silver(policy), n_ids),
-        "gold": (lake.gold(policy), F.sum("count_id")),
-    }
-
-    def loads(layer: str) -> DataFrame:
-        table, n_ids = layers[layer]
-        sizes = table.latest(stamped=True).groupBy(F.col(LOAD_VERSION).alias("version"))
-        return (
-            sizes.agg(F.count("*").alias("n_rows"), n_ids.alias("n_ids"))
-            .join(table.history(), "version")
-            .select(F.lit(layer), "version", F.col("label").try_cast("date"), "n_rows", "n_ids")
-        )
-
-    written = [loads(layer) for layer, (table, _) in layers.items() if table.head]
-    return reduce(DataFrame.union, written, empty_frame(lake.spark, LAYER_STATUS))
-
-
-def version_summary(table: VersionedTable) -> DataFrame:
-    """Each readable version of a table of listings: its operation, size and span of dates."""
-    if table.head is None:
-        return empty_frame(table.spark, VERSION_SUMMARY)
-    per_load = table.measure_versions(
-        ["extracted_at"], F.count("*").alias("n_rows"), F.count("id").alias("n_ids")
+    layers = [
+        ("bronze", lake.bronze, n_ids),
+        ("silver", lake.silver(policy), n_ids),
+        ("gold", lake.gold(policy), F.sum("count_id")),
+    ]
+    written = [_loads(layer, table, n_ids) for layer, table, n_ids in layers if table.head]
+    return stacked([empty_frame(lake.spark, LAYER_STATUS), *written])
+
+
+def _loads(layer: str, table: VersionedTable, n_ids: Column) -> DataFrame:
+    dates = history(table).select(
+        F.col("version").alias(LOAD_VERSION), F.col("label").try_cast("date").alias("extracted_at")
     )
-    totals = per_load.groupBy(F.col("as_of").alias("version")).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_ids").alias("n_ids"),
-        F.min("extracted_at").alias("first_date"),
-        F.max("extracted_at").alias("last_date"),
-    )
-    readable = table.history().where("is_readable").select("version", "operation")
-    return readable.join(totals, "version", "left").fillna(0)
-
-
-def repair_report(table: VersionedTable) -> DataFrame:
-    """Remove a table's repeated loads, and show for each load its twin and the rows that are left."""
-    if table.head is None:
-        return empty_frame(table.spark, REPAIR_REPORT)
-
-    def load_sizes(name: str) -> DataFrame:
-        return table.latest(stamped=True).groupBy(LOAD_VERSION).agg(F.count("*").alias(name))
-
-    before = load_sizes("n_rows")
-    twins = list(remove_repeated_loads(table).items())
     return (
-        before.join(small_frame(table.spark, twins, "load_version long, same_as long"), LOAD_VERSION, "left")
-        .join(load_sizes("n_kept"), LOAD_VERSION, "left")
-        .fillna(0, "n_kept")
+        table.latest(stamped=True)
+        .groupBy(LOAD_VERSION)
+        .agg(F.count("*").alias("n_rows"), n_ids.alias("n_ids"))
+        .join(dates, LOAD_VERSION)
+        .withColumn("layer", F.lit(layer))
     )

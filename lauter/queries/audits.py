@@ -1,28 +1,24 @@
 """Checks on the quality of the raw files, the extracts and the fetches behind them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lauter.operators import fetch_audit, profiling, trends
-from lauter.queries.common import RAW_RECORDS, SUCCESSFUL_RUNS
+from lauter.queries.sql_terms import RAW_RECORDS, SUCCESSFUL_RUNS
 from lauter.schemas import RECORD_FIELDS, RECORD_TYPES
 from lauter.sources.inputs import read_input
-from lauter.sources.raw import extraction_date
+from lauter.sources.raw import dated, extraction_date
 
 KEY_COLUMNS = ("id", "street", "city", "country", "phone", "website_url")
 
 
-def _dated_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "raw_files").withColumn("extracted_at", extraction_date("path"))
-
-
-def _fetch_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "extract_runs"), read_input(spark, data_dir, "page_responses")
+def _fetch_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_input(spark, data_dir, name) for name in ("extract_runs", "page_responses")]
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw files, and show which are stray, broken, empty, late or copies."""
-    return profiling.audit_files(_dated_files(spark, data_dir))
+    files = read_input(spark, data_dir, "raw_files")
+    return profiling.audit_files(files.withColumn("extracted_at", extraction_date("path")))
 
 
 FILE_VERDICTS_SQL = f"""
@@ -41,7 +37,7 @@ FILE_VERDICTS_SQL = f"""
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields appeared, vanished or changed type from one raw extract to the next."""
-    return profiling.schema_drift(_dated_files(spark, data_dir).where(F.col("extracted_at").isNotNull()))
+    return profiling.schema_drift(dated(read_input(spark, data_dir, "raw_files")))
 
 
 FIELD_DRIFT_SQL = f"""

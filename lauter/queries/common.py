@@ -1,20 +1,23 @@
-"""What the queries share: a lake to work in, and the SQL definitions of recurring terms."""
+"""What the queries share: a lake to work in, and a way to read their results back from it."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from lauter.frames import empty_frame
+from lauter.functions.names import quoted
 from lauter.lake import BREWERIES, Dataset, Lake
 from lauter.operators.documents import source_fields
-from lauter.session import empty_frame, scratch_folder
 from lauter.sources.inputs import read_input
 from lauter.sources.packed import unpack_files
+from lauter.sources.scratch import shared_folder
 from lauter.sources.versioned import VersionedTable
 
 
 def new_lake(spark: SparkSession, dataset: Dataset = BREWERIES) -> Lake:
     """An empty lake in the shared folder."""
-    return Lake(spark, scratch_folder(spark, "lake"), dataset)
+    return Lake(spark, f"{shared_folder(spark)}/lauter-lake-{uuid.uuid4().hex}", dataset)
 
 
 def lake_with_raw_files(spark: SparkSession, data_dir: str) -> Lake:
@@ -24,106 +27,19 @@ def lake_with_raw_files(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def shaped(frame: DataFrame, columns: str) -> DataFrame:
-    """Select and cast the given columns. A field that no record had gives nulls."""
-    fields = source_fields(frame.schema)
-    held = {name: name for name in frame.columns if name not in fields.values()} | fields
-    return frame.select(
-        *[
-            (F.col(held[f.name]) if f.name in held else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in StructType.fromDDL(columns)
-        ]
-    )
-
-
 def read_back(table: VersionedTable, columns: str) -> DataFrame:
-    """The given columns of a table as it stands; no rows if there was nothing to write to it."""
+    """A table as it stands, cast to the given columns.
+
+    A field that no record had gives nulls, and a table that had nothing to store gives no rows.
+    """
     if table.head is None:
         return empty_frame(table.spark, columns)
-    return shaped(table.latest(stamped=True), columns)
-
-
-# The listings with `day_no`, the rank of their date from 0, and their `stored_country`.
-NUMBERED_LISTINGS = """
-    days AS (
-        SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) - 1 AS day_no
-        FROM (SELECT DISTINCT extracted_at FROM listings)),
-    numbered AS (
-        SELECT *, nullif(country, '') AS stored_country
-        FROM listings JOIN days USING (extracted_at))"""
-
-CURRENT_LISTINGS = """
-    current_listings AS (
-        SELECT * FROM listings WHERE id IS NOT NULL
-        QUALIFY row_number() OVER (
-            PARTITION BY id ORDER BY extracted_at DESC, record_no DESC) = 1)"""
-
-DAILY_LISTINGS = """
-    daily_listings AS (
-        SELECT * FROM listings WHERE id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY extracted_at, id ORDER BY record_no DESC) = 1)"""
-
-IS_LOCATED = """coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
-                         AND (latitude <> 0 OR longitude <> 0), false)"""
-
-
-def records_in(text: str) -> str:
-    """SQL for the list of records in a JSON array of objects, null for any other text."""
-    return f"""
-        CASE WHEN json_valid({text}) THEN
-            CASE WHEN json_type({text}) = 'ARRAY'
-                  AND list_has_all(['OBJECT'], json_type({text}, '$[*]'))
-                 THEN json_extract({text}, '$[*]') END END"""
-
-
-def text_fields(*names: str) -> str:
-    """SQL that selects fields of the JSON value `record` as text."""
-    return ", ".join(f"record ->> '{name}' AS {name}" for name in names)
-
-
-RAW_RECORDS = f"""
-    files AS (
-        SELECT *, {records_in("content")} AS records,
-               try_cast(regexp_extract(path,
-                   '^raw/extracted_at=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/[^/]*[.]json$', 1)
-                   AS DATE) AS extracted_at
-        FROM raw_files),
-    raw_records AS (
-        SELECT path, extracted_at, unnest(records) AS record,
-               generate_subscripts(records, 1) - 1 AS pos
-        FROM files WHERE extracted_at IS NOT NULL)"""
-
-RUN_PLANS = """
-    announced AS (
-        SELECT *, CASE WHEN json_valid(meta_body) THEN meta_body ->> 'total' END AS total_text,
-               CASE WHEN json_valid(meta_body) THEN meta_body ->> 'per_page' END AS size_text
-        FROM extract_runs),
-    plans AS (
-        SELECT *, try_cast(total_text AS BIGINT) AS total,
-               (total - 1) // try_cast(size_text AS BIGINT) + 1 AS pages_planned
-        FROM announced
-        WHERE regexp_full_match(total_text, '0*[1-9][0-9]*')
-          AND regexp_full_match(size_text, '0*[1-9][0-9]*'))"""
-
-LAST_RESPONSES = f"""
-    last_responses AS (
-        SELECT *, CASE WHEN status < 400 THEN {records_in("body")} END AS records
-        FROM page_responses
-        QUALIFY row_number() OVER (PARTITION BY run_id, page ORDER BY response_id DESC) = 1)"""
+    rows = table.latest(stamped=True)
+    fields = source_fields(rows.schema)
+    held = {name: name for name in rows.columns if name not in fields.values()} | fields
 
-SUCCESSFUL_RUNS = f"""{RUN_PLANS}, {LAST_RESPONSES},
-    good_pages AS (
-        SELECT run_id, page, records FROM last_responses JOIN plans USING (run_id)
-        WHERE page BETWEEN 1 AND pages_planned AND records IS NOT NULL),
-    successful_runs AS (
-        SELECT * FROM plans p
-        WHERE pages_planned = (SELECT count(*) FROM good_pages g WHERE g.run_id = p.run_id))"""
+    def value(wanted: StructField) -> str:
+        stored = quoted(held[wanted.name]) if wanted.name in held else "NULL"
+        return f"CAST({stored} AS {wanted.dataType.simpleString()}) AS {wanted.name}"
 
-LANDED_RECORDS = f"""{SUCCESSFUL_RUNS},
-    landed_runs AS (
-        SELECT * FROM successful_runs
-        QUALIFY row_number() OVER (
-            PARTITION BY source_id, extracted_at ORDER BY started_at DESC, run_id DESC) = 1),
-    landed AS (
-        SELECT source_id, extracted_at, unnest(records) AS record
-        FROM landed_runs JOIN good_pages USING (run_id))"""
+    return rows.selectExpr(*map(value, StructType.fromDDL(columns)))

@@ -3,19 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.frames import empty_frame
 from lauter.operators.changes import COMPARED_FIELDS
 from lauter.operators.counts import GOLD_KEYS
 from lauter.operators.dates import distinct_dates
-from lauter.plans import curate, deliveries, history
-from lauter.queries.common import (
-    CURRENT_LISTINGS,
-    DAILY_LISTINGS,
-    IS_LOCATED,
-    NUMBERED_LISTINGS,
-    new_lake,
-    read_back,
-)
-from lauter.session import empty_frame
+from lauter.plans import curate, deliveries, history, versions
+from lauter.queries.common import new_lake, read_back
+from lauter.queries.sql_terms import CURRENT_LISTINGS, DAILY_LISTINGS, IS_LOCATED, NUMBERED_LISTINGS
 from lauter.sources.inputs import read_input
 
 
@@ -72,9 +66,9 @@ def restate_gold_for_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             "as_of bigint, received_on date, extracted_at date, brewery_type string, "
             "country string, count_id bigint",
         )
-    counts = gold.measure_versions(["extracted_at", *GOLD_KEYS], F.sum("count_id").alias("count_id"))
-    versions = gold.history().select("version", F.to_date("label")).toDF("as_of", "received_on")
-    return versions.join(counts.drop("load_version"), "as_of")
+    counts = versions.totals_as_of(gold, ["extracted_at", *GOLD_KEYS], count_id=F.sum("count_id"))
+    days = versions.history(gold).select("version", F.to_date("label")).toDF("as_of", "received_on")
+    return days.join(counts, "as_of")
 
 
 RESTATED_COUNTS_SQL = """

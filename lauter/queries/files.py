@@ -13,13 +13,8 @@ from lauter.functions.payloads import declared_value, has_kind
 from lauter.operators.dates import distinct_dates
 from lauter.operators.documents import source_fields
 from lauter.plans.bronze import quarantine_files
-from lauter.queries.common import (
-    NUMBERED_LISTINGS,
-    RAW_RECORDS,
-    lake_with_raw_files,
-    new_lake,
-    text_fields,
-)
+from lauter.queries.common import lake_with_raw_files, new_lake
+from lauter.queries.sql_terms import NUMBERED_LISTINGS, RAW_RECORDS, text_fields
 from lauter.schemas import RECORD, RECORD_FIELDS, RECORD_TYPES
 from lauter.sources.inputs import read_input
 from lauter.sources.json_files import SOURCE_FILE, scan_json
@@ -93,10 +88,9 @@ ONE_DAY_RECORDS_SQL = f"""
 
 def landing_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each extract of the listings as raw JSON in its date's folder, and read it back."""
-    landings = new_lake(spark).raw.landings
-    landings.land_rows(read_input(spark, data_dir, "listings").select("extracted_at", *RECORD_FIELDS))
-    parsed = landings.read().withColumn("record", F.from_json("record", RECORD))
-    return parsed.select("extracted_at", "record.*")
+    landings, listings = new_lake(spark).raw.landings, read_input(spark, data_dir, "listings")
+    landings.land_rows(listings.select("extracted_at", *RECORD_FIELDS))
+    return landings.read(f"struct<{RECORD}>").select("extracted_at", "record.*")
 
 
 DATED_RECORDS_SQL = "SELECT * EXCLUDE (record_no, received_at) FROM listings"

@@ -2,30 +2,20 @@
 
 from collections.abc import Callable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.names import column
+from lauter.frames import empty_frame, stacked
 from lauter.functions.payloads import text_struct
 from lauter.lake import Dataset, Policy
 from lauter.operators.dates import distinct_dates
-from lauter.operators.documents import source_fields
-from lauter.plans import bronze, daily, promote
+from lauter.plans import bronze, daily, promote, versions
 from lauter.plans.bronze import SchemaRule
 from lauter.plans.ingest import ingest
-from lauter.queries.common import (
-    LANDED_RECORDS,
-    NUMBERED_LISTINGS,
-    RAW_RECORDS,
-    lake_with_raw_files,
-    new_lake,
-    read_back,
-    text_fields,
-)
+from lauter.queries.common import lake_with_raw_files, new_lake, read_back
+from lauter.queries.sql_terms import LANDED_RECORDS, NUMBERED_LISTINGS, RAW_RECORDS, text_fields
 from lauter.schemas import RECORD_FIELDS
-from lauter.session import empty_frame, small_frame
 from lauter.sources.inputs import read_input
 from lauter.sources.versioned import VersionedTable
 
@@ -39,11 +29,10 @@ CUSTOMERS = Dataset(
 
 
 def _under_each_policy(table_of: Callable[[Policy], VersionedTable], columns: str) -> DataFrame:
-    tables = [
+    return stacked(
         read_back(table_of(policy), columns).select(F.lit(policy.value).alias("policy"), "*")
         for policy in Policy
-    ]
-    return reduce(DataFrame.unionByName, tables)
+    )
 
 
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +41,7 @@ def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_input(spark, data_dir, "extract_runs")
     ingest(lake, runs, read_input(spark, data_dir, "page_responses"))
     fields = text_struct(["id", "name", "brewery_type", "city", "country", "note"])
-    landed = lake.raw.landings.read().withColumn("record", F.from_json("record", fields))
-    return landed.select("source_id", "extracted_at", "record.*")
+    return lake.raw.landings.read(fields).select("source_id", "extracted_at", "record.*")
 
 
 LANDED_EXTRACTS_SQL = f"""
@@ -131,30 +119,12 @@ def load_bronze_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame
     """Let bronze gain columns date by date, and show how full each column is in each version."""
     lake = lake_with_raw_files(spark, data_dir)
     bronze.load_bronze(lake, lake.raw.days(), SchemaRule.EVOLVING)
-    return _column_history(lake.bronze)
-
-
-def _column_history(table: VersionedTable) -> DataFrame:
-    spans = "as_of bigint, column_name string, added_in bigint"
-    fields = source_fields(table.head.schema) if table.head else {}
-    if not fields:
-        return empty_frame(table.spark, f"{spans}, n_rows bigint, n_filled bigint")
-    added_in: dict[str, int] = {}
-    recorded = [
-        (commit.version, name, added_in.setdefault(name, commit.version))
-        for commit in table.log.commits()
-        for name in source_fields(commit.schema)
-    ]
-    filled = F.map_from_arrays(
-        F.lit(list(fields)), F.array(*[F.count(column(name)) for name in fields.values()])
-    )
-    counts = (
-        table.measure_versions([], F.count("*").alias("n_rows"), filled.alias("filled"))
-        .select("as_of", "n_rows", F.explode("filled").alias("column_name", "n_filled"))
-        .groupBy("as_of", "column_name")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_filled").alias("n_filled"))
-    )
-    return small_frame(table.spark, recorded, spans).join(counts, ["as_of", "column_name"])
+    if lake.bronze.head is None:
+        return empty_frame(
+            spark,
+            "as_of bigint, column_name string, added_in bigint, n_rows bigint, n_filled bigint",
+        )
+    return versions.column_history(lake.bronze)
 
 
 EVOLVING_COLUMNS_SQL = f"""
@@ -242,7 +212,7 @@ def backfill_missed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
                 break
     daily.backfill(lake)
     daily.backfill(lake)
-    dates = lake.gold().history().select(
+    dates = versions.history(lake.gold()).select(
         F.col("version").alias("load_version"), F.to_date("label").alias("extracted_at")
     )
     return dates.join(read_back(lake.gold(), GOLD_LOADS), "load_version")

@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.operators.paging import fetch_summary, flatten, page_outcomes, run_outcomes
-from lauter.queries.common import LAST_RESPONSES, RUN_PLANS, new_lake, text_fields
-from lauter.session import materialize
+from lauter.queries.common import new_lake
+from lauter.queries.sql_terms import LAST_RESPONSES, RUN_PLANS, text_fields
 from lauter.sources.archive import answered_pages, read_archive, replay_archive, write_archive
 from lauter.sources.inputs import read_input
+from lauter.sources.scratch import materialize
 from lauter.sources.web import OfflineClient, fetch_pages
 
 SHOWN_FIELDS = ("id", "name", "brewery_type", "country")

@@ -3,64 +3,28 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lauter.functions.geo import is_located
-from lauter.functions.text import folded
-from lauter.models import brewery_type, country, same_business
-from lauter.operators.cleaning import with_known_country
-from lauter.operators.latest import LISTING_ORDER, latest_rows, with_id
+from lauter.plans import suggestions
 from lauter.queries.common import new_lake
-from lauter.session import materialize
 from lauter.sources.inputs import read_input
 
 
-def _breweries(listings: DataFrame, *columns: str) -> DataFrame:
-    """The current listings, with `is_original` for those that the earliest extract has."""
-    first_seen = F.min("extracted_at").alias("first_seen")
-    current = latest_rows(with_id(listings), ["id"], LISTING_ORDER, columns, first_seen)
-    return current.withColumn("is_original", F.col("first_seen") == listings.agg(first_seen).scalar())
-
-
-def _split(rows: DataFrame, answer: str) -> tuple[DataFrame, DataFrame]:
-    """The original rows with a known `answer`, to learn from, and all the others."""
-    rows = materialize(rows, "examples")
-    is_example = F.col("is_original") & F.col(answer).isNotNull()
-    return rows.where(is_example), rows.where(~is_example)
-
-
-def _stored(model: DataFrame, name: str) -> DataFrame:
-    table = new_lake(model.sparkSession).table("models", name)
-    table.write(model, "overwrite")
-    return table.latest()
-
-
 def predict_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn types from the names in the earliest extract, and suggest one for every other id."""
-    breweries = _breweries(read_input(spark, data_dir, "listings"), "name", "brewery_type")
-    examples, others = _split(breweries.withColumn("known_type", folded("brewery_type")), "known_type")
-    model = _stored(brewery_type.train(examples), "brewery_type")
-    return brewery_type.predict(others, model).select("id", "known_type", "predicted_type", "confidence")
+    return suggestions.suggest_types(new_lake(spark), read_input(spark, data_dir, "listings"))
 
 
 def infer_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn countries from the coordinates in the earliest extract, and place every other id."""
     listings = read_input(spark, data_dir, "listings")
-    points = _breweries(listings, "country", "latitude", "longitude").where(is_located())
     aliases = read_input(spark, data_dir, "country_aliases")
-    examples, others = _split(with_known_country(points, aliases), "known_country")
-    model = _stored(country.train(examples), "country")
-    return country.predict(others, model).select("id", "known_country", "predicted_country")
+    return suggestions.suggest_countries(new_lake(spark), listings, aliases)
 
 
 def score_duplicate_pairs(
     spark: SparkSession, data_dir: str, learn_before: date = date(2024, 3, 2)
 ) -> DataFrame:
     """Learn from the verdicts on the pairs queued early, and score the later and the open ones."""
-    pairs = read_input(spark, data_dir, "duplicate_reviews").withColumn(
-        "is_original", F.col("queued_at").cast("date") < learn_before
-    )
-    compared = same_business.compare(pairs, read_input(spark, data_dir, "listings"))
-    examples, others = _split(compared, "is_same")
-    model = _stored(same_business.train(examples), "same_business")
-    return same_business.score(others, model).select("review_id", "is_same", "score")
+    reviews = read_input(spark, data_dir, "duplicate_reviews")
+    listings = read_input(spark, data_dir, "listings")
+    return suggestions.score_pairs(new_lake(spark), reviews, listings, learn_before)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lauter.operators import changes, counts, places, trends
 from lauter.plans import sketches
-from lauter.queries.common import CURRENT_LISTINGS, DAILY_LISTINGS, new_lake
+from lauter.queries.common import new_lake
+from lauter.queries.sql_terms import CURRENT_LISTINGS, DAILY_LISTINGS
 from lauter.sources.inputs import read_input
 
 

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.queries.common import (
+from lauter.queries.common import lake_with_raw_files, new_lake, read_back
+from lauter.queries.sql_terms import (
     CURRENT_LISTINGS,
     RAW_RECORDS,
     RUN_PLANS,
-    lake_with_raw_files,
-    new_lake,
-    read_back,
     records_in,
     text_fields,
 )

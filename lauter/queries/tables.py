@@ -1,19 +1,24 @@
 """Versioned and named tables: writing them, reading their past, and looking after them."""
 
 from collections.abc import Collection, Iterator, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lauter.frames import empty_frame, stacked
 from lauter.lake import by_day
 from lauter.operators.dates import distinct_dates
 from lauter.plans import maintenance
 from lauter.plans.daily import append_extracts
-from lauter.queries.common import CURRENT_LISTINGS, NUMBERED_LISTINGS, new_lake, read_back
-from lauter.session import empty_frame, materialize, small_frame
+from lauter.plans.versions import storage_summary, totals_as_of
+from lauter.queries.common import new_lake, read_back
+from lauter.queries.sql_terms import CURRENT_LISTINGS, NUMBERED_LISTINGS
+from lauter.session import preferring
 from lauter.sources.catalog import PublishedTable
 from lauter.sources.inputs import read_input
+from lauter.sources.scratch import materialize
+from lauter.sources.storage import quick_listing
 from lauter.sources.versioned import VersionedTable
 
 LISTING_COLUMNS = ("record_no", "extracted_at", "id", "name", "brewery_type", "city", "country")
@@ -33,7 +38,7 @@ def _write_extracts(
         yield table.commit(load, overwrite=load.version in overwriting)
 
 
-def _row_counts() -> list:
+def _row_counts() -> list[Column]:
     return [F.count("*").alias("n_rows"), F.count("id").alias("count_id")]
 
 
@@ -41,9 +46,8 @@ def _counts_as_of(table: VersionedTable, key_columns: str) -> DataFrame:
     """The rows and ids per group in every retained version."""
     if table.head is None:
         return empty_frame(table.spark, f"as_of bigint, {key_columns}, {ROW_COUNTS}")
-    keys = [key.split()[0] for key in key_columns.split(",")]
-    per_load = table.measure_versions(keys, *_row_counts())
-    return per_load.groupBy("as_of", *keys).agg(*[F.sum(n).alias(n) for n in ("n_rows", "count_id")])
+    keys = StructType.fromDDL(key_columns).names
+    return totals_as_of(table, keys, n_rows=F.count("*"), count_id=F.count("id"))
 
 
 def versioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,13 +154,13 @@ def catalog_partitioned_write(
 ) -> DataFrame:
     """Write each extract to a named, versioned table, and count by name after every write."""
     table = PublishedTable(spark, new_lake(spark).path("silver", name), name, ["country"])
-    counts = [
-        table.by_name().groupBy(F.lit(version).alias("after_load"), "country").agg(*_row_counts())
-        for version in _write_extracts(table, read_input(spark, data_dir, "listings"), overwriting)
-    ]
-    nothing = empty_frame(spark, f"after_load bigint, country string, {ROW_COUNTS}")
+    counts = [empty_frame(spark, f"after_load bigint, country string, {ROW_COUNTS}")]
+    for version in _write_extracts(table, read_input(spark, data_dir, "listings"), overwriting):
+        shown = table.by_name().withColumn("after_load", F.lit(version))
+        counts.append(shown.groupBy("after_load", "country").agg(*_row_counts()))
     # The name may be given to another table before the caller looks at the result.
-    return materialize(reduce(DataFrame.union, counts, nothing), "counts")
+    with preferring(spark, quick_listing(spark)):
+        return materialize(stacked(counts), "counts")
 
 
 COUNTS_BY_NAME_SQL = f"""
@@ -217,19 +221,15 @@ def expire_old_versions(
 ) -> DataFrame:
     """Write each extract, expire all but the newest versions, and show what is left of each."""
     table = new_lake(spark).bronze
-    list(_write_extracts(table, read_input(spark, data_dir, "listings"), overwriting))
+    if not list(_write_extracts(table, read_input(spark, data_dir, "listings"), overwriting)):
+        return empty_frame(
+            spark,
+            "version bigint, extracted_at date, is_readable boolean, n_rows bigint, "
+            "data_kept boolean",
+        )
     table.expire(keep)
-    stored = [(commit.version, table.stores_load(commit)) for commit in table.log.commits()]
-    sizes = (
-        _counts_as_of(table, "load_version bigint")
-        .groupBy(F.col("as_of").alias("version"))
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
-    return (
-        table.history()
-        .join(small_frame(spark, stored, "version bigint, data_kept boolean"), "version")
-        .join(sizes, "version", "left")
-        .select("version", F.to_date("label").alias("extracted_at"), "is_readable", "n_rows", "data_kept")
+    return storage_summary(table).select(
+        "version", F.to_date("label").alias("extracted_at"), "is_readable", "n_rows", "data_kept"
     )
 
 

@@ -1,22 +1,18 @@
-"""The Spark session, and the shared folder that jobs use for intermediate tables."""
+"""The Spark session and its settings."""
 
-import atexit
-import functools
-import tempfile
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run chains many short jobs. These three cut the time that passes between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -24,77 +20,35 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without `master`, the one given to spark-submit applies."""
+    """Start a session. Without `master`, the one given to spark-submit applies.
+
+    The jobs don't depend on these defaults, and work in any other session too.
+    """
     builder = SparkSession.builder.appName("lauter")
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those the session has chosen itself."""
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply SQL settings, except those the session has chosen itself. Returns the applied keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """As `prefer`, for the length of a block."""
+    applied = prefer(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, which the session names in `spark.checkpoint.dir`.
-
-    Only a single-machine session may leave that setting out. It gets a temporary folder, which
-    lasts as long as the process.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        shared = _temporary_folder()
-    return shared.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder in the shared one."""
-    return f"{shared_folder(spark)}/lauter-{purpose}-{uuid.uuid4().hex}"
-
-
-@functools.cache
-def _temporary_folder() -> str:
-    folder = tempfile.TemporaryDirectory(prefix="lauter-", ignore_cleanup_errors=True)
-    atexit.register(folder.cleanup)
-    return folder.name
-
-
-def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `frame` once into the shared folder and read it from there.
-
-    The result has no lineage, survives the loss of executors, and gives the optimizer a true
-    size on which to base its choice of join.
-    """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame with the given columns and no rows."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in fields]
-    )
-
-
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A frame of a few rows of bookkeeping, such as dates or version numbers."""
-    if not rows:
-        return empty_frame(spark, schema)
-    fields = StructType.fromDDL(schema)
-    columns = [pa.array(values) for values in zip(*rows)]
-    return spark.createDataFrame(pa.table(columns, names=fields.names), fields)
+def n_cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at a time."""
+    return spark.sparkContext.defaultParallelism

@@ -28,8 +28,7 @@ class Replay:
 
 def answered_pages(responses: DataFrame) -> DataFrame:
     """The body of each page whose last response has no error status."""
-    pages = last_responses(responses, ["status", "body"]).where(is_answered())
-    return pages.select("run_id", F.col("page").cast("bigint"), "body")
+    return last_responses(responses, ["status", "body"]).where(is_answered()).drop("status")
 
 
 def write_archive(responses: DataFrame, path: str, mode: str | None = None) -> None:

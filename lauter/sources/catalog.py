@@ -1,5 +1,6 @@
 """Tables that can be queried by name. All are external: dropping a name leaves the files."""
 
+import hashlib
 from collections.abc import Sequence
 from itertools import batched
 
@@ -17,11 +18,13 @@ from lauter.sources.versioned import (
 
 PARTITIONS_PER_STATEMENT = 500
 PATH_IS_NO_PATTERN = {"__globPaths__": "false"}
+LAYOUT_PROPERTY = "lauter.layout"
+VERSIONS_PROPERTY = "lauter.versions"
 
 
 def save_named(frame: DataFrame, name: str, path: str, mode: str | None = None) -> None:
     """Store `frame` as plain Parquet at `path` and register it as the table `name`."""
-    frame.write.options(**PATH_IS_NO_PATTERN).saveAsTable(_sql_name(name), "parquet", mode, path=path)
+    frame.write.saveAsTable(_sql_name(name), "parquet", mode, path=path, **PATH_IS_NO_PATTERN)
 
 
 class PublishedTable(VersionedTable):
@@ -43,8 +46,14 @@ class PublishedTable(VersionedTable):
         """What a query by name sees."""
         return self.spark.table(_sql_name(self.name))
 
+    def commit(self, load: Commit, overwrite: bool = False, operation: str | None = None) -> int:
+        """Make a staged load visible, by path and by name."""
+        version = super().commit(load, overwrite, operation)
+        self.publish()
+        return version
+
     def publish(self) -> None:
-        """Bring the catalog up to date. This also repairs it after an interrupted write."""
+        """Register the loads that the catalog lacks. This also mends an interrupted commit."""
         head = self.head
         registered = self._registered_versions(head)
         if not registered:
@@ -53,8 +62,8 @@ class PublishedTable(VersionedTable):
             self._add_partitions(commit)
         self.spark.sql(
             f"ALTER TABLE {self._loads_table} SET TBLPROPERTIES "
-            f"('lauter.layout' = {sql_text(self._layout(head))}, "
-            f"'lauter.versions' = '{head.version + 1}')"
+            f"('{LAYOUT_PROPERTY}' = '{self._layout(head)}', "
+            f"'{VERSIONS_PROPERTY}' = '{head.version + 1}')"
         )
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {_sql_name(self.name)} AS "
@@ -62,42 +71,44 @@ class PublishedTable(VersionedTable):
             f"FROM {self._loads_table} WHERE {self.row_filter(head)}"
         )
 
-    def _record(self, commit: Commit) -> int:
-        version = super()._record(commit)
-        self.publish()
-        return version
-
     def _layout(self, head: Commit) -> str:
-        return f"{self.data.path} {head.schema.simpleString()}"
+        """The location and schema as a digest. Spark would redact a text with "url" in it."""
+        return hashlib.sha256(f"{self.data.path} {head.schema_json}".encode()).hexdigest()
 
     def _registered_versions(self, head: Commit) -> int:
         """How many versions the catalog knows; none if it has another location or schema."""
         if not self.spark.catalog.tableExists(self._loads_table):
             return 0
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._loads_table}").collect())
-        is_current = properties.get("lauter.layout") == self._layout(head)
-        return int(properties["lauter.versions"]) if is_current else 0
+        is_current = properties.get(LAYOUT_PROPERTY) == self._layout(head)
+        return int(properties[VERSIONS_PROPERTY]) if is_current else 0
 
     def _create_loads_table(self, head: Commit) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._loads_table}")
+        catalog = self.spark.catalog
+        if catalog.tableExists(self._loads_table):
+            # Dropping any other kind of table would delete its files.
+            if catalog.getTable(self._loads_table).tableType != "EXTERNAL":
+                raise FileExistsError(f"The name {self._loads_table} belongs to another table")
+            self.spark.sql(f"DROP TABLE {self._loads_table}")
         self.spark.sql(
             f"CREATE TABLE {self._loads_table} "
             f"({head.schema.toDDL()}, {WRITE_ID} STRING, {LOAD_VERSION} BIGINT) USING parquet "
-            f"PARTITIONED BY ({', '.join(self._folder_columns())}) "
+            f"PARTITIONED BY ({', '.join(_folder_columns(head))}) "
             f"LOCATION {sql_text(self.data.path)}"
         )
 
     def _add_partitions(self, commit: Commit) -> None:
         if commit.write_id is None:
             return
-        columns = self._folder_columns()
+        columns = _folder_columns(commit)
         folders = self.data.find(load_folder(commit) + "/*=*" * len(commit.partition_by))
         for batch in batched(folders, PARTITIONS_PER_STATEMENT):
             partitions = " ".join(_partition_clause(columns, folder) for folder in batch)
             self.spark.sql(f"ALTER TABLE {self._loads_table} ADD IF NOT EXISTS {partitions}")
 
-    def _folder_columns(self) -> list[str]:
-        return [WRITE_ID, LOAD_VERSION, *map(quoted, self.partition_by)]
+
+def _folder_columns(commit: Commit) -> list[str]:
+    return [WRITE_ID, LOAD_VERSION, *map(quoted, commit.partition_by)]
 
 
 def _partition_clause(columns: Sequence[str], folder: str) -> str:

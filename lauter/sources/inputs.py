@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.schemas import TABLES
+from lauter.session import n_cores
 from lauter.sources.storage import literal_path
 
 BYTES_PER_CORE_AND_BATCH = 512 << 20
@@ -17,10 +18,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of its files, under its declared schema."""
     # Spark streams from a single file only if a pattern names it.
-    pattern = f"{literal_path(str(data_dir))}/{{{name}.parquet}}"
+    pattern = f"{literal_path(data_dir)}/{{{name}.parquet}}"
     return spark.readStream.schema(TABLES[name]).options(**batch_limit(spark)).parquet(pattern)
 
 
 def batch_limit(spark: SparkSession) -> dict[str, int]:
     """The file stream option that works off a backlog in batches that suit the cluster's size."""
-    return {"maxBytesPerTrigger": BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism}
+    return {"maxBytesPerTrigger": BYTES_PER_CORE_AND_BATCH * n_cores(spark)}

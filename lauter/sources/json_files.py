@@ -1,18 +1,22 @@
 """Files that each hold one JSON array of objects, spread over many lines."""
 
-import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.operators.documents import inspect, lossless_type, record_schema, records_as
-from lauter.session import small_frame
+from lauter.frames import small_frame
+from lauter.functions.payloads import NO_FIELDS, TYPED_FIELDS, declared_struct
+from lauter.operators import documents
+from lauter.operators.documents import Inspection
 from lauter.sources.storage import Folder
 
 SOURCE_FILE = "source_file"
+ALL_JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
-log = logging.getLogger(__name__)
+# Spark would give a task 32 files at most, and each task would store its few rows in a file again.
+MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "64k"}
 
 
 @dataclass(frozen=True)
@@ -23,55 +27,71 @@ class JsonScan:
     broken: DataFrame
 
 
-def as_documents(files: DataFrame, folder: Folder) -> DataFrame:
-    """Turn rows of the binaryFile source into `path`, relative to `folder`, and text `content`."""
-    return files.select(_relative_path(folder), F.col("content").cast("string"))
-
-
-def _relative_path(folder: Folder) -> Column:
-    return F.substr("path", F.lit(len(folder.path) + 2)).alias("path")
-
-
-def json_documents(folder: Folder, subfolders: list[str] | None = None) -> DataFrame:
-    """One document for each `*.json` file at any depth of `folder`, or of the named subfolders."""
-    files = _json_files(folder, subfolders)
-    return as_documents(files, folder).unionByName(_skipped(files, folder))
-
+class JsonFiles:
+    """The `*.json` files at any depth of a folder, or of some of its subfolders.
 
-def empty_documents(folder: Folder, subfolders: list[str] | None = None) -> DataFrame:
-    """Only those of the `json_documents` that have no bytes. No file is opened."""
-    return _skipped(_json_files(folder, subfolders), folder)
+    They are listed once, so a file that lands between two passes is seen by neither.
+    """
 
+    def __init__(self, folder: Folder, subfolders: Sequence[str] | None = None):
+        self._folder = folder
+        reader = folder.spark.read.format("binaryFile").options(**ALL_JSON_FILES)
+        self._files = folder.load(reader, subfolders)
+
+    def entries(self, record_type: str) -> DataFrame:
+        """The files taken apart into records of the given type. See `documents.entries`."""
+        return documents.entries(as_documents(self._files, self._folder), record_type)
+
+    def empty_files(self) -> DataFrame:
+        """The files of no bytes, as a failed upload leaves them. No file is opened.
+
+        Spark has them in its listing, but gives them no row.
+        """
+        names = [(name,) for name in self._folder.files_of(self._files)]
+        listed = small_frame(self._folder.spark, names, "path string")
+        unread = listed.join(self._files.select(_relative_path(self._folder)), "path", "left_anti")
+        return unread.withColumn("content", F.lit(""))
+
+    def inspect(self, by: Sequence[str] = (), nested: bool = False) -> Inspection:
+        """Read all files once, to find their fields and the broken ones."""
+        found = documents.inspect(self.entries(TYPED_FIELDS), by, nested)
+        return Inspection(found.fields, self._with_empty_files(found.broken))
+
+    def scan(self) -> JsonScan:
+        """Read the records under one schema that is inferred from all sound files.
+
+        Nested fields become structs and arrays. A field whose JSON type varies becomes a variant,
+        so that 5 and "5" stay apart. `source_file` is the relative path of a record's file.
+        """
+        found = self.inspect(nested=True)
+        types = {
+            row.field_name: documents.lossless_type(row.kinds, row.nested_type)
+            for row in found.fields.where(F.col("field_name").isNotNull()).collect()
+        }
+        schema = documents.record_schema(types, named={}, reserved=[SOURCE_FILE])
+        source_file = F.col("path").alias(SOURCE_FILE)
+        records = documents.records_as(self.entries(TYPED_FIELDS), schema, source_file)
+        return JsonScan(records, found.broken)
+
+    def scan_declared(self, types: Mapping[str, str], *kept: str) -> JsonScan:
+        """Read the declared fields of the records, after the `kept` columns. Nothing runs yet."""
+        records = documents.declared_records(self.entries(declared_struct(types)), types, *kept)
+        broken = documents.broken_documents(self.entries(NO_FIELDS))
+        return JsonScan(records, self._with_empty_files(broken))
+
+    def _with_empty_files(self, broken: DataFrame) -> DataFrame:
+        return broken.unionByName(self.empty_files())
 
-def _json_files(folder: Folder, subfolders: list[str] | None) -> DataFrame:
-    reader = folder.spark.read.format("binaryFile")
-    return folder.load(reader.options(recursiveFileLookup=True, pathGlobFilter="*.json"), subfolders)
 
+def scan_json(spark: SparkSession, path: str) -> JsonScan:
+    """Read all `*.json` files below `path`, or the one at it. See `JsonFiles.scan`."""
+    return JsonFiles(Folder(spark, path)).scan()
 
-def _skipped(files: DataFrame, folder: Folder) -> DataFrame:
-    """Spark lists files of no bytes but gives them no row, so a failed upload would go unseen."""
-    listed = small_frame(folder.spark, [(name,) for name in folder.files_of(files)], "path string")
-    unread = listed.join(files.select(_relative_path(folder)), "path", "left_anti")
-    return unread.withColumn("content", F.lit(""))
 
+def as_documents(files: DataFrame, folder: Folder) -> DataFrame:
+    """Turn rows of the binaryFile source into `path`, relative to `folder`, and text `content`."""
+    return files.select(_relative_path(folder), F.col("content").cast("string"))
 
-def scan_json(spark: SparkSession, path: str) -> JsonScan:
-    """Read all `*.json` files below `path` under one schema that is inferred from the sound ones.
 
-    Nested fields become structs and arrays. A field whose JSON type varies becomes a variant, so
-    that 5 and "5" stay apart. `source_file` is the path of a record's file, relative to `path`.
-    """
-    return scan_documents(json_documents(Folder(spark, path)))
-
-
-def scan_documents(documents: DataFrame) -> JsonScan:
-    """As `scan_json`, for documents that have been found already."""
-    found = inspect(documents, nested=True)
-    types = {
-        row.field_name: lossless_type(row.kinds, row.nested_type)
-        for row in found.fields.where(F.col("field_name").isNotNull()).collect()
-    }
-    if n_broken := found.broken.count():
-        log.warning("Left out %d files that aren't a JSON array of objects", n_broken)
-    schema = record_schema(types, named={}, reserved=[SOURCE_FILE])
-    return JsonScan(records_as(documents, schema, F.col("path").alias(SOURCE_FILE)), found.broken)
+def _relative_path(folder: Folder) -> Column:
+    return F.substr("path", F.lit(len(folder.path) + 2)).alias("path")

@@ -9,22 +9,44 @@ in one step without rewriting the others, and a landing that dies half-way is ne
 
 import uuid
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.frames import empty_frame, small_frame
 from lauter.functions.names import column
 from lauter.operators.dates import distinct_dates
 from lauter.operators.latest import latest_rows
 from lauter.operators.skew import spread_join
-from lauter.session import empty_frame, small_frame
+from lauter.sources.scratch import materialize
 from lauter.sources.storage import Folder
-from lauter.sources.versioned import LOAD_VERSION, VersionedTable
+from lauter.sources.versioned import VersionedTable
 
 EXTRACT_KEY = ["source_id", "extracted_at"]
+RUN_ORDER = ["started_at", "run_id"]
 EXTRACTS = "source_id bigint, extracted_at date, started_at timestamp_ntz, run_id bigint"
-LANDED = "source_id bigint, extracted_at date, record string"
+
+
+@dataclass(frozen=True)
+class LandedRecords:
+    """The `folders` that hold current extracts, and the extracts in them that are `replaced`."""
+
+    raw: Folder
+    folders: list[str]
+    replaced: DataFrame | None = None
+
+    def read(self, record_type: str) -> DataFrame:
+        """Each current `record`, parsed as the given type, with its source_id and extracted_at."""
+        columns = f"source_id bigint, extracted_at date, record {record_type}"
+        if not self.folders:
+            return empty_frame(self.raw.spark, columns)
+        reader = self.raw.spark.read.format("json").schema(f"{columns}, landing string")
+        lines = self.raw.load(reader.options(basePath=self.raw.path, mode="FAILFAST"), self.folders)
+        if self.replaced is not None:
+            lines = spread_join(lines, self.replaced, self.replaced.columns, how="left_anti")
+        return lines.select(*EXTRACT_KEY, "record")
 
 
 class Landings:
@@ -33,7 +55,7 @@ class Landings:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, f"{root}/raw")
-        self.index = VersionedTable(spark, f"{root}/audit/landings")
+        self.index = VersionedTable(spark, f"{root}/audit/landings", ["extracted_at"])
 
     def land(self, extracts: DataFrame, records: DataFrame) -> None:
         """Land `extracts`, at most one per source and date, with their `records`.
@@ -42,14 +64,15 @@ class Landings:
         columns are written beside the record. An extract takes the place of an earlier one unless
         that comes from a later run. It does so even if it has no records.
         """
-        landing = F.lit(uuid.uuid4().hex).alias("landing")
+        # Names start with a serial number, so the later of two landings has the greater name.
+        name = f"{len(self.index.log.commits()):08d}-{uuid.uuid4().hex}"
+        landing = F.lit(name).alias("landing")
         origin = F.to_json(F.struct(*records.drop("extracted_at", "record").columns))
-        line = F.concat(
-            F.left(origin, F.length(origin) - 1), F.lit(',"record":'), "record", F.lit("}")
-        )
+        line = F.concat(F.rtrim(origin, F.lit("}")), F.lit(',"record":'), "record", F.lit("}"))
         lines = records.select(line.alias("line"), "extracted_at", landing)
         lines.write.mode("append").partitionBy("extracted_at", "landing").text(self.folder.path)
-        self.index.write(extracts.select(*EXTRACT_KEY, "started_at", "run_id", landing), "append")
+        landed = extracts.select(*EXTRACT_KEY, *RUN_ORDER, landing)
+        self.index.commit(self.index.stage(landed, cluster=False))
 
     def land_rows(self, rows: DataFrame, day: date | None = None, source_id: int = 0) -> None:
         """Land a DataFrame as one source's extract of `day`, or of each row's `extracted_at`."""
@@ -59,34 +82,27 @@ class Landings:
         records = rows.select(
             F.lit(source_id).alias("source_id"), dated.alias("extracted_at"), record.alias("record")
         )
-        days = [day] if day else distinct_dates(rows)
         now = datetime.now(UTC).replace(tzinfo=None)
-        self.land(small_frame(self.spark, [(source_id, d, now, 0) for d in days], EXTRACTS), records)
+        extracts = [(source_id, d, now, 0) for d in ([day] if day else distinct_dates(rows))]
+        self.land(small_frame(self.spark, extracts, EXTRACTS), records)
+
+    def read(self, record_type: str = "string") -> DataFrame:
+        """All current records, by default as JSON text. See `LandedRecords.read`."""
+        days = [date.fromisoformat(name) for name in self.index.partitions()]
+        return self.current(days).read(record_type)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The source_id, extracted_at and JSON text of each current record, or those of `days`."""
+    def current(self, days: Collection[date]) -> LandedRecords:
+        """Look up where the current extracts of `days` lie."""
         if self.index.head is None:
-            return empty_frame(self.spark, LANDED)
-        index = self.index.latest(stamped=True)
-        if days is not None:
-            index = index.where(F.col("extracted_at").isin(list(days)))
-        current = latest_rows(
-            index,
-            EXTRACT_KEY,
-            ["started_at", "run_id", LOAD_VERSION],
-            ["landing"],
-            F.count("*").alias("n_landings"),
-        )
+            return LandedRecords(self.folder, [])
+        index = self.index.read_partitions([day.isoformat() for day in days])
+        n_landings = F.count("*").alias("n_landings")
+        current = latest_rows(index, EXTRACT_KEY, [*RUN_ORDER, "landing"], ["landing"], n_landings)
         in_use = current.groupBy("extracted_at", "landing").agg(F.max("n_landings")).collect()
         folders = [f"extracted_at={day}/landing={landing}" for day, landing, _ in in_use]
         folders = [folder for folder in folders if self.folder.exists(folder)]
-        if not folders:
-            return empty_frame(self.spark, LANDED)
-
-        reader = self.spark.read.format("json").schema(f"{LANDED}, landing string")
-        lines = self.folder.load(reader.options(basePath=self.folder.path, mode="FAILFAST"), folders)
-        if any(n_landings > 1 for _, _, n_landings in in_use):
-            key = [*EXTRACT_KEY, "landing"]
-            replaced = index.select(*key).join(current, key, "left_anti")
-            lines = spread_join(lines, replaced, key, "record", "left_anti")
-        return lines.select(*EXTRACT_KEY, "record")
+        if all(most_landings == 1 for _, _, most_landings in in_use):
+            return LandedRecords(self.folder, folders)
+        key = [*EXTRACT_KEY, "landing"]
+        replaced = index.select(*key).join(current, key, "left_anti")
+        return LandedRecords(self.folder, folders, materialize(replaced, "replaced-extracts"))

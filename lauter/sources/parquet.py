@@ -5,28 +5,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lauter.frames import estimated_bytes
 from lauter.functions.names import column
-from lauter.session import preferring
+from lauter.session import n_cores, preferring
 from lauter.sources.storage import Folder
 
-# Spark would give a small load to one task, which then opens the files of all partitions in turn.
-ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Parquet has checksums of its own, so a local disk needs no .crc file beside each data file.
+NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# Rows take about this many times more room in a shuffle than in Parquet.
+SHUFFLE_EXPANSION = 4
+MIN_BYTES_PER_WRITER = 8 << 20
+MAX_BYTES_PER_WRITER = 64 << 20
 
 
 def write_parquet(
-    frame: DataFrame, path: str, mode: str | None = None, partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    path: str,
+    mode: str | None = None,
+    partition_by: Sequence[str] = (),
+    cluster: bool = True,
 ) -> None:
     """Write under one of Spark's save modes. With no mode, an existing dataset is an error.
 
-    Each partition's rows are brought together first, which makes few, large files. That is done by
-    a rebalance, under which Spark still spreads a dominant value over many tasks.
+    With `cluster`, each partition's rows are brought together first, which makes few, large files.
+    That is done by a rebalance, under which Spark still spreads a dominant value over many tasks.
+    """
+    settings = {}
+    if partition_by and cluster:
+        settings = _even_writers(frame)
+        frame = frame.hint("rebalance", *map(column, partition_by))
+    with preferring(frame.sparkSession, settings):
+        frame.write.options(**NO_SIDE_FILES).parquet(path, mode, list(partition_by) or None)
+
+
+def _even_writers(frame: DataFrame) -> dict[str, str]:
+    """Settings that share even a modest load out among all cores.
+
+    Left alone, Spark gives anything below 64 MB to one task, however many files that has to open.
     """
-    if not partition_by:
-        frame.write.parquet(path, mode)
-        return
-    with preferring(frame.sparkSession, ALL_CORES_WRITE):
-        clustered = frame.hint("rebalance", *map(column, partition_by))
-        clustered.write.parquet(path, mode, list(partition_by))
+    share = SHUFFLE_EXPANSION * estimated_bytes(frame) // n_cores(frame.sparkSession)
+    per_writer = min(max(share, MIN_BYTES_PER_WRITER), MAX_BYTES_PER_WRITER)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(per_writer),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
 
 
 def read_parquet(

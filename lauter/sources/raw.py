@@ -12,22 +12,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.payloads import json_records
-from lauter.operators.documents import declared_records
-from lauter.session import empty_frame
+from lauter.session import prefer
 from lauter.sources.inputs import batch_limit
-from lauter.sources.json_files import (
-    JsonScan,
-    as_documents,
-    empty_documents,
-    json_documents,
-    scan_documents,
-)
+from lauter.sources.json_files import ALL_JSON_FILES, JsonFiles, JsonScan, as_documents
 from lauter.sources.landing import Landings
-from lauter.sources.storage import Folder, literal_path
+from lauter.sources.storage import Folder, literal_path, quick_listing
 
 DAY_FOLDER = r"raw/extracted_at=((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
-DOCUMENTS = "path string, content string, extracted_at date"
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -36,9 +27,33 @@ def extraction_date(path: Column | str) -> Column:
     return F.regexp_extract(path, rf"^{DAY_FOLDER}/[^/]*\.json\z", 1).try_cast("date")
 
 
-def broken_documents(documents: DataFrame) -> DataFrame:
-    """The documents that aren't one JSON array of objects."""
-    return documents.where(json_records("content").isNull())
+def dated(files: DataFrame) -> DataFrame:
+    """The rows whose `path` belongs to a date, with that date as `extracted_at`."""
+    with_date = files.withColumn("extracted_at", extraction_date("path"))
+    return with_date.where(F.col("extracted_at").isNotNull())
+
+
+class RawExtracts(JsonFiles):
+    """The files and landings of some dates, without strays. No other date's folder is listed."""
+
+    def __init__(self, root: Folder, landings: Landings, days: Collection[date]):
+        folders = [f"raw/extracted_at={day}" for day in days]
+        if absent := [folder for folder in folders if not root.exists(folder)]:
+            raise FileNotFoundError(f"Never landed in {root.path}: {', '.join(absent)}")
+        super().__init__(root, folders)
+        self._landed = landings.current(days)
+
+    def entries(self, record_type: str) -> DataFrame:
+        """As for any files, with `extracted_at`. Landed records have no `path` and no `pos`."""
+        in_files = dated(super().entries(record_type))
+        if not self._landed.folders:
+            return in_files
+        landed = self._landed.read(record_type).drop("source_id")
+        return in_files.unionByName(landed, allowMissingColumns=True)
+
+    def empty_files(self) -> DataFrame:
+        """The files of no bytes that belong to a date."""
+        return dated(super().empty_files()).drop("extracted_at")
 
 
 class RawLayer:
@@ -53,55 +68,28 @@ class RawLayer:
         """The dates that have a folder, ascending."""
         days = []
         for name in self.root.find("raw/extracted_at=*"):
-            if dated := re.fullmatch(DAY_FOLDER, name):
+            if match := re.fullmatch(DAY_FOLDER, name):
                 with suppress(ValueError):
-                    days.append(date.fromisoformat(dated[1]))
+                    days.append(date.fromisoformat(match[1]))
         return days
 
-    def documents(self, days: Collection[date]) -> DataFrame:
-        """The `path`, `content` and `extracted_at` of all documents of `days`, sound or not.
-
-        No other date's folder is listed or opened. A date that was never landed is an error.
-        """
-        folders = [f"raw/extracted_at={day}" for day in days]
-        if absent := [folder for folder in folders if not self.root.exists(folder)]:
-            raise FileNotFoundError(f"Never landed in {self.root.path}: {', '.join(absent)}")
-        if not folders:
-            return empty_frame(self.spark, DOCUMENTS)
-        files = _dated(json_documents(self.root, folders))
-        if self.landings.index.head is None:
-            return files
-        landed = self.landings.read(days).select(
-            F.concat(F.lit("["), "record", F.lit("]")).alias("content"), "extracted_at"
-        )
-        return files.unionByName(landed, allowMissingColumns=True)
+    def extracts(self, days: Collection[date]) -> RawExtracts:
+        """Open one or more dates. A date that was never landed is an error."""
+        return RawExtracts(self.root, self.landings, days)
 
     def scan(self, day: date, types: Mapping[str, str] | None = None) -> JsonScan:
         """The records of one date under declared `types`, or else under an inferred schema."""
-        documents = self.documents([day])
-        if types is None:
-            return scan_documents(documents)
-        records = declared_records(documents, types, "extracted_at").drop("pos")
-        return JsonScan(records, broken_documents(documents))
+        extract = self.extracts([day])
+        return extract.scan() if types is None else extract.scan_declared(types, "extracted_at")
 
     def stream(self) -> DataFrame:
         """The dated `*.json` files as a stream of documents, each once, whenever it lands."""
+        # Every batch looks its files up under the session's settings, so these have to last.
+        prefer(self.spark, quick_listing(self.spark))
         files = (
             self.spark.readStream.format("binaryFile")
             .schema(BINARY_FILES)
-            .options(maxFileAge="36500d", **batch_limit(self.spark))
-            .options(recursiveFileLookup=True, pathGlobFilter="*.json")
+            .options(maxFileAge="36500d", **ALL_JSON_FILES, **batch_limit(self.spark))
             .load(f"{literal_path(self.root.path)}/raw/extracted_at=*")
         )
-        return _dated(as_documents(files, self.root))
-
-    def empty_files(self) -> DataFrame:
-        """The dated files that have no bytes, which a stream never delivers."""
-        if not self.root.exists("raw"):
-            return empty_frame(self.spark, DOCUMENTS)
-        return _dated(empty_documents(self.root, ["raw"]))
-
-
-def _dated(documents: DataFrame) -> DataFrame:
-    dated = documents.withColumn("extracted_at", extraction_date("path"))
-    return dated.where(F.col("extracted_at").isNotNull())
+        return dated(as_documents(files, self.root))

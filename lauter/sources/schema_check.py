@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lauter.functions.names import column
+from lauter.functions.names import quoted
 
 
 class SchemaMismatch(ValueError):
@@ -39,7 +39,7 @@ def aligned(frame: DataFrame, schema: StructType, *also: str) -> DataFrame:
     present = set(frame.columns)
     return frame.select(
         *[
-            column(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+            quoted(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
             for f in schema
         ],
         *also,

@@ -2,16 +2,29 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from lauter.session import preferring
+from lauter.session import n_cores, preferring
+
+# Up to this many folders on a local disk are listed faster without tasks than with them.
+LOCAL_FOLDERS_WITHOUT_TASKS = 4_096
 
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark and Hadoop would take for a file pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def quick_listing(spark: SparkSession) -> dict[str, str]:
+    """The settings under which Spark lists many folders with a task per core, not per folder."""
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    settings = {f"{discovery}.parallelism": str(n_cores(spark))}
+    if spark.sparkContext.master.startswith("local"):
+        settings[f"{discovery}.threshold"] = str(LOCAL_FOLDERS_WITHOUT_TASKS)
+    return settings
 
 
 class Folder:
@@ -19,15 +32,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         location = self._new_path(str(path))
         self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(location).toString().rstrip("/")
 
-    def _at(self, name: str):
-        return self._new_path(f"{self.path}/{name}")
-
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or `name` within it, exists."""
         return self._files.exists(self._at(name))
@@ -41,7 +50,7 @@ class Folder:
         found = self._files.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}"))
         if not found:
             return []
-        paths = self._texts(self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+        paths = self._texts(self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found))
         return sorted(path[len(self.path) + 1 :] for path in paths)
 
     def files_of(self, frame: DataFrame) -> list[str]:
@@ -50,11 +59,6 @@ class Folder:
         uris = self._texts(frame._jdf.inputFiles())
         return [unquote(urlsplit(uri).path)[prefix:] for uri in uris]
 
-    def _texts(self, array) -> list[str]:
-        """A JVM array as text, fetched in one call instead of one for each element."""
-        joined = self._jvm.scala.Predef.genericWrapArray(array).mkString("\0")
-        return joined.split("\0") if joined else []
-
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         stream = self._files.open(self._at(name))
@@ -74,20 +78,23 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def load(self, reader: DataFrameReader, names: list[str] | None = None) -> DataFrame:
-        """Open the folder, or the named folders in it, with a configured reader.
-
-        By default Spark lists a partitioned dataset with one task per folder. One task per core
-        is faster, and a local disk is listed fastest without any.
-        """
-        discovery = "spark.sql.sources.parallelPartitionDiscovery"
-        settings = {f"{discovery}.parallelism": str(self.spark.sparkContext.defaultParallelism)}
-        if self.path.startswith("file:"):
-            settings[f"{discovery}.threshold"] = "4096"
+    def load(self, reader: DataFrameReader, names: Sequence[str] | None = None) -> DataFrame:
+        """Open the folder, or the named folders in it, with a configured reader."""
         paths = [self.path] if names is None else [f"{self.path}/{name}" for name in names]
-        with preferring(self.spark, settings):
+        with preferring(self.spark, quick_listing(self.spark)):
             return reader.load([literal_path(path) for path in paths])
 
+    def _at(self, name: str):
+        return self._new_path(f"{self.path}/{name}")
+
+    def _java(self, class_name: str):
+        return getattr(self.spark.sparkContext._jvm, class_name)
+
+    def _texts(self, array) -> list[str]:
+        """A Java array as text, fetched in one call instead of one for each element."""
+        joined = self._java("scala.Predef").genericWrapArray(array).mkString("\0")
+        return joined.split("\0") if joined else []
+
 
 class OwnFolder(Folder):
     """A folder with a fresh random name. It is the only kind from which anything is removed."""
@@ -99,3 +106,8 @@ class OwnFolder(Folder):
     def remove(self, name: str = "") -> None:
         """Remove this folder, or one that this run wrote in it."""
         self._files.delete(self._at(name), True)
+
+    def make_temporary(self) -> None:
+        """Create this folder, and have it removed when the application ends."""
+        self.make()
+        self._files.deleteOnExit(self._at(""))

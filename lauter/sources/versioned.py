@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lauter.frames import empty_frame
 from lauter.functions.names import column, quoted, sql_text
-from lauter.session import empty_frame, small_frame
-from lauter.sources.load_log import Commit, LoadLog
+from lauter.sources.load_log import RESTORE, Commit, LoadLog, VersionError
 from lauter.sources.parquet import write_parquet
 from lauter.sources.schema_check import SchemaMismatch, aligned, fitted_schema
 from lauter.sources.storage import Folder, OwnFolder
@@ -50,6 +50,8 @@ class VersionedTable:
         self._wanted_partitions = None if partition_by is None else list(partition_by)
         self._own_folders: dict[str, OwnFolder] = {}
 
+    # What the log tells without a scan
+
     @property
     def head(self) -> Commit | None:
         """The newest version, or None before the first write."""
@@ -63,8 +65,8 @@ class VersionedTable:
         return head.partition_by if head else self._wanted_partitions or []
 
     def labels(self) -> set[str]:
-        """The labels of all commits. A job labels its loads in order to know them on a rerun."""
-        return {commit.label for commit in self.log.commits() if commit.label is not None}
+        """The labels by which jobs know their loads on a rerun. A restore frees the later ones."""
+        return {commit.label for commit in self.log.in_effect() if commit.label is not None}
 
     def is_empty(self) -> bool:
         """Whether the table holds no rows now."""
@@ -72,24 +74,15 @@ class VersionedTable:
         return head is None or not self.log.contents(head)
 
     def partitions(self) -> list[str]:
-        """The names of the partitions that hold rows now. They are known without a scan."""
-        commits = self.log.commits()
-        held = self.log.contents(commits[-1]).items() if commits else []
-        return sorted({p for load, hidden in held for p in commits[load].partitions if p not in hidden})
-
-    def history(self) -> DataFrame:
-        """One row for each version ever written."""
-        retained = self.log.retained()
-        rows = [
-            (c.version, c.operation, c.label, c.committed_at, c.version in retained)
-            for c in self.log.commits()
-        ]
-        return small_frame(
-            self.spark,
-            rows,
-            "version bigint, operation string, label string, committed_at string, "
-            "is_readable boolean",
-        )
+        """The names of the partitions that hold rows now."""
+        head = self.head
+        return sorted(set().union(*self.log.partitions(head).values())) if head else []
+
+    def stores_load(self, commit: Commit) -> bool:
+        """Whether the files that a version wrote are still there."""
+        return commit.write_id is not None and self.data.exists(load_folder(commit))
+
+    # Reading
 
     def read(self, version: int = 0, stamped: bool = False) -> DataFrame:
         """The table as of `version`, by default as first written.
@@ -97,67 +90,70 @@ class VersionedTable:
         With `stamped`, the column `load_version` tells which version stored each row.
         """
         [commit] = self.log.readable(version)
-        contents = self.log.contents(commit)
-        rows = self._scan(contents, commit.schema)
-        if any(contents.values()):
-            rows = rows.where(self.row_filter(commit))
-        return rows if stamped else rows.drop(LOAD_VERSION)
+        return self._read(commit, stamped)
 
-    def latest(self, stamped: bool = False, or_empty: StructType | str | None = None) -> DataFrame:
+    def latest(self, stamped: bool = False, or_empty: StructType | None = None) -> DataFrame:
         """The table as it stands. If it was never written, `or_empty` can supply its columns."""
+        if head := self.head:
+            return self._read(head, stamped)
+        if or_empty is None:
+            raise VersionError(f"The table {self.path} has never been written")
+        return empty_frame(self.spark, or_empty)
+
+    def read_partitions(
+        self, names: Collection[str], or_empty: StructType | None = None
+    ) -> DataFrame:
+        """The current rows of some partitions. Loads that have none of them aren't even listed."""
         head = self.head
-        if head is None and or_empty is not None:
-            rows = empty_frame(self.spark, or_empty)
-            return rows.withColumn(LOAD_VERSION, F.lit(None).cast("bigint")) if stamped else rows
-        return self.read(head.version if head else 0, stamped)
-
-    def read_loads(self, versions: Collection[int]) -> DataFrame:
-        """Only the rows that the given versions added, stamped with `load_version`."""
-        newest = self.log.readable(*sorted(versions))[-1]
-        return self._scan(versions, newest.schema)
+        if head is None:
+            return self.latest(or_empty=or_empty)
+        loads = [n for n, held in self.log.partitions(head).items() if not held.isdisjoint(names)]
+        return self._read(head, False, loads).where(self.partition_name().isin(list(names)))
 
-    def measure_versions(self, keys: Sequence[str], *measures: Column) -> DataFrame:
-        """Partial aggregates for every retained version, `as_of`, from one pass over the files.
+    def read_loads(self, versions: Collection[int], schema: StructType | None = None) -> DataFrame:
+        """All rows that the given versions added, stamped with `load_version`.
 
-        Each load is aggregated once, and its result is repeated for the versions that hold it.
-        The caller merges the rows of each version, by summing counts for instance.
+        Unless a `schema` is given, they have the columns of the newest of those versions.
         """
-        holdings = [
-            (commit.version, load, sorted(hidden))
-            for commit in self.log.readable(*self.log.retained())
-            for load, hidden in self.log.contents(commit).items()
-        ]
-        holders = small_frame(
-            self.spark, holdings, f"as_of bigint, {LOAD_VERSION} bigint, _hidden array<string>"
-        )
-        return (
-            self._scan({load for _, load, _ in holdings}, self.head.schema)
-            .groupBy(LOAD_VERSION, self.partition_name().alias("_partition"), *keys)
-            .agg(*measures)
-            .join(holders, LOAD_VERSION)
-            .where(~F.array_contains("_hidden", F.col("_partition")))
-            .drop("_hidden", "_partition")
-        )
+        commits = self.log.commits()
+        schema = schema or self.log.readable(*sorted(versions))[-1].schema
+        folders = [load_folder(commits[v]) for v in sorted(versions) if commits[v].write_id]
+        stored = StructType(list(schema)).add(WRITE_ID, "string").add(LOAD_VERSION, "long")
+        if not folders:
+            return empty_frame(self.spark, stored).drop(WRITE_ID)
+        reader = self.spark.read.format("parquet").schema(stored).option("basePath", self.data.path)
+        return self.data.load(reader, folders).select(*map(quoted, schema.names), LOAD_VERSION)
+
+    def read_labelled(self, label: str) -> DataFrame:
+        """The rows that were committed under a label."""
+        [commit] = [commit for commit in self.log.in_effect() if commit.label == label]
+        return self.read_loads([commit.version], commit.schema).drop(LOAD_VERSION)
 
     def partition_name(self) -> Column:
-        """The name by which `replace_partitions` knows the partition of a row."""
-        return F.expr(self._partition_name_sql())
+        """The name by which the log knows the partition of a row."""
+        return F.expr(_partition_name_sql(self.partition_by))
 
     def row_filter(self, commit: Commit) -> str:
         """A SQL condition on partition columns alone that selects the rows of a version."""
         contents = self.log.contents(commit)
         whole = ", ".join(str(load) for load, hidden in contents.items() if not hidden)
-        clauses = [f"{LOAD_VERSION} IN ({whole})" if whole else "false"] + [
-            f"({LOAD_VERSION} = {load} AND {self._partition_name_sql()} "
-            f"NOT IN ({', '.join(map(sql_text, sorted(hidden)))}))"
+        partly = [
+            f"WHEN {load} THEN {_partition_name_sql(commit.partition_by)} "
+            f"NOT IN ({', '.join(map(sql_text, sorted(hidden)))})"
             for load, hidden in contents.items()
             if hidden
         ]
-        return " OR ".join(clauses)
+        is_whole = f"{LOAD_VERSION} IN ({whole})" if whole else "false"
+        return f"CASE {LOAD_VERSION} {' '.join(partly)} ELSE {is_whole} END" if partly else is_whole
 
-    def stores_load(self, commit: Commit) -> bool:
-        """Whether the files that a version wrote are still there."""
-        return commit.write_id is not None and self.data.exists(load_folder(commit))
+    def _read(self, commit: Commit, stamped: bool, loads: list[int] | None = None) -> DataFrame:
+        contents = self.log.contents(commit)
+        rows = self.read_loads(contents if loads is None else loads, commit.schema)
+        if any(contents.values()):
+            rows = rows.where(self.row_filter(commit))
+        return rows if stamped else rows.drop(LOAD_VERSION)
+
+    # Writing
 
     def write(
         self,
@@ -173,9 +169,9 @@ class VersionedTable:
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"Unknown save mode {mode!r}")
-        if label in self.labels() or (self.head and mode == "ignore"):
+        if label in self.labels() or (mode == "ignore" and self.head):
             return None
-        if self.head and mode not in ("append", "overwrite"):
+        if mode not in ("append", "overwrite") and self.head:
             raise FileExistsError(f"The table {self.path} exists; append to it or overwrite it")
         return self.commit(self.stage(frame, label, evolve), overwrite=mode == "overwrite")
 
@@ -188,15 +184,18 @@ class VersionedTable:
         return [self.commit(load) for load in self.stage_each(frame, by, pending, evolve)]
 
     def replace_partitions(
-        self, frame: DataFrame, partitions: Iterable[str], operation: str, label: str | None = None
+        self,
+        frame: DataFrame,
+        partitions: Iterable[str],
+        operation: str,
+        label: str | None = None,
+        cluster: bool = True,
     ) -> int | None:
         """In one version, drop the named partitions and add `frame`. Other files aren't touched."""
         if label in self.labels():
             return None
-        load = self.stage(frame, label)
-        return self._record(
-            replace(load, operation=operation, dropped_partitions=sorted(partitions))
-        )
+        load = self.stage(frame, label, cluster=cluster)
+        return self.commit(replace(load, dropped_partitions=sorted(partitions)), False, operation)
 
     def drop_loads(self, versions: Iterable[int], operation: str) -> int:
         """Make a version without the rows that the given versions added. No data is copied."""
@@ -205,7 +204,7 @@ class VersionedTable:
     def restore(self, version: int) -> int:
         """Make a new version with the rows of an earlier one. No data is copied."""
         [commit] = self.log.readable(version)
-        return self._derive(commit, "restore", [])
+        return self._derive(commit, RESTORE, [])
 
     def stage(
         self, frame: DataFrame, label: str | None = None, evolve: bool = False, cluster: bool = True
@@ -231,52 +230,26 @@ class VersionedTable:
             return []
         schema = self._schema_after(frame.drop(LOAD_VERSION).schema, evolve)
         labels = dict(enumerate(slices, start=len(self.log.commits())))
-        routes = small_frame(
-            self.spark,
-            [(str(slices[label]), version) for version, label in labels.items()],
-            f"{WRITE_ID} string, {LOAD_VERSION} bigint",
-        )
-        # One route per version. They join under a reserved name, which no column of `frame` has.
-        keyed = frame.withColumn(WRITE_ID, column(by).cast("string")).drop(LOAD_VERSION)
-        return self._write_loads(keyed.join(F.broadcast(routes), WRITE_ID), schema, labels)
+        versions_of: dict[object, list[int]] = {}
+        for version, label in labels.items():
+            versions_of.setdefault(slices[label], []).append(version)
+        routes = F.map_from_arrays(F.lit(list(versions_of)), F.lit(list(versions_of.values())))
+        wanted = frame.where(column(by).isin(list(versions_of)))
+        stamped = wanted.withColumn(LOAD_VERSION, F.explode_outer(routes[column(by)]))
+        return self._write_loads(stamped, schema, labels, cluster=True)
 
     def commit(self, load: Commit, overwrite: bool = False, operation: str | None = None) -> int:
         """Make a staged load visible, beside the current rows or, with `overwrite`, instead."""
         if overwrite:
             load = replace(load, operation="overwrite", base=None)
-        return self._record(replace(load, operation=operation or load.operation))
-
-    def expire(self, keep: int) -> Expiry:
-        """Make all but the newest `keep` versions unreadable and free what only they needed.
+        now = datetime.now(UTC).isoformat()
+        self.log.add(replace(load, operation=operation or load.operation, committed_at=now))
+        return load.version
 
-        Only folders that this very object wrote are removed. Those of earlier runs are returned
-        as reclaimable, for whoever administers the storage to delete.
-        """
-        if keep < 1:
-            raise ValueError("At least one version must be kept")
-        commits = self.log.commits()
-        self.log.retain_from(len(commits) - keep)
-        retained = [self.log.contents(commits[version]) for version in self.log.retained()]
-        expiry = Expiry([], [])
-        for commit in filter(self.stores_load, commits):
-            hidden = [held[commit.version] for held in retained if commit.version in held]
-            own = self._own_folders.get(commit.write_id)
-            for folder in self._unneeded_folders(commit, hidden):
-                if own:
-                    own.remove(folder.partition("/")[2])
-                (expiry.removed if own else expiry.reclaimable).append(f"{self.data.path}/{folder}")
-        return expiry
-
-    def _unneeded_folders(self, commit: Commit, hidden_by_holder: list[set[str]]) -> list[str]:
-        if not hidden_by_holder:
-            return [load_folder(commit)]
-        unneeded = set.intersection(*hidden_by_holder)
-        folders = self.data.find(f"{load_folder(commit)}/*=*") if unneeded else []
-        return [folder for folder in folders if folder_values(folder)[-1] in unneeded]
-
-    def _partition_name_sql(self) -> str:
-        columns = self.partition_by
-        return f"coalesce(CAST({quoted(columns[0])} AS STRING), '')" if columns else "''"
+    def _derive(self, base: Commit, operation: str, dropped_loads: list[int]) -> int:
+        version = len(self.log.commits())
+        derived = Commit(version, operation, base.version, base.schema_json, base.partition_by)
+        return self.commit(replace(derived, dropped_loads=dropped_loads))
 
     def _schema_after(self, load: StructType, evolve: bool) -> StructType:
         if reserved := [name for name in load.names if name.lower() in RESERVED_COLUMNS]:
@@ -289,19 +262,16 @@ class VersionedTable:
         return fitted_schema(head.schema, load.toNullable(), evolve)
 
     def _write_loads(
-        self,
-        stamped: DataFrame,
-        schema: StructType,
-        labels: Mapping[int, str | None],
-        cluster: bool = True,
+        self, stamped: DataFrame, schema: StructType, labels: dict[int, str | None], cluster: bool
     ) -> list[Commit]:
         partition_by = self.partition_by
         folder = OwnFolder(self.data, f"{WRITE_ID}=")
-        rows = aligned(stamped, schema, LOAD_VERSION)
-        if partition_by and cluster:
-            write_parquet(rows, folder.path, partition_by=[LOAD_VERSION, *partition_by])
-        else:
-            rows.write.parquet(folder.path, partitionBy=[LOAD_VERSION, *partition_by])
+        write_parquet(
+            aligned(stamped, schema, LOAD_VERSION),
+            folder.path,
+            partition_by=[LOAD_VERSION, *partition_by],
+            cluster=cluster and bool(partition_by),
+        )
         self._own_folders[folder.token] = folder
 
         written: dict[int, list[str]] = {}
@@ -324,23 +294,36 @@ class VersionedTable:
             for version, label in labels.items()
         ]
 
-    def _derive(self, base: Commit, operation: str, dropped_loads: list[int]) -> int:
-        version = len(self.log.commits())
-        commit = Commit(version, operation, base.version, base.schema_json, base.partition_by)
-        return self._record(replace(commit, dropped_loads=dropped_loads))
+    # Freeing storage
 
-    def _record(self, commit: Commit) -> int:
-        self.log.add(replace(commit, committed_at=datetime.now(UTC).isoformat()))
-        return commit.version
+    def expire(self, keep: int) -> Expiry:
+        """Make all but the newest `keep` versions unreadable and free what only they needed.
 
-    def _scan(self, versions: Iterable[int], schema: StructType) -> DataFrame:
+        Only folders that this very object wrote are removed. Those of earlier runs are returned
+        as reclaimable, for whoever administers the storage to delete.
+        """
+        if keep < 1:
+            raise ValueError("At least one version must be kept")
         commits = self.log.commits()
-        folders = [load_folder(commits[v]) for v in sorted(versions) if commits[v].write_id]
-        stored = StructType(list(schema)).add(WRITE_ID, "string").add(LOAD_VERSION, "long")
-        if not folders:
-            return empty_frame(self.spark, stored).drop(WRITE_ID)
-        reader = self.spark.read.format("parquet").schema(stored).option("basePath", self.data.path)
-        return self.data.load(reader, folders).select(*map(column, schema.names), LOAD_VERSION)
+        self.log.retain_from(len(commits) - keep)
+        retained = [self.log.contents(commits[version]) for version in self.log.retained()]
+        expiry = Expiry([], [])
+        for commit in filter(self.stores_load, commits):
+            hidden = [held[commit.version] for held in retained if commit.version in held]
+            for folder in self._unneeded_folders(commit, hidden):
+                if own := self._own_folders.get(commit.write_id):
+                    own.remove(folder.partition("/")[2])
+                    expiry.removed.append(f"{self.data.path}/{folder}")
+                else:
+                    expiry.reclaimable.append(f"{self.data.path}/{folder}")
+        return expiry
+
+    def _unneeded_folders(self, commit: Commit, hidden_by_holder: list[set[str]]) -> list[str]:
+        if not hidden_by_holder:
+            return [load_folder(commit)]
+        unneeded = set.intersection(*hidden_by_holder)
+        folders = self.data.find(f"{load_folder(commit)}/*=*") if unneeded else []
+        return [folder for folder in folders if folder_values(folder)[-1] in unneeded]
 
 
 def load_folder(commit: Commit) -> str:
@@ -352,3 +335,7 @@ def folder_values(folder: str) -> list[str]:
     """The values in a path of `column=value` folders, with the empty text for null."""
     values = [name.partition("=")[2] for name in folder.split("/")]
     return ["" if value == NULL_FOLDER else unquote(value) for value in values]
+
+
+def _partition_name_sql(partition_by: Sequence[str]) -> str:
+    return f"coalesce(CAST({quoted(partition_by[0])} AS STRING), '')" if partition_by else "''"

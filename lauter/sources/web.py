@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lauter.operators.paging import PAGE_KEY, last_responses, planned_pages, with_plan
+from lauter.session import n_cores
 
 # The code that tasks run travels with them, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -121,7 +122,7 @@ def fetch_metadata(runs: DataFrame, client: HttpClient) -> DataFrame:
                 "meta_body": answer["body"],
             }
 
-    tasks = runs.sparkSession.sparkContext.defaultParallelism
+    tasks = n_cores(runs.sparkSession)
     return _map_rows(runs.repartition(tasks, "run_id"), ask, StructType([*runs.schema, *added]))
 
 
@@ -153,7 +154,7 @@ def fetch_pages(
         for _, lane in groupby(rows, lambda request: (request["run_id"], request["lane"])):
             yield from _fetch_lane(lane, client, pause)
 
-    tasks = runs.sparkSession.sparkContext.defaultParallelism
+    tasks = n_cores(runs.sparkSession)
     queues = requests.repartition(tasks, "run_id", "lane").sortWithinPartitions(*PAGE_KEY)
     schema = StructType.fromDDL(f"run_id bigint, page bigint, {ANSWER}, paused boolean")
     return _map_rows(queues, work_off, schema)

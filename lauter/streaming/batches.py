@@ -4,16 +4,14 @@ After a stop, Spark repeats the unfinished batch with the same number and rows.
 carries that number as its label, and a table ignores a label that it already has.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.lake import Lake
-from lauter.session import preferring, shared_folder
-from lauter.sources.parquet import read_parquet
-from lauter.sources.storage import Folder, OwnFolder
+from lauter.session import preferring
+from lauter.sources.scratch import materialized
 
 # No watermark ever drops a late row, so state is kept on disk rather than on the heap.
 STATE_ON_DISK = {
@@ -23,42 +21,42 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Takes the rows of one batch and the label under which to commit them.
+Store = Callable[[DataFrame, str], None]
+
 
 def start_stream(
     lake: Lake,
     name: str,
     stream: DataFrame,
-    store: Callable[[DataFrame, str], None],
+    store: Store,
     every: str | None = None,
-    compute_once: bool = True,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call `store(rows, label)` for each batch, keeping the position in `checkpoints/NAME`.
+    """Call `store` for each batch, keeping the position in `checkpoints/NAME`.
 
     With an interval such as "1 minute" in `every`, the query runs until it is stopped. Without
-    one, it ends once it has worked off all input that is there. A stream that has no state and is
-    cheap to read again can turn `compute_once` off.
+    one, it ends once it has worked off all input that is there.
     """
-
-    def on_batch(batch: DataFrame, number: int) -> None:
-        with _computed_once(lake.spark, batch) if compute_once else nullcontext(batch) as rows:
-            store(rows, f"{name}-batch-{number}")
-
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"{name}-batch-{number}"))
         .outputMode("update")
         .option("checkpointLocation", lake.path("checkpoints", name))
-        .trigger(**{"processingTime": every} if every else {"availableNow": True})
+        .trigger(**trigger)
     )
-    with preferring(lake.spark, STATE_ON_DISK):
+    with preferring(lake.spark, settings or {}):
         return writer.start()
 
 
-@contextmanager
-def _computed_once(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch in the shared folder while it is in use, so that its state is updated once."""
-    folder = OwnFolder(Folder(spark, shared_folder(spark)), "lauter-batch-")
-    try:
-        batch.write.parquet(folder.path)
-        yield read_parquet(spark, folder.path, batch.schema)
-    finally:
-        folder.remove()
+def start_aggregate(
+    lake: Lake, name: str, aggregate: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """As `start_stream`, for an aggregation. `store` gets the groups that a batch has changed."""
+
+    def store_changes(changed: DataFrame, label: str) -> None:
+        # Computing a batch updates the state, so it must happen exactly once.
+        with materialized(lake.spark, changed, name) as rows:
+            store(rows, label)
+
+    return start_stream(lake, name, aggregate, store_changes, every, STATE_ON_DISK)

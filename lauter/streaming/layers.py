@@ -1,4 +1,4 @@
-"""The bronze, silver and gold stages as streams. Their results don't depend on the order of arrival.
+"""The bronze, silver and gold stages as streams. The order of arrival doesn't affect their results.
 
 For `every`, see `start_stream`.
 """
@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lauter.functions.payloads import NO_FIELDS, declared_struct
 from lauter.lake import Lake
 from lauter.operators.counts import GOLD_KEYS, as_stored, daily_counts
-from lauter.operators.documents import declared_records
+from lauter.operators.documents import broken_documents, declared_records, entries
 from lauter.operators.latest import current_listings
 from lauter.plans.bronze import quarantine_files
-from lauter.plans.merging import upsert
+from lauter.plans.merging import unseen, upsert
 from lauter.schemas import RECORD_TYPES
-from lauter.sources.raw import broken_documents
+from lauter.sources.json_files import MANY_FILES_PER_TASK
 from lauter.sources.versioned import VersionedTable
-from lauter.streaming.batches import start_stream
+from lauter.streaming.batches import start_aggregate, start_stream
 
 
 def raw_to_bronze(
@@ -27,19 +28,31 @@ def raw_to_bronze(
     """Append the records of each raw file to bronze as it lands, and quarantine broken files."""
 
     def store(files: DataFrame, label: str) -> None:
-        quarantine_files(lake, broken_documents(files).unionByName(lake.raw.empty_files()))
-        lake.bronze.write(declared_records(files, declared, "path", "extracted_at"), "append", label)
+        broken = broken_documents(entries(files, NO_FIELDS))
+        if days := lake.raw.days():
+            broken = broken.unionByName(lake.raw.extracts(days).empty_files())
+        quarantine_files(lake, broken)
+        parsed = entries(files, declared_struct(declared))
+        records = declared_records(parsed, declared, "path", "pos", "extracted_at")
+        lake.bronze.write(records, "append", label)
 
-    return start_stream(lake, "raw_to_bronze", lake.raw.stream(), store, every, compute_once=False)
+    return start_stream(lake, "raw_to_bronze", lake.raw.stream(), store, every, MANY_FILES_PER_TASK)
 
 
 def bronze_to_silver(lake: Lake, listings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each record_no to silver once, however late it is delivered again."""
+    """Append each record_no to silver once, however late it is delivered again.
+
+    The stream has no state that could grow. The promoted numbers are kept by date in
+    `audit/promoted`, of which a batch reads only the dates that it has rows of.
+    """
+    silver, promoted = lake.silver(), lake.table("audit", "promoted", ["extracted_at"])
 
     def store(rows: DataFrame, label: str) -> None:
-        lake.silver().write(rows, "append", label)
+        silver.write(unseen(rows, promoted, "record_no"), "append", label)
+        numbers = silver.read_labelled(label).select("record_no", "extracted_at")
+        promoted.write(numbers, "append", label)
 
-    return start_stream(lake, "bronze_to_silver", listings.dropDuplicates(["record_no"]), store, every)
+    return start_stream(lake, "bronze_to_silver", listings, store, every)
 
 
 def extract_counts_table(lake: Lake) -> VersionedTable:
@@ -53,7 +66,7 @@ def count_extracts(lake: Lake, listings: DataFrame, every: str | None = None) ->
     def store(changed: DataFrame, label: str) -> None:
         upsert(extract_counts_table(lake), changed, ["extracted_at", *GOLD_KEYS], label)
 
-    return start_stream(lake, "count_extracts", daily_counts(listings), store, every)
+    return start_aggregate(lake, "count_extracts", daily_counts(listings), store, every)
 
 
 def current_counts_table(lake: Lake) -> VersionedTable:
@@ -75,12 +88,12 @@ def count_current(lake: Lake, listings: DataFrame, every: str | None = None) ->
         earlier = moves.latest(or_empty=entering.schema).join(newest, "id", "left_semi")
         leaving = earlier.withColumn("n_breweries", -F.col("n_breweries"))
         moves.write(_balances(entering.unionByName(leaving), "id"), "append", label)
-        change = _balances(moves.read_loads([moves.head.version]))
+        change = _balances(moves.read_labelled(label))
         total = counts.latest(or_empty=change.schema).unionByName(change)
         counts.write(_balances(total), "overwrite", label)
 
     newest_rows = current_listings(as_stored(listings), *GOLD_KEYS)
-    return start_stream(lake, "count_current", newest_rows, store, every)
+    return start_aggregate(lake, "count_current", newest_rows, store, every)
 
 
 def _balances(moves: DataFrame, *further_keys: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lauter.frames import stacked
 from lauter.functions.payloads import json_records
 from lauter.lake import Lake
 from lauter.operators.paging import PAGE_KEY, is_answered, is_planned, with_plan
 from lauter.operators.skew import spread_join
-from lauter.plans.merging import partitions_of, upsert
+from lauter.plans.merging import merge, partitions_of, unseen, upsert
 from lauter.sources.versioned import VersionedTable
 from lauter.streaming.batches import start_stream
 
@@ -19,6 +20,9 @@ from lauter.streaming.batches import start_stream
 RUNS_PER_STRIPE = 65_536
 RUN_SHARDS = 256
 
+REQUEST_COLUMNS = ("response_id", "requested_at", "elapsed_ms", "status", "from_cache")
+WINDOW_SUMS = ("n_requests", "n_failed", "n_cached", "n_timed", "total_ms")
+
 
 def run_progress_table(lake: Lake) -> VersionedTable:
     """The progress of every planned run, which `track_runs` maintains."""
@@ -30,17 +34,18 @@ def track_runs(
 ) -> StreamingQuery:
     """Count each run's sound pages as they arrive, and set `completed_at` once it has them all.
 
-    Plans and pages are reduced to narrow rows in `audit/arrivals`, where a page can wait for its run
-    as long as it takes. A batch recounts only the runs that it touches.
+    Plans and pages are reduced to narrow rows in `audit/arrivals`, where a page can wait for its
+    run as long as it takes. A batch recounts only the runs that it touches.
     """
     arrivals = lake.table("audit", "arrivals", ["shard"])
     plans = with_plan(runs).select("run_id", "pages_planned").dropna()
     pages = responses.where(is_answered() & json_records("body").isNotNull())
     events = plans.unionByName(pages.select(*PAGE_KEY, "requested_at"), allowMissingColumns=True)
 
-    def store(new: DataFrame, label: str) -> None:
-        arrivals.write(new, "append", label)
-        nearby = arrivals.latest().where(arrivals.partition_name().isin(partitions_of(arrivals, new)))
+    def store(batch: DataFrame, label: str) -> None:
+        arrivals.write(batch, "append", label)
+        new = arrivals.read_labelled(label)
+        nearby = arrivals.read_partitions(partitions_of(arrivals, new))
         upsert(run_progress_table(lake), _progress(nearby, new), ["run_id"], label)
 
     return start_stream(lake, "track_runs", events.withColumn("shard", _shard()), store, every)
@@ -85,21 +90,35 @@ def watch_health(
     slide: str = "15 minutes",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the volume, failures, cache hits and mean response time of each window up to date."""
-    windows = (
-        responses.select("response_id", "requested_at", "elapsed_ms", "status", "from_cache")
-        .dropDuplicates(["response_id"])
-        .groupBy(F.window("requested_at", window, slide)["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.count_if(~is_answered()).alias("n_failed"),
-            F.count_if("from_cache").alias("n_cached"),
-            F.avg(F.when(~F.col("from_cache"), F.col("elapsed_ms"))).alias("mean_ms"),
+    """Keep the volume, failures, cache hits and mean response time of each window up to date.
+
+    Each response is noted once in `audit/requests`, and is then added to the stored sums of its
+    windows. No window ever closes, yet a batch touches only the days that it has rows of.
+    """
+    requests = lake.table("audit", "requests", ["day"])
+
+    def store(batch: DataFrame, label: str) -> None:
+        requests.write(unseen(batch, requests, "response_id"), "append", label)
+        elapsed_ms = F.when(~F.col("from_cache"), F.col("elapsed_ms"))
+        shares = requests.read_labelled(label).select(
+            F.window("requested_at", window, slide)["start"].alias("window_start"),
+            F.lit(1).alias("n_requests"),
+            (~is_answered()).cast("int").alias("n_failed"),
+            F.col("from_cache").cast("int").alias("n_cached"),
+            elapsed_ms.isNotNull().cast("int").alias("n_timed"),
+            F.zeroifnull(elapsed_ms).alias("total_ms"),
         )
-        .withColumn("day", F.col("window_start").cast("date"))
-    )
+        merge(fetch_health_table(lake), _window_sums(shares), _window_sums, label)
+
+    narrow = responses.select(*REQUEST_COLUMNS, F.col("requested_at").cast("date").alias("day"))
+    return start_stream(lake, "watch_health", narrow, store, every)
 
-    def store(changed: DataFrame, label: str) -> None:
-        upsert(fetch_health_table(lake), changed, ["window_start"], label)
 
-    return start_stream(lake, "watch_health", windows, store, every)
+def _window_sums(*parts: DataFrame) -> DataFrame:
+    return (
+        stacked(part.select("window_start", *WINDOW_SUMS) for part in parts)
+        .groupBy("window_start")
+        .agg(*[F.sum(name).alias(name) for name in WINDOW_SUMS])
+        .withColumn("mean_ms", F.try_divide("total_ms", "n_timed"))
+        .withColumn("day", F.col("window_start").cast("date"))
+    )

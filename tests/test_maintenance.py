@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.plans import maintenance
-from lauter.plans.status import repair_report, version_summary
+from lauter.plans.versions import version_summary
 from lauter.queries.tables import compact_silver
 from tests import brute_force
 from tests.support import MON, TUE, data_files, frame, listing, rows, values
@@ -58,7 +58,7 @@ def load_all(lake):
 
 def test_only_loads_with_the_same_rows_equally_often_are_repeats(lake):
     load_all(lake)
-    assert rows(repair_report(lake.bronze)) == [
+    assert rows(maintenance.repair(lake.bronze)) == [
         (0, 3, None, 3),
         (1, 3, None, 3),
         (2, 3, None, 3),

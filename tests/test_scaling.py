@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lauter.operators.skew import spread_join, with_earlier_max, with_earlier_sum
 from lauter.queries import audits, files, pages, reports, tables
-from lauter.session import materialize, preferring, shared_folder
+from lauter.session import preferring
+from lauter.sources.scratch import materialize, shared_folder
 from tests.support import frame, plan_of, rows, setting, values
 
 
