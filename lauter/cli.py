@@ -1,4 +1,4 @@
-"""The command line: one command for each stage, and for the upkeep of tables."""
+"""The command line: the stages, the upkeep of tables, and the ready-made queries."""
 
 import argparse
 import logging
@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 
 from lauter.frames import small_frame
 from lauter.lake import BREWERIES, Dataset, Lake, Policy
-from lauter.plans import daily, maintenance, promote, status, versions
+from lauter.plans import compaction, daily, maintenance, promote, status, versions
 from lauter.plans.bronze import LoadReport, SchemaRule, load_bronze
 from lauter.plans.ingest import FetchLog, fetch, ingest
+from lauter.queries.index import all_queries
 from lauter.session import build_session
 from lauter.sources.inputs import read_input
-from lauter.sources.load_log import VersionError
+from lauter.sources.load_log import CommitConflict, VersionError
+from lauter.sources.parquet import write_parquet
 from lauter.sources.schema_check import SchemaMismatch
 from lauter.sources.versioned import VersionedTable
 from lauter.streaming.layers import raw_to_bronze
@@ -33,15 +35,37 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 only if it did all of its work."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    dataset = Dataset(*[getattr(options, field.name) for field in fields(Dataset)])
     try:
-        options.job(Lake(build_session(), options.root, dataset), options)
-    except (JobFailed, FileNotFoundError, SchemaMismatch, VersionError) as failure:
+        options.command(options)
+    except (JobFailed, CommitConflict, FileNotFoundError, SchemaMismatch, VersionError) as failure:
         log.error("%s", failure)
         return 1
     return 0
 
 
+def _list_queries(options: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name:30}{query.__doc__.splitlines()[0]}")
+
+
+def _run_query(options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    query = all_queries().get(options.name)
+    if query is None:
+        raise JobFailed(f"There is no query {options.name}; `lauter queries` lists them")
+    result = query(build_session(), options.data_dir)
+    if options.output:
+        write_parquet(result, options.output)
+    else:
+        result.show()
+
+
+def _run_on_lake(options: argparse.Namespace) -> None:
+    dataset = Dataset(*[getattr(options, field.name) for field in fields(Dataset)])
+    options.job(Lake(build_session(), options.root, dataset), options)
+
+
 def _ingest(lake: Lake, options: argparse.Namespace) -> None:
     """Fetch one date's listings and land them in the raw layer."""
     fetched = _fetch_log(lake, options)
@@ -81,6 +105,11 @@ def _backfill(lake: Lake, options: argparse.Namespace) -> None:
     _require_accepted(daily.backfill(lake, options.schema))
 
 
+def _reload(lake: Lake, options: argparse.Namespace) -> None:
+    """Take one date to gold anew, after late files or a second fetch."""
+    _require_accepted(daily.reload(lake, [options.date], options.schema))
+
+
 def _watch(lake: Lake, options: argparse.Namespace) -> None:
     """Load raw files into bronze one by one as they land, instead of date by date."""
     raw_to_bronze(lake, every=options.every).awaitTermination()
@@ -96,6 +125,12 @@ def _history(lake: Lake, options: argparse.Namespace) -> None:
     _show(versions.history(_table(lake, options)))
 
 
+def _diff(lake: Lake, options: argparse.Namespace) -> None:
+    """Show the rows that a table has gained or lost since a version."""
+    table = _table(lake, options)
+    _show(versions.changes_between(table, options.version, table.head.version))
+
+
 def _restore(lake: Lake, options: argparse.Namespace) -> None:
     """Make an earlier version of a table its current one."""
     _table(lake, options).restore(options.version)
@@ -108,7 +143,7 @@ def _repair(lake: Lake, options: argparse.Namespace) -> None:
 
 def _compact(lake: Lake, options: argparse.Namespace) -> None:
     """Rewrite a table's small files into few."""
-    maintenance.compact(_table(lake, options))
+    compaction.compact(_table(lake, options))
 
 
 def _expire(lake: Lake, options: argparse.Namespace) -> None:
@@ -175,16 +210,18 @@ OPTIONS = {
     "table": {"help": "LAYER, or LAYER/NAME for another table than the dataset's own"},
 }
 
-COMMANDS: dict[str, tuple[Callable[[Lake, argparse.Namespace], None], list[str]]] = {
+LAKE_JOBS: dict[str, tuple[Callable[[Lake, argparse.Namespace], None], list[str]]] = {
     "run": (_run, ["--date", "--source", "--recorded", "--schema", "--policy"]),
     "ingest": (_ingest, ["--date", "--source", "--recorded"]),
     "bronze": (_bronze, ["--date", "--schema"]),
     "silver": (_silver, ["--schema", "--policy"]),
     "gold": (_gold, ["--policy"]),
     "backfill": (_backfill, ["--schema"]),
+    "reload": (_reload, ["--date", "--schema"]),
     "watch": (_watch, ["--every"]),
     "status": (_status, ["--policy"]),
     "history": (_history, ["table"]),
+    "diff": (_diff, ["table", "--version"]),
     "restore": (_restore, ["table", "--version"]),
     "repair": (_repair, ["table"]),
     "compact": (_compact, ["table"]),
@@ -203,9 +240,16 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="lauter", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (job, option_names) in COMMANDS.items():
+    for name, (job, option_names) in LAKE_JOBS.items():
         command = commands.add_parser(name, parents=[lake], help=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(command=_run_on_lake, job=job)
         for option in option_names:
             command.add_argument(option, **OPTIONS[option])
+
+    commands.add_parser("queries", help=_list_queries.__doc__).set_defaults(command=_list_queries)
+    query = commands.add_parser("query", help=_run_query.__doc__)
+    query.set_defaults(command=_run_query)
+    query.add_argument("name")
+    query.add_argument("data_dir", help="the folder that holds each input table as NAME.parquet")
+    query.add_argument("--output", help="write all rows to this new folder instead of showing 20")
     return parser

@@ -16,20 +16,20 @@ EARTH_RADIUS_M = 6_371_000
 AXES = ("x", "y", "z")
 
 
-def is_located() -> Column:
-    """Whether `latitude` and `longitude` are given, in range and not the placeholder (0, 0)."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    in_range = latitude.between(-90, 90) & longitude.between(-180, 180)
-    return F.coalesce(in_range & ((latitude != 0) | (longitude != 0)), F.lit(False))
+def is_located(latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    """Whether both coordinates are given, in range and not the placeholder (0, 0)."""
+    north, east = F.col(latitude), F.col(longitude)
+    in_range = north.between(-90, 90) & east.between(-180, 180)
+    return F.coalesce(in_range & ((north != 0) | (east != 0)), F.lit(False))
 
 
-def position() -> Column:
-    """The position of `latitude` and `longitude`."""
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+def position(latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    """The position of a pair of coordinates."""
+    north, east = F.radians(latitude), F.radians(longitude)
     return F.struct(
-        (EARTH_RADIUS_M * F.cos(latitude) * F.cos(longitude)).alias("x"),
-        (EARTH_RADIUS_M * F.cos(latitude) * F.sin(longitude)).alias("y"),
-        (EARTH_RADIUS_M * F.sin(latitude)).alias("z"),
+        (EARTH_RADIUS_M * F.cos(north) * F.cos(east)).alias("x"),
+        (EARTH_RADIUS_M * F.cos(north) * F.sin(east)).alias("y"),
+        (EARTH_RADIUS_M * F.sin(north)).alias("z"),
     )
 
 
@@ -65,12 +65,11 @@ def point_box(at: str) -> Column:
 
 def gap_m(a: Column, b: Column) -> Column:
     """The least `distance_m` that a position in one box can have from one in the other."""
-    return _surface_m(
-        [
-            F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0))
-            for axis in AXES
-        ]
-    )
+    gaps = [
+        F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0))
+        for axis in AXES
+    ]
+    return _surface_m(gaps)
 
 
 def cube(at: Column | str, side: Column | float) -> Column:
@@ -94,7 +93,7 @@ def map_cell(depth: int) -> Column:
     """The cell that holds `latitude` and `longitude` once the map is quartered `depth` times.
 
     In base 4, a cell's number is 1 and then a digit for each split: 0 south-west, 1 south-east,
-    2 north-west, 3 north-east. A point on a dividing line goes east or north. `depth` is 30 at most.
+    2 north-west, 3 north-east. A point on a dividing line goes east or north. `depth` is 1 to 30.
     """
 
     def in_base_4(index: Column) -> Column:

@@ -100,7 +100,8 @@ def lenient_value(value: Column, type_name: str) -> Column:
     if type_name not in ("double", "bigint"):
         return exact
     text = value.cast("string")
-    return F.coalesce(exact, F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text.try_cast(type_name)))
+    is_decimal = text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
+    return F.coalesce(exact, F.when(is_decimal, text.try_cast(type_name)))
 
 
 def positive_integer(text: Column) -> Column:

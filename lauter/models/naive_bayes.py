@@ -22,7 +22,7 @@ def train(examples: DataFrame, smoothing: float, min_examples: int = 1) -> DataF
     """Learn a `weight` per `feature` and `label` from rows of `label` and `features`.
 
     Each feature starts out with `smoothing` examples that are spread like the classes themselves. A
-    pair that never occurs then has the weight 0 and needs no row, nor does one that is seen in fewer
+    pair that never occurs then has the weight 0 and needs no row, nor does one seen in fewer
     than `min_examples`.
     """
     counts = examples.select("label", _each_feature()).groupBy("feature", "label").count()

@@ -37,7 +37,8 @@ def change_feed(listings: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
     def event(day: str, before: Column, after: Column) -> Column:
-        return F.struct(F.col(day).alias("extracted_at"), before.alias("before"), after.alias("after"))
+        sides = before.alias("before"), after.alias("after")
+        return F.struct(F.col(day).alias("extracted_at"), *sides)
 
     record, previous = F.col("record"), F.col("previous")
     arrival = event("extracted_at", previous, record)

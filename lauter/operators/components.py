@@ -1,7 +1,7 @@
 """Connected components of a graph.
 
 Two steps alternate. Each task merges the edges of its own partition into stars, and a shuffle then
-ties every node's larger neighbours to its least one, which is the large-star step of Kiveris et al.,
+ties every node's larger neighbours to its least one: the large-star step of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014). Neither adds edges, chains shrink by a factor
 on every pass, and no task has to hold a whole component.
 """
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's edges by one edge from each node to the least that they connect it to."""
+    """Replace a partition's edges by one from each node to the least that they connect it to."""
     batches = list(batches)
     if not batches:
         return
@@ -54,7 +54,8 @@ def _merge_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     left, right = (pc.index_in(end, nodes).to_numpy() for end in ends)
     root = np.arange(len(nodes))
     while not np.array_equal(root[left], root[right]):
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        lower, higher = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, higher, lower)
         while not np.array_equal(root, root[root]):
             root = root[root]
     linked = np.flatnonzero(root != np.arange(len(nodes)))

@@ -34,7 +34,10 @@ def daily_counts(listings: DataFrame, *further_keys: str | Column) -> DataFrame:
 
 
 def preview(
-    frame: DataFrame, order_by: Sequence[str], lines: int = PREVIEW_LINES, width: int = PREVIEW_WIDTH
+    frame: DataFrame,
+    order_by: Sequence[str],
+    lines: int = PREVIEW_LINES,
+    width: int = PREVIEW_WIDTH,
 ) -> DataFrame:
     """The first rows in order, numbered in `line_no`, with long texts shortened for display."""
     order = [column(name).asc_nulls_first() for name in order_by]
@@ -75,7 +78,8 @@ def gold_cube(listings: DataFrame) -> DataFrame:
 def type_mix(listings: DataFrame, main_types: Sequence[str] = MAIN_TYPES) -> DataFrame:
     """The newest extract's breweries, with a line per country and a column per main type."""
     newest = listings.agg(F.max("extracted_at")).scalar()
-    breweries = daily_listings(as_stored(listings).where(F.col("extracted_at") == newest), *GOLD_KEYS)
+    extract = as_stored(listings).where(F.col("extracted_at") == newest)
+    breweries = daily_listings(extract, *GOLD_KEYS)
     kind = F.col("kind")
     return (
         breweries.withColumn("kind", folded("brewery_type"))

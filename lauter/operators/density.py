@@ -34,7 +34,8 @@ def density_clusters(points: DataFrame, radius_m: int, min_neighbours: int) -> D
     cells = materialize(_summaries(cores), "core-cells")
 
     roots = connected_components(_links(cores, cells, radius_m)).toDF("id", "root")
-    labels = cells.join(roots, "id", "left").select("cell", F.coalesce("root", "id").alias("cluster_id"))
+    cluster_id = F.coalesce("root", "id").alias("cluster_id")
+    labels = cells.join(roots, "id", "left").select("cell", cluster_id)
     cores = spread_join(cores, labels, ["cell"], "id")
     borders = (
         _neighbours(fringe.where("has_neighbours"), cores, cells, radius_m)
@@ -77,7 +78,9 @@ def _cells_in_reach(seekers: DataFrame, box: Column, cells: DataFrame, radius_m:
     )
 
 
-def _neighbours(seekers: DataFrame, points: DataFrame, cells: DataFrame, radius_m: int) -> DataFrame:
+def _neighbours(
+    seekers: DataFrame, points: DataFrame, cells: DataFrame, radius_m: int
+) -> DataFrame:
     """The points within the radius of each `seeker`. Seekers must come from thin cells."""
     seekers = seekers.select(F.struct("id", "at").alias("seeker"))
     probes = _cells_in_reach(seekers, geo.point_box("seeker.at"), cells, radius_m)
@@ -106,7 +109,8 @@ def _links(cores: DataFrame, cells: DataFrame, radius_m: int) -> DataFrame:
     pairs = (
         _cells_in_reach(cells.select(summary.alias("a")), F.col("a.box"), cells, radius_m)
         .where(F.col("a.id") < F.col("id"))
-        .select(F.col("a.id").alias("left_id"), F.col("id").alias("right_id"), "a", summary.alias("b"))
+        .select("a.id", "id", "a", summary)
+        .toDF(*LINK, "a", "b")
     )
     side, links = _cell_side(radius_m), []
     while True:

@@ -10,12 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField, StructType
 
 from lauter.functions.names import column, free_name, quoted
 from lauter.functions.payloads import (
     KINDS,
     NUMBER_KINDS,
+    TEXT_FIELDS,
+    TYPED_FIELDS,
     declared_value,
     json_records,
     lenient_value,
@@ -47,9 +49,9 @@ NESTED_TYPES = {"OBJECT<>": "MAP<STRING,VARIANT>", "OBJECT<": "STRUCT<", "VOID":
 class Inspection:
     """What one pass over some documents found.
 
-    `fields` has a row per group and `field_name`, with the `kinds` of its non-null values,
-    `n_present` and `n_null`; records without any field give a row with a null name. `broken` has
-    the `path` and `content` of the documents that aren't an array of objects.
+    `fields` has a row per group and top-level `field_name`; records without any field give a row
+    with a null name. `broken` has the `path` and `content` of the documents that aren't an array of
+    objects.
     """
 
     fields: DataFrame
@@ -80,15 +82,28 @@ def _records(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("record").isNotNull())
 
 
+def _faults() -> list[Column]:
+    """The columns that tell broken documents apart, and are the same for all sound ones."""
+    return [F.when(F.col("broken").isNotNull(), F.col("path")).alias("path"), F.col("broken")]
+
+
+def list_fields(entries: DataFrame, by: Sequence[str] = ()) -> Inspection:
+    """Find the field names in each group of `TEXT_FIELDS` entries, and the broken documents."""
+    names = F.map_keys("record").alias("names")
+    layouts = materialize(entries.select(*by, *_faults(), names).distinct(), "fields")
+    fields = layouts.dropna(subset="names").withColumn("field_name", F.explode_outer("names"))
+    return Inspection(fields.select(*by, "field_name").distinct(), broken_documents(layouts))
+
+
 def inspect(entries: DataFrame, by: Sequence[str] = (), nested: bool = False) -> Inspection:
-    """Find the top-level fields in each group of `TYPED_FIELDS` entries, and the broken documents.
+    """As `list_fields`, for `TYPED_FIELDS` entries, with a look at every value.
 
-    With `nested`, `nested_type` is the merged type of a field's arrays or objects.
+    Each field also gets the `kinds` of its non-null values, `n_present` and `n_null`. With
+    `nested`, `nested_type` is the merged type of its arrays or objects.
     """
     values = entries.select(
         *by,
-        F.when(F.col("broken").isNotNull(), F.col("path")).alias("path"),
-        "broken",
+        *_faults(),
         F.col("record").isNotNull().alias("is_record"),
         F.explode_outer("record").alias("field_name", "value"),
     ).withColumn("shape", F.substring_index(F.schema_of_variant("value"), "<", 1))
@@ -154,15 +169,21 @@ def record_schema(
     return schema
 
 
+def record_type(schema: StructType) -> str:
+    """How to read records for these columns: as text, which is faster, unless some are nested."""
+    is_flat = all(isinstance(f.dataType, StringType | NumericType | BooleanType) for f in schema)
+    return TEXT_FIELDS if is_flat else TYPED_FIELDS
+
+
 def records_as(entries: DataFrame, schema: StructType, *kept: Column | str) -> DataFrame:
     """One row per record, with the columns of a `record_schema` after the `kept` ones.
 
-    The entries are `TYPED_FIELDS`, or `TEXT_FIELDS` if all of the columns are text.
+    The entries must have been read as the schema's `record_type`.
     """
 
     def value(field: StructField) -> Column:
         found = F.col("record")[field.metadata[SOURCE_FIELD]]
-        return found.cast(field.dataType).alias(field.name, metadata=field.metadata)
+        return found.try_cast(field.dataType).alias(field.name, metadata=field.metadata)
 
     return _records(entries).select(*kept, *map(value, schema))
 

@@ -1,12 +1,15 @@
 """Breweries that are listed under more than one id, and so inflate the gold counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauter.functions.text import digits, folded
+from lauter.functions.text import digits, folded, is_blank
 from lauter.operators.components import connected_components
+from lauter.operators.counts import GOLD_KEYS
 from lauter.operators.fuzzy import near_pairs
-from lauter.operators.latest import current_listings
+from lauter.operators.latest import LISTING_ORDER, current_listings
 from lauter.operators.skew import spread_join
 from lauter.sources.scratch import materialize
 
@@ -56,3 +59,25 @@ def business_clusters(listings: DataFrame, max_ids_per_key: int = MAX_IDS_PER_KE
         F.coalesce("cluster_id", "id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def merged_records(listings: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One record per cluster of ids. Each text field takes its newest value that isn't blank."""
+    current = current_listings(listings, *LISTING_ORDER, *fields)
+    age = F.struct(*LISTING_ORDER)
+    newest = [F.max_by(name, F.when(~is_blank(name), age)).alias(name) for name in fields]
+    return (
+        business_clusters(listings)
+        .join(current, "id")
+        .groupBy(F.col("cluster_id").alias("business_id"))
+        .agg(F.count("*").alias("n_ids"), *newest)
+    )
+
+
+def business_counts(listings: DataFrame) -> DataFrame:
+    """The businesses of each type and country, beside the number of ids that they are listed as."""
+    return (
+        merged_records(listings, GOLD_KEYS)
+        .groupBy(*GOLD_KEYS)
+        .agg(F.count("*").alias("n_businesses"), F.sum("n_ids").alias("n_ids"))
+    )

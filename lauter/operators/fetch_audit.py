@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lauter.functions.payloads import json_records, text_struct
 from lauter.operators.dates import fill_dates
 from lauter.operators.paging import (
+    PAGE_KEY,
     is_answered,
     last_responses,
     run_outcomes,
@@ -107,6 +108,34 @@ def pauses(responses: DataFrame, min_pause_us: int = MIN_PAUSE_US) -> DataFrame:
     )
 
 
+def recoveries(responses: DataFrame) -> DataFrame:
+    """Per kind of `fault`: the pages whose first response had it, and what their retries achieved.
+
+    `mean_wait_ms` is the time from the first request to the last, for the pages that recovered.
+    """
+    fault = (
+        F.when(F.col("status").isNull(), "no_answer")
+        .when(~is_answered(), F.format_string("status_%d", "status"))
+        .when(json_records("body").isNull(), "bad_body")
+    )
+    at_us = _microseconds("requested_at").alias("us")
+    attempt = F.struct("response_id", fault.alias("fault"), at_us)
+    recovered = F.col("last.fault").isNull()
+    return (
+        responses.select(*PAGE_KEY, attempt.alias("attempt"))
+        .groupBy(*PAGE_KEY)
+        .agg(F.min("attempt").alias("first"), F.max("attempt").alias("last"))
+        .where(F.col("first.fault").isNotNull())
+        .groupBy("first.fault")
+        .agg(
+            F.count("*").alias("n_pages"),
+            F.count_if(F.col("last.response_id") > F.col("first.response_id")).alias("n_retried"),
+            F.count_if(recovered).alias("n_recovered"),
+            F.avg(F.when(recovered, F.expr("(last.us - first.us) / 1000"))).alias("mean_wait_ms"),
+        )
+    )
+
+
 def freshness(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per source and calendar day: whether an extract landed, and the age of the newest one."""
     daily = (
@@ -134,7 +163,9 @@ def latency_percentiles(responses: DataFrame) -> DataFrame:
     """Per day, the median and tail times of the real answers, from mergeable sketches."""
     timed = responses.where(~F.col("from_cache") & F.col("elapsed_ms").isNotNull())
     estimates = F.percentile_approx(
-        F.col("elapsed_ms").cast("bigint"), [p / 100 for p in LATENCY_PERCENTILES], PERCENTILE_ACCURACY
+        F.col("elapsed_ms").cast("bigint"),
+        [p / 100 for p in LATENCY_PERCENTILES],
+        PERCENTILE_ACCURACY,
     )
     return (
         logged_once(timed, "requested_at", "elapsed_ms")

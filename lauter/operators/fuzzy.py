@@ -1,7 +1,7 @@
 """An exact edit-distance self-join that never compares everything within a block.
 
 If two texts are at most k edits apart and the shorter is cut into k + 1 pieces, one piece occurs
-unchanged in the longer at nearly the same place (Li et al., "Pass-Join", 2011). Texts therefore meet
+unchanged in the longer at nearly the same place (Li et al., "Pass-Join", 2011). So texts meet
 in buckets, one per piece. A common piece such as "brewing co" makes a crowded bucket. What is left
 of its texts without that piece is still at most k edits apart, so it is cut in the same way again.
 """
@@ -41,7 +41,9 @@ def _near_spellings(spellings: DataFrame, max_edits: int) -> DataFrame:
     roles = F.array(F.lit(None), *map(F.lit, range(max_edits + 1)))
     entries = (
         spellings.select(
-            F.struct("*").alias("spelling"), F.col("text").alias("rest"), F.explode(roles).alias("surplus")
+            F.struct("*").alias("spelling"),
+            F.col("text").alias("rest"),
+            F.explode(roles).alias("surplus"),
         )
         .withColumn("width", F.length("rest") - F.zeroifnull("surplus"))
         .where(F.col("width") >= 0)
@@ -55,7 +57,8 @@ def _near_spellings(spellings: DataFrame, max_edits: int) -> DataFrame:
             return reduce(DataFrame.union, matches, _compare(entries, max_edits)).distinct()
         roomy = spread_join(entries, crowded, ["bucket"], "rest", "left_anti")
         matches.append(_compare(roomy, max_edits))
-        entries = materialize(spread_join(entries, crowded, ["bucket"], "rest", "left_semi"), "texts")
+        remaining = spread_join(entries, crowded, ["bucket"], "rest", "left_semi")
+        entries = materialize(remaining, "texts")
 
 
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -87,7 +90,7 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _crowded_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
-    """The buckets worth cutting again. With `max_edits` code points left, most pairs are matches."""
+    """The buckets worth cutting again. With `max_edits` code points left, most pairs match."""
     sizes = (
         entries.where(F.col("width") > max_edits)
         .groupBy("bucket")
@@ -98,7 +101,7 @@ def _crowded_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
-    shorter = entries.where(F.col("surplus").isNull()).select("bucket", F.col("spelling").alias("a"))
+    shorter = entries.where(F.isnull("surplus")).select("bucket", F.col("spelling").alias("a"))
     longer = entries.where(F.col("surplus").isNotNull()).withColumnRenamed("spelling", "b")
     is_ordered = (F.col("surplus") > 0) | (F.col("a.key") < F.col("b.key"))
     return (

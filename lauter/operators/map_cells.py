@@ -21,11 +21,11 @@ def with_balanced_cell(
 
     A cell splits while it holds more than `max_share` of the located rows, down to `max_depth`.
     """
-    splits = _split_cells(rows, max_share, max_depth)
-    depth = sum(
-        (enclosing_cell("_leaf", max_depth - level).isin(cells).cast("int") for level, cells in splits.items()),
-        F.lit(0),
-    )
+    splits_above = [
+        enclosing_cell("_leaf", max_depth - level).isin(cells).cast("int")
+        for level, cells in _split_cells(rows, max_share, max_depth).items()
+    ]
+    depth = sum(splits_above, F.lit(0))
     quarters = F.substr(F.conv(enclosing_cell("_leaf", max_depth - depth), 10, 4), F.lit(2))
     cell = F.coalesce(F.concat(F.lit(ROOT_CELL), quarters), F.lit(NO_CELL))
     return rows.withColumn("_leaf", map_cell(max_depth)).withColumn("cell", cell).drop("_leaf")

@@ -38,7 +38,9 @@ def nearest_neighbours(points: DataFrame, within_m: int) -> DataFrame:
         .select("id", "at", "best", F.xxhash64("side", "cube").alias("cube"))
     )
     members = points.select(
-        F.col("id").alias("other"), F.col("at").alias("other_at"), F.explode(F.lit(sides)).alias("side")
+        F.col("id").alias("other"),
+        F.col("at").alias("other_at"),
+        F.explode(F.lit(sides)).alias("side"),
     ).withColumn("cube", F.xxhash64("side", geo.cube("other_at", F.col("side"))))
 
     offers = [points.select("id", "best")]
@@ -72,7 +74,8 @@ def _with_first_candidate(points: DataFrame, within_m: int) -> DataFrame:
         .select("id", geo.position().alias("at"), geo.map_cell(30).alias("curve"))
         .repartitionByRange("curve", "id")
         .withColumn("stretch", F.spark_partition_id())
-        .withColumns({"before": F.lag(point).over(along_curve), "after": F.lead(point).over(along_curve)})
+        .withColumn("before", F.lag(point).over(along_curve))
+        .withColumn("after", F.lead(point).over(along_curve))
     )
     adjacent = [
         F.when(other.isNotNull(), _offer(geo.distance_m("at", other["at"]), other["id"]))
@@ -101,7 +104,8 @@ def _split(members: DataFrame) -> DataFrame:
 def _visit_parts(seekers: DataFrame, members: DataFrame) -> DataFrame:
     """Try the least id of each part of a split cube, and see if any other id in it could win."""
     parts = members.groupBy("parent", "cube").agg(
-        geo.bounding_box("other_at").alias("box"), F.min(F.struct("other", "other_at")).alias("least")
+        geo.bounding_box("other_at").alias("box"),
+        F.min(F.struct("other", "other_at")).alias("least"),
     )
     least = F.col("least")
     offer = _offer(geo.distance_m("at", least["other_at"]), least["other"])

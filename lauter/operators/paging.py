@@ -174,7 +174,7 @@ def flatten_in_order(pages: DataFrame, sizes: DataFrame, fields: Sequence[str])
 def fetch_summary(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """How far each run got: fetched, aborted at `failed_page`, or bad_meta.
 
-    `requests` is a stored result of `fetch_pages`. Whatever other lanes fetched beyond a run's first
+    `requests` is a stored result of `fetch_pages`. What other lanes fetched beyond a run's first
     error is of no use and isn't counted.
     """
     failures = (
@@ -208,7 +208,7 @@ def fetch_summary(runs: DataFrame, requests: DataFrame) -> DataFrame:
             "extracted_at",
             outcome.alias("outcome"),
             "pages_planned",
-            *[F.zeroifnull(name).alias(name) for name in ("pages_fetched", "n_records", "n_pauses")],
+            *[F.zeroifnull(name).alias(name) for name in tallies.drop("run_id").columns],
             "failed_page",
             F.col("failed_status").cast("bigint"),
         )

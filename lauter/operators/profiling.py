@@ -88,7 +88,7 @@ def frequent_values(
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """Judge files, given by path, extracted_at, modified_at and content: stray, broken, empty or ok.
+    """Judge files, given by path, extracted_at, modified_at and content: stray, broken, empty, ok.
 
     Copies within a date are found by the SHA-256 of their content, which itself is never shuffled.
     """

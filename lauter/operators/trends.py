@@ -56,7 +56,8 @@ def _denoised(value: Column) -> Column:
 
 def volume_anomalies(listings: DataFrame) -> DataFrame:
     """Compare each country's rows on each date with its median and median absolute deviation."""
-    volumes = as_stored(listings).groupBy("country", "extracted_at").agg(F.count("*").alias("n_rows"))
+    n_rows = F.count("*").alias("n_rows")
+    volumes = as_stored(listings).groupBy("country", "extracted_at").agg(n_rows)
     country = Window.partitionBy("country")
     deviation = F.abs(F.col("n_rows") - F.col("usual_rows"))
     tolerance = F.greatest(ANOMALY_SPREADS * F.col("spread"), ANOMALY_SHARE * F.col("usual_rows"))
@@ -67,3 +68,15 @@ def volume_anomalies(listings: DataFrame) -> DataFrame:
         .withColumn("spread", F.median(deviation).over(country))
         .withColumn("is_anomaly", deviation > tolerance)
     )
+
+
+def arrival_delays(listings: DataFrame) -> DataFrame:
+    """Per extract: the rows that came so many `days_late`, and the share that was there by then."""
+    days_late = F.datediff(F.col("received_at").cast("date"), "extracted_at").cast("bigint")
+    extract = Window.partitionBy("extracted_at")
+    so_far = F.sum("n_rows").over(extract.orderBy("days_late"))
+    return (
+        listings.groupBy("extracted_at", days_late.alias("days_late"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("share_arrived", so_far / F.sum("n_rows").over(extract))
+    )

@@ -9,20 +9,20 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructField, StructType
 
-from lauter.functions.payloads import TEXT_FIELDS, TYPED_FIELDS
+from lauter.functions.payloads import TYPED_FIELDS
 from lauter.lake import Lake, by_day
 from lauter.operators import documents
 from lauter.schemas import RECORD_TYPES
 from lauter.session import preferring
-from lauter.sources.json_files import MANY_FILES_PER_TASK
+from lauter.sources.json_files import LOAD_SETTINGS
 from lauter.sources.raw import RawExtracts
 from lauter.sources.schema_check import SchemaMismatch, fitted_schema
 from lauter.sources.versioned import RESERVED_COLUMNS
 
 EXTRACTED_AT = StructField("extracted_at", DateType())
 
-# For each date with records, the kinds of value that each of its fields has.
-Findings = dict[date, dict[str, list[str]]]
+# For each date with records, the column type that each of its fields calls for.
+Findings = dict[date, dict[str, str]]
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,8 @@ def load_bronze(
     if not pending:
         return LoadReport()
     extracts = lake.raw.extracts(pending)
-    with preferring(lake.spark, MANY_FILES_PER_TASK):
-        findings = _check_files(lake, extracts)
+    with preferring(lake.spark, LOAD_SETTINGS):
+        findings = _check_files(lake, extracts, infer_types=rule == SchemaRule.INFERRED)
         if SchemaRule(rule) is SchemaRule.DECLARED:
             return _load_declared_fields(lake, extracts, list(findings), declared)
         return _load_found_fields(lake, extracts, findings, evolve=rule == SchemaRule.EVOLVING)
@@ -80,14 +80,15 @@ def quarantine_files(lake: Lake, broken: DataFrame) -> None:
         log.warning("Quarantined broken files in %s, version %d", table.path, version)
 
 
-def _check_files(lake: Lake, extracts: RawExtracts) -> Findings:
-    found = extracts.inspect(by=["extracted_at"])
+def _check_files(lake: Lake, extracts: RawExtracts, infer_types: bool) -> Findings:
+    by_date = [EXTRACTED_AT.name]
+    found = extracts.inspect(by_date) if infer_types else extracts.list_fields(by_date)
     quarantine_files(lake, found.broken)
     findings: Findings = {}
-    for day, name, kinds in found.fields.select("extracted_at", "field_name", "kinds").collect():
-        fields = findings.setdefault(day, {})
-        if name is not None:
-            fields[name] = kinds
+    for row in found.fields.collect():
+        types = findings.setdefault(row.extracted_at, {})
+        if row.field_name is not None:
+            types[row.field_name] = documents.inferred_type(row.kinds) if infer_types else "string"
     return dict(sorted(findings.items()))
 
 
@@ -107,7 +108,7 @@ def _load_found_fields(
     if schemas:
         newest = schemas[max(schemas)]
         fields = StructType([f for f in newest if documents.SOURCE_FIELD in f.metadata])
-        entries = extracts.entries(TEXT_FIELDS if evolve else TYPED_FIELDS)
+        entries = extracts.entries(documents.record_type(fields))
         rows = documents.records_as(entries, fields, "extracted_at")
         loads = lake.bronze.stage_each(rows, "extracted_at", by_day(schemas), evolve)
         for load, (day, schema) in zip(loads, schemas.items()):
@@ -122,11 +123,7 @@ def _schema_after_each_day(
     accepted, rejected = {}, {}
     needed = {name: name for name in lake.dataset.columns}
     schema = lake.bronze.head.schema if lake.bronze.head else None
-    for day, fields in findings.items():
-        types = {
-            name: "string" if evolve else documents.inferred_type(kinds)
-            for name, kinds in fields.items()
-        }
+    for day, types in findings.items():
         named = needed | documents.source_fields(schema or [])
         columns = documents.record_schema(types, named, [EXTRACTED_AT.name, *RESERVED_COLUMNS])
         wanted = StructType([EXTRACTED_AT, *columns])

@@ -51,6 +51,25 @@ def backfill(lake: Lake, rule: SchemaRule = SchemaRule.EVOLVING) -> LoadReport:
     return raw_to_gold(lake, lake.raw.days(), rule=rule)
 
 
+def reload(
+    lake: Lake, days: Collection[date], rule: SchemaRule = SchemaRule.EVOLVING
+) -> LoadReport:
+    """Take dates to gold anew, because files have landed late or a source was fetched again.
+
+    Their earlier loads leave the tables, though not the older versions. Gold gives them up first,
+    so after a stop no layer holds a load that the layer before it lacks.
+    """
+    if absent := set(days) - set(lake.raw.days()):
+        raise FileNotFoundError(f"Nothing has landed for {', '.join(by_day(sorted(absent)))}")
+    tables, labels = [lake.gold(), lake.silver(), lake.bronze], by_day(days)
+    # If any table can't give up its loads, that shows before another one has changed.
+    for table in tables:
+        table.whole_loads(labels)
+    for table in tables:
+        table.withdraw(labels)
+    return raw_to_gold(lake, days, rule=rule)
+
+
 def extracts_to_gold(lake: Lake, extracts: DataFrame, policy: Policy = Policy.CURRENT) -> None:
     """Take records that are typed already, and carry their `extracted_at`, to gold."""
     append_extracts(lake.bronze, extracts)

@@ -1,22 +1,19 @@
-"""Corrections and upkeep of stored tables. Each makes one version and leaves older ones whole."""
+"""Corrections of stored tables. Each makes one version and leaves older ones whole."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauter.frames import small_frame
-from lauter.functions.names import column, comparable, quoted
+from lauter.frames import fits_broadcast, small_frame
+from lauter.functions.names import comparable
 from lauter.functions.text import folded
 from lauter.operators.cleaning import with_known_country, with_proper_country
 from lauter.operators.latest import current_listings
 from lauter.operators.skew import spread_join
-from lauter.plans.merging import partitions_of
-from lauter.session import n_cores
+from lauter.plans.merging import collect_contents, partitions_of
+from lauter.sources.load_log import REPAIR
 from lauter.sources.scratch import materialize
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
-TARGET_FILE_BYTES = 256 << 20
-MIN_ROWS_PER_FILE = 10_000
-
 
 def correct_countries(table: VersionedTable, aliases: DataFrame) -> None:
     """Move the rows of a table partitioned by country from known spellings to the proper name.
@@ -37,15 +34,13 @@ def closed_ids(listings: DataFrame) -> DataFrame:
 
 
 def delete_ids(table: VersionedTable, ids: DataFrame) -> None:
-    """Delete all rows of the given ids, rewriting only the partitions that hold any."""
-    rows, ids = table.latest(), materialize(ids, "deleted-ids")
-    if not table.partition_by:
-        kept = spread_join(rows, ids, ["id"], how="left_anti")
-        table.commit(table.stage(kept), overwrite=True, operation="delete")
-        return
-    touched = partitions_of(table, spread_join(rows, ids, ["id"], how="left_semi"))
-    kept = spread_join(table.read_partitions(touched), ids, ["id"], how="left_anti")
-    table.replace_partitions(kept, touched, "delete")
+    """Delete all rows of the given ids, rewriting only the loads and partitions that hold any."""
+    ids = materialize(ids, "deleted-ids")
+    doomed = spread_join(table.latest(stamped=True), ids, ["id"], how="left_semi")
+    touched = collect_contents(doomed, table.partition_name())
+    kept = spread_join(table.scan(touched, table.head.schema), ids, ["id"], how="left_anti")
+    # Unless the join had to shuffle them, the rows of a partition are still together.
+    table.rewrite(touched, kept, "delete", cluster=not fits_broadcast(ids))
 
 
 def repair(table: VersionedTable) -> DataFrame:
@@ -85,7 +80,7 @@ def remove_repeated_loads(table: VersionedTable) -> dict[int, int]:
     cleared = _differing_loads(rows, values, suspects) if suspects else set()
     repeats = {load: twin for load, twin in suspects.items() if load not in cleared}
     if repeats:
-        table.drop_loads(repeats, "repair")
+        table.drop_loads(repeats, REPAIR)
     return repeats
 
 
@@ -101,36 +96,3 @@ def _differing_loads(rows: DataFrame, values: list[Column], twins: dict[int, int
     )
     unbalanced = balances.where(F.col("_balance") != 0).select("_suspect").distinct()
     return {row[0] for row in unbalanced.collect()}
-
-
-def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the table with as few files per partition as their size allows, and never more.
-
-    A large partition is written by as many tasks as it gets files.
-    """
-    if table.is_empty():
-        return
-    rows = table.latest().select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_size").alias("_file_bytes"),
-        F.col("_metadata.row_index").alias("_file_row"),
-    )
-    partition = F.xxhash64(*[column(name).cast("string") for name in table.partition_by], F.lit(0))
-    files = rows.groupBy(partition.alias("_partition"), "_file", "_file_bytes").count()
-    n_files = F.least(
-        F.count("*"),
-        F.ceil(F.sum("_file_bytes") / target_bytes),
-        F.ceil(F.sum("count") / MIN_ROWS_PER_FILE),
-    )
-    sizes = files.groupBy("_partition").agg(n_files.alias("_n_files"))
-    large = materialize(sizes.where(F.col("_n_files") > 1), "large-partitions")
-    [n_large_files] = large.agg(F.zeroifnull(F.sum("_n_files"))).first()
-    slot = F.pmod(F.xxhash64("_file", "_file_row"), F.coalesce("_n_files", F.lit(1)))
-    arranged = (
-        spread_join(rows.withColumn("_partition", partition), large, ["_partition"], how="left")
-        .withColumn("_slot", slot)
-        .repartition(n_cores(table.spark) + n_large_files, "_partition", "_slot")
-        .select(*map(quoted, table.head.schema.names))
-    )
-    table.commit(table.stage(arranged, cluster=False), overwrite=True, operation="compact")

@@ -3,11 +3,13 @@
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.frames import empty_frame
 from lauter.operators.latest import latest_rows, without_copies
-from lauter.sources.versioned import VersionedTable
+from lauter.sources.load_log import Contents
+from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
 # Every task may write a file for each of this many partitions. Beyond that, a shuffle is cheaper.
 FEW_PARTITIONS = 10
@@ -18,6 +20,12 @@ def partitions_of(table: VersionedTable, rows: DataFrame) -> list[str]:
     return [row[0] for row in rows.select(table.partition_name()).distinct().collect()]
 
 
+def collect_contents(rows: DataFrame, partition_name: Column | str) -> Contents:
+    """The loads and partitions in which some rows, stamped with `load_version`, are stored."""
+    found = rows.groupBy(LOAD_VERSION).agg(F.collect_set(partition_name))
+    return {load: frozenset(names) for load, names in found.collect()}
+
+
 def replace_days(table: VersionedTable, rows: DataFrame, days: Collection[date]) -> None:
     """Store `rows` as all there is for `days`, in a table that is partitioned by date first."""
     _rewrite(table, rows, [day.isoformat() for day in days], "replace", None)
@@ -38,7 +46,8 @@ def merge(
         return
     touched = partitions_of(table, changes) if touched is None else touched
     if touched:
-        stored = table.read_partitions(touched, or_empty=changes.schema)
+        nothing = empty_frame(table.spark, changes.schema)
+        stored = table.read_partitions(touched) if table.head else nothing
         _rewrite(table, combine(stored, changes), touched, "merge", label)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lauter.lake import Lake, Policy
 from lauter.operators.counts import PREVIEW_LINES, grouped_count, preview
+from lauter.sources.load_log import REPAIR, Commit, VersionError
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
 # Other operations, such as compaction, rearrange rows that have been promoted already.
@@ -49,10 +50,19 @@ def preview_gold(
 ) -> DataFrame:
     """The first groups of the newest gold load, read from the table rather than counted again."""
     gold = lake.gold(policy)
-    newest = gold.read_loads([gold.head.version if gold.head else 0]).drop(LOAD_VERSION)
+    if not (loads := _loads(gold)):
+        raise VersionError(f"No counts have been loaded into {gold.path}")
+    newest = gold.read_loads([loads[-1].version]).drop(LOAD_VERSION)
     return preview(newest, lake.dataset.group_by, lines)
 
 
+def _loads(table: VersionedTable) -> list[Commit]:
+    """The versions that brought in new rows, except those that a repair has dropped."""
+    commits = table.log.in_effect()
+    dropped = {load for c in commits if c.operation == REPAIR for load in c.dropped}
+    return [c for c in commits if c.operation in LOADING_OPERATIONS and c.version not in dropped]
+
+
 def _promote(
     source: VersionedTable,
     target: VersionedTable,
@@ -62,10 +72,9 @@ def _promote(
 ) -> list[int]:
     done = target.labels()
     origins = {
-        label: 0 if policy == Policy.FIRST else commit.version
-        for commit in source.log.in_effect()
-        if commit.operation in LOADING_OPERATIONS
-        and (label := commit.label or f"version-{commit.version}") not in done
+        label: 0 if policy == Policy.FIRST else load.version
+        for load in _loads(source)
+        if (label := load.label or f"version-{load.version}") not in done
     }
     if not origins:
         return []

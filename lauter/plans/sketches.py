@@ -1,4 +1,4 @@
-"""Distinct breweries over any range of dates, from one small HyperLogLog sketch per day and country."""
+"""Distinct breweries over any range of dates, from a HyperLogLog sketch per day and country."""
 
 from datetime import date
 
@@ -16,7 +16,7 @@ SKETCH_BITS = 14
 
 
 def store_sketches(lake: Lake, listings: DataFrame) -> VersionedTable:
-    """Summarize the ids of each extract and country in `gold/id_sketches`, replacing those dates."""
+    """Sketch the ids of each extract and country in `gold/id_sketches`, replacing those dates."""
     # A sketch passes over empty text, but the empty id is an id.
     sketch = F.hll_sketch_agg(F.concat(F.lit("id:"), "id"), SKETCH_BITS)
     summaries = as_stored(listings).groupBy("extracted_at", "country").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lauter.frames import empty_frame, stacked
 from lauter.functions.names import column
 from lauter.lake import Lake, Policy
-from lauter.plans.versions import history
+from lauter.plans.versions import load_dates
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
 LAYER_STATUS = "layer string, load_version bigint, extracted_at date, n_rows bigint, n_ids bigint"
@@ -25,13 +25,10 @@ def layer_status(lake: Lake, policy: Policy = Policy.CURRENT) -> DataFrame:
 
 
 def _loads(layer: str, table: VersionedTable, n_ids: Column) -> DataFrame:
-    dates = history(table).select(
-        F.col("version").alias(LOAD_VERSION), F.col("label").try_cast("date").alias("extracted_at")
-    )
     return (
         table.latest(stamped=True)
         .groupBy(LOAD_VERSION)
         .agg(F.count("*").alias("n_rows"), n_ids.alias("n_ids"))
-        .join(dates, LOAD_VERSION)
+        .join(load_dates(table), LOAD_VERSION)
         .withColumn("layer", F.lit(layer))
     )

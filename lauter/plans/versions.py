@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lauter.frames import small_frame
 from lauter.functions.names import column, comparable
 from lauter.operators.documents import source_fields
+from lauter.sources.load_log import Commit, combined
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
 HISTORY = "version bigint, operation string, label string, committed_at string, is_readable boolean"
@@ -23,26 +24,35 @@ def history(table: VersionedTable) -> DataFrame:
     return small_frame(table.spark, rows, HISTORY)
 
 
+def load_dates(table: VersionedTable) -> DataFrame:
+    """The `extracted_at` of each `load_version`, which is null unless its label is a date."""
+    day = F.col("label").try_cast("date").alias("extracted_at")
+    return history(table).select(F.col("version").alias(LOAD_VERSION), day)
+
+
 def totals_as_of(table: VersionedTable, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Counts or sums per group in every retained version, `as_of`, from one pass over the files.
 
     Each load is aggregated once, and its result is added to all the versions that hold it.
     """
     commits = table.log.readable(*table.log.retained())
-    holdings = [
-        (commit.version, load, sorted(hidden))
-        for commit in commits
-        for load, hidden in table.log.contents(commit).items()
-    ]
+    held_by: dict[tuple[int, frozenset[str]], list[int]] = {}
+    for commit in commits:
+        for part in table.log.contents(commit).items():
+            held_by.setdefault(part, []).append(commit.version)
     holders = small_frame(
-        table.spark, holdings, f"as_of bigint, {LOAD_VERSION} bigint, _hidden array<string>"
+        table.spark,
+        [(load, sorted(names), versions) for (load, names), versions in held_by.items()],
+        f"{LOAD_VERSION} bigint, _partitions array<string>, _versions array<bigint>",
     )
+    needed = combined({load: names} for load, names in held_by)
     return (
-        table.read_loads({load for _, load, _ in holdings}, commits[-1].schema)
+        table.scan(needed, commits[-1].schema, stamped=True)
         .groupBy(LOAD_VERSION, table.partition_name().alias("_partition"), *keys)
         .agg(*[total.alias(name) for name, total in totals.items()])
         .join(holders, LOAD_VERSION)
-        .where(~F.array_contains("_hidden", F.col("_partition")))
+        .where(F.array_contains("_partitions", F.col("_partition")))
+        .withColumn("as_of", F.explode("_versions"))
         .groupBy("as_of", *keys)
         .agg(*[F.sum(name).alias(name) for name in totals])
     )
@@ -97,12 +107,14 @@ def changes_between(table: VersionedTable, old: int, new: int) -> DataFrame:
     Files that both versions share aren't opened.
     """
 
-    def only_in(version: int, other: int, sign: int) -> DataFrame:
-        is_shared = F.expr(table.row_filter(*table.log.readable(other)))
-        rows = table.read(version, stamped=True).where(~is_shared).drop(LOAD_VERSION)
-        return rows.withColumn("n_added", F.lit(sign))
+    def only_in(one: Commit, other: Commit, sign: int) -> DataFrame:
+        held, shared = table.log.contents(one), table.log.contents(other)
+        own = {load: names.difference(shared.get(load, ())) for load, names in held.items()}
+        return table.scan(own, one.schema).withColumn("n_added", F.lit(sign))
 
-    both = only_in(new, old, 1).unionByName(only_in(old, new, -1), allowMissingColumns=True)
+    before, after = table.log.readable(old, new)
+    added, removed = only_in(after, before, 1), only_in(before, after, -1)
+    both = added.unionByName(removed, allowMissingColumns=True)
     values = [comparable(field) for field in both.drop("n_added").schema]
     balances = both.groupBy(*values).agg(F.sum("n_added").alias("n_added"))
     return balances.where(F.col("n_added") != 0)

@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.operators import fetch_audit, profiling, trends
-from lauter.queries.sql_terms import RAW_RECORDS, SUCCESSFUL_RUNS
+from lauter.operators import fetch_audit, profiling, towns, trends
+from lauter.queries.sql_terms import (
+    CURRENT_LISTINGS,
+    IS_LOCATED,
+    RAW_RECORDS,
+    SUCCESSFUL_RUNS,
+    records_in,
+)
 from lauter.schemas import RECORD_FIELDS, RECORD_TYPES
 from lauter.sources.inputs import read_input
 from lauter.sources.raw import dated, extraction_date
@@ -48,7 +54,7 @@ FIELD_DRIFT_SQL = f"""
                     WHEN field.type = 'VARCHAR' THEN 'string' ELSE lower(field.type) END AS kind
         FROM raw_records, json_each(record) AS field),
     grid AS (
-        SELECT field_name, unnest((SELECT list(DISTINCT extracted_at) FROM raw_records)) AS extracted_at
+        SELECT *, unnest((SELECT list(DISTINCT extracted_at) FROM raw_records)) AS extracted_at
         FROM (SELECT DISTINCT field_name FROM cells)),
     daily AS (
         SELECT extracted_at, field_name, count(kind) AS n_present,
@@ -74,7 +80,8 @@ def _field_profile_sql(name: str) -> str:
     text = name if RECORD_TYPES[name] == "string" else "CAST(NULL AS VARCHAR)"
     return f"""
         SELECT extracted_at, '{name}' AS column_name, count(*) AS n_rows,
-               count(*) - count({name}) AS n_null, count(*) FILTER (trim({text}, ' ') = '') AS n_blank,
+               count(*) - count({name}) AS n_null,
+               count(*) FILTER (trim({text}, ' ') = '') AS n_blank,
                count(DISTINCT {name}) AS n_distinct, max(length({text})) AS max_length
         FROM listings GROUP BY extracted_at"""
 
@@ -114,6 +121,76 @@ VOLUME_ANOMALIES_SQL = """
     FROM usual"""
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each extract had arrived day by day, to tell when its counts are final."""
+    return trends.arrival_delays(read_input(spark, data_dir, "listings"))
+
+
+ARRIVAL_DELAYS_SQL = """
+    WITH arrivals AS (
+        SELECT extracted_at, CAST(received_at AS DATE) - extracted_at AS days_late,
+               count(*) AS n_rows
+        FROM listings GROUP BY ALL)
+    SELECT *, sum(n_rows) OVER (PARTITION BY extracted_at ORDER BY days_late)
+              / sum(n_rows) OVER (PARTITION BY extracted_at) AS share_arrived
+    FROM arrivals"""
+
+
+def suggest_country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spellings that the alias table lacks, each with the country that it likely means."""
+    listings = read_input(spark, data_dir, "listings")
+    return towns.suggest_aliases(listings, read_input(spark, data_dir, "country_aliases"))
+
+
+TOWN = """coalesce(lower(trim(state_province, ' ')), '') AS state,
+          nullif(lower(trim(city, ' ')), '') AS town"""
+
+SUGGESTED_ALIASES_SQL = f"""
+    WITH spelt AS (
+        SELECT * FROM (SELECT lower(trim(country, ' ')) AS spelling, {TOWN} FROM listings)
+        LEFT JOIN country_aliases USING (spelling) WHERE spelling <> ''),
+    homes AS (
+        SELECT state, town, first(country ORDER BY n DESC, country) AS home
+        FROM (SELECT state, town, country, count(*) AS n FROM spelt GROUP BY ALL)
+        WHERE country IS NOT NULL GROUP BY ALL),
+    votes AS (
+        SELECT spelling, home, count(*) AS n FROM spelt LEFT JOIN homes USING (state, town)
+        WHERE country IS NULL GROUP BY ALL)
+    SELECT spelling, CAST(sum(n) AS BIGINT) AS n_rows,
+           any_value(home ORDER BY n DESC, home) AS suggested_country,
+           max(n) FILTER (home IS NOT NULL) / sum(n) AS support
+    FROM votes GROUP BY spelling"""
+
+
+def misplaced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the breweries whose coordinates aren't in their town, and spot the swapped ones."""
+    return towns.misplaced(read_input(spark, data_dir, "listings"))
+
+
+def _from_centre_sql(north: str, east: str) -> str:
+    return f"""
+        CASE WHEN abs({north}) <= 90 AND abs({east}) <= 180 AND ({north} <> 0 OR {east} <> 0) THEN
+            CAST(2 * 6371000 * asin(sqrt(least(1, sin(radians({north} - centre[1]) / 2) ^ 2
+                + cos(radians({north})) * cos(radians(centre[1]))
+                  * sin(radians({east} - centre[2]) / 2) ^ 2))) AS BIGINT) END"""
+
+
+MISPLACED_LISTINGS_SQL = f"""
+    WITH {CURRENT_LISTINGS},
+    points AS (
+        SELECT id, latitude, longitude, {TOWN} FROM current_listings
+        WHERE NOT isnan(latitude) AND NOT isnan(longitude)),
+    squares AS (
+        SELECT state, town, count(*) AS n, min(id) AS id, min_by([latitude, longitude], id) AS spot
+        FROM points WHERE {IS_LOCATED}
+        GROUP BY state, town, floor(latitude), floor(longitude) HAVING n >= 3),
+    centres AS (
+        SELECT state, town, first(spot ORDER BY n DESC, id) AS centre FROM squares GROUP BY ALL)
+    SELECT id, latitude, longitude, {_from_centre_sql("latitude", "longitude")} AS distance_m,
+           coalesce({_from_centre_sql("longitude", "latitude")} <= 100000, false) AS is_swapped
+    FROM points JOIN centres USING (state, town) WHERE coalesce(distance_m > 100000, true)"""
+
+
 def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what each run fetched with the total that its source announced."""
     return fetch_audit.completeness(*_fetch_logs(spark, data_dir))
@@ -171,6 +248,29 @@ RUN_PAUSES_SQL = """
     FROM requests GROUP BY run_id"""
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each kind of failed request how often asking again has helped."""
+    return fetch_audit.recoveries(read_input(spark, data_dir, "page_responses"))
+
+
+RECOVERIES_SQL = f"""
+    WITH attempts AS (
+        SELECT *, CASE WHEN status IS NULL THEN 'no_answer'
+                       WHEN status >= 400 THEN 'status_' || status
+                       WHEN {records_in("body")} IS NULL THEN 'bad_body' END AS kind
+        FROM page_responses),
+    pages AS (
+        SELECT first(kind ORDER BY response_id) AS fault, count(DISTINCT response_id) AS n,
+               last(kind ORDER BY response_id) IS NULL AS recovered,
+               epoch_us(max_by(requested_at, response_id))
+               - epoch_us(min_by(requested_at, response_id)) AS wait_us
+        FROM attempts GROUP BY run_id, page)
+    SELECT fault, count(*) AS n_pages, count(*) FILTER (n > 1) AS n_retried,
+           count(*) FILTER (recovered) AS n_recovered,
+           avg(wait_us / 1000) FILTER (recovered) AS mean_wait_ms
+    FROM pages WHERE fault IS NOT NULL GROUP BY fault"""
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each source and day whether an extract landed, and how old its newest one was."""
     return fetch_audit.freshness(*_fetch_logs(spark, data_dir))
@@ -179,7 +279,8 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 SOURCE_FRESHNESS_SQL = f"""
     WITH {SUCCESSFUL_RUNS},
     calendar AS (
-        SELECT generate_series(min(extracted_at), max(extracted_at), INTERVAL 1 DAY) FROM extract_runs),
+        SELECT generate_series(min(extracted_at), max(extracted_at), INTERVAL 1 DAY)
+        FROM extract_runs),
     grid AS (
         SELECT source_id, CAST(unnest((SELECT * FROM calendar)) AS DATE) AS extracted_at
         FROM (SELECT DISTINCT source_id FROM extract_runs)),

@@ -9,10 +9,13 @@ from lauter.frames import empty_frame
 from lauter.functions.names import quoted
 from lauter.lake import BREWERIES, Dataset, Lake
 from lauter.operators.documents import source_fields
+from lauter.plans.versions import load_dates
 from lauter.sources.inputs import read_input
 from lauter.sources.packed import unpack_files
 from lauter.sources.scratch import shared_folder
-from lauter.sources.versioned import VersionedTable
+from lauter.sources.versioned import LOAD_VERSION, VersionedTable
+
+GOLD_LOADS = "load_version bigint, brewery_type string, country string, count_id bigint"
 
 
 def new_lake(spark: SparkSession, dataset: Dataset = BREWERIES) -> Lake:
@@ -43,3 +46,8 @@ def read_back(table: VersionedTable, columns: str) -> DataFrame:
         return f"CAST({stored} AS {wanted.dataType.simpleString()}) AS {wanted.name}"
 
     return rows.selectExpr(*map(value, StructType.fromDDL(columns)))
+
+
+def dated_gold(lake: Lake) -> DataFrame:
+    """The gold counts as they stand, each with the date of the extract that it was loaded from."""
+    return load_dates(lake.gold()).join(read_back(lake.gold(), GOLD_LOADS), LOAD_VERSION)

@@ -139,7 +139,8 @@ def extract_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DIFFERING_FIELDS = ", ".join(
-    f"CASE WHEN was.{name} IS DISTINCT FROM now.{name} THEN '{name}' END" for name in COMPARED_FIELDS
+    f"CASE WHEN was.{name} IS DISTINCT FROM now.{name} THEN '{name}' END"
+    for name in COMPARED_FIELDS
 )
 
 CHANGE_FEED_SQL = f"""
@@ -149,7 +150,7 @@ CHANGE_FEED_SQL = f"""
     SELECT days.extracted_at, id,
            CASE WHEN was.record_no IS NULL THEN 'insert'
                 WHEN now.record_no IS NULL THEN 'delete' ELSE 'update' END AS change,
-           CASE WHEN change = 'update' THEN concat_ws(',', {DIFFERING_FIELDS}) END AS changed_fields,
+           if(change = 'update', concat_ws(',', {DIFFERING_FIELDS}), NULL) AS changed_fields,
            was.record_no AS old_record_no, now.record_no AS new_record_no
     FROM was FULL JOIN now USING (day_no, id) JOIN days USING (day_no)
     WHERE changed_fields IS DISTINCT FROM ''"""

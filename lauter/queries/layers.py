@@ -13,13 +13,12 @@ from lauter.operators.dates import distinct_dates
 from lauter.plans import bronze, daily, promote, versions
 from lauter.plans.bronze import SchemaRule
 from lauter.plans.ingest import ingest
-from lauter.queries.common import lake_with_raw_files, new_lake, read_back
+from lauter.queries.common import GOLD_LOADS, dated_gold, lake_with_raw_files, new_lake, read_back
 from lauter.queries.sql_terms import LANDED_RECORDS, NUMBERED_LISTINGS, RAW_RECORDS, text_fields
 from lauter.schemas import RECORD_FIELDS
 from lauter.sources.inputs import read_input
 from lauter.sources.versioned import VersionedTable
 
-GOLD_LOADS = "load_version bigint, brewery_type string, country string, count_id bigint"
 CUSTOMERS = Dataset(
     name="customers",
     partition_by=("c_nationkey",),
@@ -212,10 +211,7 @@ def backfill_missed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
                 break
     daily.backfill(lake)
     daily.backfill(lake)
-    dates = versions.history(lake.gold()).select(
-        F.col("version").alias("load_version"), F.to_date("label").alias("extracted_at")
-    )
-    return dates.join(read_back(lake.gold(), GOLD_LOADS), "load_version")
+    return dated_gold(lake)
 
 
 BACKFILLED_GOLD_SQL = f"""

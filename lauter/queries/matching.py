@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.operators import duplicates
 from lauter.operators.density import density_clusters
-from lauter.operators.duplicates import business_clusters, similar_names
 from lauter.operators.latest import current_listings
 from lauter.operators.map_cells import with_balanced_cell
 from lauter.operators.nearest import nearest_neighbours
@@ -12,6 +12,8 @@ from lauter.queries.common import new_lake
 from lauter.sources.inputs import read_input
 from lauter.sources.parquet import read_parquet
 
+MERGED_FIELDS = ("name", "brewery_type", "street", "city", "country", "phone", "website_url")
+
 
 def _current_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_listings(read_input(spark, data_dir, "listings"), "latitude", "longitude")
@@ -19,12 +21,22 @@ def _current_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def possible_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs of ids in one city whose names are at most two edits apart."""
-    return similar_names(read_input(spark, data_dir, "listings"))
+    return duplicates.similar_names(read_input(spark, data_dir, "listings"))
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that chains of shared phone numbers and addresses show to be one business."""
-    return business_clusters(read_input(spark, data_dir, "listings"))
+    return duplicates.business_clusters(read_input(spark, data_dir, "listings"))
+
+
+def merged_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the listings of each business into one record, each filling the gaps of the others."""
+    return duplicates.merged_records(read_input(spark, data_dir, "listings"), MERGED_FIELDS)
+
+
+def business_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count businesses rather than ids by type and country, to show what duplicates add."""
+    return duplicates.business_counts(read_input(spark, data_dir, "listings"))
 
 
 def nearest_listing(spark: SparkSession, data_dir: str, within_m: int = 25_000) -> DataFrame:

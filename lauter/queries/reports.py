@@ -23,7 +23,8 @@ def preview_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIRST_GROUPS_SQL = f"""
-    SELECT row_number() OVER (ORDER BY g.brewery_type NULLS FIRST, g.country NULLS FIRST) AS line_no,
+    SELECT row_number() OVER (ORDER BY g.brewery_type NULLS FIRST, g.country NULLS FIRST)
+               AS line_no,
            if(length(brewery_type) > 20, left(brewery_type, 17) || '...', brewery_type)
                AS brewery_type,
            if(length(country) > 20, left(country, 17) || '...', country) AS country, count_id
@@ -87,11 +88,14 @@ def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_CITIES_SQL = f"""
     WITH {CURRENT_LISTINGS},
     cities AS (
-        SELECT coalesce(a.country, trim(l.country, ' ')) AS country, lower(trim(l.city, ' ')) AS city,
+        SELECT coalesce(a.country, trim(l.country, ' ')) AS country,
+               lower(trim(l.city, ' ')) AS city,
                count(*) AS n_breweries
-        FROM current_listings l LEFT JOIN country_aliases a ON spelling = lower(trim(l.country, ' '))
+        FROM current_listings l
+        LEFT JOIN country_aliases a ON spelling = lower(trim(l.country, ' '))
         WHERE trim(l.country, ' ') <> '' AND trim(l.city, ' ') <> '' GROUP BY ALL)
-    SELECT country, row_number() OVER (PARTITION BY country ORDER BY n_breweries DESC, city) AS place,
+    SELECT country,
+           row_number() OVER (PARTITION BY country ORDER BY n_breweries DESC, city) AS place,
            city, n_breweries
     FROM cities QUALIFY place <= 10"""
 

@@ -106,7 +106,8 @@ RUN_PROGRESS_SQL = f"""
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep request statistics over a sliding hour from a stream, and read them back."""
     lake = new_lake(spark)
-    monitoring.watch_health(lake, stream_input(spark, data_dir, "page_responses")).awaitTermination()
+    responses = stream_input(spark, data_dir, "page_responses")
+    monitoring.watch_health(lake, responses).awaitTermination()
     return read_back(
         monitoring.fetch_health_table(lake),
         "window_start timestamp_ntz, n_requests bigint, n_failed bigint, n_cached bigint, "

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from lauter.frames import empty_frame, stacked
 from lauter.lake import by_day
 from lauter.operators.dates import distinct_dates
-from lauter.plans import maintenance
+from lauter.plans import compaction, maintenance
 from lauter.plans.daily import append_extracts
-from lauter.plans.versions import storage_summary, totals_as_of
+from lauter.plans.versions import changes_between, storage_summary, totals_as_of
 from lauter.queries.common import new_lake, read_back
 from lauter.queries.sql_terms import CURRENT_LISTINGS, NUMBERED_LISTINGS
 from lauter.session import preferring
@@ -33,7 +33,7 @@ SCANNED_COUNTRIES = ("Velmora", "Quel/Amar", "007")
 def _write_extracts(
     table: VersionedTable, listings: DataFrame, overwriting: Collection[int]
 ) -> Iterator[int]:
-    """Commit one extract after the other, yielding each version. Some overwrite; the rest append."""
+    """Commit the extracts one by one, yielding each version. Some overwrite; the rest append."""
     for load in table.stage_each(listings, "extracted_at", by_day(distinct_dates(listings))):
         yield table.commit(load, overwrite=load.version in overwriting)
 
@@ -76,7 +76,8 @@ STAMPED_BY_COUNTRY_SQL = f"""
 def first_version_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each extract, then read the table without naming a version, which gives the first."""
     table, listings = new_lake(spark).bronze, read_input(spark, data_dir, "listings")
-    first = table.read() if append_extracts(table, listings) else empty_frame(spark, listings.schema)
+    versions = append_extracts(table, listings)
+    first = table.read() if versions else empty_frame(spark, listings.schema)
     return first.select(*LISTING_COLUMNS)
 
 
@@ -124,8 +125,8 @@ def silver_country_scan(
     shown = empty_frame(spark, STAMPED_LISTING)
     if not versions:
         return shown
-    rows = silver.read(max(versions[-1] - 1, 0), stamped=True)
-    return rows.where(F.col("country").isin(*countries)).select(shown.columns)
+    last_but_one = max(versions[-1] - 1, 0)
+    return silver.read_partitions(countries, last_but_one, stamped=True).select(shown.columns)
 
 
 CHOSEN_COUNTRIES_SQL = f"""
@@ -170,18 +171,37 @@ COUNTS_BY_NAME_SQL = f"""
     FROM days v JOIN numbered n ON n.day_no BETWEEN least(v.day_no, 1) AND v.day_no GROUP BY ALL"""
 
 
-def update_country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the listings in silver, correct their countries there, and read the new version."""
+def _corrected_silver(spark: SparkSession, data_dir: str) -> VersionedTable:
     silver = new_lake(spark).silver()
     silver.write(read_input(spark, data_dir, "listings"))
     maintenance.correct_countries(silver, read_input(spark, data_dir, "country_aliases"))
-    return silver.latest().select("record_no", "extracted_at", "id", "brewery_type", "country")
+    return silver
+
+
+def update_country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the listings in silver, correct their countries there, and read the new version."""
+    corrected = _corrected_silver(spark, data_dir).latest()
+    return corrected.select("record_no", "extracted_at", "id", "brewery_type", "country")
 
 
 CORRECTED_COUNTRIES_SQL = """
     SELECT record_no, extracted_at, id, brewery_type,
            coalesce(a.country, nullif(l.country, '')) AS country
-    FROM listings l LEFT JOIN country_aliases a ON spelling = lower(trim(nullif(l.country, ''), ' '))"""
+    FROM listings l
+    LEFT JOIN country_aliases a ON spelling = lower(trim(nullif(l.country, ''), ' '))"""
+
+
+def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct silver's countries, then tell from its two versions which rows that has changed."""
+    changes = changes_between(_corrected_silver(spark, data_dir), 0, 1)
+    return changes.select("record_no", "id", "country", "n_added")
+
+
+CHANGED_ROWS_SQL = f"""
+    SELECT record_no, id, country, CAST(sum(sign) AS BIGINT) AS n_added
+    FROM (SELECT record_no, id, country, 1 AS sign FROM ({CORRECTED_COUNTRIES_SQL})
+          UNION ALL SELECT record_no, id, nullif(country, ''), -1 FROM listings)
+    GROUP BY ALL HAVING n_added <> 0"""
 
 
 def delete_closed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,14 +220,14 @@ WITHOUT_CLOSED_SQL = f"""
 
 
 def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each extract to silver, compact it, and count each country's files before and after."""
+    """Append each extract to silver, compact it, and count the files before and after."""
     silver = new_lake(spark).silver()
     if not append_extracts(silver, read_input(spark, data_dir, "listings")):
         columns = f"country string, {ROW_COUNTS}, files_before bigint, files_after bigint"
         return empty_frame(spark, columns)
     n_files = F.count_distinct("_metadata.file_path")
     before = silver.latest().groupBy("country").agg(n_files.alias("files_before"))
-    maintenance.compact(silver)
+    compaction.compact(silver)
     after = silver.latest().groupBy("country").agg(*_row_counts(), n_files.alias("files_after"))
     return (
         after.unionByName(before, allowMissingColumns=True)
@@ -244,5 +264,6 @@ VERSIONS_AFTER_EXPIRY_SQL = f"""
                (SELECT count(*) FROM numbered n WHERE n.day_no BETWEEN v.base AND v.day_no)
            END AS n_rows,
            EXISTS (SELECT 1 FROM versions kept
-                   WHERE kept.is_readable AND v.day_no BETWEEN kept.base AND kept.day_no) AS data_kept
+                   WHERE kept.is_readable AND v.day_no BETWEEN kept.base AND kept.day_no)
+               AS data_kept
     FROM versions v"""

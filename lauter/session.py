@@ -30,18 +30,12 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def prefer(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply SQL settings, except those the session has chosen itself. Returns the applied keys."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
-
-
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """As `prefer`, for the length of a block."""
-    applied = prefer(spark, settings)
+    """Apply SQL settings for the length of a block, except those the session has chosen itself."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -49,6 +43,16 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def session_preferring(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session in which the settings last, for a stream that outlives any block."""
+    second = spark.newSession()
+    inherited = second.conf.getAll
+    for key, value in {**settings, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            second.conf.set(key, value)
+    return second
+
+
 def n_cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism

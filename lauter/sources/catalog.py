@@ -12,8 +12,9 @@ from lauter.sources.versioned import (
     LOAD_VERSION,
     WRITE_ID,
     VersionedTable,
-    folder_values,
+    folder_value,
     load_folder,
+    partition_name_sql,
 )
 
 PARTITIONS_PER_STATEMENT = 500
@@ -68,9 +69,22 @@ class PublishedTable(VersionedTable):
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {_sql_name(self.name)} AS "
             f"SELECT {', '.join(map(quoted, head.schema.names))} "
-            f"FROM {self._loads_table} WHERE {self.row_filter(head)}"
+            f"FROM {self._loads_table} WHERE {self._row_filter(head)}"
         )
 
+    def _row_filter(self, head: Commit) -> str:
+        """A SQL condition on partition columns alone that selects the rows of a version."""
+        commits, name = self.log.commits(), partition_name_sql(head.partition_by)
+        whole, partly = [], []
+        for load, names in sorted(self.log.contents(head).items()):
+            if names == commits[load].partition_names:
+                whole.append(str(load))
+            else:
+                listed = ", ".join(map(sql_text, sorted(names)))
+                partly.append(f"WHEN {load} THEN {name} IN ({listed})")
+        is_whole = f"{LOAD_VERSION} IN ({', '.join(whole)})" if whole else "false"
+        return f"CASE {LOAD_VERSION} {' '.join(partly)} ELSE {is_whole} END" if partly else is_whole
+
     def _layout(self, head: Commit) -> str:
         """The location and schema as a digest. Spark would redact a text with "url" in it."""
         return hashlib.sha256(f"{self.data.path} {head.schema_json}".encode()).hexdigest()
@@ -112,7 +126,7 @@ def _folder_columns(commit: Commit) -> list[str]:
 
 
 def _partition_clause(columns: Sequence[str], folder: str) -> str:
-    values = [sql_text(value) if value else "NULL" for value in folder_values(folder)]
+    values = [sql_text(text) if text else "NULL" for text in map(folder_value, folder.split("/"))]
     return f"PARTITION ({', '.join(f'{c} = {v}' for c, v in zip(columns, values))})"
 
 

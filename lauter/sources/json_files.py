@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.frames import small_frame
-from lauter.functions.payloads import NO_FIELDS, TYPED_FIELDS, declared_struct
+from lauter.functions.payloads import NO_FIELDS, TEXT_FIELDS, TYPED_FIELDS, declared_struct
 from lauter.operators import documents
 from lauter.operators.documents import Inspection
 from lauter.sources.storage import Folder
@@ -15,8 +15,13 @@ from lauter.sources.storage import Folder
 SOURCE_FILE = "source_file"
 ALL_JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
-# Spark would give a task 32 files at most, and each task would store its few rows in a file again.
-MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "64k"}
+# The settings under which raw files are loaded into a table.
+LOAD_SETTINGS = {
+    # Spark would give a task 32 files at most, and each task would write a small file again.
+    "spark.sql.files.openCostInBytes": "64k",
+    # JSON lets an object repeat a key, and every pass over a file must agree that it is sound.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -45,15 +50,20 @@ class JsonFiles:
     def empty_files(self) -> DataFrame:
         """The files of no bytes, as a failed upload leaves them. No file is opened.
 
-        Spark has them in its listing, but gives them no row.
+        Spark has them in its listing but gives them no row, so the two are compared by name.
         """
         names = [(name,) for name in self._folder.files_of(self._files)]
         listed = small_frame(self._folder.spark, names, "path string")
         unread = listed.join(self._files.select(_relative_path(self._folder)), "path", "left_anti")
         return unread.withColumn("content", F.lit(""))
 
+    def list_fields(self, by: Sequence[str] = ()) -> Inspection:
+        """Read all files once, to find the names of their fields and the broken ones."""
+        found = documents.list_fields(self.entries(TEXT_FIELDS), by)
+        return Inspection(found.fields, self._with_empty_files(found.broken))
+
     def inspect(self, by: Sequence[str] = (), nested: bool = False) -> Inspection:
-        """Read all files once, to find their fields and the broken ones."""
+        """As `list_fields`, with the types of the values. See `documents.inspect`."""
         found = documents.inspect(self.entries(TYPED_FIELDS), by, nested)
         return Inspection(found.fields, self._with_empty_files(found.broken))
 
@@ -69,8 +79,8 @@ class JsonFiles:
             for row in found.fields.where(F.col("field_name").isNotNull()).collect()
         }
         schema = documents.record_schema(types, named={}, reserved=[SOURCE_FILE])
-        source_file = F.col("path").alias(SOURCE_FILE)
-        records = documents.records_as(self.entries(TYPED_FIELDS), schema, source_file)
+        entries = self.entries(documents.record_type(schema))
+        records = documents.records_as(entries, schema, F.col("path").alias(SOURCE_FILE))
         return JsonScan(records, found.broken)
 
     def scan_declared(self, types: Mapping[str, str], *kept: str) -> JsonScan:

@@ -12,9 +12,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.session import prefer
+from lauter.session import session_preferring
 from lauter.sources.inputs import batch_limit
-from lauter.sources.json_files import ALL_JSON_FILES, JsonFiles, JsonScan, as_documents
+from lauter.sources.json_files import (
+    ALL_JSON_FILES,
+    LOAD_SETTINGS,
+    JsonFiles,
+    JsonScan,
+    as_documents,
+)
 from lauter.sources.landing import Landings
 from lauter.sources.storage import Folder, literal_path, quick_listing
 
@@ -84,10 +90,9 @@ class RawLayer:
 
     def stream(self) -> DataFrame:
         """The dated `*.json` files as a stream of documents, each once, whenever it lands."""
-        # Every batch looks its files up under the session's settings, so these have to last.
-        prefer(self.spark, quick_listing(self.spark))
+        session = session_preferring(self.spark, quick_listing(self.spark) | LOAD_SETTINGS)
         files = (
-            self.spark.readStream.format("binaryFile")
+            session.readStream.format("binaryFile")
             .schema(BINARY_FILES)
             .options(maxFileAge="36500d", **ALL_JSON_FILES, **batch_limit(self.spark))
             .load(f"{literal_path(self.root.path)}/raw/extracted_at=*")

@@ -18,8 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauter.frames import empty_frame
-from lauter.functions.names import column, quoted, sql_text
-from lauter.sources.load_log import RESTORE, Commit, LoadLog, VersionError
+from lauter.functions.names import column, quoted
+from lauter.sources.load_log import (
+    RESTORE,
+    WITHDRAW,
+    Commit,
+    Contents,
+    LoadLog,
+    VersionError,
+    combined,
+    without,
+)
 from lauter.sources.parquet import write_parquet
 from lauter.sources.schema_check import SchemaMismatch, aligned, fitted_schema
 from lauter.sources.storage import Folder, OwnFolder
@@ -65,18 +74,28 @@ class VersionedTable:
         return head.partition_by if head else self._wanted_partitions or []
 
     def labels(self) -> set[str]:
-        """The labels by which jobs know their loads on a rerun. A restore frees the later ones."""
+        """The labels by which jobs know their loads on a rerun. Undoing a load frees its label."""
         return {commit.label for commit in self.log.in_effect() if commit.label is not None}
 
+    def contents(self) -> Contents:
+        """The loads and partitions that hold the table's rows now."""
+        head = self.head
+        return self.log.contents(head) if head else {}
+
     def is_empty(self) -> bool:
         """Whether the table holds no rows now."""
-        head = self.head
-        return head is None or not self.log.contents(head)
+        return not self.contents()
 
     def partitions(self) -> list[str]:
         """The names of the partitions that hold rows now."""
-        head = self.head
-        return sorted(set().union(*self.log.partitions(head).values())) if head else []
+        return sorted(set().union(*self.contents().values()))
+
+    def whole_loads(self, labels: Collection[str]) -> list[int]:
+        """The loads with these labels. It is an error if rows of one have been rewritten since."""
+        loads = {c.version: c.partition_names for c in self.log.in_effect() if c.label in labels}
+        if changed := without(loads, self.contents()):
+            raise VersionError(f"Rows of version {min(changed)} have been rewritten in {self.path}")
+        return list(loads)
 
     def stores_load(self, commit: Commit) -> bool:
         """Whether the files that a version wrote are still there."""
@@ -90,68 +109,55 @@ class VersionedTable:
         With `stamped`, the column `load_version` tells which version stored each row.
         """
         [commit] = self.log.readable(version)
-        return self._read(commit, stamped)
+        return self.scan(self.log.contents(commit), commit.schema, stamped)
 
     def latest(self, stamped: bool = False, or_empty: StructType | None = None) -> DataFrame:
         """The table as it stands. If it was never written, `or_empty` can supply its columns."""
         if head := self.head:
-            return self._read(head, stamped)
+            return self.scan(self.log.contents(head), head.schema, stamped)
         if or_empty is None:
             raise VersionError(f"The table {self.path} has never been written")
         return empty_frame(self.spark, or_empty)
 
     def read_partitions(
-        self, names: Collection[str], or_empty: StructType | None = None
+        self, names: Collection[str], version: int | None = None, stamped: bool = False
     ) -> DataFrame:
-        """The current rows of some partitions. Loads that have none of them aren't even listed."""
-        head = self.head
-        if head is None:
-            return self.latest(or_empty=or_empty)
-        loads = [n for n, held in self.log.partitions(head).items() if not held.isdisjoint(names)]
-        return self._read(head, False, loads).where(self.partition_name().isin(list(names)))
+        """Some partitions as they stand, or as of `version`. The others aren't even listed."""
+        [commit] = self.log.readable(self.head.version if version is None else version)
+        return self.scan(_within(self.log.contents(commit), set(names)), commit.schema, stamped)
 
-    def read_loads(self, versions: Collection[int], schema: StructType | None = None) -> DataFrame:
-        """All rows that the given versions added, stamped with `load_version`.
-
-        Unless a `schema` is given, they have the columns of the newest of those versions.
-        """
-        commits = self.log.commits()
-        schema = schema or self.log.readable(*sorted(versions))[-1].schema
-        folders = [load_folder(commits[v]) for v in sorted(versions) if commits[v].write_id]
-        stored = StructType(list(schema)).add(WRITE_ID, "string").add(LOAD_VERSION, "long")
-        if not folders:
-            return empty_frame(self.spark, stored).drop(WRITE_ID)
-        reader = self.spark.read.format("parquet").schema(stored).option("basePath", self.data.path)
-        return self.data.load(reader, folders).select(*map(quoted, schema.names), LOAD_VERSION)
+    def read_loads(self, versions: Collection[int]) -> DataFrame:
+        """All rows that the given versions added, stamped, with the columns of the newest one."""
+        loads = self.log.readable(*sorted(versions))
+        contents = {load.version: load.partition_names for load in loads}
+        return self.scan(contents, loads[-1].schema, stamped=True)
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that were committed under a label."""
-        [commit] = [commit for commit in self.log.in_effect() if commit.label == label]
-        return self.read_loads([commit.version], commit.schema).drop(LOAD_VERSION)
+        [load] = [commit for commit in self.log.in_effect() if commit.label == label]
+        return self.scan({load.version: load.partition_names}, load.schema)
+
+    def scan(self, contents: Contents, schema: StructType, stamped: bool = False) -> DataFrame:
+        """Read exactly the given loads and partitions."""
+        folders = self._folders(contents)
+        stored = StructType(list(schema)).add(WRITE_ID, "string").add(LOAD_VERSION, "long")
+        reader = self.spark.read.format("parquet").schema(stored).option("basePath", self.data.path)
+        rows = self.data.load(reader, folders) if folders else empty_frame(self.spark, stored)
+        return rows.selectExpr(*map(quoted, schema.names), *([LOAD_VERSION] if stamped else []))
 
     def partition_name(self) -> Column:
         """The name by which the log knows the partition of a row."""
-        return F.expr(_partition_name_sql(self.partition_by))
-
-    def row_filter(self, commit: Commit) -> str:
-        """A SQL condition on partition columns alone that selects the rows of a version."""
-        contents = self.log.contents(commit)
-        whole = ", ".join(str(load) for load, hidden in contents.items() if not hidden)
-        partly = [
-            f"WHEN {load} THEN {_partition_name_sql(commit.partition_by)} "
-            f"NOT IN ({', '.join(map(sql_text, sorted(hidden)))})"
-            for load, hidden in contents.items()
-            if hidden
-        ]
-        is_whole = f"{LOAD_VERSION} IN ({whole})" if whole else "false"
-        return f"CASE {LOAD_VERSION} {' '.join(partly)} ELSE {is_whole} END" if partly else is_whole
-
-    def _read(self, commit: Commit, stamped: bool, loads: list[int] | None = None) -> DataFrame:
-        contents = self.log.contents(commit)
-        rows = self.read_loads(contents if loads is None else loads, commit.schema)
-        if any(contents.values()):
-            rows = rows.where(self.row_filter(commit))
-        return rows if stamped else rows.drop(LOAD_VERSION)
+        return F.expr(partition_name_sql(self.partition_by))
+
+    def _folders(self, contents: Contents) -> list[str]:
+        commits, folders = self.log.commits(), []
+        for version, names in sorted(contents.items()):
+            load = commits[version]
+            if names and names == load.partition_names:
+                folders.append(load_folder(load))
+            else:
+                folders += sorted(f"{load_folder(load)}/{load.partitions[name]}" for name in names)
+        return folders
 
     # Writing
 
@@ -191,20 +197,42 @@ class VersionedTable:
         label: str | None = None,
         cluster: bool = True,
     ) -> int | None:
-        """In one version, drop the named partitions and add `frame`. Other files aren't touched."""
+        """In one version, drop the named partitions and add `frame`."""
+        old = _within(self.contents(), set(partitions))
+        return self.rewrite(old, frame, operation, label, cluster)
+
+    def rewrite(
+        self,
+        old: Contents,
+        frame: DataFrame,
+        operation: str,
+        label: str | None = None,
+        cluster: bool = True,
+    ) -> int | None:
+        """In one version, drop some of the contents and add `frame`. Other files aren't touched."""
         if label in self.labels():
             return None
         load = self.stage(frame, label, cluster=cluster)
-        return self.commit(replace(load, dropped_partitions=sorted(partitions)), False, operation)
+        if not without(self.contents(), old):
+            return self.commit(load, overwrite=True, operation=operation)
+        dropped = {version: sorted(names) for version, names in old.items()}
+        return self.commit(replace(load, dropped=dropped), operation=operation)
 
     def drop_loads(self, versions: Iterable[int], operation: str) -> int:
         """Make a version without the rows that the given versions added. No data is copied."""
-        return self._derive(self.head, operation, sorted(versions))
+        commits = self.log.commits()
+        dropped = {version: sorted(commits[version].partitions) for version in versions}
+        return self._derive(commits[-1], operation, dropped)
+
+    def withdraw(self, labels: Collection[str]) -> int | None:
+        """Make a version without the loads that have these labels, so that they can be redone."""
+        loads = self.whole_loads(labels)
+        return self.drop_loads(loads, WITHDRAW) if loads else None
 
     def restore(self, version: int) -> int:
         """Make a new version with the rows of an earlier one. No data is copied."""
         [commit] = self.log.readable(version)
-        return self._derive(commit, RESTORE, [])
+        return self._derive(commit, RESTORE, {})
 
     def stage(
         self, frame: DataFrame, label: str | None = None, evolve: bool = False, cluster: bool = True
@@ -246,10 +274,10 @@ class VersionedTable:
         self.log.add(replace(load, operation=operation or load.operation, committed_at=now))
         return load.version
 
-    def _derive(self, base: Commit, operation: str, dropped_loads: list[int]) -> int:
+    def _derive(self, base: Commit, operation: str, dropped: dict[int, list[str]]) -> int:
         version = len(self.log.commits())
         derived = Commit(version, operation, base.version, base.schema_json, base.partition_by)
-        return self.commit(replace(derived, dropped_loads=dropped_loads))
+        return self.commit(replace(derived, dropped=dropped))
 
     def _schema_after(self, load: StructType, evolve: bool) -> StructType:
         if reserved := [name for name in load.names if name.lower() in RESERVED_COLUMNS]:
@@ -274,10 +302,10 @@ class VersionedTable:
         )
         self._own_folders[folder.token] = folder
 
-        written: dict[int, list[str]] = {}
-        for name in folder.find("*=*/*=*" if partition_by else "*=*"):
-            version, *partition = folder_values(name)
-            written.setdefault(int(version), []).extend(partition)
+        written: dict[int, dict[str, str]] = {}
+        for path in folder.find("*=*/*=*" if partition_by else "*=*"):
+            load, _, partition = path.partition("/")
+            written.setdefault(int(folder_value(load)), {})[folder_value(partition)] = partition
         if not written:
             folder.remove()
         return [
@@ -289,7 +317,7 @@ class VersionedTable:
                 partition_by=partition_by,
                 label=label,
                 write_id=folder.token if version in written else None,
-                partitions=written.get(version, []),
+                partitions=written.get(version, {}),
             )
             for version, label in labels.items()
         ]
@@ -306,24 +334,21 @@ class VersionedTable:
             raise ValueError("At least one version must be kept")
         commits = self.log.commits()
         self.log.retain_from(len(commits) - keep)
-        retained = [self.log.contents(commits[version]) for version in self.log.retained()]
+        needed = combined(self.log.contents(commits[version]) for version in self.log.retained())
         expiry = Expiry([], [])
-        for commit in filter(self.stores_load, commits):
-            hidden = [held[commit.version] for held in retained if commit.version in held]
-            for folder in self._unneeded_folders(commit, hidden):
-                if own := self._own_folders.get(commit.write_id):
+        for load in filter(self.stores_load, commits):
+            unneeded = load.partition_names.difference(needed.get(load.version, ()))
+            for folder in filter(self.data.exists, self._folders({load.version: unneeded})):
+                if own := self._own_folders.get(load.write_id):
                     own.remove(folder.partition("/")[2])
                     expiry.removed.append(f"{self.data.path}/{folder}")
                 else:
                     expiry.reclaimable.append(f"{self.data.path}/{folder}")
         return expiry
 
-    def _unneeded_folders(self, commit: Commit, hidden_by_holder: list[set[str]]) -> list[str]:
-        if not hidden_by_holder:
-            return [load_folder(commit)]
-        unneeded = set.intersection(*hidden_by_holder)
-        folders = self.data.find(f"{load_folder(commit)}/*=*") if unneeded else []
-        return [folder for folder in folders if folder_values(folder)[-1] in unneeded]
+
+def _within(contents: Contents, names: set[str]) -> Contents:
+    return {load: shared for load, held in contents.items() if (shared := held & names)}
 
 
 def load_folder(commit: Commit) -> str:
@@ -331,11 +356,12 @@ def load_folder(commit: Commit) -> str:
     return f"{WRITE_ID}={commit.write_id}/{LOAD_VERSION}={commit.version}"
 
 
-def folder_values(folder: str) -> list[str]:
-    """The values in a path of `column=value` folders, with the empty text for null."""
-    values = [name.partition("=")[2] for name in folder.split("/")]
-    return ["" if value == NULL_FOLDER else unquote(value) for value in values]
+def folder_value(name: str) -> str:
+    """The value in the name of a `column=value` folder, with the empty text for null."""
+    value = name.partition("=")[2]
+    return "" if value == NULL_FOLDER else unquote(value)
 
 
-def _partition_name_sql(partition_by: Sequence[str]) -> str:
+def partition_name_sql(partition_by: Sequence[str]) -> str:
+    """SQL for the name by which the log knows the partition of a row."""
     return f"coalesce(CAST({quoted(partition_by[0])} AS STRING), '')" if partition_by else "''"

@@ -4,7 +4,7 @@ After a stop, Spark repeats the unfinished batch with the same number and rows.
 carries that number as its label, and a table ignores a label that it already has.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -26,12 +26,7 @@ Store = Callable[[DataFrame, str], None]
 
 
 def start_stream(
-    lake: Lake,
-    name: str,
-    stream: DataFrame,
-    store: Store,
-    every: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    lake: Lake, name: str, stream: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Call `store` for each batch, keeping the position in `checkpoints/NAME`.
 
@@ -39,14 +34,13 @@ def start_stream(
     one, it ends once it has worked off all input that is there.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"{name}-batch-{number}"))
         .outputMode("update")
         .option("checkpointLocation", lake.path("checkpoints", name))
         .trigger(**trigger)
+        .start()
     )
-    with preferring(lake.spark, settings or {}):
-        return writer.start()
 
 
 def start_aggregate(
@@ -59,4 +53,5 @@ def start_aggregate(
         with materialized(lake.spark, changed, name) as rows:
             store(rows, label)
 
-    return start_stream(lake, name, aggregate, store_changes, every, STATE_ON_DISK)
+    with preferring(aggregate.sparkSession, STATE_ON_DISK):
+        return start_stream(lake, name, aggregate, store_changes, every)

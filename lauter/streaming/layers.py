@@ -17,7 +17,6 @@ from lauter.operators.latest import current_listings
 from lauter.plans.bronze import quarantine_files
 from lauter.plans.merging import unseen, upsert
 from lauter.schemas import RECORD_TYPES
-from lauter.sources.json_files import MANY_FILES_PER_TASK
 from lauter.sources.versioned import VersionedTable
 from lauter.streaming.batches import start_aggregate, start_stream
 
@@ -36,7 +35,7 @@ def raw_to_bronze(
         records = declared_records(parsed, declared, "path", "pos", "extracted_at")
         lake.bronze.write(records, "append", label)
 
-    return start_stream(lake, "raw_to_bronze", lake.raw.stream(), store, every, MANY_FILES_PER_TASK)
+    return start_stream(lake, "raw_to_bronze", lake.raw.stream(), store, every)
 
 
 def bronze_to_silver(lake: Lake, listings: DataFrame, every: str | None = None) -> StreamingQuery:

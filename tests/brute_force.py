@@ -107,6 +107,17 @@ def clusters(breweries):
     return sorted((key, root, sizes[root]) for key, root in least.items())
 
 
+def merged(breweries, fields):
+    cluster_of = {key: root for key, root, _ in clusters(breweries)}
+    members = defaultdict(list)
+    for row in sorted(breweries, key=lambda r: (r["extracted_at"], r["record_no"]), reverse=True):
+        members[cluster_of[row["id"]]].append(row)
+    return sorted(
+        (root, len(held), *[next((r[f] for r in held if fold(r[f])), None) for f in fields])
+        for root, held in members.items()
+    )
+
+
 def map_cells(listings):
     points = [(row["longitude"], row["latitude"]) for row in listings if is_located(row)]
 

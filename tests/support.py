@@ -102,7 +102,7 @@ class Stop(Exception):
 
 @contextmanager
 def stopping_before_commit(n_allowed):
-    """Let some commits through, to whichever tables, and crash with the next one's files written."""
+    """Let some commits through, to any tables, and crash with the next one's files written."""
     add, attempts = LoadLog.add, count()
 
     def add_or_stop(log, commit):

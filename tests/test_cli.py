@@ -1,8 +1,9 @@
 import pytest
 
 from lauter.cli import main
+from lauter.queries.reports import GROUPED_COUNT_SQL
 from tests import awkward_tables
-from tests.support import MON, TUE, put_file, rows
+from tests.support import MON, TUE, assert_matches_sql, put_file, rows
 
 
 @pytest.fixture
@@ -20,7 +21,7 @@ def test_one_command_runs_all_stages(lake, lauter, awkward_dir, capsys):
 
 def test_each_stage_runs_alone_on_any_dataset(lake, lauter):
     put_file(lake, MON, "a.json", [{"sku": 1, "shop": "A"}, {"sku": 2, "shop": "A"}])
-    dataset = ["--name", "stock", "--partition-by", "shop", "--group-by", "shop", "--counted", "sku"]
+    dataset = "--name stock --partition-by shop --group-by shop --counted sku".split()
     assert lauter("bronze", "--date", MON, *dataset) == 0
     assert [lauter(command, *dataset) for command in ("silver", "gold", "status")] == [0, 0, 0]
     assert rows(lake.table("gold", "stock").latest()) == [("A", 2)]
@@ -28,7 +29,7 @@ def test_each_stage_runs_alone_on_any_dataset(lake, lauter):
 
 def test_work_that_was_not_done_shows_in_the_exit_status(lake, lauter, awkward_dir):
     assert lauter("ingest", "--date", awkward_tables.DAYS[4], "--recorded", awkward_dir) == 1
-    assert lauter("bronze", "--date", MON) == 1
+    assert lauter("bronze", "--date", MON) == lauter("reload", "--date", MON) == 1
     assert lauter("history", "silver") == 1
     put_file(lake, MON, "a.json", [{"id": "a"}])
     put_file(lake, TUE, "a.json", [{"id": 1}])
@@ -41,8 +42,18 @@ def test_table_upkeep(spark, lake, lauter, capsys):
         lake.bronze.write(spark.range(3), "append")
     assert lauter("repair", "bronze") == lauter("compact", "bronze") == 0
     assert lauter("restore", "bronze/breweries", "--version", 3) == 0
-    capsys.readouterr()
+    assert lauter("diff", "bronze", "--version", 1) == 0
+    assert capsys.readouterr().out.count("|-1 ") == 3
     assert lauter("expire", "bronze", "--keep", 1) == 0
     assert len(capsys.readouterr().out.splitlines()) == 2
     assert lauter("restore", "bronze", "--version", 0) == 1
     assert rows(lake.bronze.latest()) == [(0,), (1,), (2,)]
+
+
+def test_ready_made_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
+    assert main(["queries"]) == 0
+    assert "grouped_count" in capsys.readouterr().out
+    output = str(tmp_path / "counts")
+    assert main(["query", "grouped_count", awkward_dir, "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), awkward_dir, GROUPED_COUNT_SQL)
+    assert main(["query", "no_such_thing", awkward_dir]) == 1

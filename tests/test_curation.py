@@ -25,14 +25,15 @@ def test_curating_a_date_again_replaces_all_of_its_countries(spark, lake, listin
     load_curated(lake, first, aliases)
     assert values(lake.table("quarantine", "no_id").latest(), "id") == [" "]
     curated = load_curated(lake, listings(listing(4, id=" b ", country=" XA")), aliases)
-    assert rows(curated.latest(), "extracted_at", "id", "country") == [(MON, "b", "Xland"), (TUE, "a", None)]
+    stored = rows(curated.latest(), "extracted_at", "id", "country")
+    assert stored == [(MON, "b", "Xland"), (TUE, "a", None)]
     assert any("/country=Xland/" in name for name in data_files(curated.path))
     assert lake.table("quarantine", "no_id").is_empty()
 
 
 def test_every_record_is_either_passed_or_quarantined_whole(lake, listings):
     sound = {"id": "a", "brewery_type": "micro", "country": "X", "note": "kept"}
-    records = listings(listing(1, **sound), listing(2, **sound), listing(2, **sound), listing(3, latitude=1.0))
+    records = listings(*[listing(n, **sound) for n in (1, 2, 2)], listing(3, latitude=1.0))
     validate(lake, records)
     passed, quarantine = validate(lake, records)
     assert values(passed.latest(), "record_no") == [2]
@@ -55,7 +56,10 @@ def test_a_late_delivery_restates_only_its_own_extract(lake, listings):
 
 def test_a_late_row_never_replaces_a_newer_one(lake, listings):
     upsert_current(lake, listings(listing(1, TUE, id="a", note="new")))
-    late = [listing(n, id=key, note="old", received_at=LATE) for n, key in enumerate(["a", "b", None], 2)]
+    late = [
+        listing(n, id=key, note="old", received_at=LATE)
+        for n, key in enumerate(["a", "b", None], start=2)
+    ]
     for _ in range(2):
         current = upsert_current(lake, listings(*late))
     assert current.head.version == 1

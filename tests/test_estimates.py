@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lauter.models import brewery_type, country
 from lauter.plans.sketches import distinct_ids_between, store_sketches
+from lauter.plans.suggestions import suggest_types
 from lauter.queries import audits, predictions, reports
 from tests import awkward_tables, brute_force
-from tests.support import MON, TUE, WED, frame, rows, values
+from tests.support import MON, TUE, WED, frame, listing, rows, values
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,8 @@ def test_stored_sketches_are_small_and_answer_any_range(spark, lake):
     store_sketches(lake, listings)
     sketches = store_sketches(lake, listings.where(F.col("extracted_at") == TUE)).latest()
     assert [len(sketch) < 17_000 for sketch in values(sketches, "sketch")] == [True] * 3
-    assert rows(distinct_ids_between(sketches, TUE, WED)) == [("X", pytest.approx(150_000, rel=0.03))]
+    estimates = rows(distinct_ids_between(sketches, TUE, WED))
+    assert estimates == [("X", pytest.approx(150_000, rel=0.03))]
 
 
 def test_latency_percentiles_are_close_in_rank(spark, data_dir):
@@ -69,7 +71,8 @@ def accuracy(pairs):
 @pytest.mark.parametrize("data_dir", ["sample_dir", "large_dir"], indirect=True)
 class TestHeldOutAccuracy:
     def test_types_beat_the_most_common_guess(self, spark, data_dir):
-        pairs = rows(predictions.predict_brewery_type(spark, data_dir), "known_type", "predicted_type")
+        result = predictions.predict_brewery_type(spark, data_dir)
+        pairs = rows(result, "known_type", "predicted_type")
         assert accuracy(pairs) >= accuracy((known, "micro") for known, _ in pairs) + 0.2
 
     def test_countries_are_mostly_right(self, spark, data_dir):
@@ -112,7 +115,8 @@ def test_scores_ignore_the_order_of_a_pair_and_its_own_verdict(spark, awkward_di
 def test_every_id_outside_the_training_set_gets_a_type(spark, awkward_dir, as_if_large):
     listings = brute_force.read(awkward_dir, "listings")
     original = {row["id"] for row in listings if row["extracted_at"] == awkward_tables.DAYS[0]}
-    types = {row["id"]: brute_force.fold(row["brewery_type"]) for row in brute_force.current(listings)}
+    current = brute_force.current(listings)
+    types = {row["id"]: brute_force.fold(row["brewery_type"]) for row in current}
     training = {key: kind for key, kind in types.items() if kind and key in original}
     result = rows(predictions.predict_brewery_type(spark, awkward_dir))
     assert [row[0] for row in result] == sorted(types.keys() - training.keys())
@@ -128,6 +132,16 @@ def test_a_stored_model_scores_later_rows(spark, lake):
     assert guesses == [("a", "taproom"), ("b", "micro")]
 
 
+def test_later_runs_use_the_stored_model_unless_told_to_retrain(spark, lake):
+    def suggestion(known_type, retrain=False):
+        records = [listing(1, id="old", brewery_type=known_type), listing(2, TUE, id="new")]
+        suggested = suggest_types(lake, frame(spark, records, "listings"), retrain)
+        return values(suggested, "predicted_type")
+
+    assert suggestion("micro") == suggestion("nano") == ["micro"]
+    assert suggestion("nano", retrain=True) == ["nano"]
+
+
 def test_without_examples_nothing_is_predicted(spark):
     columns = "id string, name string, latitude double, longitude double"
     unknown = frame(spark, [("a", "Ale", 1.0, 1.0)], columns)

@@ -14,11 +14,13 @@ from lauter.sources.archive import replay_archive, write_archive
 from tests.support import MON, TUE, frame, response, rows, run, values
 
 URL = "https://listings.example/v1/breweries"
+PAGE = "?per_page=2&page="
 
 
 def land(lake, runs, responses, days=None):
     spark = lake.spark
-    return ingest(lake, frame(spark, runs, "extract_runs"), frame(spark, responses, "page_responses"), days)
+    logs = frame(spark, runs, "extract_runs"), frame(spark, responses, "page_responses")
+    return ingest(lake, *logs, days)
 
 
 def landed(lake):
@@ -80,10 +82,12 @@ def test_an_absurd_total_is_judged_without_enumerating_its_pages(spark):
 @settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.none() | st.text(), min_size=3, max_size=30), st.integers(1, 7))
 def test_flattening_restores_a_list_for_any_page_size(spark, ids, per_page):
-    bodies = [json.dumps([{"id": i} for i in ids[n : n + per_page]]) for n in range(0, len(ids), per_page)]
+    records = [{"id": key} for key in ids]
+    bodies = [json.dumps(records[n : n + per_page]) for n in range(0, len(ids), per_page)]
     numbered = [(1, 400 * n, body) for n, body in enumerate(bodies)]
     pages = frame(spark, numbered, "run_id long, page long, body string")
-    assert rows(flatten_in_order(pages, page_sizes(pages), ["id"]), "seq", "id") == list(enumerate(ids))
+    flat = flatten_in_order(pages, page_sizes(pages), ["id"])
+    assert rows(flat, "seq", "id") == list(enumerate(ids))
 
 
 def test_a_replay_reports_the_pages_that_it_cannot_flatten(spark, lake):
@@ -136,7 +140,7 @@ def fetch_and_land(lake, client, day=MON):
 
 def test_each_page_is_requested_once_and_followed_by_a_pause(lake, service):
     assert fetch_and_land(lake, service.client(total=3)) == [None]
-    assert service.take_entries() == ["/meta", "?per_page=2&page=1", "0.4", "?per_page=2&page=2", "0.4"]
+    assert service.take_entries() == ["/meta", f"{PAGE}1", "0.4", f"{PAGE}2", "0.4"]
     assert landed(lake) == [(1, MON, "p1"), (1, MON, "p2")]
 
 
@@ -146,16 +150,18 @@ def test_an_error_aborts_the_run_and_a_retry_reuses_only_that_days_pages(lake, s
     assert landed(lake) == []
 
     assert fetch_and_land(lake, service.client(total=5)) == [None]
-    assert service.take_entries() == ["/meta", "?per_page=2&page=2", "0.4", "?per_page=2&page=3", "0.4"]
+    assert service.take_entries() == ["/meta", f"{PAGE}2", "0.4", f"{PAGE}3", "0.4"]
     assert [key for _, _, key in landed(lake)] == ["p1", "p2", "p3"]
 
     fetch_and_land(lake, service.client(total=5), TUE)
-    assert "?per_page=2&page=1" in service.take_entries()
+    assert f"{PAGE}1" in service.take_entries()
 
 
 def test_the_lanes_of_a_large_run_share_the_request_rate(spark, service):
-    runs = frame(spark, [run(1, 5_000, 2) | {"url": URL}], "run_id long, meta_body string, url string")
-    assert values(web.fetch_pages(runs, service.client(total=5_000)), "page") == list(range(1, 2_501))
+    large = run(1, 5_000, 2) | {"url": URL}
+    runs = frame(spark, [large], "run_id long, meta_body string, url string")
+    requests = web.fetch_pages(runs, service.client(total=5_000))
+    assert values(requests, "page") == list(range(1, 2_501))
     pauses = [float(entry) for entry in service.take_entries() if not entry.startswith("?")]
     assert pauses == [pytest.approx(3 * 0.4)] * 2_500
 

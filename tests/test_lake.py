@@ -67,7 +67,8 @@ def test_a_json_tree_has_one_schema_with_nested_fields(spark, lake):
         "z": "bigint",
     }
     assert rows(scan.records.selectExpr("to_json(m)", "o.k[0]")) == [('"1"', None), ("1", 1)]
-    assert [path.split("/")[-1] for path in values(scan.broken, "path")] == ["cut.json", "no bytes.json"]
+    broken = [path.split("/")[-1] for path in values(scan.broken, "path")]
+    assert broken == ["cut.json", "no bytes.json"]
 
 
 def test_a_single_json_file_can_be_read_by_name(lake):

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from lauter import Lake, Policy
 from lauter.plans.bronze import SchemaRule, load_bronze
-from lauter.plans.daily import backfill, extracts_to_gold, run_daily
-from lauter.plans.maintenance import compact
+from lauter.plans.compaction import compact
+from lauter.plans.daily import backfill, extracts_to_gold, reload, run_daily
+from lauter.plans.maintenance import repair
 from lauter.plans.promote import load_gold, load_silver, preview_gold
 from lauter.plans.status import layer_status
+from lauter.sources.load_log import VersionError
 from lauter.sources.schema_check import SchemaMismatch
 from tests.support import (
     MON,
@@ -43,7 +45,8 @@ SECOND_EXTRACT = [*FIRST_EXTRACT, {"id": "a6", "brewery_type": "micro", "country
 
 def run_day(lake, day, records, policy=Policy.CURRENT, rule=SchemaRule.INFERRED):
     runs = frame(lake.spark, [run(day.day, str(len(records)), "3", day=day)], "extract_runs")
-    pages = [response(n, day.day, n // 3 + 1, records[n : n + 3]) for n in range(0, len(records), 3)]
+    starts = range(0, len(records), 3)
+    pages = [response(n, day.day, n // 3 + 1, records[n : n + 3]) for n in starts]
     return run_daily(lake, runs, frame(lake.spark, pages, "page_responses"), [day], [policy], rule)
 
 
@@ -100,7 +103,8 @@ def test_bronze_infers_types_and_rejects_dates_that_differ(lake):
 
 def test_broken_files_are_quarantined_once_and_left_in_place(lake):
     # Both files are broken on purpose.
-    files = [put_file(lake, MON, "cut.json", '[{"id": "a"}, {'), put_file(lake, MON, "zero.json", "")]
+    contents = {"cut.json": '[{"id": "a"}, {', "zero.json": ""}
+    files = [put_file(lake, MON, name, content) for name, content in contents.items()]
     for _ in range(2):
         assert load_bronze(lake, [MON]).loaded == {}
     assert values(lake.table("quarantine", "files").latest(), "content") == ["", '[{"id": "a"}, {']
@@ -125,10 +129,19 @@ def test_a_declared_bronze_keeps_the_json_of_records_that_do_not_fit(lake):
     put_file(lake, MON, "a.json", [{"id": "a", "latitude": "-12.5"}, *misfits])
     load_bronze(lake, [MON], SchemaRule.DECLARED)
     loaded = rows(lake.bronze.latest(), "id", "latitude", "bad_fields", "extra_fields", "original")
-    assert [row[1:4] for row in loaded] == [(-12.5, "", ""), (None, "latitude", ""), (None, "", "taps")]
+    flags = [row[1:4] for row in loaded]
+    assert flags == [(-12.5, "", ""), (None, "latitude", ""), (None, "", "taps")]
     assert [row[4] and json.loads(row[4]) for row in loaded] == [None, *misfits]
 
 
+@pytest.mark.parametrize("rule", SchemaRule)
+def test_a_key_that_an_object_repeats_does_not_break_its_file(lake, rule):
+    put_file(lake, MON, "a.json", '[{"id": "a", "hours": {"opens": 8, "opens": 9}}]')
+    load_bronze(lake, [MON], rule)
+    assert values(lake.bronze.latest(), "id") == ["a"]
+    assert lake.table("quarantine", "files").is_empty()
+
+
 def test_silver_rejects_a_load_that_does_not_fit(spark, lake):
     extracts_to_gold(lake, frame(spark, [listing(1)], "listings"))
     lake.bronze.write(frame(spark, [(1,)], "taps int"), "append", evolve=True)
@@ -144,9 +157,42 @@ def test_compacted_rows_are_not_promoted_again(spark, lake):
     assert load_silver(lake) == load_gold(lake) == []
 
 
+def test_a_load_that_was_repaired_away_is_not_promoted(spark, lake):
+    for _ in range(2):
+        lake.bronze.write(frame(spark, [listing(1)], "listings"), "append")
+    repair(lake.bronze)
+    assert load_silver(lake) == [0]
+
+
+@pytest.mark.parametrize("n_commits", [1, 4])
+def test_a_reload_takes_in_late_files_even_after_a_stop(lake, n_commits):
+    for day in (MON, TUE):
+        put_file(lake, day, "a.json", [{"id": "a"}])
+    backfill(lake)
+    put_file(lake, MON, "late.json", [{"id": "b"}])
+    with stopping_before_commit(n_commits), pytest.raises(Stop):
+        reload(lake, [MON])
+    reload(Lake(lake.spark, lake.root), [MON])
+    for table in (lake.bronze, lake.silver()):
+        assert rows(table.latest(), "extracted_at", "id") == [(MON, "a"), (MON, "b"), (TUE, "a")]
+    assert values(lake.gold().latest(), "count_id") == [1, 2]
+    assert values(lake.gold().read(1), "count_id") == [1, 1]
+
+
+def test_a_reload_that_would_double_compacted_rows_changes_nothing(lake):
+    for day in (MON, TUE):
+        put_file(lake, day, "a.json", [{"id": "a"}])
+    backfill(lake)
+    compact(lake.silver())
+    with pytest.raises(VersionError, match="rewritten"):
+        reload(lake, [MON])
+    assert lake.gold().head.version == 1
+
+
 @pytest.mark.parametrize("n_commits", range(6))
 def test_a_restart_after_any_commit_neither_loses_nor_doubles_a_load(spark, lake, n_commits):
-    extracts = frame(spark, [listing(1, id="a"), listing(2, TUE, id="a"), listing(3, TUE)], "listings")
+    records = [listing(1, id="a"), listing(2, TUE, id="a"), listing(3, TUE)]
+    extracts = frame(spark, records, "listings")
     with stopping_before_commit(n_commits), pytest.raises(Stop):
         extracts_to_gold(lake, extracts)
     extracts_to_gold(Lake(spark, lake.root), extracts)

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.plans import maintenance
+from lauter.plans.compaction import compact
 from lauter.plans.versions import version_summary
 from lauter.queries.tables import compact_silver
+from lauter.sources.versioned import NULL_FOLDER
 from tests import brute_force
 from tests.support import MON, TUE, data_files, frame, listing, rows, values
 
@@ -30,8 +32,15 @@ def test_a_correction_rewrites_only_the_misspelt_partitions(spark, lake):
 @pytest.mark.parametrize("partition_by", [["country"], []])
 def test_closed_breweries_are_deleted_across_loads_and_countries(spark, lake, partition_by):
     table = lake.table("silver", "things", partition_by)
-    monday = [listing(1, id="shut", country="X"), listing(2, id="back", brewery_type="closed"), listing(3)]
-    tuesday = [listing(4, TUE, id="shut", brewery_type=" Closed"), listing(5, TUE, id="back", country="Y")]
+    monday = [
+        listing(1, id="shut", country="X"),
+        listing(2, id="back", brewery_type="closed"),
+        listing(3),
+    ]
+    tuesday = [
+        listing(4, TUE, id="shut", brewery_type=" Closed"),
+        listing(5, TUE, id="back", country="Y"),
+    ]
     for extract in (monday, tuesday):
         table.write(frame(spark, extract, "listings"), "append")
     maintenance.delete_ids(table, maintenance.closed_ids(table.latest()))
@@ -42,6 +51,14 @@ def test_closed_breweries_are_deleted_across_loads_and_countries(spark, lake, pa
     ]
 
 
+def test_a_delete_rewrites_only_the_loads_and_partitions_of_its_ids(spark, lake):
+    silver = lake.silver()
+    for load in ([("a", "X")], [("b", "X"), ("gone", "X"), ("c", "Y")]):
+        silver.write(frame(spark, load, "id string, country string"), "append")
+    maintenance.delete_ids(silver, frame(spark, [("gone",)], "id string"))
+    assert rows(silver.latest(stamped=True), "id", "load_version") == [("a", 0), ("b", 2), ("c", 1)]
+
+
 LOADS = [
     [("a", None), ("a", None), ("b", "")],
     [("a", None), ("b", ""), ("b", "")],
@@ -66,7 +83,8 @@ def test_only_loads_with_the_same_rows_equally_often_are_repeats(lake):
         (4, 3, 0, 0),
     ]
     assert maintenance.remove_repeated_loads(lake.bronze) == {}
-    assert [lake.bronze.read(version).count() for version in lake.bronze.log.retained()[-2:]] == [15, 9]
+    assert lake.bronze.head.version == 5
+    assert [lake.bronze.read(version).count() for version in (4, 5)] == [15, 9]
 
 
 def test_equal_checksums_alone_never_drop_a_load(lake, monkeypatch):
@@ -80,7 +98,8 @@ def test_compaction_leaves_one_file_for_each_small_country(spark, data_dir):
     n_rows = Counter(row["country"] or None for row in listings)
     n_ids = Counter(row["country"] or None for row in listings if row["id"] is not None)
     result = compact_silver(spark, data_dir).collect()
-    assert {r.country: (r.n_rows, r.count_id) for r in result} == {c: (n, n_ids[c]) for c, n in n_rows.items()}
+    counts = {row.country: (row.n_rows, row.count_id) for row in result}
+    assert counts == {country: (n, n_ids[country]) for country, n in n_rows.items()}
     assert all(row.files_before >= row.files_after == 1 for row in result)
 
 
@@ -90,7 +109,26 @@ def test_compaction_spreads_a_large_country_over_several_files(spark, lake):
     for load in range(4):
         silver.write(spark.range(load * 7_000, (load + 1) * 7_000).select(country, "id"), "append")
     before = data_files(silver.path)
-    maintenance.compact(silver, target_bytes=1_000)
+    compact(silver, target_bytes=1_000)
     files = Counter(countries_of(data_files(silver.path) - before))
     assert files["small"] == 1 and 1 < files["large"] < 4
     assert rows(silver.read(4)) == rows(silver.read(3))
+
+
+def test_compaction_leaves_compact_partitions_alone(spark, lake):
+    silver = lake.silver()
+    for countries in (["X", "Y", None], ["X", None]):
+        silver.write(frame(spark, [listing(1, country=c) for c in countries], "listings"), "append")
+    before = data_files(silver.path)
+    for _ in range(2):
+        compact(silver)
+    assert countries_of(data_files(silver.path) - before) == ["X", NULL_FOLDER]
+    assert rows(silver.read(3)) == rows(silver.read(1))
+
+
+def test_new_small_files_do_not_cause_a_large_one_to_be_rewritten(spark, lake):
+    silver = lake.silver()
+    for n_rows in (20_000, 2, 3):
+        silver.write(spark.range(n_rows).withColumn("country", F.lit("X")), "append")
+    compact(silver, target_bytes=100_000)
+    assert Counter(values(silver.latest(stamped=True), "load_version")) == {0: 20_000, 3: 5}

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -46,6 +47,16 @@ def test_duplicate_clusters(spark, data_dir):
     assert rows(matching.duplicate_clusters(spark, data_dir)) == expected
 
 
+def test_merged_businesses_and_their_counts(spark, data_dir):
+    expected = brute_force.merged(breweries(data_dir), matching.MERGED_FIELDS)
+    assert rows(matching.merged_businesses(spark, data_dir)) == expected
+    sizes = defaultdict(list)
+    for _, n_ids, *group in brute_force.merged(breweries(data_dir), ["brewery_type", "country"]):
+        sizes[*group].append(n_ids)
+    counts = Counter(rows(matching.business_counts(spark, data_dir)))
+    assert counts == Counter((*group, len(n), sum(n)) for group, n in sizes.items())
+
+
 def test_balanced_location_partitions(spark, data_dir):
     expected = brute_force.map_cells(brute_force.read(data_dir, "listings"))
     assert rows(matching.balanced_location_partitions(spark, data_dir)) == expected
@@ -124,7 +135,10 @@ def test_near_pairs_when_buckets_are_cut_again(spark, monkeypatch, max_edits):
     monkeypatch.setattr(fuzzy, "IDS_PER_TILE", 3)
     chance = random.Random(3)
     stems = ["".join(chance.choices("ab🍺é", k=chance.randint(0, 7))) for _ in range(300)]
-    texts = [(f"t{n}", n % 7 // 6, stem + chance.choice(["", " brewing"])) for n, stem in enumerate(stems)]
+    texts = [
+        (f"t{n}", n % 7 // 6, stem + chance.choice(["", " brewing"]))
+        for n, stem in enumerate(stems)
+    ]
     found = fuzzy.near_pairs(frame(spark, texts, TEXTS), max_edits)
     assert rows(found) == brute_force.near_pairs(texts, max_edits)
 

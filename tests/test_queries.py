@@ -35,6 +35,7 @@ SQL_OF = {
     tables.catalog_write: tables.PUBLISHED_LISTINGS_SQL,
     tables.catalog_partitioned_write: tables.COUNTS_BY_NAME_SQL,
     tables.update_country_spellings: tables.CORRECTED_COUNTRIES_SQL,
+    tables.version_changes: tables.CHANGED_ROWS_SQL,
     tables.delete_closed_listings: tables.WITHOUT_CLOSED_SQL,
     tables.expire_old_versions: tables.VERSIONS_AFTER_EXPIRY_SQL,
     curation.load_curated_silver: curation.CURATED_LISTINGS_SQL,
@@ -48,9 +49,13 @@ SQL_OF = {
     audits.column_profile: audits.COLUMN_PROFILE_SQL,
     audits.frequent_values: audits.FREQUENT_VALUES_SQL,
     audits.volume_anomalies: audits.VOLUME_ANOMALIES_SQL,
+    audits.arrival_delays: audits.ARRIVAL_DELAYS_SQL,
+    audits.suggest_country_aliases: audits.SUGGESTED_ALIASES_SQL,
+    audits.misplaced_listings: audits.MISPLACED_LISTINGS_SQL,
     audits.extract_completeness: audits.RUN_COMPLETENESS_SQL,
     audits.stale_cached_pages: audits.CACHE_AGES_SQL,
     audits.throttle_audit: audits.RUN_PAUSES_SQL,
+    audits.retry_outcomes: audits.RECOVERIES_SQL,
     audits.source_freshness: audits.SOURCE_FRESHNESS_SQL,
     reports.grouped_count: reports.GROUPED_COUNT_SQL,
     reports.preview_gold: reports.FIRST_GROUPS_SQL,

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import accumulate
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,13 +27,16 @@ def test_a_filter_on_a_scan_reaches_the_files(spark, sample_dir):
     assert "EqualTo(city,X)" in plan and "ReadSchema: struct<id:string,city:string>" in plan
 
 
-def test_countries_are_chosen_by_partition(spark, awkward_dir):
-    plan = plan_of(tables.silver_country_scan(spark, awkward_dir))
-    assert re.search(r"PartitionFilters: \[country#\d+ IN", plan) and "Exchange" not in plan
+def test_only_the_folders_of_the_chosen_countries_are_listed(spark, awkward_dir):
+    result = tables.silver_country_scan(spark, awkward_dir)
+    folders = {unquote(uri).split("/")[-2] for uri in result.inputFiles()}
+    assert folders == {"country=Velmora", "country=Quel%2FAmar", "country=007"}
+    assert "Exchange" not in plan_of(result)
 
 
 def test_cities_are_cut_to_ten_before_a_country_meets_in_one_task(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(reports.top_cities(spark, sample_dir)))
+    plan = plan_of(reports.top_cities(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
 @pytest.mark.parametrize(
@@ -57,13 +61,14 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(skewed, lookup, as_if_large, how):
-    assert rows(spread_join(skewed, lookup, ["key"], "n", how)) == rows(skewed.join(lookup, "key", how))
+    plain = skewed.join(lookup, "key", how)
+    assert rows(spread_join(skewed, lookup, ["key"], "n", how)) == rows(plain)
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, lookup, as_if_large):
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        joined = spread_join(skewed, lookup, ["key"], "n", "left").withColumn("task", F.spark_partition_id())
-        placed = set(rows(joined, "key", "task"))
+        joined = spread_join(skewed, lookup, ["key"], "n", "left")
+        placed = set(rows(joined, "key", F.spark_partition_id()))
     for key in ("hot", None):
         assert len({task for found, task in placed if found == key}) == 8
 
@@ -73,7 +78,8 @@ def test_running_aggregates_carry_over_from_chunk_to_chunk(spark):
     amounts = [None] * 12 + [chance.choice([None, chance.randrange(99)]) for _ in range(60)]
     series = [(key, n, amount) for key in "ab" for n, amount in enumerate(amounts)]
     along = (F.col("amount"), ["key"], ["n"], F.expr("n div 5"))
-    summed = with_earlier_sum(frame(spark, series, "key string, n int, amount int"), "total", *along)
+    table = frame(spark, series, "key string, n int, amount int")
+    summed = with_earlier_sum(table, "total", *along)
     result = rows(with_earlier_max(summed, "top", *along).where("key = 'b'"), "n", "total", "top")
     assert [total for _, total, _ in result] == [0, *accumulate(a or 0 for a in amounts[:-1])]
     assert [top for _, _, top in result] == [

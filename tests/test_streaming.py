@@ -1,7 +1,9 @@
 """Streams end up with the batch result, through any order of arrival, restarts and crashes."""
 
 import random
+from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +19,7 @@ from tests.support import (
     TUE,
     arrow_table,
     assert_matches_sql,
+    data_files,
     listing,
     put_file,
     rows,
@@ -34,18 +37,52 @@ def deliver(inbox, table, records):
     pq.write_table(arrow_table(records, table), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize(
-    ("job", "inputs", "table_of", "sql", "n_commits"),
-    [
-        (layers.bronze_to_silver, ["listings"], Lake.silver, streams.UNREPEATED_LISTINGS_SQL, 1),
-        (layers.count_extracts, ["listings"], layers.extract_counts_table, streams.DAILY_COUNTS_SQL, 1),
-        (layers.count_current, ["listings"], layers.current_counts_table, streams.CURRENT_COUNTS_SQL, 2),
-        (monitoring.track_runs, ["extract_runs", "page_responses"], monitoring.run_progress_table, streams.RUN_PROGRESS_SQL, 2),
-        (monitoring.watch_health, ["page_responses"], monitoring.fetch_health_table, streams.SLIDING_HEALTH_SQL, 1),
-    ],
-    ids=["silver", "extract_counts", "current_counts", "run_progress", "fetch_health"],
-)
-def test_shuffled_deliveries_with_crashes(spark, lake, tmp_path, job, inputs, table_of, sql, n_commits):
+class Case(NamedTuple):
+    job: Callable
+    inputs: list[str]
+    table_of: Callable
+    sql: str
+    commits_per_batch: int
+
+
+CASES = {
+    "silver": Case(
+        layers.bronze_to_silver, ["listings"], Lake.silver, streams.UNREPEATED_LISTINGS_SQL, 2
+    ),
+    "extract_counts": Case(
+        layers.count_extracts,
+        ["listings"],
+        layers.extract_counts_table,
+        streams.DAILY_COUNTS_SQL,
+        1,
+    ),
+    "current_counts": Case(
+        layers.count_current,
+        ["listings"],
+        layers.current_counts_table,
+        streams.CURRENT_COUNTS_SQL,
+        2,
+    ),
+    "run_progress": Case(
+        monitoring.track_runs,
+        ["extract_runs", "page_responses"],
+        monitoring.run_progress_table,
+        streams.RUN_PROGRESS_SQL,
+        2,
+    ),
+    "fetch_health": Case(
+        monitoring.watch_health,
+        ["page_responses"],
+        monitoring.fetch_health_table,
+        streams.SLIDING_HEALTH_SQL,
+        2,
+    ),
+}
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_shuffled_deliveries_with_crashes(spark, lake, tmp_path, case):
+    job, inputs, table_of, sql, commits_per_batch = CASES[case]
     inbox, tables = tmp_path / "inbox", awkward_tables.build()
     for name in inputs:
         random.Random(5).shuffle(tables[name])
@@ -61,10 +98,11 @@ def test_shuffled_deliveries_with_crashes(spark, lake, tmp_path, job, inputs, ta
     arrive(0)
     restart()
 
-    # The second batch crashes before its last table commit.
+    # The second batch crashes before each of its table commits in turn.
     arrive(1)
-    with stopping_before_commit(n_commits - 1), pytest.raises(StreamingQueryException):
-        restart()
+    for n_allowed in range(commits_per_batch):
+        with stopping_before_commit(n_allowed), pytest.raises(StreamingQueryException):
+            restart()
     restart()
 
     # It runs once more, as if the crash had come just before Spark noted it as done.
@@ -108,3 +146,14 @@ def test_raw_files_load_once_whenever_they_land(spark, lake):
     assert loaded == [(MON, 0, "7"), (TUE, 0, "a"), (TUE, 1, "a")]
     quarantined = values(lake.table("quarantine", "files").latest(), "path")
     assert quarantined == [f"raw/extracted_at={MON}/{name}.json" for name in ("cut", "zero")]
+
+
+def test_many_small_raw_files_make_few_bronze_files_and_leave_the_session_alone(spark, lake):
+    settings = spark.conf.getAll
+    n_cores = spark.sparkContext.defaultParallelism
+    for n in range(100 * n_cores):
+        put_file(lake, MON, f"{n}.json", [{"id": n}])
+    layers.raw_to_bronze(lake).awaitTermination()
+    assert lake.bronze.latest().count() == 100 * n_cores
+    assert len(data_files(lake.bronze.path)) <= n_cores + 1
+    assert spark.conf.getAll == settings

@@ -5,8 +5,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lauter import Lake
+from lauter.plans.versions import changes_between, totals_as_of
 from lauter.sources.catalog import PublishedTable
-from lauter.sources.load_log import CommitConflict, VersionError
+from lauter.sources.load_log import LONG_LOG, CommitConflict, VersionError
 from lauter.sources.schema_check import SchemaMismatch
 from tests.support import data_files, frame, rows, values
 
@@ -41,7 +42,8 @@ def test_every_version_stays_as_it_was(lake, table, things):
     assert contents == ["a", "aab", "c", "cd", "aab"]
     assert rows(later.read()) == [("X", "a")]
     assert rows(later.read_loads([3])) == [("X", "d", 3)]
-    assert [commit.operation for commit in later.log.commits()][2:] == ["overwrite", "append", "restore"]
+    operations = [commit.operation for commit in later.log.commits()]
+    assert operations == ["append", "append", "overwrite", "append", "restore"]
 
 
 @pytest.mark.parametrize("version", [-1, 1, "0", 0.0, False])
@@ -70,6 +72,21 @@ def test_a_label_is_committed_once(lake, table, things):
     assert values(table.latest(), "id") == ["a", "b"]
 
 
+def test_a_restore_frees_the_labels_of_the_loads_that_it_undoes(table, things):
+    table.append_each(things("a", "b"), "id", {"monday": "a", "tuesday": "b"})
+    table.restore(0)
+    assert table.write(things("c"), "append", label="tuesday") == 3
+    assert values(table.latest(), "id") == ["a", "c"]
+    assert values(table.read_labelled("tuesday"), "id") == ["c"]
+
+
+def test_a_long_log_is_read_like_a_short_one(lake, table, things):
+    table.write(things("a"))
+    for _ in range(LONG_LOG + 2):
+        table.restore(0)
+    assert reopened(lake).log.commits() == table.log.commits()
+
+
 def test_a_load_without_rows_is_a_version(table, things):
     table.write(things())
     assert table.is_empty() and table.latest().columns == ["country", "id"]
@@ -138,6 +155,30 @@ def test_a_read_opens_no_file_of_another_country_or_a_later_version(table, thing
     assert values(table.read(0).where("country = '007'"), "id") == ["a"]
 
 
+def test_totals_of_all_versions_equal_reading_each_of_them(table, things):
+    table.write(things("a").union(things("b", country="Y")))
+    table.write(things("a", None, country=None), "append")
+    table.replace_partitions(things("c"), ["Y", ""], "update")
+    table.write(things("d"), "overwrite")
+    table.restore(2)
+    table.drop_loads([0], "repair")
+    expected = [
+        (version, *counted)
+        for version in table.log.retained()
+        for counted in rows(table.read(version).groupBy("id").count())
+    ]
+    assert rows(totals_as_of(table, ["id"], n_rows=F.count("*"))) == expected
+
+
+def test_two_versions_are_compared_without_the_files_that_they_share(table, things):
+    table.write(things("shared").union(things("same", "gone", "gone", country="Y")))
+    table.replace_partitions(things("same", None, country="Y"), ["Y"], "update")
+    changes = changes_between(table, 0, 1)
+    assert rows(changes) == [("Y", None, 1), ("Y", "gone", -2)]
+    assert not any("country=X" in uri for uri in changes.inputFiles())
+    assert rows(changes_between(table, 1, 1)) == []
+
+
 def test_expiry_frees_only_what_no_retained_version_needs(table, things):
     table.write(things("gone"))
     table.write(things("kept").union(things("replaced", country="Y")), "overwrite")
@@ -155,13 +196,15 @@ def test_expiry_lists_the_files_of_earlier_runs_but_leaves_them(lake, table, thi
     table.write(things("b"), "overwrite")
     before = data_files(table.path)
     expiry = reopened(lake).expire(keep=1)
-    assert expiry.removed == [] and [path[-14:] for path in expiry.reclaimable] == ["load_version=0"]
+    assert expiry.removed == []
+    assert [Path(path).name for path in expiry.reclaimable] == ["load_version=0"]
     assert data_files(table.path) == before
 
 
 def test_a_published_name_follows_every_commit(spark, lake, things):
     table = PublishedTable(spark, lake.path("silver", "named"), "named", ["country"])
-    table.write(frame(spark, [(c, "a") for c in [*ODD_COUNTRIES, None]], "country string, id string"))
+    countries = [*ODD_COUNTRIES, None]
+    table.write(frame(spark, [(c, "a") for c in countries], "country string, id string"))
     assert values(spark.table("named"), "country") == [None, *sorted(ODD_COUNTRIES)]
     table.stage(things("never committed"))
     table.replace_partitions(things("b", country="New"), [*ODD_COUNTRIES[1:], ""], "update")
