@@ -10,7 +10,8 @@ from lauter.session import n_cores
 from lauter.sources.scratch import materialize
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
-TARGET_FILE_BYTES = 256 << 20
+# By default, this is what Spark reads in one task.
+TARGET_FILE_BYTES = 128 << 20
 MIN_ROWS_PER_FILE = 10_000
 
 

@@ -64,14 +64,14 @@ def _cached_pages(
     run_log: VersionedTable, response_log: VersionedTable, runs: DataFrame, day: date
 ) -> DataFrame:
     """The day's sound responses, filed under the new run that may reuse them."""
-    is_today = F.col("extracted_at") == day
+    today = [day.isoformat()]
     heirs = (
-        run_log.latest()
-        .where(is_today)
+        run_log.read_partitions(today)
         .join(runs.withColumnRenamed("run_id", "heir"), ["source_id", "url", "meta_body"])
         .select("run_id", "heir")
     )
-    sound = response_log.latest().where(is_today & is_answered() & record_count("body").isNotNull())
+    is_sound = is_answered() & record_count("body").isNotNull()
+    sound = response_log.read_partitions(today).where(is_sound)
     inherited = spread_join(sound, heirs, ["run_id"], "page")
     return inherited.drop("run_id").withColumnRenamed("heir", "run_id")
 
@@ -111,4 +111,6 @@ def _narrowed_to(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _stored(table: VersionedTable, frame: DataFrame) -> DataFrame:
-    return table.read_loads([table.write(frame, "append")]).drop(LOAD_VERSION)
+    """Append `frame` straight from the tasks that compute it, and read those rows back."""
+    version = table.commit(table.stage(frame, cluster=False))
+    return table.read_loads([version]).drop(LOAD_VERSION)

@@ -1,21 +1,28 @@
 """The Spark session and its settings."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# Settings that have to be made before a session starts. A run chains many short jobs, and the last
+# two cut the time that passes between them.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to the cluster's defaults and to spark-submit.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A run chains many short jobs. These three cut the time that passes between them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+log = logging.getLogger(__name__)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,15 +34,17 @@ def build_session(
     builder = SparkSession.builder.appName("lauter")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_unless_chosen(spark, SQL_DEFAULTS)
+    if spark.sparkContext._jvm.java.lang.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        log.warning("Java can only write ASCII partition names to local disks; set LC_ALL=C.UTF-8")
+    return spark
 
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those the session has chosen itself."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+    applied = _set_unless_chosen(spark, settings)
     try:
         yield
     finally:
@@ -56,3 +65,10 @@ def session_preferring(spark: SparkSession, settings: Mapping[str, str]) -> Spar
 def n_cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism
+
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

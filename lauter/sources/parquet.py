@@ -19,7 +19,7 @@ NO_SIDE_FILES = {
 # Rows take about this many times more room in a shuffle than in Parquet.
 SHUFFLE_EXPANSION = 4
 MIN_BYTES_PER_WRITER = 8 << 20
-MAX_BYTES_PER_WRITER = 64 << 20
+MAX_BYTES_PER_WRITER = 128 << 20
 
 
 def write_parquet(

@@ -8,7 +8,7 @@ A job that dies half-way therefore leaves the table as it was, and no write touc
 A table has one writer at a time.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from urllib.parse import unquote
@@ -128,9 +128,11 @@ class VersionedTable:
 
     def read_loads(self, versions: Collection[int]) -> DataFrame:
         """All rows that the given versions added, stamped, with the columns of the newest one."""
-        loads = self.log.readable(*sorted(versions))
-        contents = {load.version: load.partition_names for load in loads}
-        return self.scan(contents, loads[-1].schema, stamped=True)
+        commits = self.log.commits()
+        wanted = {version: commits[version].partition_names for version in versions}
+        # A load outlives its expired version for as long as the table holds it.
+        self.log.readable(*without(wanted, self.contents()))
+        return self.scan(wanted, commits[max(versions)].schema, stamped=True)
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that were committed under a label."""
@@ -332,20 +334,31 @@ class VersionedTable:
         """
         if keep < 1:
             raise ValueError("At least one version must be kept")
-        commits = self.log.commits()
-        self.log.retain_from(len(commits) - keep)
-        needed = combined(self.log.contents(commits[version]) for version in self.log.retained())
+        self.log.retain_from(len(self.log.commits()) - keep)
         expiry = Expiry([], [])
-        for load in filter(self.stores_load, commits):
-            unneeded = load.partition_names.difference(needed.get(load.version, ()))
-            for folder in filter(self.data.exists, self._folders({load.version: unneeded})):
-                if own := self._own_folders.get(load.write_id):
-                    own.remove(folder.partition("/")[2])
-                    expiry.removed.append(f"{self.data.path}/{folder}")
-                else:
-                    expiry.reclaimable.append(f"{self.data.path}/{folder}")
+        for folder in self._unneeded_folders():
+            write, _, within_write = folder.partition("/")
+            if own := self._own_folders.get(folder_value(write)):
+                own.remove(within_write)
+                expiry.removed.append(f"{self.data.path}/{folder}")
+            else:
+                expiry.reclaimable.append(f"{self.data.path}/{folder}")
         return expiry
 
+    def _unneeded_folders(self) -> Iterator[str]:
+        """What no retained version holds, and what a stopped job staged and can't commit now."""
+        commits = self.log.commits()
+        needed = combined(self.log.contents(commits[version]) for version in self.log.retained())
+        for folder in self.data.find(f"{WRITE_ID}=*/{LOAD_VERSION}=*"):
+            version = int(folder.rpartition("=")[2])
+            if version >= len(commits):
+                continue
+            if folder == load_folder(commits[version]):
+                unneeded = without({version: commits[version].partition_names}, needed)
+                yield from filter(self.data.exists, self._folders(unneeded))
+            else:
+                yield folder
+
 
 def _within(contents: Contents, names: set[str]) -> Contents:
     return {load: shared for load, held in contents.items() if (shared := held & names)}

@@ -1,7 +1,8 @@
 """Exactly-once delivery of a stream's batches to versioned tables.
 
 After a stop, Spark repeats the unfinished batch with the same number and rows. Each table commit
-carries that number as its label, and a table ignores a label that it already has.
+carries that number in its label, and a table ignores a label that it already has. The label also
+names the checkpoint, since a new one counts from 0 again and its batches must not be ignored.
 """
 
 from collections.abc import Callable
@@ -10,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.lake import Lake
-from lauter.session import preferring
 from lauter.sources.scratch import materialized
 
-# No watermark ever drops a late row, so state is kept on disk rather than on the heap.
+# The settings for a stream whose state grows with the data, and so doesn't belong on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,9 +33,14 @@ def start_stream(
     With an interval such as "1 minute" in `every`, the query runs until it is stopped. Without
     one, it ends once it has worked off all input that is there.
     """
+
+    def store_batch(rows: DataFrame, number: int) -> None:
+        checkpoint = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(rows, f"{name}-{checkpoint}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"{name}-batch-{number}"))
+        stream.writeStream.foreachBatch(store_batch)
         .outputMode("update")
         .option("checkpointLocation", lake.path("checkpoints", name))
         .trigger(**trigger)
@@ -53,5 +58,4 @@ def start_aggregate(
         with materialized(lake.spark, changed, name) as rows:
             store(rows, label)
 
-    with preferring(aggregate.sparkSession, STATE_ON_DISK):
-        return start_stream(lake, name, aggregate, store_changes, every)
+    return start_stream(lake, name, aggregate, store_changes, every)

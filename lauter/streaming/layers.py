@@ -17,8 +17,9 @@ from lauter.operators.latest import current_listings
 from lauter.plans.bronze import quarantine_files
 from lauter.plans.merging import unseen, upsert
 from lauter.schemas import RECORD_TYPES
+from lauter.session import preferring
 from lauter.sources.versioned import VersionedTable
-from lauter.streaming.batches import start_aggregate, start_stream
+from lauter.streaming.batches import STATE_ON_DISK, start_aggregate, start_stream
 
 
 def raw_to_bronze(
@@ -92,7 +93,8 @@ def count_current(lake: Lake, listings: DataFrame, every: str | None = None) ->
         counts.write(_balances(total), "overwrite", label)
 
     newest_rows = current_listings(as_stored(listings), *GOLD_KEYS)
-    return start_aggregate(lake, "count_current", newest_rows, store, every)
+    with preferring(listings.sparkSession, STATE_ON_DISK):
+        return start_aggregate(lake, "count_current", newest_rows, store, every)
 
 
 def _balances(moves: DataFrame, *further_keys: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams end up with the batch result, through any order of arrival, restarts and crashes."""
 
 import random
+import shutil
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -116,6 +117,14 @@ def test_shuffled_deliveries_with_crashes(spark, lake, tmp_path, case):
     assert_matches_sql(table_of(lake).latest().select(columns), inbox, sql)
 
 
+def test_a_stream_that_has_lost_its_checkpoint_loses_no_rows(spark, lake, tmp_path):
+    for record_no in (1, 2):
+        deliver(tmp_path, "listings", [listing(record_no)])
+        layers.bronze_to_silver(lake, stream_input(spark, tmp_path, "listings")).awaitTermination()
+        shutil.rmtree(lake.path("checkpoints", "bronze_to_silver"))
+    assert values(lake.silver().latest(), "record_no") == [1, 2]
+
+
 def test_a_running_stream_moves_a_brewery_and_removes_its_emptied_group(spark, lake, tmp_path):
     deliver(tmp_path, "listings", [listing(1, id="a", brewery_type="planning")])
     query = layers.count_current(lake, stream_input(spark, tmp_path, "listings"), every="1 second")

@@ -201,6 +201,24 @@ def test_expiry_lists_the_files_of_earlier_runs_but_leaves_them(lake, table, thi
     assert data_files(table.path) == before
 
 
+def test_expiry_frees_an_abandoned_load_but_not_one_that_is_about_to_commit(table, things):
+    table.stage(things("abandoned"))
+    table.write(things("a"))
+    pending = table.stage(things("b"))
+    assert len(table.expire(keep=1).removed) == 1
+    table.commit(pending)
+    assert values(table.latest(), "id") == ["a", "b"] and len(data_files(table.path)) == 2
+
+
+def test_an_expired_versions_load_can_be_read_while_the_table_holds_it(table, things):
+    table.append_each(things("a", "b"), "id", {"monday": "a", "tuesday": "b"})
+    table.expire(keep=1)
+    assert values(table.read_loads([0]), "id") == ["a"]
+    table.write(things("c"), "overwrite")
+    with pytest.raises(VersionError, match="expired"):
+        table.read_loads([0])
+
+
 def test_a_published_name_follows_every_commit(spark, lake, things):
     table = PublishedTable(spark, lake.path("silver", "named"), "named", ["country"])
     countries = [*ODD_COUNTRIES, None]
