@@ -5,7 +5,6 @@ positions have no seam at the 180th meridian and don't narrow at the poles.
 """
 
 import math
-from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,18 +76,6 @@ def cube(at: Column | str, side: Column | float) -> Column:
     return F.struct(*[F.floor(column(at)[axis] / side).alias(axis) for axis in AXES])
 
 
-def cubes_around(box: Column, reach: Column | float, side: Column | float) -> Column:
-    """The cubes, eight at most, that a box widened by `reach` touches. It must fit in `side`."""
-    spans = [
-        [
-            F.floor((box["low"][axis] - reach) / side).alias(axis),
-            F.floor((box["high"][axis] + reach) / side).alias(axis),
-        ]
-        for axis in AXES
-    ]
-    return F.array_distinct(F.array(*[F.struct(*corner) for corner in product(*spans)]))
-
-
 def map_cell(depth: int) -> Column:
     """The cell that holds `latitude` and `longitude` once the map is quartered `depth` times.
 

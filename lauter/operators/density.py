@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions import geo
 from lauter.operators.components import connected_components
+from lauter.operators.map_cells import with_cubes_around
 from lauter.operators.skew import spread_join
 from lauter.sources.scratch import materialize
 
@@ -66,15 +67,15 @@ def _summaries(points: DataFrame, *further_keys: str) -> DataFrame:
 def _cells_in_reach(seekers: DataFrame, box: Column, cells: DataFrame, radius_m: int) -> DataFrame:
     """Join each seeker, whose `box` lies in one cell, with the cells that may hold a neighbour.
 
-    They meet in blocks that are 7 cells wide at most, so neither side of a block can be large.
+    They meet in cubes that are 7 cells wide at most, so neither side of a cube can be large.
     """
     reach = radius_m + 1 + _cell_side(radius_m)
-    block_side = 2 * reach + _cell_side(radius_m) + 1
+    side = 2 * reach + _cell_side(radius_m) + 1
     return (
-        seekers.withColumn("block", F.explode(geo.cubes_around(box, reach, block_side)))
-        .join(cells.withColumn("block", geo.cube(F.col("box.low"), block_side)), "block")
+        with_cubes_around(seekers, box, reach, side)
+        .join(cells.withColumn("cube", geo.cube(F.col("box.low"), side)), "cube")
         .where(geo.gap_m(box, F.col("box")) <= radius_m)
-        .drop("block")
+        .drop("cube")
     )
 
 
@@ -84,7 +85,8 @@ def _neighbours(
     """The points within the radius of each `seeker`. Seekers must come from thin cells."""
     seekers = seekers.select(F.struct("id", "at").alias("seeker"))
     probes = _cells_in_reach(seekers, geo.point_box("seeker.at"), cells, radius_m)
-    met = spread_join(points, probes.select("seeker", "cell"), ["cell"], "id")
+    probes = materialize(probes.select("seeker", "cell"), "probes")
+    met = spread_join(points, probes, ["cell"], "id")
     return met.where(geo.distance_m(F.col("seeker.at"), "at") <= radius_m)
 
 
@@ -147,5 +149,5 @@ def _linked_point_by_point(pairs: DataFrame, cores: DataFrame, radius_m: int) ->
     probes = spread_join(cores, routes, ["cell"], "id").select(
         *LINK, F.col("at").alias("probe"), F.col("larger").alias("cell")
     )
-    met = spread_join(cores, probes, ["cell"], "id")
+    met = spread_join(cores, materialize(probes, "probes"), ["cell"], "id")
     return met.where(geo.distance_m("probe", "at") <= radius_m).select(LINK)

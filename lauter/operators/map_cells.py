@@ -1,12 +1,12 @@
-"""Map cells that split until they are small, as a balanced alternative to partitions by country."""
+"""Assigning rows to parts of the map: cubes for searching, and balanced cells for storing."""
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.functions.geo import enclosing_cell, is_located, map_cell
+from lauter.functions.geo import AXES, enclosing_cell, is_located, map_cell
 
 MAX_SHARE = Fraction(2, 100)
 MAX_DEPTH = 16
@@ -14,6 +14,20 @@ ROOT_CELL = "q"
 NO_CELL = "none"
 
 
+def with_cubes_around(
+    rows: DataFrame, box: Column, reach: Column | float, side: Column | float
+) -> DataFrame:
+    """Repeat each row for every `cube` that its `box` touches once it is widened by `reach`.
+
+    If that fits in `side`, there are eight at most.
+    """
+    cubed = rows
+    for axis in AXES:
+        first, last = (box["low"][axis] - reach) / side, (box["high"][axis] + reach) / side
+        cubed = cubed.withColumn(axis, F.explode(F.sequence(F.floor(first), F.floor(last))))
+    return cubed.select(*rows.columns, F.struct(*AXES).alias("cube"))
+
+
 def with_balanced_cell(
     rows: DataFrame, max_share: Fraction = MAX_SHARE, max_depth: int = MAX_DEPTH
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions import geo
+from lauter.operators.map_cells import with_cubes_around
 from lauter.operators.skew import spread_join
 from lauter.sources.scratch import materialize
 
@@ -32,10 +33,9 @@ def nearest_neighbours(points: DataFrame, within_m: int) -> DataFrame:
     n_grids = math.ceil(math.log(2 * (within_m + 2), GRID_RATIO))
     sides = [float(GRID_RATIO**level) for level in range(1, n_grids + 1)]
     reach = F.col("best.distance_m") + 1
-    seekers = (
-        points.withColumn("side", F.coalesce(*[F.when(2 * reach <= side, side) for side in sides]))
-        .withColumn("cube", F.explode(geo.cubes_around(geo.point_box("at"), reach, F.col("side"))))
-        .select("id", "at", "best", F.xxhash64("side", "cube").alias("cube"))
+    sized = points.withColumn("side", F.coalesce(*[F.when(2 * reach <= s, s) for s in sides]))
+    seekers = with_cubes_around(sized, geo.point_box("at"), reach, F.col("side")).select(
+        "id", "at", "best", F.xxhash64("side", "cube").alias("cube")
     )
     members = points.select(
         F.col("id").alias("other"),
