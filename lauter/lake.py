@@ -7,6 +7,7 @@ from enum import StrEnum
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lauter.sources.catalog import PublishedTable, save_named
 from lauter.sources.json_files import scan_json
@@ -29,6 +30,11 @@ class Dataset:
         """The columns that silver and gold rely on."""
         return list(dict.fromkeys([*self.partition_by, *self.group_by, self.counted]))
 
+    def with_its_columns(self, rows: DataFrame) -> DataFrame:
+        """Add those of the `columns` that no record had, as null text."""
+        absent = [name for name in self.columns if name not in rows.columns]
+        return rows.select("*", *[F.lit(None).cast("string").alias(name) for name in absent])
+
 
 BREWERIES = Dataset(
     name="breweries", partition_by=("country",), group_by=("brewery_type", "country"), counted="id"

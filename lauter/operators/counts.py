@@ -94,15 +94,19 @@ def type_mix(listings: DataFrame, main_types: Sequence[str] = MAIN_TYPES) -> Dat
 
 
 def disagreements(bronze: DataFrame, gold: DataFrame) -> DataFrame:
-    """The groups in which published daily counts differ from a recount of bronze, or are absent.
+    """The groups in which published daily counts differ from a recount of bronze, or are absent."""
+    return differing_counts(daily_counts(bronze), gold)
+
+
+def differing_counts(recount: DataFrame, gold: DataFrame) -> DataFrame:
+    """Compare two results of `grouped_count`, and keep the groups that differ or that one lacks.
 
     The two sides are stacked and grouped, which matches null keys without a join.
     """
-    recount = daily_counts(bronze).withColumnRenamed("count_id", "bronze_count")
-    published = gold.withColumnRenamed("count_id", "gold_count")
     return (
-        recount.unionByName(published, allowMissingColumns=True)
-        .groupBy("extracted_at", *GOLD_KEYS)
+        recount.withColumnRenamed("count_id", "bronze_count")
+        .unionByName(gold.withColumnRenamed("count_id", "gold_count"), allowMissingColumns=True)
+        .groupBy(*map(column, recount.drop("count_id").columns))
         .agg(*[F.sum(side).alias(side) for side in ("bronze_count", "gold_count")])
         .where(~F.col("bronze_count").eqNullSafe(F.col("gold_count")))
         .withColumn("difference", F.zeroifnull("bronze_count") - F.zeroifnull("gold_count"))

@@ -118,9 +118,11 @@ def _links(cores: DataFrame, cells: DataFrame, radius_m: int) -> DataFrame:
     while True:
         pairs = materialize(pairs, "cell-pairs")
         sure = pairs.where(geo.distance_m(F.col("a.at"), F.col("b.at")) <= radius_m).select(LINK)
-        unsure = pairs.join(sure, LINK, "left_anti")
+        links.append(sure)
+        unsure = materialize(pairs.join(sure, LINK, "left_anti"), "cell-pairs")
         has_few = F.least("a.n", "b.n") <= FEW_POINTS
-        links += [sure, _linked_point_by_point(unsure.where(has_few), cores, radius_m)]
+        if not unsure.where(has_few).isEmpty():
+            links.append(_linked_point_by_point(unsure.where(has_few), cores, radius_m))
         full = unsure.where(~has_few).select(*LINK, "a.cell", "b.cell").toDF(*LINK, "in_a", "in_b")
         if full.isEmpty():
             return reduce(DataFrame.union, links).distinct()

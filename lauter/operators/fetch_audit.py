@@ -1,5 +1,7 @@
 """Audits of the fetch logs: was an extract whole, fresh, and polite to its source?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from lauter.operators.paging import (
     with_plan,
     within_plans,
 )
-from lauter.operators.skew import spread_join, with_earlier_max
+from lauter.operators.skew import spread_join, with_earlier_max, with_even_chunks
 
 MIN_PAUSE_US = 400_000
 TOO_MANY_REQUESTS = 429
@@ -33,6 +35,14 @@ def _microseconds(moment: str) -> Column:
     return (since_epoch.cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 
+def _with_previous(
+    requests: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence
+) -> DataFrame:
+    """Add a key's last earlier `value`. A burst of requests is spread like any other stretch."""
+    chunked = with_even_chunks(requests, [*keys, *order])
+    return with_earlier_max(chunked, name, value, keys, order, F.col("chunk"))
+
+
 def completeness(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per planned run: its good pages, records and repeated ids, and what it lacks of its total."""
     plans = with_plan(runs).where(F.col("pages_planned").isNotNull())
@@ -66,13 +76,12 @@ def cache_ages(runs: DataFrame, responses: DataFrame) -> DataFrame:
         "response_id",
     ).withColumn("at_us", _microseconds("requested_at"))
     # At the same instant cached responses come first, so that an origin is strictly earlier.
-    traced = with_earlier_max(
+    traced = _with_previous(
         events,
         "origin",
         F.when(~F.col("from_cache"), F.struct("at_us", "response_id", "extracted_at")),
         keys=["source_id", "page"],
-        order=["at_us", F.desc("from_cache")],
-        chunk=F.expr("at_us div 60000000"),
+        order=["at_us", F.desc("from_cache"), "response_id"],
     )
     return traced.where("from_cache").select(
         "response_id",
@@ -90,13 +99,12 @@ def pauses(responses: DataFrame, min_pause_us: int = MIN_PAUSE_US) -> DataFrame:
         responses, "run_id", "requested_at", "elapsed_ms", "status", "from_cache"
     ).withColumn("at_us", _microseconds("requested_at"))
     ended_us = F.col("at_us") + F.zeroifnull("elapsed_ms").cast("bigint") * 1000
-    ordered = with_earlier_max(
+    ordered = _with_previous(
         requests,
         "previous",
         F.struct("at_us", "response_id", F.when(~F.col("from_cache"), ended_us).alias("ended_us")),
         keys=["run_id"],
         order=["at_us", "response_id"],
-        chunk=F.expr("at_us div 60000000"),
     )
     pause = F.col("at_us") - F.col("previous.ended_us")
     return ordered.groupBy("run_id").agg(

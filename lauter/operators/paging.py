@@ -83,8 +83,8 @@ def judged_pages(responses: DataFrame) -> DataFrame:
         is_answered().alias("is_answered"),
         F.when(is_answered(), record_count("body")).alias("n_records"),
     )
-    n_attempts = F.count("*").alias("n_attempts")
-    pages = last_responses(verdicts.distinct(), ["is_answered", "n_records"], n_attempts)
+    n_attempts = F.count_distinct("response_id").alias("n_attempts")
+    pages = last_responses(verdicts, ["is_answered", "n_records"], n_attempts)
     outcome = (
         F.when(~F.col("is_answered"), "failed")
         .when(F.col("n_records").isNull(), "bad_body")

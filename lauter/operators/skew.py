@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.frames import fits_broadcast
+from lauter.sources.scratch import materialize
 
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 65_536
@@ -50,6 +51,15 @@ def spread_join(
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_even_chunks(frame: DataFrame, order: Sequence) -> DataFrame:
+    """Add `chunk`, which cuts the rows into stretches of similar size along a unique `order`.
+
+    Spark finds the cuts by sampling, so they are stored to be the same for every reader.
+    """
+    ranges = frame.repartitionByRange(*order)
+    return materialize(ranges.withColumn("chunk", F.spark_partition_id()), "chunks")
+
+
 def with_earlier_sum(
     frame: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence, chunk: Column
 ) -> DataFrame:
@@ -91,6 +101,7 @@ def _with_earlier_parts(
         chunked.groupBy(*keys, "_chunk")
         .agg(aggregate(value).alias("_total"))
         .withColumn("_before_chunk", aggregate(F.col("_total")).over(earlier_chunks))
+        .where(F.col("_before_chunk").isNotNull())
     )
     within = chunked.withColumn("_in_chunk", aggregate(value).over(earlier_rows))
-    return within.join(carried, [*keys, "_chunk"])
+    return within.join(carried, [*keys, "_chunk"], "left")

@@ -83,7 +83,8 @@ def quarantine_files(lake: Lake, broken: DataFrame) -> None:
 def _check_files(lake: Lake, extracts: RawExtracts, infer_types: bool) -> Findings:
     by_date = [EXTRACTED_AT.name]
     found = extracts.inspect(by_date) if infer_types else extracts.list_fields(by_date)
-    quarantine_files(lake, found.broken)
+    if extracts.paths:
+        quarantine_files(lake, found.broken)
     findings: Findings = {}
     for row in found.fields.collect():
         types = findings.setdefault(row.extracted_at, {})

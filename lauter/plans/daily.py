@@ -23,12 +23,14 @@ def run_daily(
     days: Collection[date],
     policies: Sequence[Policy] = (Policy.CURRENT,),
     rule: SchemaRule = SchemaRule.EVOLVING,
+    require_all: bool = False,
 ) -> LoadReport:
     """Take the fetched pages of `days` through raw, bronze and silver to gold.
 
-    A date on which no run succeeded goes no further than the ingest report.
+    A date on which no run succeeded goes no further than the ingest report. With `require_all`,
+    any failed run stops the job there, so that a rerun can still complete the date.
     """
-    ingest(lake, runs, responses, days)
+    ingest(lake, runs, responses, days, require_all)
     return raw_to_gold(lake, set(days) & set(lake.raw.days()), policies, rule)
 
 

@@ -1,82 +1,123 @@
 """Jobs that follow the order of arrival. A delivery is all rows received on one calendar day.
 
-A delivery may hold late rows of older extracts. Each makes one version, labelled with its day, so
-it must be complete when it is applied, and applying it again changes nothing.
+A delivery may hold late rows of older extracts. Each makes one version, labelled with the time at
+which its last row was received. Applying it again changes nothing, and if it has grown since, only
+the rows that came after that time are applied. However many deliveries are waiting, one write
+merges them with the stored table, and they are then committed one by one.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauter.lake import Lake, by_day
+from lauter.frames import small_frame
+from lauter.lake import Lake
 from lauter.operators.counts import GOLD_KEYS, daily_counts
-from lauter.operators.dates import distinct_dates
 from lauter.operators.latest import latest_rows, with_id
-from lauter.plans.merging import merge
-from lauter.sources.scratch import materialize
-from lauter.sources.versioned import VersionedTable
+from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
 
 def _received_on() -> Column:
     return F.col("received_at").cast("date").alias("received_on")
 
 
-def _undelivered(table: VersionedTable, listings: DataFrame) -> DataFrame:
-    return listings.where(~_received_on().cast("string").isin(sorted(table.labels())))
+def _unapplied(table: VersionedTable, listings: DataFrame) -> DataFrame:
+    """The rows that were received after the last one that the table has of their day."""
+    applied = {date.fromisoformat(label[:10]): label for label in sorted(table.labels())}
+    if not applied:
+        return listings
+    times = F.lit(list(applied.values())).cast("array<timestamp_ntz>")
+    last_applied = F.map_from_arrays(F.lit(list(applied)), times)[_received_on()]
+    return listings.where(F.coalesce(F.col("received_at") > last_applied, F.lit(True)))
+
+
+def _deliveries(listings: DataFrame) -> tuple[dict[str, date], dict[date, list[date]]]:
+    """The day of each delivery by its label, ascending, and the extracts that each day touches."""
+    found = listings.groupBy(_received_on()).agg(
+        F.max("received_at").cast("string"), F.collect_set("extracted_at")
+    )
+    days = sorted(found.collect())
+    return {label: day for day, label, _ in days}, {day: extracts for day, _, extracts in days}
 
 
 def restate_gold(lake: Lake, listings: DataFrame) -> VersionedTable:
     """Add each delivery to the counts per extract in `gold/restated`.
 
-    The listings are counted once. Each delivery then rewrites only the extracts that it touches.
+    A delivery replaces only the extracts that it touches.
     """
     gold = lake.table("gold", "restated", ["extracted_at"])
-    counts = materialize(daily_counts(_undelivered(gold, listings), _received_on()), "deliveries")
-    touched = counts.groupBy("received_on").agg(F.collect_set(gold.partition_name()))
-    for day, extracts in sorted(touched.collect()):
-        delivery = counts.where(F.col("received_on") == day).drop("received_on")
-        merge(gold, delivery, _summed, day.isoformat(), extracts)
+    pending = _unapplied(gold, listings)
+    days, touched = _deliveries(pending)
+    restatements = [(day, extract) for day, extracts in touched.items() for extract in extracts]
+
+    counts = daily_counts(pending, _received_on())
+    if gold.head:
+        stored = gold.read_partitions({str(extract) for _, extract in restatements})
+        counts = counts.unionByName(stored, allowMissingColumns=True)
+    calendar = small_frame(lake.spark, restatements, "restated_on date, extracted_at date")
+    totals = (
+        counts.join(F.broadcast(calendar), "extracted_at")
+        .where(F.col("received_on").isNull() | (F.col("received_on") <= F.col("restated_on")))
+        .groupBy(F.col("restated_on").alias(LOAD_VERSION), "extracted_at", *GOLD_KEYS)
+        .agg(F.sum("count_id").alias("count_id"))
+    )
+    for load in gold.stage_each(totals, LOAD_VERSION, days):
+        outdated = gold.contents(map(str, touched[days[load.label]]))
+        gold.commit_in_place_of(outdated, load, "merge")
     return gold
 
 
-def _summed(stored: DataFrame, added: DataFrame) -> DataFrame:
-    groups = stored.unionByName(added).groupBy("extracted_at", *GOLD_KEYS)
-    return groups.agg(F.sum("count_id").alias("count_id"))
-
-
 def upsert_current(lake: Lake, listings: DataFrame) -> VersionedTable:
     """Merge each delivery into `silver/current`, which has the newest row of every id.
 
     A late row never replaces a newer one. Rows with a null id go to `quarantine/null_id`. A
-    delivery is a full extract and touches nearly every id, so a merge writes the table anew.
+    delivery is a full extract and touches nearly every id, so each version holds the table anew.
     """
-    current = lake.table("silver", "current")
-    pending = _undelivered(current, listings)
-    days = distinct_dates(pending, _received_on())
-    nameless = pending.where(F.col("id").isNull())
-    lake.table("quarantine", "null_id").append_each(nameless, _received_on(), by_day(days))
-
-    sightings = (
+    current, set_aside = lake.table("silver", "current"), lake.table("quarantine", "null_id")
+    pending = _unapplied(current, listings)
+    days, _ = _deliveries(pending)
+    if not days:
+        return current
+    nameless = _unapplied(set_aside, pending).where(F.col("id").isNull())
+    set_aside.append_each(nameless, _received_on(), days)
+
+    rows = (
         with_id(pending)
         .withColumnRenamed("extracted_at", "last_seen")
         .select("*", F.col("last_seen").alias("first_seen"), _received_on())
     )
-    if len(days) > 1:
-        # A backlog is sorted into its deliveries once, instead of being scanned for each of them.
-        sightings = materialize(sightings, "deliveries", ["received_on"])
-    for day in days:
-        delivery = sightings.where(F.col("received_on") == day).drop("received_on")
-        rows = current.latest(or_empty=delivery.schema).unionByName(delivery)
-        merged = latest_rows(
-            rows,
-            ["id"],
-            ["last_seen", "record_no"],
-            rows.drop("id", "first_seen").columns,
-            F.min("first_seen").alias("first_seen"),
-        )
-        current.commit(current.stage(merged, day.isoformat()), overwrite=True, operation="merge")
+    if current.head:
+        stored = current.latest().withColumn("received_on", F.lit(min(days.values())))
+        rows = rows.unionByName(stored)
+    merged = _newest_by_each_day(rows, list(days.values()))
+    routed = merged.withColumnRenamed("received_on", LOAD_VERSION)
+    for load in current.stage_each(routed, LOAD_VERSION, days):
+        current.commit(load, overwrite=True, operation="merge")
     return current
 
 
+def _newest_by_each_day(rows: DataFrame, days: list[date]) -> DataFrame:
+    """For each of `days` as `received_on`, the newest row of every id that has arrived by then."""
+    fields, age = rows.drop("id", "received_on", "first_seen").columns, ["last_seen", "record_no"]
+    first_seen = F.min("first_seen")
+    daily = latest_rows(rows, ["id", "received_on"], age, fields, first_seen.alias("first_seen"))
+    if len(days) == 1:
+        return daily
+
+    # By now an id has one row per day at most, however often it was delivered.
+    so_far = Window.partitionBy("id").orderBy("received_on")
+    standings = daily.select(
+        "id",
+        "received_on",
+        F.coalesce(F.lead("received_on").over(so_far) - 1, F.lit(days[-1])).alias("until"),
+        F.max_by(F.struct(*fields), F.struct(*age)).over(so_far).alias("winner"),
+        first_seen.over(so_far).alias("first_seen"),
+    )
+    held_on = F.filter(F.lit(days), lambda day: day.between(F.col("received_on"), F.col("until")))
+    return standings.select("id", "winner.*", "first_seen", F.explode(held_on).alias("received_on"))
+
+
 def with_is_listed(current: DataFrame) -> DataFrame:
     """Mark the rows of `silver/current` that the newest extract still lists."""
     newest = current.agg(F.max("last_seen")).scalar()

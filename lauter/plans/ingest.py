@@ -28,6 +28,10 @@ from lauter.sources.web import HttpClient, fetch_metadata, fetch_pages
 log = logging.getLogger(__name__)
 
 
+class RunsFailed(RuntimeError):
+    """Some runs landed nothing, although all of them were required."""
+
+
 @dataclass(frozen=True)
 class FetchLog:
     """The `runs` and page `responses` of a fetch, as `ingest` takes them."""
@@ -77,20 +81,22 @@ def _cached_pages(
 
 
 def ingest(
-    lake: Lake, runs: DataFrame, responses: DataFrame, days: Collection[date] | None = None
+    lake: Lake,
+    runs: DataFrame,
+    responses: DataFrame,
+    days: Collection[date] | None = None,
+    require_all: bool = False,
 ) -> DataFrame:
     """Land the records of the latest successful run of each source, on all dates or on `days`.
 
     A run lands whole or not at all, and replaces only its own source and date. The outcome of
     every run, with the cause of each `failure`, is added to the table `audit/runs` and returned.
+    With `require_all`, a failed run is an error, which is raised once the others have landed.
     """
     if days is not None:
         runs = runs.where(F.col("extracted_at").isin(list(days)))
         responses = _narrowed_to(runs, responses)
     outcomes = _stored(lake.table("audit", "runs"), run_outcomes(runs, responses))
-    for cause, n_runs in outcomes.dropna(subset="failure").groupBy("failure").count().collect():
-        log.warning("%d runs landed nothing: %s", n_runs, cause)
-
     successes = outcomes.where(F.col("failure").isNull())
     extracts = latest_rows(successes, EXTRACT_KEY, RUN_ORDER, [*RUN_ORDER, "pages_planned"])
     # Spark takes the unfolded plans for as small as the runs, and must not broadcast them.
@@ -98,6 +104,12 @@ def ingest(
     pages = last_responses(responses, ["body"]).join(wanted, PAGE_KEY)
     records = F.posexplode(json_record_texts("body")).alias("pos", "record")
     lake.raw.landings.land(extracts, pages.select(*EXTRACT_KEY, *PAGE_KEY, records))
+
+    if causes := dict(outcomes.dropna(subset="failure").groupBy("failure").count().collect()):
+        report = f"Runs that landed nothing, by cause: {causes}; see {lake.path('audit', 'runs')}"
+        if require_all:
+            raise RunsFailed(report)
+        log.warning("%s", report)
     return outcomes
 
 

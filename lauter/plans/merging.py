@@ -36,7 +36,6 @@ def merge(
     changes: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     label: str | None = None,
-    touched: Sequence[str] | None = None,
 ) -> None:
     """Replace the partitions that `changes` touch by `combine(stored rows, changes)`.
 
@@ -44,8 +43,7 @@ def merge(
     """
     if label in table.labels():
         return
-    touched = partitions_of(table, changes) if touched is None else touched
-    if touched:
+    if touched := partitions_of(table, changes):
         nothing = empty_frame(table.spark, changes.schema)
         stored = table.read_partitions(touched) if table.head else nothing
         _rewrite(table, combine(stored, changes), touched, "merge", label)
@@ -67,12 +65,16 @@ def unseen(rows: DataFrame, seen: VersionedTable, key: str) -> DataFrame:
     """Each of the `rows` whose `key` the table lacks, once.
 
     Rows with the same key must be copies. They then share a partition, so only the partitions of
-    `rows` are searched, however long ago the first copy came.
+    `rows` are searched, however long ago the first copy came. Within those, Parquet's statistics
+    rule out the files whose keys all lie in another range.
     """
     distinct = without_copies(rows, key)
     if seen.is_empty():
         return distinct
-    return distinct.join(seen.read_partitions(partitions_of(seen, rows)), key, "left_anti")
+    extent = rows.agg(F.collect_set(seen.partition_name()), F.min(key), F.max(key))
+    partitions, least, greatest = extent.first()
+    nearby = seen.read_partitions(partitions).where(F.col(key).between(least, greatest))
+    return distinct.join(nearby, key, "left_anti")
 
 
 def _rewrite(

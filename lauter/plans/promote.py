@@ -7,7 +7,6 @@ any time and any number of times: every load is promoted once, and a backlog tak
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lauter.lake import Lake, Policy
 from lauter.operators.counts import PREVIEW_LINES, grouped_count, preview
@@ -23,12 +22,7 @@ def load_silver(lake: Lake, policy: Policy = Policy.CURRENT, evolve: bool = Fals
 
     A load that doesn't fit silver's schema is rejected; with `evolve` it may add columns.
     """
-
-    def with_needed_columns(rows: DataFrame) -> DataFrame:
-        absent = [name for name in lake.dataset.columns if name not in rows.columns]
-        return rows.select("*", *[F.lit(None).cast("string").alias(name) for name in absent])
-
-    return _promote(lake.bronze, lake.silver(policy), policy, with_needed_columns, evolve)
+    return _promote(lake.bronze, lake.silver(policy), policy, lake.dataset.with_its_columns, evolve)
 
 
 def load_gold(

@@ -15,6 +15,11 @@ from lauter.sources.versioned import VersionedTable
 SKETCH_BITS = 14
 
 
+def sketch_table(lake: Lake) -> VersionedTable:
+    """The sketch of each extract and country, which `store_sketches` maintains."""
+    return lake.table("gold", "id_sketches", ["extracted_at"])
+
+
 def store_sketches(lake: Lake, listings: DataFrame) -> VersionedTable:
     """Sketch the ids of each extract and country in `gold/id_sketches`, replacing those dates."""
     # A sketch passes over empty text, but the empty id is an id.
@@ -22,7 +27,7 @@ def store_sketches(lake: Lake, listings: DataFrame) -> VersionedTable:
     summaries = as_stored(listings).groupBy("extracted_at", "country").agg(
         F.count("id").alias("count_id"), sketch.alias("sketch")
     )
-    table = lake.table("gold", "id_sketches", ["extracted_at"])
+    table = sketch_table(lake)
     replace_days(table, summaries, distinct_dates(listings))
     return table
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from lauter.frames import empty_frame, stacked
 from lauter.functions.names import column
+from lauter.functions.text import empty_as_null
 from lauter.lake import Lake, Policy
+from lauter.operators.counts import differing_counts, grouped_count
 from lauter.plans.versions import load_dates
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
@@ -24,6 +26,17 @@ def layer_status(lake: Lake, policy: Policy = Policy.CURRENT) -> DataFrame:
     return stacked([empty_frame(lake.spark, LAYER_STATUS), *written])
 
 
+def gold_errors(lake: Lake) -> DataFrame:
+    """The groups of each date in which gold differs from a recount of bronze, with both counts."""
+    dataset, gold = lake.dataset, lake.gold()
+    bronze = dataset.with_its_columns(lake.bronze.latest())
+    # Gold is counted from silver, where an empty partition value has become null.
+    texts = [name for name in dataset.partition_by if (name, "string") in bronze.dtypes]
+    promoted = bronze.withColumns({name: empty_as_null(name) for name in texts})
+    recount = grouped_count(promoted, ["extracted_at", *dataset.group_by], dataset.counted)
+    return differing_counts(recount, gold.latest(stamped=True).join(load_dates(gold), LOAD_VERSION))
+
+
 def _loads(layer: str, table: VersionedTable, n_ids: Column) -> DataFrame:
     return (
         table.latest(stamped=True)

@@ -21,6 +21,10 @@ SQL_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# On a cluster, a shuffle starts with many partitions, which Spark merges if they turn out small.
+MIN_CLUSTER_PARTITIONS = 2_048
+CLUSTER_PARTITIONS_PER_CORE = 4
+
 log = logging.getLogger(__name__)
 
 
@@ -35,12 +39,22 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_unless_chosen(spark, SQL_DEFAULTS)
+    _set_unless_chosen(spark, SQL_DEFAULTS | shuffle_defaults(spark))
     if spark.sparkContext._jvm.java.lang.System.getProperty("sun.jnu.encoding") != "UTF-8":
         log.warning("Java can only write ASCII partition names to local disks; set LC_ALL=C.UTF-8")
     return spark
 
 
+def shuffle_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings that size shuffles to the machine or cluster, unless the session has done so."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None):
+        return {}
+    if spark.sparkContext.master.startswith("local"):
+        return {"spark.sql.shuffle.partitions": str(n_cores(spark))}
+    n_partitions = max(MIN_CLUSTER_PARTITIONS, CLUSTER_PARTITIONS_PER_CORE * n_cores(spark))
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_partitions)}
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those the session has chosen itself."""

@@ -10,9 +10,14 @@ BYTES_PER_CORE_AND_BATCH = 512 << 20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table, under its declared schema if it has one."""
+    """Read an input table from the folder that holds them all."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the input table `name` from any path, under its declared schema if it has one."""
     reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
-    return reader.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    return reader.parquet(literal_path(path))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

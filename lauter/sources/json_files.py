@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from lauter.frames import small_frame
 from lauter.functions.payloads import NO_FIELDS, TEXT_FIELDS, TYPED_FIELDS, declared_struct
 from lauter.operators import documents
 from lauter.operators.documents import Inspection
+from lauter.session import n_cores
 from lauter.sources.storage import Folder
 
 SOURCE_FILE = "source_file"
@@ -43,6 +45,11 @@ class JsonFiles:
         reader = folder.spark.read.format("binaryFile").options(**ALL_JSON_FILES)
         self._files = folder.load(reader, subfolders)
 
+    @cached_property
+    def paths(self) -> list[str]:
+        """The relative paths that Spark's listing found."""
+        return self._folder.files_of(self._files)
+
     def entries(self, record_type: str) -> DataFrame:
         """The files taken apart into records of the given type. See `documents.entries`."""
         return documents.entries(as_documents(self._files, self._folder), record_type)
@@ -52,10 +59,10 @@ class JsonFiles:
 
         Spark has them in its listing but gives them no row, so the two are compared by name.
         """
-        names = [(name,) for name in self._folder.files_of(self._files)]
-        listed = small_frame(self._folder.spark, names, "path string")
-        unread = listed.join(self._files.select(_relative_path(self._folder)), "path", "left_anti")
-        return unread.withColumn("content", F.lit(""))
+        spark = self._folder.spark
+        listed = small_frame(spark, [(path,) for path in self.paths], "path string")
+        filled = self._files.select(_relative_path(self._folder)).coalesce(n_cores(spark))
+        return listed.join(filled, "path", "left_anti").withColumn("content", F.lit(""))
 
     def list_fields(self, by: Sequence[str] = ()) -> Inspection:
         """Read all files once, to find the names of their fields and the broken ones."""

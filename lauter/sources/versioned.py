@@ -77,10 +77,11 @@ class VersionedTable:
         """The labels by which jobs know their loads on a rerun. Undoing a load frees its label."""
         return {commit.label for commit in self.log.in_effect() if commit.label is not None}
 
-    def contents(self) -> Contents:
-        """The loads and partitions that hold the table's rows now."""
+    def contents(self, partitions: Iterable[str] | None = None) -> Contents:
+        """Where the rows of the table, or of some of its partitions, are stored now."""
         head = self.head
-        return self.log.contents(head) if head else {}
+        held = self.log.contents(head) if head else {}
+        return held if partitions is None else _within(held, set(partitions))
 
     def is_empty(self) -> bool:
         """Whether the table holds no rows now."""
@@ -200,8 +201,7 @@ class VersionedTable:
         cluster: bool = True,
     ) -> int | None:
         """In one version, drop the named partitions and add `frame`."""
-        old = _within(self.contents(), set(partitions))
-        return self.rewrite(old, frame, operation, label, cluster)
+        return self.rewrite(self.contents(partitions), frame, operation, label, cluster)
 
     def rewrite(
         self,
@@ -214,11 +214,7 @@ class VersionedTable:
         """In one version, drop some of the contents and add `frame`. Other files aren't touched."""
         if label in self.labels():
             return None
-        load = self.stage(frame, label, cluster=cluster)
-        if not without(self.contents(), old):
-            return self.commit(load, overwrite=True, operation=operation)
-        dropped = {version: sorted(names) for version, names in old.items()}
-        return self.commit(replace(load, dropped=dropped), operation=operation)
+        return self.commit_in_place_of(old, self.stage(frame, label, cluster=cluster), operation)
 
     def drop_loads(self, versions: Iterable[int], operation: str) -> int:
         """Make a version without the rows that the given versions added. No data is copied."""
@@ -254,7 +250,8 @@ class VersionedTable:
         """Write the files of several coming versions in one pass over `frame`.
 
         `slices` maps the label of each version, in order, to the value of `by` in its rows.
-        Catching up on a year of extracts thus takes one Spark job, not one for each day.
+        Catching up on a year of extracts thus takes one Spark job, not one for each day. A column
+        that is only there to route the rows can be named `load_version`, and isn't stored then.
         """
         if not slices:
             return []
@@ -276,6 +273,13 @@ class VersionedTable:
         self.log.add(replace(load, operation=operation or load.operation, committed_at=now))
         return load.version
 
+    def commit_in_place_of(self, old: Contents, load: Commit, operation: str) -> int:
+        """Make a staged load visible and drop some of the contents, in one version."""
+        if not without(self.contents(), old):
+            return self.commit(load, overwrite=True, operation=operation)
+        dropped = {version: sorted(names) for version, names in old.items()}
+        return self.commit(replace(load, dropped=dropped), operation=operation)
+
     def _derive(self, base: Commit, operation: str, dropped: dict[int, list[str]]) -> int:
         version = len(self.log.commits())
         derived = Commit(version, operation, base.version, base.schema_json, base.partition_by)

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.lake import Lake
+from lauter.plans.compaction import compact
 from lauter.sources.scratch import materialized
+from lauter.sources.versioned import VersionedTable
+
+VERSIONS_PER_COMPACTION = 100
 
 # The settings for a stream whose state grows with the data, and so doesn't belong on the heap.
 STATE_ON_DISK = {
@@ -59,3 +63,15 @@ def start_aggregate(
             store(rows, label)
 
     return start_stream(lake, name, aggregate, store_changes, every)
+
+
+def remember(table: VersionedTable, rows: DataFrame, label: str) -> DataFrame:
+    """Append a batch to a table that later batches look back on, and return its rows as stored.
+
+    The table is compacted now and then, or each batch would open the files of all before it. As a
+    table has one writer at a time, no other job could do that while the stream runs.
+    """
+    version = table.write(rows, "append", label)
+    if version and version % VERSIONS_PER_COMPACTION == 0:
+        compact(table)
+    return table.read_labelled(label)

@@ -19,7 +19,7 @@ from lauter.plans.merging import unseen, upsert
 from lauter.schemas import RECORD_TYPES
 from lauter.session import preferring
 from lauter.sources.versioned import VersionedTable
-from lauter.streaming.batches import STATE_ON_DISK, start_aggregate, start_stream
+from lauter.streaming.batches import STATE_ON_DISK, remember, start_aggregate, start_stream
 
 
 def raw_to_bronze(
@@ -49,8 +49,7 @@ def bronze_to_silver(lake: Lake, listings: DataFrame, every: str | None = None)
 
     def store(rows: DataFrame, label: str) -> None:
         silver.write(unseen(rows, promoted, "record_no"), "append", label)
-        numbers = silver.read_labelled(label).select("record_no", "extracted_at")
-        promoted.write(numbers, "append", label)
+        remember(promoted, silver.read_labelled(label).select("record_no", "extracted_at"), label)
 
     return start_stream(lake, "bronze_to_silver", listings, store, every)
 
@@ -87,8 +86,7 @@ def count_current(lake: Lake, listings: DataFrame, every: str | None = None) ->
         entering = newest.withColumn("n_breweries", F.lit(1).cast("bigint"))
         earlier = moves.latest(or_empty=entering.schema).join(newest, "id", "left_semi")
         leaving = earlier.withColumn("n_breweries", -F.col("n_breweries"))
-        moves.write(_balances(entering.unionByName(leaving), "id"), "append", label)
-        change = _balances(moves.read_labelled(label))
+        change = _balances(remember(moves, _balances(entering.unionByName(leaving), "id"), label))
         total = counts.latest(or_empty=change.schema).unionByName(change)
         counts.write(_balances(total), "overwrite", label)
 

@@ -14,7 +14,7 @@ from lauter.operators.paging import PAGE_KEY, is_answered, is_planned, with_plan
 from lauter.operators.skew import spread_join
 from lauter.plans.merging import merge, partitions_of, unseen, upsert
 from lauter.sources.versioned import VersionedTable
-from lauter.streaming.batches import start_stream
+from lauter.streaming.batches import remember, start_stream
 
 # Runs with neighbouring ids are active together, so they share a partition.
 RUNS_PER_STRIPE = 65_536
@@ -43,8 +43,7 @@ def track_runs(
     events = plans.unionByName(pages.select(*PAGE_KEY, "requested_at"), allowMissingColumns=True)
 
     def store(batch: DataFrame, label: str) -> None:
-        arrivals.write(batch, "append", label)
-        new = arrivals.read_labelled(label)
+        new = remember(arrivals, batch, label)
         nearby = arrivals.read_partitions(partitions_of(arrivals, new))
         upsert(run_progress_table(lake), _progress(nearby, new), ["run_id"], label)
 
@@ -98,9 +97,9 @@ def watch_health(
     requests = lake.table("audit", "requests", ["day"])
 
     def store(batch: DataFrame, label: str) -> None:
-        requests.write(unseen(batch, requests, "response_id"), "append", label)
+        new = remember(requests, unseen(batch, requests, "response_id"), label)
         elapsed_ms = F.when(~F.col("from_cache"), F.col("elapsed_ms"))
-        shares = requests.read_labelled(label).select(
+        shares = new.select(
             F.window("requested_at", window, slide)["start"].alias("window_start"),
             F.lit(1).alias("n_requests"),
             (~is_answered()).cast("int").alias("n_failed"),

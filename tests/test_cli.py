@@ -1,9 +1,12 @@
 import pytest
 
 from lauter.cli import main
+from lauter.plans import ingest
 from lauter.queries.reports import GROUPED_COUNT_SQL
+from lauter.queries.streams import DAILY_COUNTS_SQL
+from lauter.sources.web import HttpClient
 from tests import awkward_tables
-from tests.support import MON, TUE, assert_matches_sql, put_file, rows
+from tests.support import MON, TUE, assert_matches_sql, put_file, rows, values
 
 
 @pytest.fixture
@@ -23,7 +26,8 @@ def test_each_stage_runs_alone_on_any_dataset(lake, lauter):
     put_file(lake, MON, "a.json", [{"sku": 1, "shop": "A"}, {"sku": 2, "shop": "A"}])
     dataset = "--name stock --partition-by shop --group-by shop --counted sku".split()
     assert lauter("bronze", "--date", MON, *dataset) == 0
-    assert [lauter(command, *dataset) for command in ("silver", "gold", "status")] == [0, 0, 0]
+    for command in ("silver", "gold", "status", "reconcile"):
+        assert lauter(command, *dataset) == 0
     assert rows(lake.table("gold", "stock").latest()) == [("A", 2)]
 
 
@@ -37,6 +41,96 @@ def test_work_that_was_not_done_shows_in_the_exit_status(lake, lauter, awkward_d
     assert lake.gold().labels() == {str(MON)}
 
 
+def test_a_date_waits_for_a_failed_source_and_a_rerun_completes_it(lake, lauter, monkeypatch):
+    def run_while(status_of_b):
+        # The two sources and their answers are made up.
+        def get(url, timeout):
+            if url.endswith("/meta"):
+                return 200, '{"total": 1, "per_page": 1}'
+            return (status_of_b, '[{"id": "b"}]') if "b.example" in url else (200, '[{"id": "a"}]')
+
+        monkeypatch.setattr(ingest, "HttpClient", lambda: HttpClient(get=get))
+        sources = ["--source", "1=https://a.example", "--source", "2=https://b.example"]
+        return lauter("run", "--date", MON, *sources)
+
+    assert run_while(500) == 1
+    assert lake.bronze.head is None
+    assert run_while(200) == 0
+    assert values(lake.bronze.latest(), "id") == ["a", "b"]
+
+
+@pytest.fixture
+def two_extracts(lake, lauter):
+    def brewery(key, kind, country):
+        place = {"country": country, "longitude": "4.5", "latitude": 50}
+        return {"id": key, "name": f"{key} {kind}", "brewery_type": kind, **place}
+
+    put_file(lake, MON, "a.json", [brewery("a", "micro", "velmora"), brewery("b", "micro", "")])
+    put_file(lake, TUE, "a.json", [brewery("a", "closed", "velmora"), brewery("c", "micro", "7")])
+    assert lauter("backfill") == 0
+
+
+@pytest.fixture
+def aliases(awkward_dir):
+    return ["--aliases", f"{awkward_dir}/country_aliases.parquet"]
+
+
+def test_further_tables_are_derived_from_bronze(lake, lauter, two_extracts, aliases, capsys):
+    def stored(table, *columns):
+        return rows(lake.table(*table.split("/")).latest(), *columns)
+
+    assert lauter("curate", "--date", TUE, *aliases) == 0
+    assert stored("silver/curated", "country", "longitude") == [("Velmora", 4.5)] * 2
+    assert lauter("validate") == 0
+    assert stored("quarantine/invalid", "id", "reasons") == [("b", "no_country")]
+    assert lauter("upsert") == 0
+    assert stored("silver/current", "id", "last_seen") == [("a", TUE), ("b", MON), ("c", TUE)]
+    assert lauter("periods") == 0
+    assert stored("silver/history", "valid_to") == [(None,), (None,), (TUE,), (TUE,)]
+    assert lauter("changes", "--date", TUE) == 0
+    assert stored("silver/changes", "change") == [("delete",), ("insert",), ("update",)]
+    assert lauter("sketch") == lauter("distinct", "--since", MON, "--until", TUE) == 0
+    assert "|velmora|1 " in capsys.readouterr().out
+
+
+def test_models_store_their_suggestions(lake, lauter, two_extracts, aliases, awkward_dir):
+    assert lauter("suggest-types") == lauter("suggest-countries", *aliases) == 0
+    assert rows(lake.table("gold", "suggested_types").latest(), "id") == [("c",)]
+    countries = lake.table("gold", "suggested_countries").latest()
+    assert rows(countries, "id", "predicted_country") == [("b", "Velmora"), ("c", "Velmora")]
+    inputs = [f"--listings={awkward_dir}/listings.parquet", "--learn-before=2024-03-02"]
+    assert lauter("score-pairs", f"--pairs={awkward_dir}/duplicate_reviews.parquet", *inputs) == 0
+    assert not lake.table("gold", "pair_scores").is_empty()
+
+
+def test_silver_is_corrected_and_published(spark, lauter, two_extracts, aliases):
+    assert lauter("respell", "bronze", *aliases) == 1
+    assert lauter("respell", "silver", *aliases) == lauter("drop-closed", "silver") == 0
+    assert lauter("publish", "silver", "--as", "open_breweries") == 0
+    assert rows(spark.table("open_breweries"), "id", "country") == [("b", None), ("c", "Velmora")]
+
+
+def test_reconciling_fails_while_gold_lags_behind_bronze(lake, lauter):
+    for day in (MON, TUE):
+        put_file(lake, day, "a.json", [{"id": "a", "country": ""}])
+        assert lauter("bronze", "--date", day) == lauter("silver") == 0
+        assert lauter("reconcile") == 1
+        assert lauter("gold") == lauter("reconcile") == 0
+
+
+def test_delivered_listings_are_counted_in_batches_or_as_a_stream(lake, lauter, awkward_dir):
+    assert lauter("restate", "--listings", f"{awkward_dir}/listings.parquet") == 0
+    assert lauter("stream", "extract-counts", "--inputs", awkward_dir) == 0
+    for name in ("restated", "extract_counts"):
+        assert_matches_sql(lake.table("gold", name).latest(), awkward_dir, DAILY_COUNTS_SQL)
+
+
+def test_ready_made_queries_run_on_an_exported_lake(lauter, two_extracts, tmp_path, capsys):
+    assert lauter("export", "--to", tmp_path) == 0
+    assert main(["query", "type_transitions", str(tmp_path)]) == 0
+    assert "micro| closed|" in capsys.readouterr().out
+
+
 def test_table_upkeep(spark, lake, lauter, capsys):
     for _ in range(2):
         lake.bronze.write(spark.range(3), "append")

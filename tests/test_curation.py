@@ -9,8 +9,21 @@ from lauter.operators.counts import disagreements
 from lauter.plans.curate import load_curated, validate
 from lauter.plans.deliveries import restate_gold, upsert_current, with_is_listed
 from lauter.plans.history import extend_history, write_change_feed
-from tests.support import MON, THU, TUE, WED, data_files, frame, listing, rows, values
-
+from tests.support import (
+    MON,
+    THU,
+    TUE,
+    WED,
+    Stop,
+    data_files,
+    frame,
+    listing,
+    rows,
+    stopping_before_commit,
+    values,
+)
+
+EVENING = datetime(2024, 1, 1, 20, 0, 0, 500)
 LATE = datetime(2024, 1, 3, 12)
 
 
@@ -70,6 +83,28 @@ def test_a_late_row_never_replaces_a_newer_one(lake, listings):
     assert values(lake.table("quarantine", "null_id").latest(), "record_no") == [4]
 
 
+def test_a_delivery_that_grows_after_it_was_applied_loses_no_rows(lake, listings):
+    morning = [listing(1, id="a"), listing(2)]
+    evening = [listing(n, id=key, received_at=EVENING) for n, key in ((3, "b"), (4, None))]
+    with stopping_before_commit(1), pytest.raises(Stop):
+        upsert_current(lake, listings(*morning))
+    for delivered in (morning, morning + evening, morning + evening):
+        gold = restate_gold(lake, listings(*delivered))
+        current = upsert_current(lake, listings(*delivered))
+    assert gold.head.version == current.head.version == 1
+    assert [values(gold.read(version), "count_id") for version in (0, 1)] == [[1], [2]]
+    assert values(current.latest(), "id") == ["a", "b"]
+    assert values(lake.table("quarantine", "null_id").latest(), "record_no") == [2, 4]
+
+
+def test_a_backlog_of_restatements_resumes_after_a_stop(lake, listings):
+    backlog = listings(listing(1, id="a"), listing(2, id="b", received_at=LATE))
+    with stopping_before_commit(1), pytest.raises(Stop):
+        restate_gold(lake, backlog)
+    gold = restate_gold(lake, backlog)
+    assert [values(gold.read(version), "count_id") for version in (0, 1)] == [[1], [2]]
+
+
 @pytest.fixture
 def four_days(listings):
     names = {"same": "aaaa", "renamed": "aabb", "away": "a-a-"}

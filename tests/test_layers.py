@@ -7,6 +7,7 @@ from lauter import Lake, Policy
 from lauter.plans.bronze import SchemaRule, load_bronze
 from lauter.plans.compaction import compact
 from lauter.plans.daily import backfill, extracts_to_gold, reload, run_daily
+from lauter.plans.listings import bronze_listings
 from lauter.plans.maintenance import repair
 from lauter.plans.promote import load_gold, load_silver, preview_gold
 from lauter.plans.status import layer_status
@@ -142,6 +143,21 @@ def test_a_key_that_an_object_repeats_does_not_break_its_file(lake, rule):
     assert lake.table("quarantine", "files").is_empty()
 
 
+@pytest.mark.parametrize("rule", SchemaRule)
+def test_bronze_reads_as_listings_whose_numbers_outlast_later_loads(spark, lake, rule):
+    for name in "abc":
+        put_file(lake, MON, f"{name}.json", [{"id": name, "latitude": "1.5"}] * 3)
+    load_bronze(lake, [MON], rule)
+    before = rows(bronze_listings(lake))
+    put_file(lake, TUE, "a.json", [{"id": "a", "latitude": "n/a"}])
+    load_bronze(lake, [TUE], rule)
+    listings = bronze_listings(lake)
+    assert listings.dtypes == frame(spark, [], "listings").dtypes
+    assert rows(listings)[:9] == before
+    assert len(set(values(listings, "record_no"))) == 10
+    assert values(listings, "latitude") == [None] + [1.5] * 9
+
+
 def test_silver_rejects_a_load_that_does_not_fit(spark, lake):
     extracts_to_gold(lake, frame(spark, [listing(1)], "listings"))
     lake.bronze.write(frame(spark, [(1,)], "taps int"), "append", evolve=True)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
 from urllib.parse import unquote
@@ -9,9 +10,9 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from lauter.operators.skew import spread_join, with_earlier_max, with_earlier_sum
+from lauter.operators.skew import spread_join, with_earlier_max, with_earlier_sum, with_even_chunks
 from lauter.queries import audits, files, pages, reports, tables
-from lauter.session import preferring
+from lauter.session import preferring, shuffle_defaults
 from lauter.sources.scratch import materialize, shared_folder
 from tests.support import frame, plan_of, rows, setting, values
 
@@ -87,6 +88,15 @@ def test_running_aggregates_carry_over_from_chunk_to_chunk(spark):
     ]
 
 
+def test_a_burst_at_one_instant_is_cut_into_even_chunks(spark):
+    burst = spark.range(4_000).withColumns({"key": F.lit("hot"), "at": F.lit(0)})
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        chunked = with_even_chunks(burst, ["key", "at", "id"])
+    chunks = [chunk for _, chunk in rows(chunked, "id", "chunk")]
+    assert chunks == sorted(chunks)
+    assert max(Counter(chunks).values()) < 1_000
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert values(stored, "id") == [0, 1, 2]
@@ -99,6 +109,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_shuffles_grow_with_the_cluster_unless_the_session_sizes_them(spark):
+    context = SimpleNamespace(master="yarn", defaultParallelism=4_000)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
+    assert list(shuffle_defaults(cluster).values()) == ["16000"]
+    assert shuffle_defaults(spark) == {}
+
+
 def test_preferred_settings_yield_to_the_session_and_do_not_outlast_their_block(spark):
     chosen, open_ = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with preferring(spark, {chosen: "1", open_: "1"}):

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from lauter import Lake
 from lauter.queries import streams
 from lauter.sources.inputs import stream_input
-from lauter.streaming import layers, monitoring
+from lauter.streaming import batches, layers, monitoring
 from tests import awkward_tables
 from tests.support import (
     MON,
@@ -125,6 +125,15 @@ def test_a_stream_that_has_lost_its_checkpoint_loses_no_rows(spark, lake, tmp_pa
     assert values(lake.silver().latest(), "record_no") == [1, 2]
 
 
+def test_a_stream_compacts_what_it_remembers(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "VERSIONS_PER_COMPACTION", 1)
+    for newest in (1, 2, 3):
+        deliver(tmp_path, "listings", [listing(n) for n in range(newest + 1)])
+        layers.bronze_to_silver(lake, stream_input(spark, tmp_path, "listings")).awaitTermination()
+    assert values(lake.silver().latest(), "record_no") == [0, 1, 2, 3]
+    assert len(lake.table("audit", "promoted").latest().inputFiles()) == 1
+
+
 def test_a_running_stream_moves_a_brewery_and_removes_its_emptied_group(spark, lake, tmp_path):
     deliver(tmp_path, "listings", [listing(1, id="a", brewery_type="planning")])
     query = layers.count_current(lake, stream_input(spark, tmp_path, "listings"), every="1 second")
