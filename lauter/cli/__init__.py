@@ -3,7 +3,6 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from dataclasses import fields
 
 from lauter.cli import derived, stages, upkeep
 from lauter.cli.common import JobFailed
@@ -52,7 +51,14 @@ def _run_query(options: Namespace) -> None:
 
 
 def _run_on_lake(options: Namespace) -> None:
-    dataset = Dataset(*[getattr(options, field.name) for field in fields(Dataset)])
+    usual_fields = BREWERIES.declared if options.name == BREWERIES.name else {}
+    dataset = Dataset(
+        options.name,
+        options.partition_by,
+        options.group_by,
+        options.counted,
+        options.declared or usual_fields,
+    )
     options.job(Lake(build_session(), options.root, dataset), options)
 
 
@@ -60,6 +66,10 @@ def _column_list(text: str) -> tuple[str, ...]:
     return tuple(filter(None, text.split(",")))
 
 
+def _typed_fields(text: str) -> dict[str, str]:
+    return dict(field.rsplit(":", 1) for field in _column_list(text))
+
+
 def _parser() -> ArgumentParser:
     lake = ArgumentParser(add_help=False)
     lake.add_argument("root", help="the path or URI of the lake")
@@ -68,6 +78,7 @@ def _parser() -> ArgumentParser:
     dataset.add_argument("--partition-by", type=_column_list, default=BREWERIES.partition_by)
     dataset.add_argument("--group-by", type=_column_list, default=BREWERIES.group_by)
     dataset.add_argument("--counted", default=BREWERIES.counted)
+    dataset.add_argument("--declared", type=_typed_fields, metavar="FIELD:TYPE,...")
 
     parser = ArgumentParser(prog="lauter", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -95,7 +95,7 @@ def _reconcile(lake: Lake, options: Namespace) -> None:
     """Recount bronze, and fail if there are groups in which gold disagrees."""
     groups = materialize(status.gold_errors(lake), "gold-errors")
     if n_groups := groups.count():
-        show(groups.orderBy("extracted_at"))
+        show(groups.orderBy("difference"))
         raise JobFailed(f"Gold disagrees with bronze in {n_groups} groups")
 
 

@@ -29,6 +29,7 @@ NUMBER_KINDS = ("integer", "long_integer", "fraction")
 
 # The kinds of JSON value that a column of each declared type accepts.
 ACCEPTED_KINDS = {"double": NUMBER_KINDS, "bigint": ("integer",), "boolean": ("boolean",)}
+DECLARABLE_TYPES = ("string", *ACCEPTED_KINDS)
 
 
 def _sole_value(text: Column | str, value_type: str, is_sound) -> Column:

@@ -1,7 +1,7 @@
 """A lake: its layers, its tables, and reading and writing by layer and name."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from enum import StrEnum
 from functools import cached_property
@@ -9,6 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.functions.payloads import DECLARABLE_TYPES
+from lauter.schemas import RECORD_TYPES
 from lauter.sources.catalog import PublishedTable, save_named
 from lauter.sources.json_files import scan_json
 from lauter.sources.parquet import read_parquet, write_parquet
@@ -18,18 +20,31 @@ from lauter.sources.versioned import VersionedTable
 
 @dataclass(frozen=True)
 class Dataset:
-    """All that the raw, bronze, silver and gold stages need to know about their data."""
+    """All that the raw, bronze, silver and gold stages need to know about their data.
+
+    `declared` gives the type of each field for the loads that don't infer a schema.
+    """
 
     name: str
     partition_by: tuple[str, ...]
     group_by: tuple[str, ...]
     counted: str
+    declared: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+    def __post_init__(self):
+        if unknown := sorted(set(self.declared.values()).difference(DECLARABLE_TYPES)):
+            raise ValueError(f"A field can be declared as one of {DECLARABLE_TYPES}, not {unknown}")
 
     @property
     def columns(self) -> list[str]:
         """The columns that silver and gold rely on."""
         return list(dict.fromkeys([*self.partition_by, *self.group_by, self.counted]))
 
+    @property
+    def field_types(self) -> dict[str, str]:
+        """The `declared` fields, and then as text those of the `columns` that they lack."""
+        return {name: self.declared.get(name, "string") for name in (*self.declared, *self.columns)}
+
     def with_its_columns(self, rows: DataFrame) -> DataFrame:
         """Add those of the `columns` that no record had, as null text."""
         absent = [name for name in self.columns if name not in rows.columns]
@@ -37,7 +52,11 @@ class Dataset:
 
 
 BREWERIES = Dataset(
-    name="breweries", partition_by=("country",), group_by=("brewery_type", "country"), counted="id"
+    name="breweries",
+    partition_by=("country",),
+    group_by=("brewery_type", "country"),
+    counted="id",
+    declared=RECORD_TYPES,
 )
 
 

@@ -1,7 +1,7 @@
 """From the raw layer to bronze: one version for each extraction date."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from datetime import date
 from enum import StrEnum
@@ -12,7 +12,6 @@ from pyspark.sql.types import DateType, StructField, StructType
 from lauter.functions.payloads import TYPED_FIELDS
 from lauter.lake import Lake, by_day
 from lauter.operators import documents
-from lauter.schemas import RECORD_TYPES
 from lauter.session import preferring
 from lauter.sources.json_files import LOAD_SETTINGS
 from lauter.sources.raw import RawExtracts
@@ -47,10 +46,7 @@ class LoadReport:
 
 
 def load_bronze(
-    lake: Lake,
-    days: Collection[date],
-    rule: SchemaRule = SchemaRule.INFERRED,
-    declared: Mapping[str, str] = RECORD_TYPES,
+    lake: Lake, days: Collection[date], rule: SchemaRule = SchemaRule.INFERRED
 ) -> LoadReport:
     """Append the extracts of `days` in ascending order, skipping those that bronze has.
 
@@ -65,7 +61,7 @@ def load_bronze(
     with preferring(lake.spark, LOAD_SETTINGS):
         findings = _check_files(lake, extracts, infer_types=rule == SchemaRule.INFERRED)
         if SchemaRule(rule) is SchemaRule.DECLARED:
-            return _load_declared_fields(lake, extracts, list(findings), declared)
+            return _load_declared_fields(lake, extracts, list(findings))
         return _load_found_fields(lake, extracts, findings, evolve=rule == SchemaRule.EVOLVING)
 
 
@@ -93,10 +89,9 @@ def _check_files(lake: Lake, extracts: RawExtracts, infer_types: bool) -> Findin
     return dict(sorted(findings.items()))
 
 
-def _load_declared_fields(
-    lake: Lake, extracts: RawExtracts, days: list[date], declared: Mapping[str, str]
-) -> LoadReport:
-    rows = documents.rescued_records(extracts.entries(TYPED_FIELDS), declared, "extracted_at")
+def _load_declared_fields(lake: Lake, extracts: RawExtracts, days: list[date]) -> LoadReport:
+    entries = extracts.entries(TYPED_FIELDS)
+    rows = documents.rescued_records(entries, lake.dataset.field_types, "extracted_at")
     versions = lake.bronze.append_each(rows, "extracted_at", by_day(days))
     return LoadReport(dict(zip(days, versions)))
 

@@ -27,14 +27,19 @@ def layer_status(lake: Lake, policy: Policy = Policy.CURRENT) -> DataFrame:
 
 
 def gold_errors(lake: Lake) -> DataFrame:
-    """The groups of each date in which gold differs from a recount of bronze, with both counts."""
-    dataset, gold = lake.dataset, lake.gold()
+    """The groups in which gold differs from a recount of bronze, with both counts.
+
+    Each date is compared on its own, unless gold has loads without one, as a stream makes them.
+    """
+    dataset = lake.dataset
+    gold = lake.gold().latest(stamped=True).join(load_dates(lake.gold()), LOAD_VERSION)
+    by_date = ["extracted_at"] if gold.where(F.isnull("extracted_at")).isEmpty() else []
     bronze = dataset.with_its_columns(lake.bronze.latest())
     # Gold is counted from silver, where an empty partition value has become null.
     texts = [name for name in dataset.partition_by if (name, "string") in bronze.dtypes]
     promoted = bronze.withColumns({name: empty_as_null(name) for name in texts})
-    recount = grouped_count(promoted, ["extracted_at", *dataset.group_by], dataset.counted)
-    return differing_counts(recount, gold.latest(stamped=True).join(load_dates(gold), LOAD_VERSION))
+    recount = grouped_count(promoted, [*by_date, *dataset.group_by], dataset.counted)
+    return differing_counts(recount, gold)
 
 
 def _loads(layer: str, table: VersionedTable, n_ids: Column) -> DataFrame:

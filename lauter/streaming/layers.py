@@ -3,8 +3,6 @@
 For `every`, see `start_stream`.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,16 +14,14 @@ from lauter.operators.documents import broken_documents, declared_records, entri
 from lauter.operators.latest import current_listings
 from lauter.plans.bronze import quarantine_files
 from lauter.plans.merging import unseen, upsert
-from lauter.schemas import RECORD_TYPES
 from lauter.session import preferring
 from lauter.sources.versioned import VersionedTable
 from lauter.streaming.batches import STATE_ON_DISK, remember, start_aggregate, start_stream
 
 
-def raw_to_bronze(
-    lake: Lake, declared: Mapping[str, str] = RECORD_TYPES, every: str | None = None
-) -> StreamingQuery:
+def raw_to_bronze(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append the records of each raw file to bronze as it lands, and quarantine broken files."""
+    declared = lake.dataset.field_types
 
     def store(files: DataFrame, label: str) -> None:
         broken = broken_documents(entries(files, NO_FIELDS))

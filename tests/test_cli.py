@@ -31,6 +31,18 @@ def test_each_stage_runs_alone_on_any_dataset(lake, lauter):
     assert rows(lake.table("gold", "stock").latest()) == [("A", 2)]
 
 
+@pytest.mark.parametrize("load", [["watch"], ["bronze", "--date", MON, "--schema", "declared"]])
+def test_any_dataset_can_declare_its_fields(lake, lauter, load):
+    put_file(lake, MON, "a.json", [{"sku": 1, "shop": "A"}, {"sku": "none", "shop": "A"}])
+    dataset = "--name stock --partition-by shop --group-by shop --counted sku".split()
+    assert lauter(*load, *dataset, "--declared", "sku:bigint") == 0
+    for command in ("silver", "gold", "reconcile"):
+        assert lauter(command, *dataset) == 0
+    assert rows(lake.table("silver", "stock").latest(), "sku", "shop") == [(None, "A"), (1, "A")]
+    with pytest.raises(ValueError, match="money"):
+        lauter(*load, "--declared", "price:money")
+
+
 def test_work_that_was_not_done_shows_in_the_exit_status(lake, lauter, awkward_dir):
     assert lauter("ingest", "--date", awkward_tables.DAYS[4], "--recorded", awkward_dir) == 1
     assert lauter("bronze", "--date", MON) == lauter("reload", "--date", MON) == 1
