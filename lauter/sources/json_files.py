@@ -12,6 +12,7 @@ from lauter.functions.payloads import NO_FIELDS, TEXT_FIELDS, TYPED_FIELDS, decl
 from lauter.operators import documents
 from lauter.operators.documents import Inspection
 from lauter.session import n_cores
+from lauter.sources import large_arrays
 from lauter.sources.storage import Folder
 
 SOURCE_FILE = "source_file"
@@ -51,8 +52,19 @@ class JsonFiles:
         return self._folder.files_of(self._files)
 
     def entries(self, record_type: str) -> DataFrame:
-        """The files taken apart into records of the given type. See `documents.entries`."""
-        return documents.entries(as_documents(self._files, self._folder), record_type)
+        """The files taken apart into unnumbered records of a type. See `documents.entries`."""
+        return documents.entries(self._documents, record_type).drop("pos")
+
+    @cached_property
+    def _documents(self) -> DataFrame:
+        """One document for each file, or many for a large file that can be read in pieces."""
+        folder, uri = self._folder, F.col("_metadata.file_path")
+        large = self._files.where(F.col("_metadata.file_size") > large_arrays.LARGE_FILE_BYTES)
+        candidates = dict(large.select(uri, _relative_path(folder)).collect()) if self.paths else {}
+        if split := large_arrays.splittable(folder, candidates):
+            others = as_documents(self._files.where(~uri.isin(list(split))), folder)
+            return others.unionByName(large_arrays.read_split(folder, split))
+        return as_documents(self._files, folder)
 
     def empty_files(self) -> DataFrame:
         """The files of no bytes, as a failed upload leaves them. No file is opened.

@@ -50,7 +50,7 @@ class RawExtracts(JsonFiles):
         self._landed = landings.current(days)
 
     def entries(self, record_type: str) -> DataFrame:
-        """As for any files, with `extracted_at`. Landed records have no `path` and no `pos`."""
+        """As for any files, with `extracted_at`. Landed records have no `path`."""
         in_files = dated(super().entries(record_type))
         if not self._landed.folders:
             return in_files
