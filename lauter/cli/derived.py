@@ -5,10 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lauter.cli.common import ALIASES, LISTINGS, Commands, aliases, listings, option, show
 from lauter.lake import Lake
 from lauter.plans import curate, deliveries, history, sketches, suggestions
+from lauter.plans.ingest import fetch_archive
+from lauter.plans.listings import bronze_listings
+from lauter.schemas import TABLES
 from lauter.sources.inputs import read_table
 from lauter.sources.parquet import write_parquet
 
@@ -78,12 +82,18 @@ def _score_pairs(lake: Lake, options: Namespace) -> None:
 
 
 def _export(lake: Lake, options: Namespace) -> None:
-    """Write the listings to DIR/listings.parquet, where the ready-made queries can read them."""
-    write_parquet(_extracts(lake, options), f"{options.to}/listings.parquet")
+    """Write the listings and any fetch logs to a folder, as input for the ready-made queries."""
+    logs = {name: table.latest() for name, table in fetch_archive(lake).items() if table.head}
+    for name, rows in {"listings": bronze_listings(lake), **logs}.items():
+        typed = _on_dates(rows, options).to(StructType.fromDDL(TABLES[name]))
+        write_parquet(typed, f"{options.to}/{name}.parquet")
 
 
 def _extracts(lake: Lake, options: Namespace) -> DataFrame:
-    rows = listings(lake, options)
+    return _on_dates(listings(lake, options), options)
+
+
+def _on_dates(rows: DataFrame, options: Namespace) -> DataFrame:
     return rows.where(F.col("extracted_at").isin(options.date)) if options.date else rows
 
 
@@ -118,5 +128,5 @@ COMMANDS: Commands = {
     "suggest-types": (_suggest_types, [LISTINGS, RETRAIN]),
     "suggest-countries": (_suggest_countries, [LISTINGS, ALIASES, RETRAIN]),
     "score-pairs": (_score_pairs, [LISTINGS, PAIRS, LEARN_BEFORE, RETRAIN]),
-    "export": (_export, [LISTINGS, DATES, TO]),
+    "export": (_export, [DATES, TO]),
 }

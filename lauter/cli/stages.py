@@ -6,10 +6,13 @@ from datetime import UTC, date, datetime
 from lauter.cli.common import Commands, JobFailed, option, show
 from lauter.frames import small_frame
 from lauter.lake import Lake, Policy
+from lauter.operators.profiling import field_drift
 from lauter.plans import daily, promote, status
 from lauter.plans.bronze import LoadReport, SchemaRule, load_bronze
 from lauter.plans.ingest import FetchLog, fetch, ingest
+from lauter.session import preferring
 from lauter.sources.inputs import read_input, stream_input
+from lauter.sources.json_files import LOAD_SETTINGS
 from lauter.sources.scratch import materialize
 from lauter.streaming import layers, monitoring
 
@@ -99,6 +102,14 @@ def _reconcile(lake: Lake, options: Namespace) -> None:
         raise JobFailed(f"Gold disagrees with bronze in {n_groups} groups")
 
 
+def _drift(lake: Lake, options: Namespace) -> None:
+    """Show the fields that appeared, vanished or changed type since the extract before a date."""
+    before = [day for day in lake.raw.days() if day < options.date][-1:]
+    with preferring(lake.spark, LOAD_SETTINGS):
+        fields = lake.raw.extracts([*before, options.date]).inspect(["extracted_at"]).fields
+    show(field_drift(fields).where("change <> 'same'").orderBy("field_name"))
+
+
 def _fetch_log(lake: Lake, options: Namespace, day: date) -> FetchLog:
     if bool(options.source) == bool(options.recorded):
         raise JobFailed("Give either --source or --recorded")
@@ -153,4 +164,5 @@ COMMANDS: Commands = {
     "stream": (_stream, [STREAM, INPUTS, EVERY]),
     "status": (_status, [POLICY]),
     "reconcile": (_reconcile, []),
+    "drift": (_drift, [DATE]),
 }

@@ -127,8 +127,15 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def schema_drift(documents: DataFrame) -> DataFrame:
-    """For every field and every date with records: its presence, its JSON types and the change."""
-    fields = inspect(entries(documents, TYPED_FIELDS), by=["extracted_at"]).fields
+    """The `field_drift` of some dated documents."""
+    return field_drift(inspect(entries(documents, TYPED_FIELDS), by=["extracted_at"]).fields)
+
+
+def field_drift(fields: DataFrame) -> DataFrame:
+    """For every field and every date with records: its presence, its JSON types and the change.
+
+    `fields` is what an inspection by `extracted_at` has found.
+    """
     json_types = names_that_apply(
         {name: F.arrays_overlap("kinds", F.lit(kinds)) for name, kinds in JSON_TYPES.items()}
     )

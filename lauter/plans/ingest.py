@@ -40,6 +40,14 @@ class FetchLog:
     responses: DataFrame
 
 
+def fetch_archive(lake: Lake) -> dict[str, VersionedTable]:
+    """Where `fetch` stores its runs and its responses, by the input table that each stands for."""
+    return {
+        "extract_runs": lake.table("archive", "runs", ["extracted_at"]),
+        "page_responses": lake.table("archive", "responses", ["extracted_at"]),
+    }
+
+
 def fetch(lake: Lake, sources: DataFrame, day: date, client: HttpClient | None = None) -> FetchLog:
     """Fetch the listings in `sources`, given by source_id and url, as the extract of `day`.
 
@@ -48,8 +56,7 @@ def fetch(lake: Lake, sources: DataFrame, day: date, client: HttpClient | None =
     pages of sources whose metadata hasn't changed. Pages of other days are never reused.
     """
     client = client or HttpClient()
-    run_log = lake.table("archive", "runs", ["extracted_at"])
-    response_log = lake.table("archive", "responses", ["extracted_at"])
+    run_log, response_log = fetch_archive(lake).values()
     attempts = sources.select(
         F.xxhash64(F.lit(uuid.uuid4().hex), "source_id").alias("run_id"),
         F.col("source_id").cast("bigint"),

@@ -2,6 +2,7 @@ import pytest
 
 from lauter.cli import main
 from lauter.plans import ingest
+from lauter.queries.audits import extract_completeness
 from lauter.queries.reports import GROUPED_COUNT_SQL
 from lauter.queries.streams import DAILY_COUNTS_SQL
 from lauter.sources.web import HttpClient
@@ -53,9 +54,11 @@ def test_work_that_was_not_done_shows_in_the_exit_status(lake, lauter, awkward_d
     assert lake.gold().labels() == {str(MON)}
 
 
-def test_a_date_waits_for_a_failed_source_and_a_rerun_completes_it(lake, lauter, monkeypatch):
-    def run_while(status_of_b):
-        # The two sources and their answers are made up.
+@pytest.fixture
+def run_while(lauter, monkeypatch):
+    """Run all stages on two made-up sources, the second of which answers with a given status."""
+
+    def run(status_of_b):
         def get(url, timeout):
             if url.endswith("/meta"):
                 return 200, '{"total": 1, "per_page": 1}'
@@ -65,6 +68,10 @@ def test_a_date_waits_for_a_failed_source_and_a_rerun_completes_it(lake, lauter,
         sources = ["--source", "1=https://a.example", "--source", "2=https://b.example"]
         return lauter("run", "--date", MON, *sources)
 
+    return run
+
+
+def test_a_date_waits_for_a_failed_source_and_a_rerun_completes_it(lake, run_while):
     assert run_while(500) == 1
     assert lake.bronze.head is None
     assert run_while(200) == 0
@@ -143,6 +150,20 @@ def test_ready_made_queries_run_on_an_exported_lake(lauter, two_extracts, tmp_pa
     assert "micro| closed|" in capsys.readouterr().out
 
 
+def test_the_fetch_logs_are_exported_for_the_audits(spark, lauter, run_while, tmp_path):
+    assert run_while(200) == lauter("export", "--date", MON, "--to", tmp_path) == 0
+    assert rows(extract_completeness(spark, tmp_path), "n_records", "shortfall") == [(1, 0)] * 2
+
+
+def test_drift_names_the_fields_that_have_changed(lake, lauter, capsys):
+    put_file(lake, MON, "a.json", [{"steady": "a", "taps": 1, "note": None}])
+    put_file(lake, TUE, "a.json", [{"steady": "a", "taps": "1", "tags": []}])
+    assert lauter("drift", "--date", TUE) == 0
+    cells = [line.replace(" ", "").split("|") for line in capsys.readouterr().out.splitlines()]
+    changes = {row[2]: row[-2] for row in cells if str(TUE) in row}
+    assert changes == {"note": "removed", "tags": "added", "taps": "retyped"}
+
+
 def test_table_upkeep(spark, lake, lauter, capsys):
     for _ in range(2):
         lake.bronze.write(spark.range(3), "append")
