@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.skew import spread_join
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import materialize, scratch_tables
 
 # The code that tasks run travels with them, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,17 +31,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two non-null columns of one type. Roots and nodes without an edge get no row.
     """
-    edges = materialize(edges.toDF("node", "root"), "edges")
-    spread_by = ["node", "root"]
-    while n_tasks := math.ceil(edges.count() / EDGES_PER_TASK):
-        merged = edges.repartition(n_tasks, *spread_by).mapInArrow(_merge_into_stars, edges.schema)
-        stars = materialize(merged, "stars")
-        if n_tasks == 1 or _stars_are_disjoint(stars):
-            return stars
-        edges = materialize(_large_star(stars), "edges")
-        # By now a node has at most one edge down for each task, so none is hot.
-        spread_by = ["node"]
-    return edges
+    with scratch_tables(edges.sparkSession) as store:
+        edges = store(edges.toDF("node", "root"), "edges")
+        spread_by = ["node", "root"]
+        while (n_tasks := math.ceil(edges.count() / EDGES_PER_TASK)) > 1:
+            dealt = edges.repartition(n_tasks, *spread_by)
+            stars = store(dealt.mapInArrow(_merge_into_stars, edges.schema), "stars")
+            if _stars_are_disjoint(stars):
+                return materialize(stars, "components")
+            edges = store(_large_star(stars), "edges")
+            # By now a node has at most one edge down for each task, so none is hot.
+            spread_by = ["node"]
+        stars = edges.coalesce(1).mapInArrow(_merge_into_stars, edges.schema)
+        return materialize(stars, "components")
 
 
 def _merge_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,14 +4,21 @@ import atexit
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lauter.session import preferring
 from lauter.sources.parquet import write_parquet
 from lauter.sources.storage import Folder, OwnFolder, literal_path
 
+# Takes a frame and a word for what it holds, writes it as a table, and returns that table.
+Store = Callable[[DataFrame, str], DataFrame]
+
+# Once a table is written, nothing needs the shuffles that led to it.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which the session names in `spark.checkpoint.dir`.
@@ -35,21 +42,33 @@ def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()
     """
     spark = frame.sparkSession
     path = f"{_workspace(spark, shared_folder(spark)).path}/{purpose}-{uuid.uuid4().hex}"
-    write_parquet(frame, path, partition_by=partition_by, cluster=False)
-    return spark.read.schema(frame.schema).parquet(literal_path(path))
+    return _written(frame, path, partition_by)
 
 
 @contextmanager
 def materialized(spark: SparkSession, frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """As `materialize`, for the length of a block. A stream that never ends needs this form."""
-    folder = OwnFolder(_workspace(spark, shared_folder(spark)), f"{purpose}-")
+    with scratch_tables(spark) as store:
+        yield store(frame, purpose)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `materialize`, all of whose tables are removed when the block ends."""
+    folder = OwnFolder(_workspace(spark, shared_folder(spark)), "steps-")
     try:
-        write_parquet(frame, folder.path)
-        yield spark.read.schema(frame.schema).parquet(literal_path(folder.path))
+        yield lambda frame, purpose: _written(frame, f"{folder.path}/{purpose}-{uuid.uuid4().hex}")
     finally:
         folder.remove()
 
 
+def _written(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    spark = frame.sparkSession
+    with preferring(spark, FREE_SHUFFLES):
+        write_parquet(frame, path, partition_by=partition_by, cluster=False)
+    return spark.read.schema(frame.schema).parquet(literal_path(path))
+
+
 @functools.cache
 def _workspace(spark: SparkSession, shared: str) -> OwnFolder:
     folder = OwnFolder(Folder(spark, shared), "lauter-scratch-")
