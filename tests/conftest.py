@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, for which optimizing their code doesn't pay.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -36,6 +38,8 @@ def lake(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

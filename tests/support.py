@@ -137,4 +137,5 @@ def assert_matches_sql(result, data_dir, sql):
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert _bag(actual) == _bag(expected)
+    surplus, missing = _bag(actual) - _bag(expected), _bag(expected) - _bag(actual)
+    assert not surplus and not missing, f"Surplus {list(surplus)[:5]}, missing {list(missing)[:5]}"

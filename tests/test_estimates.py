@@ -1,6 +1,5 @@
 """Sketches stay within their error bounds, and models do well on rows that they haven't seen."""
 
-import os
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -16,8 +15,8 @@ from tests.support import MON, TUE, WED, frame, listing, rows, values
 
 
 @pytest.fixture(scope="module")
-def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def large_dir(sample_dir):
+    return str(Path(sample_dir).with_name("sf0.1"))
 
 
 def test_distinct_ids_are_estimated_closely(spark, data_dir):
