@@ -1,124 +1,147 @@
-"""Jobs that follow the order of arrival. A delivery is all rows received on one calendar day.
+"""Jobs that follow the order of arrival. A delivery is rows received on one calendar day.
 
-A delivery may hold late rows of older extracts. Each makes one version, labelled with the time at
-which its last row was received. Applying it again changes nothing, and if it has grown since, only
-the rows that came after that time are applied. However many deliveries are waiting, one write
-merges them with the stored table, and they are then committed one by one.
+A delivery may hold late rows of older extracts. Each makes one version, labelled with its day, its
+number of rows and a checksum, so applying it again changes nothing. A day's rows may also come in
+several parts or as a growing whole, in any order: the result is that of applying them at once.
+However many deliveries are waiting, one write takes them all, and they are committed one by one.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.frames import small_frame
 from lauter.lake import Lake
-from lauter.operators.counts import GOLD_KEYS, daily_counts
+from lauter.operators.counts import GOLD_KEYS, as_stored
 from lauter.operators.latest import latest_rows, with_id
+from lauter.plans.compaction import compact
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
-
-def _received_on() -> Column:
-    return F.col("received_at").cast("date").alias("received_on")
-
-
-def _unapplied(table: VersionedTable, listings: DataFrame) -> DataFrame:
-    """The rows that were received after the last one that the table has of their day."""
-    applied = {date.fromisoformat(label[:10]): label for label in sorted(table.labels())}
-    if not applied:
-        return listings
-    times = F.lit(list(applied.values())).cast("array<timestamp_ntz>")
-    last_applied = F.map_from_arrays(F.lit(list(applied)), times)[_received_on()]
-    return listings.where(F.coalesce(F.col("received_at") > last_applied, F.lit(True)))
-
-
-def _deliveries(listings: DataFrame) -> tuple[dict[str, date], dict[date, list[date]]]:
-    """The day of each delivery by its label, ascending, and the extracts that each day touches."""
-    found = listings.groupBy(_received_on()).agg(
-        F.max("received_at").cast("string"), F.collect_set("extracted_at")
-    )
-    days = sorted(found.collect())
-    return {label: day for day, label, _ in days}, {day: extracts for day, _, extracts in days}
+# The table of current rows is folded once it stores this many times the rows of its largest load.
+FOLD_AT = 8
+MAX_LOADS_UNCOMPACTED = 100
 
 
 def restate_gold(lake: Lake, listings: DataFrame) -> VersionedTable:
     """Add each delivery to the counts per extract in `gold/restated`.
 
-    A delivery replaces only the extracts that it touches.
+    A delivery replaces only the extracts that it touches. Its new rows are first noted in
+    `audit/delivered`, and gold follows that table, so no row counts twice even after a stop.
     """
-    gold = lake.table("gold", "restated", ["extracted_at"])
-    pending = _unapplied(gold, listings)
-    days, touched = _deliveries(pending)
-    restatements = [(day, extract) for day, extracts in touched.items() for extract in extracts]
-
-    counts = daily_counts(pending, _received_on())
+    gold, ledger = lake.table("gold", "restated", ["extracted_at"]), _note_new_rows(lake, listings)
+    done = gold.labels()
+    pending = {load.label: load.version for load in ledger.loads() if load.label not in done}
+    if not pending:
+        return gold
+    new = ledger.read_loads(pending.values())
+    touched = dict(new.groupBy(LOAD_VERSION).agg(F.collect_set("extracted_at")).collect())
+    restatements = [(load, extract) for load, extracts in touched.items() for extract in extracts]
+
+    n_ids = F.sum(F.col("n_copies") * F.col("has_id").cast("int")).alias("count_id")
+    counts = new.groupBy(LOAD_VERSION, "extracted_at", *GOLD_KEYS).agg(n_ids)
     if gold.head:
         stored = gold.read_partitions({str(extract) for _, extract in restatements})
-        counts = counts.unionByName(stored, allowMissingColumns=True)
-    calendar = small_frame(lake.spark, restatements, "restated_on date, extracted_at date")
+        counts = counts.unionByName(stored.withColumn(LOAD_VERSION, F.lit(-1)))
+    calendar = small_frame(lake.spark, restatements, "delivery bigint, extracted_at date")
     totals = (
         counts.join(F.broadcast(calendar), "extracted_at")
-        .where(F.col("received_on").isNull() | (F.col("received_on") <= F.col("restated_on")))
-        .groupBy(F.col("restated_on").alias(LOAD_VERSION), "extracted_at", *GOLD_KEYS)
+        .where(F.col(LOAD_VERSION) <= F.col("delivery"))
+        .groupBy(F.col("delivery").alias(LOAD_VERSION), "extracted_at", *GOLD_KEYS)
         .agg(F.sum("count_id").alias("count_id"))
     )
-    for load in gold.stage_each(totals, LOAD_VERSION, days):
-        outdated = gold.contents(map(str, touched[days[load.label]]))
+    for load in gold.stage_each(totals, LOAD_VERSION, pending):
+        outdated = gold.contents(map(str, touched.get(pending[load.label], [])))
         gold.commit_in_place_of(outdated, load, "merge")
     return gold
 
 
 def upsert_current(lake: Lake, listings: DataFrame) -> VersionedTable:
-    """Merge each delivery into `silver/current`, which has the newest row of every id.
+    """Merge each delivery into `silver/current`, which `current_rows` reads.
 
-    A late row never replaces a newer one. Rows with a null id go to `quarantine/null_id`. A
-    delivery is a full extract and touches nearly every id, so each version holds the table anew.
+    A delivery appends one row for each of its own ids, so its cost doesn't grow with the table.
+    Outdated rows are dropped now and then. Rows with a null id go to `quarantine/null_id`.
     """
-    current, set_aside = lake.table("silver", "current"), lake.table("quarantine", "null_id")
-    pending = _unapplied(current, listings)
-    days, _ = _deliveries(pending)
-    if not days:
+    current = current_table(lake)
+    if not (days := _new_deliveries(current, listings)):
         return current
-    nameless = _unapplied(set_aside, pending).where(F.col("id").isNull())
-    set_aside.append_each(nameless, _received_on(), days)
+    received = listings.withColumn("received_on", _received_on())
+    _set_aside(lake, received.where(F.col("id").isNull()), days)
 
-    rows = (
-        with_id(pending)
-        .withColumnRenamed("extracted_at", "last_seen")
-        .select("*", F.col("last_seen").alias("first_seen"), _received_on())
-    )
-    if current.head:
-        stored = current.latest().withColumn("received_on", F.lit(min(days.values())))
-        rows = rows.unionByName(stored)
-    merged = _newest_by_each_day(rows, list(days.values()))
-    routed = merged.withColumnRenamed("received_on", LOAD_VERSION)
+    rows = with_id(received).withColumnRenamed("extracted_at", "last_seen")
+    newest = _newest(rows.withColumn("first_seen", F.col("last_seen")), "received_on")
+    routed = newest.withColumnRenamed("received_on", LOAD_VERSION)
     for load in current.stage_each(routed, LOAD_VERSION, days):
-        current.commit(load, overwrite=True, operation="merge")
+        current.commit(load, operation="merge")
+    _tidy(current)
     return current
 
 
-def _newest_by_each_day(rows: DataFrame, days: list[date]) -> DataFrame:
-    """For each of `days` as `received_on`, the newest row of every id that has arrived by then."""
-    fields, age = rows.drop("id", "received_on", "first_seen").columns, ["last_seen", "record_no"]
-    first_seen = F.min("first_seen")
-    daily = latest_rows(rows, ["id", "received_on"], age, fields, first_seen.alias("first_seen"))
-    if len(days) == 1:
-        return daily
-
-    # By now an id has one row per day at most, however often it was delivered.
-    so_far = Window.partitionBy("id").orderBy("received_on")
-    standings = daily.select(
-        "id",
-        "received_on",
-        F.coalesce(F.lead("received_on").over(so_far) - 1, F.lit(days[-1])).alias("until"),
-        F.max_by(F.struct(*fields), F.struct(*age)).over(so_far).alias("winner"),
-        first_seen.over(so_far).alias("first_seen"),
-    )
-    held_on = F.filter(F.lit(days), lambda day: day.between(F.col("received_on"), F.col("until")))
-    return standings.select("id", "winner.*", "first_seen", F.explode(held_on).alias("received_on"))
+def current_table(lake: Lake) -> VersionedTable:
+    """Where `upsert_current` stores its rows, among them outdated ones."""
+    return lake.table("silver", "current")
+
+
+def current_rows(table: VersionedTable, version: int | None = None) -> DataFrame:
+    """The newest row of every id, now or as of `version`. A late row never replaces a newer one.
+
+    `is_listed` marks the ids that the newest extract still lists.
+    """
+    stored = table.latest() if version is None else table.read(version)
+    newest_extract = stored.agg(F.max("last_seen")).scalar()
+    return _newest(stored).withColumn("is_listed", F.col("last_seen") == newest_extract)
+
+
+def delivery_day(label: Column | str) -> Column:
+    """The day of the delivery that a version's label names."""
+    return F.to_date(F.substring_index(label, " ", 1))
+
+
+def _received_on() -> Column:
+    return F.col("received_at").cast("date").alias("received_on")
 
 
-def with_is_listed(current: DataFrame) -> DataFrame:
-    """Mark the rows of `silver/current` that the newest extract still lists."""
-    newest = current.agg(F.max("last_seen")).scalar()
-    return current.withColumn("is_listed", F.col("last_seen") == newest)
+def _new_deliveries(table: VersionedTable, listings: DataFrame) -> dict[str, date]:
+    """The day of each delivery that the table lacks, by its label, ascending."""
+    checksum = F.sum(F.xxhash64("record_no").cast("decimal(28,0)"))
+    found = listings.groupBy(_received_on()).agg(F.count("*"), checksum).collect()
+    labels, done = {f"{day} {n} {total}": day for day, n, total in sorted(found)}, table.labels()
+    return {label: day for label, day in labels.items() if label not in done}
+
+
+def _note_new_rows(lake: Lake, listings: DataFrame) -> VersionedTable:
+    """Note by how many copies each row of a new delivery exceeds those that came before."""
+    ledger = lake.table("audit", "delivered", ["received_on"])
+    days = _new_deliveries(ledger, listings)
+    has_id = F.col("id").isNotNull().alias("has_id")
+    keys = [_received_on(), "record_no", "extracted_at", *GOLD_KEYS, has_id]
+    new = as_stored(listings).groupBy(*keys).agg(F.count("*").alias("n_copies"))
+    if ledger.contents(names := list(map(str, days.values()))):
+        known = ledger.read_partitions(names).groupBy("record_no").agg(F.sum("n_copies").alias("n"))
+        excess = F.col("n_copies") - F.zeroifnull("n")
+        new = new.join(known, "record_no", "left").withColumn("n_copies", excess).drop("n")
+    ledger.append_each(new.where(F.col("n_copies") > 0), "received_on", days)
+    return ledger
+
+
+def _set_aside(lake: Lake, nameless: DataFrame, days: dict[str, date]) -> None:
+    table = lake.table("quarantine", "null_id", ["received_on"])
+    if table.contents(names := list(map(str, days.values()))):
+        nameless = nameless.join(table.read_partitions(names), "record_no", "left_anti")
+    table.append_each(nameless, "received_on", days)
+
+
+def _newest(rows: DataFrame, *further_keys: str) -> DataFrame:
+    keys, first_seen = ["id", *further_keys], F.min("first_seen").alias("first_seen")
+    fields = rows.drop(*keys, "first_seen").columns
+    return latest_rows(rows, keys, ["last_seen", "record_no"], fields, first_seen)
+
+
+def _tidy(current: VersionedTable) -> None:
+    sizes = current.latest(stamped=True).groupBy(LOAD_VERSION).count()
+    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if largest and n_rows >= FOLD_AT * largest:
+        folded = current.stage(_newest(current.latest()))
+        current.commit(folded, overwrite=True, operation="compact")
+    elif len(current.contents()) > MAX_LOADS_UNCOMPACTED:
+        compact(current)

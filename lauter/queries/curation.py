@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lauter.frames import empty_frame
 from lauter.operators.changes import COMPARED_FIELDS
@@ -67,8 +68,8 @@ def restate_gold_for_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             "country string, count_id bigint",
         )
     counts = versions.totals_as_of(gold, ["extracted_at", *GOLD_KEYS], count_id=F.sum("count_id"))
-    days = versions.history(gold).select("version", F.to_date("label")).toDF("as_of", "received_on")
-    return days.join(counts, "as_of")
+    days = versions.history(gold).select("version", deliveries.delivery_day("label"))
+    return days.toDF("as_of", "received_on").join(counts, "as_of")
 
 
 RESTATED_COUNTS_SQL = """
@@ -83,12 +84,13 @@ RESTATED_COUNTS_SQL = """
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's delivery into a table with one row per brewery, and read it back."""
     table = deliveries.upsert_current(new_lake(spark), read_input(spark, data_dir, "listings"))
-    current = read_back(
-        table,
+    columns = StructType.fromDDL(
         "id string, record_no bigint, name string, brewery_type string, city string, "
-        "country string, first_seen date, last_seen date",
+        "country string, first_seen date, last_seen date, is_listed boolean"
     )
-    return deliveries.with_is_listed(current)
+    if table.head is None:
+        return empty_frame(spark, columns)
+    return deliveries.current_rows(table).select(*columns.names)
 
 
 CURRENT_BREWERIES_SQL = f"""

@@ -1,13 +1,13 @@
 """Stored tables come out the same whether their input is applied at once, bit by bit or twice."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from lauter.operators.counts import disagreements
 from lauter.plans.curate import load_curated, validate
-from lauter.plans.deliveries import restate_gold, upsert_current, with_is_listed
+from lauter.plans.deliveries import FOLD_AT, current_rows, restate_gold, upsert_current
 from lauter.plans.history import extend_history, write_change_feed
 from tests.support import (
     MON,
@@ -76,7 +76,7 @@ def test_a_late_row_never_replaces_a_newer_one(lake, listings):
     for _ in range(2):
         current = upsert_current(lake, listings(*late))
     assert current.head.version == 1
-    assert rows(with_is_listed(current.latest()), "id", "note", "first_seen", "is_listed") == [
+    assert rows(current_rows(current), "id", "note", "first_seen", "is_listed") == [
         ("a", "new", MON, True),
         ("b", "old", MON, False),
     ]
@@ -93,10 +93,34 @@ def test_a_delivery_that_grows_after_it_was_applied_loses_no_rows(lake, listings
         current = upsert_current(lake, listings(*delivered))
     assert gold.head.version == current.head.version == 1
     assert [values(gold.read(version), "count_id") for version in (0, 1)] == [[1], [2]]
-    assert values(current.latest(), "id") == ["a", "b"]
+    assert values(current_rows(current), "id") == ["a", "b"]
     assert values(lake.table("quarantine", "null_id").latest(), "record_no") == [2, 4]
 
 
+@pytest.mark.parametrize("parts", [[[3], [1, 2], [0]], [[2], [1, 2], [3, 2, 1, 0], [0]]])
+def test_any_split_of_a_delivery_equals_applying_it_at_once(lake, listings, parts):
+    copies = [[listing(1, id="a")] * 2, [listing(2)], [listing(3, id="b")]]
+    copies.append([listing(4, id="c", received_at=EVENING)])
+    for part in parts:
+        delivered = listings(*[row for at in part for row in copies[at]])
+        gold, current = restate_gold(lake, delivered), upsert_current(lake, delivered)
+    assert values(gold.latest(), "count_id") == [4]
+    assert values(current_rows(current), "id") == ["a", "b", "c"]
+    assert values(lake.table("quarantine", "null_id").latest(), "record_no") == [2]
+
+
+def test_a_small_delivery_writes_only_its_rows_and_outdated_ones_are_folded(lake, listings):
+    def extract(day_no, n_ids):
+        return [listing(100 * day_no + n, MON + timedelta(day_no), id=str(n)) for n in range(n_ids)]
+
+    current = upsert_current(lake, listings(*extract(0, 50), *extract(1, 4)))
+    assert current.read_loads([1]).count() == 4
+    upsert_current(lake, listings(*[row for n in range(FOLD_AT) for row in extract(2 + n, 50)]))
+    assert current.latest().count() == 50
+    seen = set(rows(current_rows(current), "first_seen", "last_seen"))
+    assert seen == {(MON, MON + timedelta(FOLD_AT + 1))}
+
+
 def test_a_backlog_of_restatements_resumes_after_a_stop(lake, listings):
     backlog = listings(listing(1, id="a"), listing(2, id="b", received_at=LATE))
     with stopping_before_commit(1), pytest.raises(Stop):
