@@ -4,6 +4,8 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
+from pyspark.errors import StreamingQueryException
+
 from lauter.cli import derived, stages, upkeep
 from lauter.cli.common import JobFailed
 from lauter.lake import BREWERIES, Dataset, Lake
@@ -15,7 +17,15 @@ from lauter.sources.parquet import write_parquet
 from lauter.sources.schema_check import SchemaMismatch
 
 # Failures whose message says all that there is to say.
-EXPECTED = (JobFailed, RunsFailed, CommitConflict, FileNotFoundError, SchemaMismatch, VersionError)
+EXPECTED = (
+    JobFailed,
+    RunsFailed,
+    CommitConflict,
+    FileNotFoundError,
+    SchemaMismatch,
+    StreamingQueryException,
+    VersionError,
+)
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 only if it did all of its work."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("lauter").setLevel(logging.INFO)
     try:
         options.command(options)
     except EXPECTED as failure:

@@ -1,5 +1,6 @@
 """What the commands share: how they declare options, find their input and show results."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from lauter.lake import Lake
 from lauter.plans.listings import bronze_listings
 from lauter.sources.inputs import read_table
+from lauter.sources.parquet import write_parquet
+from lauter.sources.scratch import materialized
 
 SHOWN_LINES = 10_000
 
@@ -15,6 +18,8 @@ Option = Callable[[ArgumentParser], object]
 # Each command by name: its job, whose docstring is its help, and its options.
 Commands = dict[str, tuple[Callable[[Lake, Namespace], None], list[Option]]]
 
+log = logging.getLogger(__name__)
+
 
 class JobFailed(Exception):
     """A job couldn't do what it was asked, for a reason that needs no stack trace."""
@@ -27,6 +32,7 @@ def option(flag: str, **settings) -> Option:
 
 LISTINGS = option("--listings", metavar="PATH", help="a table of listings to use instead of bronze")
 ALIASES = option("--aliases", metavar="PATH", required=True, help="the table of country spellings")
+OUTPUT = option("--output", metavar="DIR", help="write all rows to this new folder as Parquet")
 
 
 def listings(lake: Lake, options: Namespace) -> DataFrame:
@@ -41,6 +47,12 @@ def aliases(lake: Lake, options: Namespace) -> DataFrame:
     return read_table(lake.spark, options.aliases, "country_aliases")
 
 
-def show(frame: DataFrame) -> None:
-    """Print a report without cutting its cells short."""
-    frame.show(SHOWN_LINES, truncate=False)
+def show(frame: DataFrame, output: str | None = None) -> None:
+    """Write a whole report to `output`, or else print it, and say so if lines are left out."""
+    if output:
+        write_parquet(frame, output)
+        return
+    with materialized(frame.sparkSession, frame.limit(SHOWN_LINES + 1), "report") as lines:
+        lines.show(SHOWN_LINES, truncate=False)
+        if lines.count() > SHOWN_LINES:
+            log.warning("Only the first %d lines are shown; --output writes all", SHOWN_LINES)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lauter.cli.common import ALIASES, LISTINGS, Commands, aliases, listings, option, show
+from lauter.cli.common import ALIASES, LISTINGS, OUTPUT, Commands, aliases, listings, option, show
 from lauter.lake import Lake
 from lauter.plans import curate, deliveries, history, sketches, suggestions
 from lauter.plans.ingest import fetch_archive
@@ -32,6 +32,11 @@ def _upsert(lake: Lake, options: Namespace) -> None:
     deliveries.upsert_current(lake, listings(lake, options))
 
 
+def _current(lake: Lake, options: Namespace) -> None:
+    """Show the newest row of each brewery in silver/current."""
+    show(deliveries.current_rows(deliveries.current_table(lake)), options.output)
+
+
 def _periods(lake: Lake, options: Namespace) -> None:
     """Extend silver/history, which has a row for each period in which a brewery didn't change."""
     history.extend_history(lake, listings(lake, options))
@@ -55,7 +60,8 @@ def _sketch(lake: Lake, options: Namespace) -> None:
 def _distinct(lake: Lake, options: Namespace) -> None:
     """Estimate each country's distinct breweries over a range of dates, from the sketches."""
     stored = sketches.sketch_table(lake).latest()
-    show(sketches.distinct_ids_between(stored, options.since, options.until).orderBy("country"))
+    estimates = sketches.distinct_ids_between(stored, options.since, options.until)
+    show(estimates.orderBy("country"), options.output)
 
 
 def _suggest_types(lake: Lake, options: Namespace) -> None:
@@ -120,11 +126,12 @@ COMMANDS: Commands = {
     "validate": (_validate, [LISTINGS, DATES]),
     "curate": (_curate, [LISTINGS, DATES, ALIASES]),
     "upsert": (_upsert, [LISTINGS]),
+    "current": (_current, [OUTPUT]),
     "periods": (_periods, [LISTINGS]),
     "changes": (_changes, [LISTINGS, DATES]),
     "restate": (_restate, [DELIVERED]),
     "sketch": (_sketch, [LISTINGS, DATES]),
-    "distinct": (_distinct, [SINCE, UNTIL]),
+    "distinct": (_distinct, [SINCE, UNTIL, OUTPUT]),
     "suggest-types": (_suggest_types, [LISTINGS, RETRAIN]),
     "suggest-countries": (_suggest_countries, [LISTINGS, ALIASES, RETRAIN]),
     "score-pairs": (_score_pairs, [LISTINGS, PAIRS, LEARN_BEFORE, RETRAIN]),

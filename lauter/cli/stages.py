@@ -1,18 +1,17 @@
 """The commands that take extracts from the web service to gold, and those that check on them."""
 
+import logging
 from argparse import Namespace
 from datetime import UTC, date, datetime
 
-from lauter.cli.common import Commands, JobFailed, option, show
+from lauter.cli.common import OUTPUT, Commands, JobFailed, option, show
 from lauter.frames import small_frame
 from lauter.lake import Lake, Policy
 from lauter.operators.profiling import field_drift
-from lauter.plans import daily, promote, status
+from lauter.plans import daily, promote, stage_log, status
 from lauter.plans.bronze import LoadReport, SchemaRule, load_bronze
 from lauter.plans.ingest import FetchLog, fetch, ingest
-from lauter.session import preferring
 from lauter.sources.inputs import read_input, stream_input
-from lauter.sources.json_files import LOAD_SETTINGS
 from lauter.sources.scratch import materialize
 from lauter.streaming import layers, monitoring
 
@@ -25,6 +24,8 @@ STREAMS = {
     "fetch-health": (monitoring.watch_health, ["page_responses"]),
 }
 
+log = logging.getLogger(__name__)
+
 
 def _run(lake: Lake, options: Namespace) -> None:
     """Take one date from the web service to gold, and show the first groups."""
@@ -54,11 +55,12 @@ def _ingest(lake: Lake, options: Namespace) -> None:
 def _bronze(lake: Lake, options: Namespace) -> None:
     """Append one date's raw extract to bronze."""
     _require_accepted(load_bronze(lake, [options.date], options.schema))
+    _require_landed(lake, options.date)
 
 
 def _silver(lake: Lake, options: Namespace) -> None:
     """Promote new bronze loads to silver."""
-    promote.load_silver(lake, options.policy, evolve=options.schema is SchemaRule.EVOLVING)
+    promote.load_silver(lake, options.policy, evolve=True)
 
 
 def _gold(lake: Lake, options: Namespace) -> None:
@@ -68,15 +70,20 @@ def _gold(lake: Lake, options: Namespace) -> None:
 
 
 def _backfill(lake: Lake, options: Namespace) -> None:
-    """Take every landed date that some table lacks to gold."""
+    """Take every landed date that some table lacks, or whose files have changed, to gold."""
     _require_accepted(daily.backfill(lake, options.schema))
 
 
 def _reload(lake: Lake, options: Namespace) -> None:
-    """Take one date to gold anew, after late files or a second fetch."""
+    """Take one date to gold anew, whether or not its files have changed."""
     _require_accepted(daily.reload(lake, [options.date], options.schema))
 
 
+def _rebuild(lake: Lake, options: Namespace) -> None:
+    """Make silver and gold anew from all loads of bronze."""
+    daily.rebuild(lake)
+
+
 def _watch(lake: Lake, options: Namespace) -> None:
     """Load raw files into bronze one by one as they land, instead of date by date."""
     layers.raw_to_bronze(lake, every=options.every).awaitTermination()
@@ -91,23 +98,35 @@ def _stream(lake: Lake, options: Namespace) -> None:
 
 def _status(lake: Lake, options: Namespace) -> None:
     """Count the rows and ids of every load in bronze, silver and gold."""
-    show(status.layer_status(lake, options.policy).orderBy("load_version", "layer"))
+    show(status.layer_status(lake, options.policy).orderBy("load_version", "layer"), options.output)
+
+
+def _log(lake: Lake, options: Namespace) -> None:
+    """Show what every stage has read, written or skipped, the newest first."""
+    entries = stage_log.read_entries(lake)
+    show(entries.orderBy(entries.logged_at.desc(), "extracted_at"), options.output)
 
 
 def _reconcile(lake: Lake, options: Namespace) -> None:
-    """Recount bronze, and fail if there are groups in which gold disagrees."""
+    """Compare bronze with the raw files and gold with bronze, and fail if either disagrees."""
+    if days := lake.raw.days():
+        compared = status.bronze_errors(lake, lake.dataset.columns, days)
+        if n_broken := compared.broken.count():
+            log.warning("Broken raw files, which hold no records: %d", n_broken)
+        if n_values := compared.differences.count():
+            show(compared.differences.orderBy("extracted_at"), options.output)
+            raise JobFailed(f"Bronze disagrees with the raw files on {n_values} sets of values")
     groups = materialize(status.gold_errors(lake), "gold-errors")
     if n_groups := groups.count():
-        show(groups.orderBy("difference"))
+        show(groups.orderBy("difference"), options.output)
         raise JobFailed(f"Gold disagrees with bronze in {n_groups} groups")
 
 
 def _drift(lake: Lake, options: Namespace) -> None:
     """Show the fields that appeared, vanished or changed type since the extract before a date."""
     before = [day for day in lake.raw.days() if day < options.date][-1:]
-    with preferring(lake.spark, LOAD_SETTINGS):
-        fields = lake.raw.extracts([*before, options.date]).inspect(["extracted_at"]).fields
-    show(field_drift(fields).where("change <> 'same'").orderBy("field_name"))
+    fields = lake.raw.extracts([*before, options.date]).inspect(["extracted_at"]).fields
+    show(field_drift(fields).where("change <> 'same'").orderBy("field_name"), options.output)
 
 
 def _fetch_log(lake: Lake, options: Namespace, day: date) -> FetchLog:
@@ -122,7 +141,7 @@ def _fetch_log(lake: Lake, options: Namespace, day: date) -> FetchLog:
 
 
 def _require_landed(lake: Lake, day: date) -> None:
-    if day not in lake.raw.days():
+    if not lake.raw.has(day):
         raise JobFailed(f"Nothing landed for {day}; see {lake.path('audit', 'runs')}")
 
 
@@ -146,7 +165,12 @@ SOURCE = option(
     help="a listing to fetch; can be repeated, and all of them must succeed",
 )
 RECORDED = option("--recorded", metavar="DIR", help="take the runs and pages from stored logs")
-SCHEMA = option("--schema", type=SchemaRule, choices=list(SchemaRule), default=SchemaRule.EVOLVING)
+SCHEMA = option(
+    "--schema",
+    type=SchemaRule,
+    choices=list(SchemaRule),
+    help="by default the rule of the last load, and inferred for the first",
+)
 POLICY = option("--policy", type=Policy, choices=list(Policy), default=Policy.CURRENT)
 EVERY = option("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute'")
 STREAM = option("stream", choices=list(STREAMS))
@@ -156,13 +180,15 @@ COMMANDS: Commands = {
     "run": (_run, [DATE_OR_TODAY, SOURCE, RECORDED, SCHEMA, POLICY]),
     "ingest": (_ingest, [DATE, SOURCE, RECORDED]),
     "bronze": (_bronze, [DATE, SCHEMA]),
-    "silver": (_silver, [SCHEMA, POLICY]),
+    "silver": (_silver, [POLICY]),
     "gold": (_gold, [POLICY]),
     "backfill": (_backfill, [SCHEMA]),
     "reload": (_reload, [DATE, SCHEMA]),
+    "rebuild": (_rebuild, []),
     "watch": (_watch, [EVERY]),
     "stream": (_stream, [STREAM, INPUTS, EVERY]),
-    "status": (_status, [POLICY]),
-    "reconcile": (_reconcile, []),
-    "drift": (_drift, [DATE]),
+    "status": (_status, [POLICY, OUTPUT]),
+    "log": (_log, [OUTPUT]),
+    "reconcile": (_reconcile, [OUTPUT]),
+    "drift": (_drift, [DATE, OUTPUT]),
 }

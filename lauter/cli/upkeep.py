@@ -1,10 +1,12 @@
 """The commands that inspect, correct and tidy one versioned table."""
 
+import logging
 from argparse import Namespace
 
 from lauter.cli.common import (
     ALIASES,
     LISTINGS,
+    OUTPUT,
     Commands,
     JobFailed,
     aliases,
@@ -17,16 +19,18 @@ from lauter.plans import compaction, maintenance, versions
 from lauter.sources.catalog import PublishedTable
 from lauter.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def _history(lake: Lake, options: Namespace) -> None:
     """List a table's versions."""
-    show(versions.history(_table(lake, options)))
+    show(versions.history(_table(lake, options)), options.output)
 
 
 def _diff(lake: Lake, options: Namespace) -> None:
     """Show the rows that a table has gained or lost since a version."""
     table = _table(lake, options)
-    show(versions.changes_between(table, options.version, table.head.version))
+    show(versions.changes_between(table, options.version, table.head.version), options.output)
 
 
 def _restore(lake: Lake, options: Namespace) -> None:
@@ -54,7 +58,7 @@ def _drop_closed(lake: Lake, options: Namespace) -> None:
 
 def _repair(lake: Lake, options: Namespace) -> None:
     """Drop the loads that were appended to a table twice."""
-    show(maintenance.repair(_table(lake, options)).orderBy("load_version"))
+    show(maintenance.repair(_table(lake, options)).orderBy("load_version"), options.output)
 
 
 def _compact(lake: Lake, options: Namespace) -> None:
@@ -64,8 +68,11 @@ def _compact(lake: Lake, options: Namespace) -> None:
 
 def _expire(lake: Lake, options: Namespace) -> None:
     """Expire a table's older versions, and print the folders that it no longer needs."""
-    for folder in _table(lake, options).expire(options.keep).reclaimable:
-        print(folder)
+    expiry = _table(lake, options).expire(options.keep)
+    log.info("Folders removed: %d", len(expiry.removed))
+    if expiry.reclaimable:
+        log.warning("Freed nothing that earlier runs wrote; these folders can be deleted now")
+        print("\n".join(expiry.reclaimable))
 
 
 def _table(lake: Lake, options: Namespace) -> VersionedTable:
@@ -82,13 +89,13 @@ VIEW = option("--as", dest="view", metavar="NAME", required=True, help="the name
 KEEP = option("--keep", type=int, required=True, help="how many of the newest versions to keep")
 
 COMMANDS: Commands = {
-    "history": (_history, [TABLE]),
-    "diff": (_diff, [TABLE, VERSION]),
+    "history": (_history, [TABLE, OUTPUT]),
+    "diff": (_diff, [TABLE, VERSION, OUTPUT]),
     "restore": (_restore, [TABLE, VERSION]),
     "publish": (_publish, [TABLE, VIEW]),
     "respell": (_respell, [TABLE, ALIASES]),
     "drop-closed": (_drop_closed, [TABLE, LISTINGS]),
-    "repair": (_repair, [TABLE]),
+    "repair": (_repair, [TABLE, OUTPUT]),
     "compact": (_compact, [TABLE]),
     "expire": (_expire, [TABLE, KEEP]),
 }

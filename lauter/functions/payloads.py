@@ -1,5 +1,6 @@
 """Strict parsing of the JSON that pages and raw files hold."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from lauter.functions.names import column, quoted
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = uuid.uuid4().hex
 
 # Ways to read one record: not at all, every field as text, or every field with its JSON type.
 NO_FIELDS = "struct<>"
@@ -36,13 +38,16 @@ def _sole_value(text: Column | str, value_type: str, is_sound) -> Column:
     """Parse text that must be exactly one JSON value, or give null.
 
     `from_json` stops reading after the first value and accepts an object where an array is
-    expected. Parsing `[text,null]` rules out both. The lambda makes sure of a single parse.
+    expected. Parsing it as the first of two entries rules out both, since no text can know the name
+    of the second. The lambda makes sure of a single parse.
     """
-    wrapped = F.concat(F.lit("["), column(text), F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<{value_type}>", STRICT_JSON)
-    return F.transform(
-        F.array(parsed), lambda pair: F.when((F.size(pair) == 2) & is_sound(pair[0]), pair[0])
-    )[0]
+    wrapped = F.concat(F.lit('{"":'), column(text), F.lit(f',"{END_MARK}":null}}'))
+    parsed = F.from_json(wrapped, f"map<string,{value_type}>", STRICT_JSON)
+
+    def checked(pair: Column) -> Column:
+        return F.when((F.map_keys(pair) == F.lit(["", END_MARK])) & is_sound(pair[""]), pair[""])
+
+    return F.transform(F.array(parsed), checked)[0]
 
 
 def json_object(text: Column | str, record_type: str) -> Column:
@@ -57,9 +62,16 @@ def json_records(text: Column | str, record_type: str = NO_FIELDS) -> Column:
     )
 
 
-def json_record_texts(text: Column | str) -> Column:
-    """Each element of a JSON array as one line of JSON. The array must be known to be sound."""
-    return F.from_json(column(text), "array<string>", STRICT_JSON)
+def with_last_of_each_key(record: Column) -> Column:
+    """A record that was read as a map, with only the last value of a key that it repeats."""
+    keys = F.map_keys(record)
+
+    def is_last(entry: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    last_entries = F.filter(F.map_entries(record), is_last)
+    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(record)
 
 
 def record_count(text: Column | str) -> Column:

@@ -13,6 +13,7 @@ from lauter.functions.payloads import DECLARABLE_TYPES
 from lauter.schemas import RECORD_TYPES
 from lauter.sources.catalog import PublishedTable, save_named
 from lauter.sources.json_files import scan_json
+from lauter.sources.load_log import PART_MARK
 from lauter.sources.parquet import read_parquet, write_parquet
 from lauter.sources.raw import RawLayer
 from lauter.sources.versioned import VersionedTable
@@ -74,6 +75,14 @@ def by_day(days: Iterable[date]) -> dict[str, date]:
     return {day.isoformat(): day for day in days}
 
 
+def day_of(label: str) -> date | None:
+    """The date of a load with this label, which may cover all of it or a part. Others have none."""
+    try:
+        return date.fromisoformat(label.partition(PART_MARK)[0])
+    except ValueError:
+        return None
+
+
 class Lake:
     """The lake of one dataset at `root`, which is any path or URI that Hadoop can reach."""
 
@@ -110,13 +119,14 @@ class Lake:
 
     def silver(self, policy: Policy = Policy.CURRENT) -> VersionedTable:
         """The promoted records, partitioned. Each policy has its own table."""
-        return self.table("silver", self._name_under(policy), self.dataset.partition_by)
+        return self.table("silver", self.name_under(policy), self.dataset.partition_by)
 
     def gold(self, policy: Policy = Policy.CURRENT) -> VersionedTable:
         """The counts of each run. Each policy has its own table."""
-        return self.table("gold", self._name_under(policy))
+        return self.table("gold", self.name_under(policy))
 
-    def _name_under(self, policy: Policy) -> str:
+    def name_under(self, policy: Policy) -> str:
+        """The name of the dataset's tables under a policy."""
         return self.dataset.name + ("" if Policy(policy) is Policy.CURRENT else f"_{policy}")
 
     def read(

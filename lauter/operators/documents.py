@@ -1,14 +1,16 @@
 """From JSON documents to columns.
 
 A document is a row with a `path`, whose `content` should be one JSON array of objects, the records.
-`entries` takes documents apart, and the other functions start from its result.
+`entries` takes documents apart, and the other functions start from its result. An object may
+repeat a key, at any depth, and its last value then counts.
 """
 
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField, StructType
 
@@ -22,12 +24,15 @@ from lauter.functions.payloads import (
     json_records,
     lenient_value,
     shape_has_kind,
+    with_last_of_each_key,
 )
 from lauter.functions.text import names_that_apply
-from lauter.sources.scratch import materialize
+from lauter.session import requiring
+from lauter.sources.scratch import Store, materialize
 
 # Column metadata that holds the exact name of the JSON field that a column comes from.
 SOURCE_FIELD = "source_field"
+RESCUE_COLUMNS = ("bad_fields", "extra_fields", "original")
 
 # The column type for a field whose values are all of one kind.
 COLUMN_TYPES = {
@@ -40,6 +45,12 @@ COLUMN_TYPES = {
     "object": "map<string,variant>",
 }
 
+VARIANT_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Shredding would store the integer 1 as 1.0 in a file that also holds fractions.
+    "spark.sql.variant.writeShredding.enabled": "false",
+}
+
 # How the parts of a merged variant type are written in a schema. Quoted names stay as they are.
 NESTED_TYPE_PART = re.compile(r"`[^`]*`|OBJECT<>|OBJECT<|\bVOID\b(?!:)")
 NESTED_TYPES = {"OBJECT<>": "MAP<STRING,VARIANT>", "OBJECT<": "STRUCT<", "VOID": "STRING"}
@@ -50,32 +61,42 @@ class Inspection:
     """What one pass over some documents found.
 
     `fields` has a row per group and top-level `field_name`; records without any field give a row
-    with a null name. `broken` has the `path` and `content` of the documents that aren't an array of
-    objects.
+    with a null name. `broken` has the `path` and `reason` of the documents that aren't an array of
+    objects. `sizes` has a row per group, with `n_records` and `n_broken`.
     """
 
     fields: DataFrame
     broken: DataFrame
+    sizes: DataFrame
+
+
+def parsing_variants(spark: SparkSession) -> AbstractContextManager:
+    """The block within which entries with variants must be computed, to accept repeated keys."""
+    return requiring(spark, VARIANT_SETTINGS)
 
 
 def entries(documents: DataFrame, record_type: str) -> DataFrame:
     """One row for each `record`, with its index `pos` and the other columns of its document.
 
     A document without records gives one row in which both are null. If it isn't an array of
-    objects, that row has its content in `broken`.
+    objects, that row has the reason in `broken`.
     """
     kept = documents.drop("content").columns
+    records = json_records("content", record_type)
+    if record_type in (TEXT_FIELDS, TYPED_FIELDS):
+        records = F.transform(records, with_last_of_each_key)
+    reason = F.when(F.col("content") == "", "no bytes").otherwise("not one JSON array of objects")
     return (
-        documents.withColumn("records", json_records("content", record_type))
-        .withColumn("broken", F.when(F.col("records").isNull(), F.col("content")))
+        documents.withColumn("records", records)
+        .withColumn("broken", F.when(F.col("records").isNull(), reason))
         .select(*kept, "broken", F.posexplode_outer("records").alias("pos", "record"))
     )
 
 
 def broken_documents(entries: DataFrame) -> DataFrame:
-    """The `path` and `content` of the documents that aren't one JSON array of objects."""
-    content = F.col("broken")
-    return entries.where(content.isNotNull()).select("path", content.alias("content"))
+    """The `path` and `reason` of the documents that aren't one JSON array of objects."""
+    reason = F.col("broken")
+    return entries.where(reason.isNotNull()).select("path", reason.alias("reason"))
 
 
 def _records(entries: DataFrame) -> DataFrame:
@@ -87,15 +108,27 @@ def _faults() -> list[Column]:
     return [F.when(F.col("broken").isNotNull(), F.col("path")).alias("path"), F.col("broken")]
 
 
-def list_fields(entries: DataFrame, by: Sequence[str] = ()) -> Inspection:
+def _inspection(fields: DataFrame, tallies: DataFrame, by: Sequence[str]) -> Inspection:
+    sizes = tallies.groupBy(*by).agg(
+        F.sum("n_records").alias("n_records"), F.count("broken").alias("n_broken")
+    )
+    return Inspection(fields, broken_documents(tallies), sizes)
+
+
+def list_fields(
+    entries: DataFrame, by: Sequence[str] = (), store: Store = materialize
+) -> Inspection:
     """Find the field names in each group of `TEXT_FIELDS` entries, and the broken documents."""
     names = F.map_keys("record").alias("names")
-    layouts = materialize(entries.select(*by, *_faults(), names).distinct(), "fields")
+    tallied = entries.groupBy(*by, *_faults(), names).agg(F.count("record").alias("n_records"))
+    layouts = store(tallied, "fields")
     fields = layouts.dropna(subset="names").withColumn("field_name", F.explode_outer("names"))
-    return Inspection(fields.select(*by, "field_name").distinct(), broken_documents(layouts))
+    return _inspection(fields.select(*by, "field_name").distinct(), layouts, by)
 
 
-def inspect(entries: DataFrame, by: Sequence[str] = (), nested: bool = False) -> Inspection:
+def inspect(
+    entries: DataFrame, by: Sequence[str] = (), nested: bool = False, store: Store = materialize
+) -> Inspection:
     """As `list_fields`, for `TYPED_FIELDS` entries, with a look at every value.
 
     Each field also gets the `kinds` of its non-null values, `n_present` and `n_null`. With
@@ -105,16 +138,17 @@ def inspect(entries: DataFrame, by: Sequence[str] = (), nested: bool = False) ->
         *by,
         *_faults(),
         F.col("record").isNotNull().alias("is_record"),
-        F.explode_outer("record").alias("field_name", "value"),
+        F.posexplode_outer("record").alias("field_no", "field_name", "value"),
     ).withColumn("shape", F.substring_index(F.schema_of_variant("value"), "<", 1))
     container = F.when(F.col("shape").isin("ARRAY", "OBJECT"), F.col("value"))
     nested_type = F.schema_of_variant_agg(container) if nested else F.lit(None).cast("string")
-    tallies = materialize(
-        values.groupBy(*by, "path", "broken", "is_record", "field_name", "shape").agg(
-            F.count("*").alias("n"), nested_type.alias("nested_type")
-        ),
-        "fields",
+    tallied = values.groupBy(*by, "path", "broken", "is_record", "field_name", "shape").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("is_record") & (F.zeroifnull("field_no") == 0)).alias("n_records"),
+        nested_type.alias("nested_type"),
     )
+    with parsing_variants(entries.sparkSession):
+        tallies = store(tallied, "fields")
     kind = F.coalesce(*[F.when(shape_has_kind(F.col("shape"), kind), kind) for kind in KINDS])
     fields = (
         tallies.where("is_record")
@@ -127,7 +161,7 @@ def inspect(entries: DataFrame, by: Sequence[str] = (), nested: bool = False) ->
             F.min("nested_type").alias("nested_type"),
         )
     )
-    return Inspection(fields, broken_documents(tallies))
+    return _inspection(fields, tallies, by)
 
 
 def inferred_type(kinds: Collection[str]) -> str:
@@ -205,7 +239,10 @@ def rescued_records(entries: DataFrame, types: Mapping[str, str], *kept: str) ->
     """
     record = F.col("_record")
     extra = F.sort_array(F.array_except(F.map_keys(record), F.lit(list(types))))
-    values = [lenient_value(record[name], t).alias(name) for name, t in types.items()]
+    values = [
+        lenient_value(record[name], type_name).alias(name, metadata={SOURCE_FIELD: name})
+        for name, type_name in types.items()
+    ]
     misfits = {
         name: column(name).isNull() & record[name].cast("string").isNotNull()
         for name, type_name in types.items()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.frames import fits_broadcast
 from lauter.functions.payloads import (
     json_object,
     json_records,
@@ -66,6 +67,19 @@ def last_responses(responses: DataFrame, columns: Sequence[str], *measures: Colu
     return latest_rows(pages, PAGE_KEY, ["response_id"], columns, *measures)
 
 
+def last_bodies(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """As `last_responses`, for wide columns. Only pages with several log rows are ever sorted.
+
+    While the list of those pages fits a broadcast, the others aren't even shuffled.
+    """
+    pages = responses.withColumn("page", F.col("page").cast("bigint"))
+    counts = pages.groupBy(*PAGE_KEY).count()
+    repeated = materialize(counts.where(F.col("count") > 1).drop("count"), "repeated-pages")
+    repeated = repeated.hint("broadcast" if fits_broadcast(repeated) else "shuffle_hash")
+    single = pages.join(repeated, PAGE_KEY, "left_anti").select(*PAGE_KEY, *columns)
+    return single.union(last_responses(pages.join(repeated, PAGE_KEY, "left_semi"), columns))
+
+
 def within_plans(pages: DataFrame, plans: DataFrame) -> DataFrame:
     """The pages that their run's plan asks for."""
     joined = spread_join(pages, plans.select("run_id", "pages_planned"), ["run_id"], "page")
@@ -73,7 +87,7 @@ def within_plans(pages: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def judged_pages(responses: DataFrame) -> DataFrame:
-    """Per run and page: `outcome` and `n_records` of its last response, and `n_attempts`.
+    """Per run and page: `n_attempts`, and the last `response_id`, `outcome` and `n_records`.
 
     Bodies are judged where they are read, so only their verdicts are shuffled.
     """
@@ -84,7 +98,7 @@ def judged_pages(responses: DataFrame) -> DataFrame:
         F.when(is_answered(), record_count("body")).alias("n_records"),
     )
     n_attempts = F.count_distinct("response_id").alias("n_attempts")
-    pages = last_responses(verdicts, ["is_answered", "n_records"], n_attempts)
+    pages = last_responses(verdicts, ["response_id", "is_answered", "n_records"], n_attempts)
     outcome = (
         F.when(~F.col("is_answered"), "failed")
         .when(F.col("n_records").isNull(), "bad_body")
@@ -113,7 +127,7 @@ def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
     The causes are bad_meta, then failed or bad_body for the first such page, which is named in
     `failed_page`, then missing. Pages are counted rather than enumerated, so an absurd total in
-    the metadata costs nothing.
+    the metadata costs nothing. `checksum` changes if other responses count for the run.
     """
     plans = with_plan(runs)
     fault = F.when(F.col("outcome") != "ok", F.struct("page", "outcome"))
@@ -124,6 +138,7 @@ def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
             F.count("n_records").alias("pages_good"),
             F.sum("n_records").alias("n_records"),
             F.min(fault).alias("fault"),
+            F.bit_xor(F.xxhash64("response_id")).alias("checksum"),
         )
     )
     failure = (
@@ -141,6 +156,7 @@ def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
         F.zeroifnull("n_records").alias("n_records"),
         failure.alias("failure"),
         F.col("fault.page").alias("failed_page"),
+        "checksum",
     )
 
 
@@ -174,42 +190,37 @@ def flatten_in_order(pages: DataFrame, sizes: DataFrame, fields: Sequence[str])
 def fetch_summary(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """How far each run got: fetched, aborted at `failed_page`, or bad_meta.
 
-    `requests` is a stored result of `fetch_pages`. What other lanes fetched beyond a run's first
-    error is of no use and isn't counted.
+    `requests` is a result of `fetch_pages`. `n_requests` counts all that were made, and the other
+    counts cover those that were answered.
     """
-    failures = (
-        requests.where(~is_answered())
-        .groupBy("run_id")
-        .agg(F.min("page").alias("failed_page"), F.min_by("status", "page").alias("failed_status"))
-    )
-    counted = requests.withColumn("n_records", record_count("body"))
-    tallies = (
-        spread_join(counted, failures, ["run_id"], "page", "left")
-        .where(F.col("failed_page").isNull() | (F.col("page") < F.col("failed_page")))
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("pages_fetched"),
-            F.sum("n_records").alias("n_records"),
-            F.count_if("paused").alias("n_pauses"),
-        )
+    failed_page = F.when(~is_answered(), F.col("page"))
+    counts = {
+        "n_requests": F.count("*"),
+        "pages_fetched": F.count_if(is_answered()),
+        "n_records": F.sum(F.when(is_answered(), record_count("body"))),
+        "n_pauses": F.count_if("paused"),
+    }
+    tallies = requests.groupBy("run_id").agg(
+        *[count.alias(name) for name, count in counts.items()],
+        F.min(failed_page).alias("failed_page"),
+        F.min_by("status", failed_page).cast("bigint").alias("failed_status"),
     )
     outcome = (
         F.when(F.col("pages_planned").isNull(), "bad_meta")
-        .when(F.col("failed_page").isNotNull(), "aborted")
-        .otherwise("fetched")
+        .when(F.col("pages_fetched") == F.col("pages_planned"), "fetched")
+        .otherwise("aborted")
     )
     return (
         with_plan(runs)
         .join(tallies, "run_id", "left")
-        .join(failures, "run_id", "left")
         .select(
             "run_id",
             "source_id",
             "extracted_at",
             outcome.alias("outcome"),
             "pages_planned",
-            *[F.zeroifnull(name).alias(name) for name in tallies.drop("run_id").columns],
+            *[F.zeroifnull(name).alias(name) for name in counts],
             "failed_page",
-            F.col("failed_status").cast("bigint"),
+            "failed_status",
         )
     )

@@ -1,7 +1,12 @@
-"""From the raw layer to bronze: one version for each extraction date."""
+"""From the raw layer to bronze: one version for each extraction date.
+
+Every load notes a fingerprint of the raw files that its date had. Batch jobs and the stream both
+compare it with the files that are there now, so each knows what the other has loaded, and neither
+overlooks a date that has changed since.
+"""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field, replace
 from datetime import date
 from enum import StrEnum
@@ -10,17 +15,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructField, StructType
 
 from lauter.functions.payloads import TYPED_FIELDS
-from lauter.lake import Lake, by_day
+from lauter.lake import Lake, day_of
 from lauter.operators import documents
-from lauter.session import preferring
-from lauter.sources.json_files import LOAD_SETTINGS
+from lauter.plans import stage_log
+from lauter.plans.merging import vacate
+from lauter.plans.stage_log import Entry
+from lauter.sources.load_log import PART_MARK
 from lauter.sources.raw import RawExtracts
 from lauter.sources.schema_check import SchemaMismatch, fitted_schema
+from lauter.sources.scratch import scratch_tables
 from lauter.sources.versioned import RESERVED_COLUMNS
 
 EXTRACTED_AT = StructField("extracted_at", DateType())
+PLACE_COLUMNS = ("path", "pos")
+# Columns that some loads add to the records. A field of the same name never shares one.
+OWN_COLUMNS = (*PLACE_COLUMNS, *documents.RESCUE_COLUMNS)
 
-# For each date with records, the column type that each of its fields calls for.
+# For each date, the column type that each of its fields calls for.
 Findings = dict[date, dict[str, str]]
 
 log = logging.getLogger(__name__)
@@ -39,93 +50,173 @@ class SchemaRule(StrEnum):
 
 @dataclass
 class LoadReport:
-    """The version that each loaded date took, and why each rejected date took none."""
+    """The version that each loaded date took, and why each rejected date took none.
+
+    The counts cover the dates whose files were read.
+    """
 
     loaded: dict[date, int] = field(default_factory=dict)
     rejected: dict[date, SchemaMismatch] = field(default_factory=dict)
+    n_records: dict[date, int] = field(default_factory=dict)
+    n_broken: dict[date, int] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class _DueLoad:
+    label: str
+    source: dict[str, str | int]
+    is_first: bool
 
 
 def load_bronze(
-    lake: Lake, days: Collection[date], rule: SchemaRule = SchemaRule.INFERRED
+    lake: Lake, days: Collection[date], rule: SchemaRule | None = None, anew: bool = False
 ) -> LoadReport:
-    """Append the extracts of `days` in ascending order, skipping those that bronze has.
+    """Bring bronze up to date with the raw files of `days`, in ascending order.
+
+    A date whose files bronze has is skipped, unless it is wanted `anew`. One whose files have
+    changed is loaded again in place of its earlier rows. Broken files are quarantined, and a new
+    date without records takes no version. However many dates there are, the raw files are read
+    twice: once to check them and once to load them.
 
-    Broken files are quarantined, and a date without records takes no version. However many dates
-    there are, the raw files are read twice: once to check them and once to load them.
+    Without a `rule`, that of the last load applies, and a new table infers its types.
     """
-    done = lake.bronze.labels()
-    pending = sorted(day for day in set(days) if day.isoformat() not in done)
-    if not pending:
-        return LoadReport()
-    extracts = lake.raw.extracts(pending)
-    with preferring(lake.spark, LOAD_SETTINGS):
-        findings = _check_files(lake, extracts, infer_types=rule == SchemaRule.INFERRED)
-        if SchemaRule(rule) is SchemaRule.DECLARED:
-            return _load_declared_fields(lake, extracts, list(findings))
-        return _load_found_fields(lake, extracts, findings, evolve=rule == SchemaRule.EVOLVING)
+    rules = [load.source["rule"] for load in lake.bronze.loads() if "rule" in load.source]
+    return _load(lake, days, SchemaRule(rule or [SchemaRule.INFERRED, *rules][-1]), anew=anew)
+
+
+def load_new_files(lake: Lake, days: Collection[date]) -> LoadReport:
+    """As `load_bronze` under the declared schema, with each record's `path` and `pos`.
+
+    If a date has only gained files that are newer than all its others, just those are appended.
+    """
+    return _load(lake, days, SchemaRule.DECLARED, by_file=True)
 
 
 def quarantine_files(lake: Lake, broken: DataFrame) -> None:
-    """Copy broken files to the table `quarantine/files`, each once. The originals stay in place."""
+    """List broken files in the table `quarantine/files`, each once. The files stay in place."""
     table = lake.table("quarantine", "files")
     if table.head:
-        broken = broken.join(table.latest(), ["path", "content"], "left_anti")
-    load = table.stage(broken)
+        broken = broken.join(table.latest(), "path", "left_anti")
+    load = table.stage(broken, evolve=True)
     if load.write_id:
         version = table.commit(load)
         log.warning("Quarantined broken files in %s, version %d", table.path, version)
 
 
-def _check_files(lake: Lake, extracts: RawExtracts, infer_types: bool) -> Findings:
-    by_date = [EXTRACTED_AT.name]
+def _load(
+    lake: Lake, days: Collection[date], rule: SchemaRule, anew: bool = False, by_file: bool = False
+) -> LoadReport:
+    days, report = set(days), LoadReport()
+    held = {day: load.source for load in lake.bronze.loads() if (day := day_of(load.name)) in days}
+    times = {day: source["newest"] for day, source in held.items() if by_file and source}
+    lake.raw.landings.finish()
+    with scratch_tables(lake.spark) as store:
+        extracts = lake.raw.extracts(list(filter(lake.raw.has, days)), store)
+        due, grown = {}, {}
+        for day, (files, newest, older_files) in extracts.fingerprints(times).items():
+            if anew or day not in held or held[day].get("files", files) != files:
+                if day in times and held[day]["files"] == older_files:
+                    grown[day] = times[day]
+                label = f"{day}{PART_MARK}{files}" if day in grown else str(day)
+                source = {"files": files, "newest": newest, "rule": rule.value}
+                due[day] = _DueLoad(label, source, is_first=day not in held)
+        if due:
+            with stage_log.announced("JSON", f"{lake.root}/raw", lake.bronze):
+                report = _load_files(lake, extracts.only(due, grown), due, rule, by_file)
+    entries = [_entry(day, report, day in held) for day in sorted(days)]
+    stage_log.add_entries(lake, "bronze", lake.bronze, entries)
+    return report
+
+
+def _load_files(
+    lake: Lake, extracts: RawExtracts, due: dict[date, _DueLoad], rule: SchemaRule, by_file: bool
+) -> LoadReport:
+    bronze, evolve = lake.bronze, by_file or rule is SchemaRule.EVOLVING
+    report, found = _check_files(lake, extracts, infer_types=rule is SchemaRule.INFERRED)
+    findings = {day: found.get(day, {}) for day in due if day in found or not due[day].is_first}
+    if rule is SchemaRule.DECLARED:
+        kept = [*PLACE_COLUMNS, EXTRACTED_AT.name] if by_file else [EXTRACTED_AT.name]
+        entries = extracts.entries(TYPED_FIELDS)
+        rows = documents.rescued_records(entries, lake.dataset.field_types, *kept)
+        schemas = _schema_after_each_day(lake, findings, lambda *_: rows.schema, evolve, report)
+    else:
+        schemas = _schema_after_each_day(lake, findings, _found_columns, evolve, report)
+        columns = schemas[max(schemas)] if schemas else []
+        fields = StructType([f for f in columns if documents.SOURCE_FIELD in f.metadata])
+        entries = extracts.entries(documents.record_type(fields))
+        rows = documents.records_as(entries, fields, EXTRACTED_AT.name)
+
+    slices = {due[day].label: day for day in schemas}
+    vacate(bronze, slices)
+    with documents.parsing_variants(lake.spark):
+        loads = bronze.stage_each(rows, EXTRACTED_AT.name, slices, evolve)
+    for load, (day, schema) in zip(loads, schemas.items()):
+        noted = replace(load, schema_json=schema.json(), source=due[day].source)
+        report.loaded[day] = bronze.commit(noted)
+    return report
+
+
+def _check_files(
+    lake: Lake, extracts: RawExtracts, infer_types: bool
+) -> tuple[LoadReport, Findings]:
+    by_date, report, findings = [EXTRACTED_AT.name], LoadReport(), {}
     found = extracts.inspect(by_date) if infer_types else extracts.list_fields(by_date)
-    if extracts.paths:
+    for day, n_records, n_broken in found.sizes.collect():
+        report.n_records[day], report.n_broken[day] = n_records, n_broken
+    if any(report.n_broken.values()):
         quarantine_files(lake, found.broken)
-    findings: Findings = {}
     for row in found.fields.collect():
         types = findings.setdefault(row.extracted_at, {})
         if row.field_name is not None:
             types[row.field_name] = documents.inferred_type(row.kinds) if infer_types else "string"
-    return dict(sorted(findings.items()))
-
-
-def _load_declared_fields(lake: Lake, extracts: RawExtracts, days: list[date]) -> LoadReport:
-    entries = extracts.entries(TYPED_FIELDS)
-    rows = documents.rescued_records(entries, lake.dataset.field_types, "extracted_at")
-    versions = lake.bronze.append_each(rows, "extracted_at", by_day(days))
-    return LoadReport(dict(zip(days, versions)))
+    return report, findings
 
 
-def _load_found_fields(
-    lake: Lake, extracts: RawExtracts, findings: Findings, evolve: bool
-) -> LoadReport:
-    schemas, rejected = _schema_after_each_day(lake, findings, evolve)
-    report = LoadReport(rejected=rejected)
-    if schemas:
-        newest = schemas[max(schemas)]
-        fields = StructType([f for f in newest if documents.SOURCE_FIELD in f.metadata])
-        entries = extracts.entries(documents.record_type(fields))
-        rows = documents.records_as(entries, fields, "extracted_at")
-        loads = lake.bronze.stage_each(rows, "extracted_at", by_day(schemas), evolve)
-        for load, (day, schema) in zip(loads, schemas.items()):
-            report.loaded[day] = lake.bronze.commit(replace(load, schema_json=schema.json()))
-    return report
+def _found_columns(lake: Lake, types: dict[str, str], table: StructType) -> StructType:
+    """The columns for a date's fields. A field takes the one of its name, whatever made that."""
+    from_json = documents.source_fields(table)
+    others = set(table.names).difference(from_json.values())
+    reserved = {EXTRACTED_AT.name, *RESERVED_COLUMNS, *others.intersection(OWN_COLUMNS)}
+    named = {name: name for name in (*lake.dataset.columns, *others - reserved)} | from_json
+    return StructType([EXTRACTED_AT, *documents.record_schema(types, named, reserved)])
 
 
 def _schema_after_each_day(
-    lake: Lake, findings: Findings, evolve: bool
-) -> tuple[dict[date, StructType], dict[date, SchemaMismatch]]:
-    """The schema that bronze will have after each date that fits, and the faults of the others."""
-    accepted, rejected = {}, {}
-    needed = {name: name for name in lake.dataset.columns}
-    schema = lake.bronze.head.schema if lake.bronze.head else None
+    lake: Lake,
+    findings: Findings,
+    columns_for: Callable[[Lake, dict[str, str], StructType], StructType],
+    evolve: bool,
+    report: LoadReport,
+) -> dict[date, StructType]:
+    """The schema that bronze will have after each date that fits. The others are reported."""
+    accepted, head = {}, lake.bronze.head
+    schema = head.schema if head else StructType()
     for day, types in findings.items():
-        named = needed | documents.source_fields(schema or [])
-        columns = documents.record_schema(types, named, [EXTRACTED_AT.name, *RESERVED_COLUMNS])
-        wanted = StructType([EXTRACTED_AT, *columns])
+        wanted = columns_for(lake, types, schema).toNullable()
         try:
-            schema = accepted[day] = fitted_schema(schema, wanted, evolve) if schema else wanted
+            schema = accepted[day] = _fitted(schema, wanted, evolve or not schema)
         except SchemaMismatch as mismatch:
-            log.warning("Rejected the extract of %s: %s", day, mismatch)
-            rejected[day] = mismatch
-    return accepted, rejected
+            report.rejected[day] = mismatch
+    return accepted
+
+
+def _fitted(table: StructType, load: StructType, evolve: bool) -> StructType:
+    """As `fitted_schema`, noting for each column of the load which field it holds."""
+    own = set(load.names).difference(documents.source_fields(load).values())
+    if taken := own.intersection(documents.source_fields(table).values()):
+        raise SchemaMismatch(dict.fromkeys(sorted(taken), "is a field of the table's records"))
+    fitted = fitted_schema(table, load, evolve)
+    return StructType([load[f.name] if f.name in load.names else f for f in fitted])
+
+
+def _entry(day: date, report: LoadReport, was_loaded: bool) -> Entry:
+    n_records, n_broken = report.n_records.get(day, 0), report.n_broken.get(day, 0)
+    if day in report.loaded:
+        version = report.loaded[day]
+        return Entry(day, stage_log.LOADED, None, version, n_records, n_records, n_broken)
+    if day in report.rejected:
+        reason = str(report.rejected[day])
+        return Entry(day, stage_log.REJECTED, reason, rows_read=n_records, n_broken=n_broken)
+    if was_loaded:
+        return Entry(day, stage_log.SKIPPED, "bronze has all of the date's files")
+    return Entry(day, stage_log.NO_INPUT, "no records have landed", n_broken=n_broken)

@@ -12,6 +12,7 @@ from lauter.lake import Lake, Policy, by_day
 from lauter.operators.dates import distinct_dates
 from lauter.plans.bronze import LoadReport, SchemaRule, load_bronze
 from lauter.plans.ingest import ingest
+from lauter.plans.merging import has_moved_rows
 from lauter.plans.promote import load_gold, load_silver
 from lauter.sources.versioned import VersionedTable
 
@@ -22,54 +23,61 @@ def run_daily(
     responses: DataFrame,
     days: Collection[date],
     policies: Sequence[Policy] = (Policy.CURRENT,),
-    rule: SchemaRule = SchemaRule.EVOLVING,
+    rule: SchemaRule | None = None,
     require_all: bool = False,
 ) -> LoadReport:
     """Take the fetched pages of `days` through raw, bronze and silver to gold.
 
     A date on which no run succeeded goes no further than the ingest report. With `require_all`,
-    any failed run stops the job there, so that a rerun can still complete the date.
+    any failed run stops the job there. Running a date again brings further sources and newer
+    extracts to gold.
     """
     ingest(lake, runs, responses, days, require_all)
-    return raw_to_gold(lake, set(days) & set(lake.raw.days()), policies, rule)
+    return raw_to_gold(lake, days, policies, rule)
 
 
 def raw_to_gold(
     lake: Lake,
     days: Collection[date],
     policies: Sequence[Policy] = (Policy.CURRENT,),
-    rule: SchemaRule = SchemaRule.EVOLVING,
+    rule: SchemaRule | None = None,
 ) -> LoadReport:
     """Take landed extracts to gold. A date that bronze rejects reaches neither silver nor gold."""
     report = load_bronze(lake, days, rule)
     for policy in policies:
-        load_silver(lake, policy, evolve=rule == SchemaRule.EVOLVING)
-        load_gold(lake, policy)
+        _bronze_to_gold(lake, days, policy)
     return report
 
 
-def backfill(lake: Lake, rule: SchemaRule = SchemaRule.EVOLVING) -> LoadReport:
-    """Take every landed date that some table lacks to gold, once."""
+def backfill(lake: Lake, rule: SchemaRule | None = None) -> LoadReport:
+    """Take every landed date that some table lacks, or whose files have changed, to gold."""
     return raw_to_gold(lake, lake.raw.days(), rule=rule)
 
 
-def reload(
-    lake: Lake, days: Collection[date], rule: SchemaRule = SchemaRule.EVOLVING
-) -> LoadReport:
-    """Take dates to gold anew, because files have landed late or a source was fetched again.
+def reload(lake: Lake, days: Collection[date], rule: SchemaRule | None = None) -> LoadReport:
+    """Take dates to gold anew, whether or not their raw files have changed.
 
-    Their earlier loads leave the tables, though not the older versions. Gold gives them up first,
-    so after a stop no layer holds a load that the layer before it lacks.
+    Their earlier rows leave the tables, compacted or not, but stay in the older versions.
     """
-    if absent := set(days) - set(lake.raw.days()):
-        raise FileNotFoundError(f"Nothing has landed for {', '.join(by_day(sorted(absent)))}")
-    tables, labels = [lake.gold(), lake.silver(), lake.bronze], by_day(days)
-    # If any table can't give up its loads, that shows before another one has changed.
-    for table in tables:
-        table.whole_loads(labels)
-    for table in tables:
-        table.withdraw(labels)
-    return raw_to_gold(lake, days, rule=rule)
+    if absent := [day for day in sorted(days) if not lake.raw.has(day)]:
+        raise FileNotFoundError(f"Nothing has landed for {', '.join(by_day(absent))}")
+    # If gold can't give up its counts, that shows before another table has changed.
+    has_moved_rows(lake.gold(), by_day(days))
+    report = load_bronze(lake, days, rule, anew=True)
+    _bronze_to_gold(lake, days, Policy.CURRENT)
+    return report
+
+
+def rebuild(lake: Lake) -> None:
+    """Make silver and gold anew from all loads of bronze. Each changes in one step."""
+    load_silver(lake, evolve=True, anew=True)
+    load_gold(lake, anew=True)
+
+
+def _bronze_to_gold(lake: Lake, days: Collection[date], policy: Policy) -> None:
+    # Bronze has checked the schema, so silver follows it.
+    load_silver(lake, policy, evolve=True, days=days)
+    load_gold(lake, policy, days=days)
 
 
 def extracts_to_gold(lake: Lake, extracts: DataFrame, policy: Policy = Policy.CURRENT) -> None:

@@ -10,16 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.frames import fits_broadcast
-from lauter.functions.payloads import json_record_texts, record_count
+from lauter.functions.payloads import record_count
 from lauter.lake import Lake
 from lauter.operators.latest import latest_rows
-from lauter.operators.paging import (
-    PAGE_KEY,
-    is_answered,
-    last_responses,
-    planned_pages,
-    run_outcomes,
-)
+from lauter.operators.paging import is_answered, is_planned, last_bodies, run_outcomes
 from lauter.operators.skew import spread_join
 from lauter.sources.landing import EXTRACT_KEY, RUN_ORDER
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
@@ -105,12 +99,12 @@ def ingest(
         responses = _narrowed_to(runs, responses)
     outcomes = _stored(lake.table("audit", "runs"), run_outcomes(runs, responses))
     successes = outcomes.where(F.col("failure").isNull())
-    extracts = latest_rows(successes, EXTRACT_KEY, RUN_ORDER, [*RUN_ORDER, "pages_planned"])
-    # Spark takes the unfolded plans for as small as the runs, and must not broadcast them.
-    wanted = planned_pages(extracts).hint("merge")
-    pages = last_responses(responses, ["body"]).join(wanted, PAGE_KEY)
-    records = F.posexplode(json_record_texts("body")).alias("pos", "record")
-    lake.raw.landings.land(extracts, pages.select(*EXTRACT_KEY, *PAGE_KEY, records))
+    described_by = [*RUN_ORDER, "checksum", "pages_planned"]
+    extracts = lake.raw.landings.due(latest_rows(successes, EXTRACT_KEY, RUN_ORDER, described_by))
+    pages = spread_join(last_bodies(responses, ["body"]), extracts, ["run_id"], "page")
+    log.info("Writing JSON to %s/raw", lake.root)
+    lake.raw.landings.land(pages.where(is_planned()))
+    log.info("Wrote JSON to %s/raw", lake.root)
 
     if causes := dict(outcomes.dropna(subset="failure").groupBy("failure").count().collect()):
         report = f"Runs that landed nothing, by cause: {causes}; see {lake.path('audit', 'runs')}"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lauter.frames import empty_frame
 from lauter.operators.latest import latest_rows, without_copies
-from lauter.sources.load_log import Contents
+from lauter.sources.load_log import Contents, VersionError, without
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
 # Every task may write a file for each of this many partitions. Beyond that, a shuffle is cheaper.
@@ -31,6 +31,28 @@ def replace_days(table: VersionedTable, rows: DataFrame, days: Collection[date])
     _rewrite(table, rows, [day.isoformat() for day in days], "replace", None)
 
 
+def has_moved_rows(table: VersionedTable, labels: Collection[str]) -> bool:
+    """Whether compaction or a correction has rewritten rows that these dates' loads brought.
+
+    It is an error if so and the rows don't say which date they are of.
+    """
+    moved = without(table.labelled_contents(labels), table.contents())
+    if moved and "extracted_at" not in table.head.schema.names:
+        raise VersionError(f"Rows of version {min(moved)} have been rewritten in {table.path}")
+    return bool(moved)
+
+
+def vacate(table: VersionedTable, labels: Collection[str]) -> None:
+    """Delete those rows of the labelled dates that a new load of them would not replace."""
+    if not has_moved_rows(table, labels):
+        return
+    loads = {load.version: load.partition_names for load in table.loads()}
+    rewritten = table.scan(without(table.contents(), loads), table.head.schema, stamped=True)
+    is_due = F.coalesce(F.col("extracted_at").cast("string").isin(list(labels)), F.lit(False))
+    if touched := collect_contents(rewritten.where(is_due), table.partition_name()):
+        table.rewrite(touched, table.scan(touched, table.head.schema).where(~is_due), "delete")
+
+
 def merge(
     table: VersionedTable,
     changes: DataFrame,

@@ -1,42 +1,100 @@
 """From bronze to silver, and from silver to gold.
 
-A stage finds its work by comparing the labels in two tables' logs. It can therefore run alone, at
-any time and any number of times: every load is promoted once, and a backlog takes one Spark job.
+A stage finds its work by comparing two tables' logs. It can therefore run alone, at any time and
+any number of times: every load is promoted once, one that was replaced is replaced here too, and a
+backlog takes one write.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
-
-from lauter.lake import Lake, Policy
-from lauter.operators.counts import PREVIEW_LINES, grouped_count, preview
-from lauter.sources.load_log import REPAIR, Commit, VersionError
+import logging
+from collections.abc import Collection
+from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lauter.functions.names import column, free_name
+from lauter.lake import Lake, Policy, day_of
+from lauter.operators.counts import PREVIEW_LINES, preview
+from lauter.plans import stage_log
+from lauter.plans.merging import vacate
+from lauter.plans.stage_log import Entry
+from lauter.sources.load_log import VersionError
+from lauter.sources.parquet import fits_folder_names
+from lauter.sources.scratch import materialized
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
-# Other operations, such as compaction, rearrange rows that have been promoted already.
-LOADING_OPERATIONS = ("append", "overwrite")
+# By the label of each load that a stage has to make, the version that it is made from.
+Origins = dict[str, int]
+
+log = logging.getLogger(__name__)
 
 
-def load_silver(lake: Lake, policy: Policy = Policy.CURRENT, evolve: bool = False) -> list[int]:
+def load_silver(
+    lake: Lake,
+    policy: Policy = Policy.CURRENT,
+    evolve: bool = False,
+    days: Collection[date] = (),
+    anew: bool = False,
+) -> list[int]:
     """Append one partitioned silver version for each bronze load that has none yet.
 
-    A load that doesn't fit silver's schema is rejected; with `evolve` it may add columns.
+    A load that doesn't fit silver's schema is rejected; with `evolve` it may add columns. Rows with
+    a partition value too long for a folder name go to `oversized_table` instead. The stage log also
+    says why nothing was loaded for any of `days`. With `anew`, all of silver is replaced.
     """
-    return _promote(lake.bronze, lake.silver(policy), policy, lake.dataset.with_its_columns, evolve)
+    step = _Promotion(lake, "silver", lake.bronze, lake.silver(policy), policy, anew)
+    if step.origins:
+        with stage_log.announced("Parquet", step.source.path, step.target):
+            rows = lake.dataset.with_its_columns(step.rows())
+            fits = fits_folder_names(lake.dataset.partition_by)
+            step.count(rows, F.count("*"), F.count_if(fits))
+            if lossy := step.origins_that_lose_rows():
+                set_aside = oversized_table(lake, policy)
+                misfits = with_reason(rows.where(~fits))
+                for load in set_aside.stage_each(misfits, LOAD_VERSION, lossy, evolve=True):
+                    set_aside.commit(load)
+                log.warning("Set rows with overlong partition values aside in %s", set_aside.path)
+                rows = rows.where(fits)
+            step.commit(rows, evolve)
+    return step.report(days)
 
 
 def load_gold(
-    lake: Lake, policy: Policy = Policy.CURRENT, silver: VersionedTable | None = None
+    lake: Lake,
+    policy: Policy = Policy.CURRENT,
+    silver: VersionedTable | None = None,
+    days: Collection[date] = (),
+    anew: bool = False,
 ) -> list[int]:
     """Append one gold version, with the counts per group, for each silver load that has none.
 
-    The counts come from the policy's own silver table, unless another one is given.
+    The counts come from the policy's own silver table, unless another one is given. For `days` and
+    `anew`, see `load_silver`.
     """
+    step = _Promotion(lake, "gold", silver or lake.silver(policy), lake.gold(policy), policy, anew)
+    if step.origins:
+        groups = step.rows().groupBy(LOAD_VERSION, *map(column, lake.dataset.group_by))
+        count_id = F.count(column(lake.dataset.counted)).alias("count_id")
+        counts = groups.agg(count_id, F.count("*").alias("_n_rows"))
+        with (
+            stage_log.announced("Parquet", step.source.path, step.target),
+            materialized(lake.spark, counts, "counts") as counts,
+        ):
+            step.count(counts, F.sum("_n_rows"), F.count("*"))
+            step.commit(counts.drop("_n_rows"))
+    return step.report(days)
+
 
-    def counts(rows: DataFrame) -> DataFrame:
-        return grouped_count(rows, [LOAD_VERSION, *lake.dataset.group_by], lake.dataset.counted)
+def oversized_table(lake: Lake, policy: Policy = Policy.CURRENT) -> VersionedTable:
+    """The rows that silver can't hold, because a partition value is too long for a folder name."""
+    return lake.table("quarantine", f"{lake.name_under(policy)}_oversized")
 
-    return _promote(silver or lake.silver(policy), lake.gold(policy), policy, counts)
+
+def with_reason(oversized: DataFrame) -> DataFrame:
+    """Rows in the form of `oversized_table`."""
+    reason = F.lit("a partition value is too long for a folder name")
+    return oversized.withColumn(free_name("reason", oversized.columns), reason)
 
 
 def preview_gold(
@@ -44,33 +102,74 @@ def preview_gold(
 ) -> DataFrame:
     """The first groups of the newest gold load, read from the table rather than counted again."""
     gold = lake.gold(policy)
-    if not (loads := _loads(gold)):
+    if not (loads := gold.loads()):
         raise VersionError(f"No counts have been loaded into {gold.path}")
     newest = gold.read_loads([loads[-1].version]).drop(LOAD_VERSION)
     return preview(newest, lake.dataset.group_by, lines)
 
 
-def _loads(table: VersionedTable) -> list[Commit]:
-    """The versions that brought in new rows, except those that a repair has dropped."""
-    commits = table.log.in_effect()
-    dropped = {load for c in commits if c.operation == REPAIR for load in c.dropped}
-    return [c for c in commits if c.operation in LOADING_OPERATIONS and c.version not in dropped]
-
-
-def _promote(
-    source: VersionedTable,
-    target: VersionedTable,
-    policy: Policy,
-    transform: Callable[[DataFrame], DataFrame],
-    evolve: bool = False,
-) -> list[int]:
-    done = target.labels()
-    origins = {
-        label: 0 if policy == Policy.FIRST else load.version
-        for load in _loads(source)
-        if (label := load.label or f"version-{load.version}") not in done
-    }
-    if not origins:
-        return []
-    rows = transform(source.read_loads(set(origins.values())))
-    return target.append_each(rows, LOAD_VERSION, origins, evolve)
+class _Promotion:
+    """One run of a stage: the loads that it has to make, and what has become of them."""
+
+    def __init__(
+        self,
+        lake: Lake,
+        stage: str,
+        source: VersionedTable,
+        target: VersionedTable,
+        policy: Policy,
+        anew: bool,
+    ):
+        self.source, self.target = source, target
+        self._lake, self._stage, self._anew = lake, stage, anew
+        done = {} if anew else {load.label: load.source for load in target.log.in_effect()}
+        is_pinned = policy == Policy.FIRST
+        wanted = {load.name: 0 if is_pinned else load.version for load in source.loads()}
+        self._source_days = set(map(day_of, wanted))
+        self.origins: Origins = {
+            label: origin
+            for label, origin in wanted.items()
+            if label not in done or done[label].get("version", origin) != origin
+        }
+        self._sizes = dict.fromkeys(self.origins.values(), (0, 0))
+        self._versions: list[int] = []
+
+    def rows(self) -> DataFrame:
+        """The stamped rows that the loads are made from."""
+        return self.source.read_loads(set(self.origins.values()))
+
+    def count(self, rows: DataFrame, n_read: Column, n_written: Column) -> None:
+        found = rows.groupBy(LOAD_VERSION).agg(n_read, n_written).collect()
+        self._sizes |= {origin: (read, written) for origin, read, written in found}
+
+    def origins_that_lose_rows(self) -> Origins:
+        lossy = {origin for origin, (read, written) in self._sizes.items() if written < read}
+        return {label: origin for label, origin in self.origins.items() if origin in lossy}
+
+    def commit(self, rows: DataFrame, evolve: bool = False) -> None:
+        if not self._anew:
+            vacate(self.target, self.origins)
+        staged = self.target.stage_each(rows, LOAD_VERSION, self.origins, evolve)
+        loads = [replace(load, source={"version": self.origins[load.label]}) for load in staged]
+        if self._anew:
+            self.target.commit_in_place_of_all(loads)
+        else:
+            for load in loads:
+                self.target.commit(load)
+        self._versions = [load.version for load in loads]
+
+    def report(self, days: Collection[date]) -> list[int]:
+        """Add to the stage log, and return the versions that were made."""
+        entries = [
+            Entry(day_of(label), stage_log.LOADED, None, version, *self._sizes[origin])
+            for version, (label, origin) in zip(self._versions, self.origins.items())
+        ]
+        for day in sorted(set(days).difference(map(day_of, self.origins))):
+            if day in self._source_days:
+                entries.append(Entry(day, stage_log.SKIPPED, f"{self._stage} has the date's loads"))
+            else:
+                entries.append(Entry(day, stage_log.NO_INPUT, "the layer before lacks the date"))
+        if not entries:
+            entries.append(Entry(None, stage_log.SKIPPED, "the layer before has no new load"))
+        stage_log.add_entries(self._lake, self._stage, self.target, entries)
+        return self._versions

@@ -1,19 +1,36 @@
 """What the layers of a lake hold, load by load, counted from their files."""
 
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from lauter.frames import empty_frame, stacked
 from lauter.functions.names import column
+from lauter.functions.payloads import TEXT_FIELDS
 from lauter.functions.text import empty_as_null
 from lauter.lake import Lake, Policy
 from lauter.operators.counts import differing_counts, grouped_count
+from lauter.operators.documents import broken_documents, source_fields
 from lauter.plans.versions import load_dates
+from lauter.sources.parquet import fits_folder_names
+from lauter.sources.scratch import materialize
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
 LAYER_STATUS = "layer string, load_version bigint, extracted_at date, n_rows bigint, n_ids bigint"
 
 
+@dataclass(frozen=True)
+class RawComparison:
+    """The `differences` between the raw files and bronze, and the raw files that are `broken`."""
+
+    differences: DataFrame
+    broken: DataFrame
+
+
 def layer_status(lake: Lake, policy: Policy = Policy.CURRENT) -> DataFrame:
     """The rows and ids of each load in bronze, silver and gold. A date's ids should agree."""
     n_ids = F.count(column(lake.dataset.counted))
@@ -35,6 +52,7 @@ def gold_errors(lake: Lake) -> DataFrame:
     gold = lake.gold().latest(stamped=True).join(load_dates(lake.gold()), LOAD_VERSION)
     by_date = ["extracted_at"] if gold.where(F.isnull("extracted_at")).isEmpty() else []
     bronze = dataset.with_its_columns(lake.bronze.latest())
+    bronze = bronze.where(fits_folder_names(dataset.partition_by))
     # Gold is counted from silver, where an empty partition value has become null.
     texts = [name for name in dataset.partition_by if (name, "string") in bronze.dtypes]
     promoted = bronze.withColumns({name: empty_as_null(name) for name in texts})
@@ -42,6 +60,48 @@ def gold_errors(lake: Lake) -> DataFrame:
     return differing_counts(recount, gold)
 
 
+def bronze_errors(
+    lake: Lake, fields: Sequence[str], days: Collection[date] | None = None
+) -> RawComparison:
+    """Compare bronze's stored rows with the raw files, on all dates or on `days`.
+
+    Each combination of a date and of values of `fields`, as text, that the two hold unequally often
+    gets a row with `raw_count` and `bronze_count`. A raw value counts as what its column would
+    store. The load records aren't trusted, and neither layer is changed.
+    """
+    stored = lake.bronze.latest(or_empty=StructType.fromDDL("extracted_at date"))
+    if days is not None:
+        stored = stored.where(F.col("extracted_at").isin(list(days)))
+    names = dict(zip(stored.columns, stored.columns)) | source_fields(stored.schema)
+
+    def as_text(field: str) -> tuple[Column, Column]:
+        """The field's value in a raw record and in a row of bronze."""
+        raw = F.col("record")[field]
+        if field not in names:
+            return raw, F.lit(None).cast("string")
+        value, kind = column(names[field]), stored.schema[names[field]].dataType
+        if isinstance(kind, ArrayType | MapType | StructType):
+            return F.to_json(F.from_json(raw, kind)), F.to_json(value)
+        return raw.try_cast(kind).cast("string"), value.cast("string")
+
+    in_raw, in_bronze = (F.array(*side).alias("values") for side in zip(*map(as_text, fields)))
+    entries = lake.raw.extracts(lake.raw.days() if days is None else days).entries(TEXT_FIELDS)
+    faulty_path = F.when(F.col("broken").isNotNull(), F.col("path")).alias("path")
+    raw = entries.select("extracted_at", in_raw, faulty_path, "broken", F.col("pos").alias("raw"))
+    bronze = stored.select("extracted_at", in_bronze, F.lit(0).alias("bronze"))
+    differs = F.col("raw_count") != F.col("bronze_count")
+    findings = materialize(
+        raw.unionByName(bronze, allowMissingColumns=True)
+        .groupBy("extracted_at", "values", "path", "broken")
+        .agg(F.count("raw").alias("raw_count"), F.count("bronze").alias("bronze_count"))
+        .where(differs | F.col("broken").isNotNull()),
+        "bronze-errors",
+    )
+    values = [F.col("values")[at].alias(field) for at, field in enumerate(fields)]
+    counts = findings.select("extracted_at", *values, "raw_count", "bronze_count")
+    return RawComparison(counts.where(differs), broken_documents(findings))
+
+
 def _loads(layer: str, table: VersionedTable, n_ids: Column) -> DataFrame:
     return (
         table.latest(stamped=True)

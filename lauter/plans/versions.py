@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lauter.frames import small_frame
 from lauter.functions.names import column, comparable
+from lauter.lake import day_of
 from lauter.operators.documents import source_fields
 from lauter.sources.load_log import Commit, combined
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
@@ -25,9 +26,9 @@ def history(table: VersionedTable) -> DataFrame:
 
 
 def load_dates(table: VersionedTable) -> DataFrame:
-    """The `extracted_at` of each `load_version`, which is null unless its label is a date."""
-    day = F.col("label").try_cast("date").alias("extracted_at")
-    return history(table).select(F.col("version").alias(LOAD_VERSION), day)
+    """The `extracted_at` of each `load_version` that a table holds, if its label names one."""
+    days = [(load, day_of(table.log.record(load).name)) for load in table.contents()]
+    return small_frame(table.spark, days, f"{LOAD_VERSION} bigint, extracted_at date")
 
 
 def totals_as_of(table: VersionedTable, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -35,7 +36,7 @@ def totals_as_of(table: VersionedTable, keys: Sequence[str], **totals: Column) -
 
     Each load is aggregated once, and its result is added to all the versions that hold it.
     """
-    commits = table.log.readable(*table.log.retained())
+    commits = table.log.commits(table.log.retained().start)
     held_by: dict[tuple[int, frozenset[str]], list[int]] = {}
     for commit in commits:
         for part in table.log.contents(commit).items():

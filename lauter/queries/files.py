@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from lauter.functions.names import column
-from lauter.functions.payloads import declared_value, has_kind
+from lauter.functions.payloads import declared_value, has_kind, text_struct
 from lauter.operators.dates import distinct_dates
 from lauter.operators.documents import source_fields
 from lauter.plans.bronze import quarantine_files
 from lauter.queries.common import lake_with_raw_files, new_lake
 from lauter.queries.sql_terms import NUMBERED_LISTINGS, RAW_RECORDS, text_fields
-from lauter.schemas import RECORD, RECORD_FIELDS, RECORD_TYPES
+from lauter.schemas import RECORD_FIELDS, RECORD_TYPES
 from lauter.sources.inputs import read_input
 from lauter.sources.json_files import SOURCE_FILE, scan_json
 from lauter.sources.packed import packed_path
@@ -88,9 +88,10 @@ ONE_DAY_RECORDS_SQL = f"""
 
 def landing_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each extract of the listings as raw JSON in its date's folder, and read it back."""
-    landings, listings = new_lake(spark).raw.landings, read_input(spark, data_dir, "listings")
-    landings.land_rows(listings.select("extracted_at", *RECORD_FIELDS))
-    return landings.read(f"struct<{RECORD}>").select("extracted_at", "record.*")
+    raw, listings = new_lake(spark).raw, read_input(spark, data_dir, "listings")
+    raw.landings.land_rows(listings.select("extracted_at", *RECORD_FIELDS))
+    typed = [F.col("record")[name].cast(kind).alias(name) for name, kind in RECORD_TYPES.items()]
+    return raw.landed(text_struct(RECORD_FIELDS)).select("extracted_at", *typed)
 
 
 DATED_RECORDS_SQL = "SELECT * EXCLUDE (record_no, received_at) FROM listings"

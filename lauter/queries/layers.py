@@ -40,7 +40,7 @@ def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_input(spark, data_dir, "extract_runs")
     ingest(lake, runs, read_input(spark, data_dir, "page_responses"))
     fields = text_struct(["id", "name", "brewery_type", "city", "country", "note"])
-    return lake.raw.landings.read(fields).select("source_id", "extracted_at", "record.*")
+    return lake.raw.landed(fields).select("source_id", "extracted_at", "record.*")
 
 
 LANDED_EXTRACTS_SQL = f"""
@@ -186,7 +186,7 @@ def api_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     runs = read_input(spark, data_dir, "extract_runs")
     responses = read_input(spark, data_dir, "page_responses")
-    daily.run_daily(lake, runs, responses, distinct_dates(runs), list(Policy))
+    daily.run_daily(lake, runs, responses, distinct_dates(runs), list(Policy), SchemaRule.EVOLVING)
     return _under_each_policy(lake.gold, GOLD_LOADS)
 
 
@@ -234,7 +234,7 @@ def other_dataset_to_gold(
     """Take the customer table through the same four layers, given only its column names."""
     lake = new_lake(spark, CUSTOMERS)
     lake.raw.landings.land_rows(read_input(spark, data_dir, "customer"), day)
-    daily.backfill(lake, SchemaRule.INFERRED)
+    daily.backfill(lake)
     return read_back(lake.gold(), "c_mktsegment string, c_nationkey bigint, count_id bigint")
 
 

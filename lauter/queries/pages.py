@@ -9,7 +9,6 @@ from lauter.queries.common import new_lake
 from lauter.queries.sql_terms import LAST_RESPONSES, RUN_PLANS, text_fields
 from lauter.sources.archive import answered_pages, read_archive, replay_archive, write_archive
 from lauter.sources.inputs import read_input
-from lauter.sources.scratch import materialize
 from lauter.sources.web import OfflineClient, fetch_pages
 
 SHOWN_FIELDS = ("id", "name", "brewery_type", "country")
@@ -21,7 +20,7 @@ def fetch_live_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the page fetcher offline, on the recorded responses, and report how far each run got."""
     runs = read_input(spark, data_dir, "extract_runs")
     requests = fetch_pages(runs, OfflineClient(), read_input(spark, data_dir, "page_responses"))
-    return fetch_summary(runs, materialize(requests, "requests"))
+    return fetch_summary(runs, requests)
 
 
 PLANNED_PAGES = f"""{RUN_PLANS}, {LAST_RESPONSES},
@@ -39,7 +38,8 @@ FETCH_SUMMARY_SQL = f"""
     SELECT run_id, r.source_id, r.extracted_at,
            CASE WHEN pages_planned IS NULL THEN 'bad_meta'
                 WHEN failed_page IS NOT NULL THEN 'aborted' ELSE 'fetched' END AS outcome,
-           pages_planned, count(*) FILTER (is_fetched) AS pages_fetched,
+           pages_planned, count(*) FILTER (is_fetched OR page = failed_page) AS n_requests,
+           count(*) FILTER (is_fetched) AS pages_fetched,
            CAST(coalesce(sum(len(records)) FILTER (is_fetched), 0) AS BIGINT) AS n_records,
            count(*) FILTER (is_fetched AND NOT from_cache) AS n_pauses, failed_page,
            CAST(max(status) FILTER (page = failed_page) AS BIGINT) AS failed_status

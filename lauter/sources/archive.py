@@ -10,7 +10,7 @@ from lauter.operators.paging import (
     PAGE_KEY,
     flatten_in_order,
     is_answered,
-    last_responses,
+    last_bodies,
     page_sizes,
 )
 from lauter.sources.storage import literal_path
@@ -28,7 +28,7 @@ class Replay:
 
 def answered_pages(responses: DataFrame) -> DataFrame:
     """The body of each page whose last response has no error status."""
-    return last_responses(responses, ["status", "body"]).where(is_answered()).drop("status")
+    return last_bodies(responses, ["status", "body"]).where(is_answered()).drop("status")
 
 
 def write_archive(responses: DataFrame, path: str, mode: str | None = None) -> None:

@@ -59,7 +59,7 @@ class PublishedTable(VersionedTable):
         registered = self._registered_versions(head)
         if not registered:
             self._create_loads_table(head)
-        for commit in self.log.commits()[registered:]:
+        for commit in self.log.commits(registered):
             self._add_partitions(commit)
         self.spark.sql(
             f"ALTER TABLE {self._loads_table} SET TBLPROPERTIES "
@@ -74,15 +74,17 @@ class PublishedTable(VersionedTable):
 
     def _row_filter(self, head: Commit) -> str:
         """A SQL condition on partition columns alone that selects the rows of a version."""
-        commits, name = self.log.commits(), partition_name_sql(head.partition_by)
+        name = partition_name_sql(head.partition_by)
         whole, partly = [], []
         for load, names in sorted(self.log.contents(head).items()):
-            if names == commits[load].partition_names:
-                whole.append(str(load))
+            if names == self.log.record(load).partition_names:
+                whole.append(load)
             else:
                 listed = ", ".join(map(sql_text, sorted(names)))
                 partly.append(f"WHEN {load} THEN {name} IN ({listed})")
-        is_whole = f"{LOAD_VERSION} IN ({', '.join(whole)})" if whole else "false"
+        firsts, lasts = (sorted(set(whole) - {load + step for load in whole}) for step in (1, -1))
+        spans = [f"{LOAD_VERSION} BETWEEN {first} AND {last}" for first, last in zip(firsts, lasts)]
+        is_whole = " OR ".join(spans) or "false"
         return f"CASE {LOAD_VERSION} {' '.join(partly)} ELSE {is_whole} END" if partly else is_whole
 
     def _layout(self, head: Commit) -> str:

@@ -1,90 +1,79 @@
-"""Files that each hold one JSON array of objects, spread over many lines."""
+"""Files that each hold one JSON array of objects, of any size and layout."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.frames import small_frame
-from lauter.functions.payloads import NO_FIELDS, TEXT_FIELDS, TYPED_FIELDS, declared_struct
+from lauter.functions.payloads import TEXT_FIELDS, TYPED_FIELDS, declared_struct
 from lauter.operators import documents
 from lauter.operators.documents import Inspection
 from lauter.session import n_cores
 from lauter.sources import large_arrays
+from lauter.sources.scratch import Store, materialize
 from lauter.sources.storage import Folder
+from lauter.sources.task_files import list_tree
 
 SOURCE_FILE = "source_file"
-ALL_JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
-
-# The settings under which raw files are loaded into a table.
-LOAD_SETTINGS = {
-    # Spark would give a task 32 files at most, and each task would write a small file again.
-    "spark.sql.files.openCostInBytes": "64k",
-    # JSON lets an object repeat a key, and every pass over a file must agree that it is sound.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+BYTES_PER_TASK = 128 << 20
+# Opening a file takes about as long as reading this much.
+BYTES_PER_OPENING = 64 << 10
 
 
 @dataclass(frozen=True)
 class JsonScan:
-    """The `records` of the sound files, and the `path` and `content` of the `broken` ones."""
+    """The `records` of the sound files, and the `path` and `reason` of the `broken` ones."""
 
     records: DataFrame
     broken: DataFrame
 
 
 class JsonFiles:
-    """The `*.json` files at any depth of a folder, or of some of its subfolders.
+    """The files of a stored `listing` below `root`. Intermediate tables go to `store`.
 
     They are listed once, so a file that lands between two passes is seen by neither.
     """
 
-    def __init__(self, folder: Folder, subfolders: Sequence[str] | None = None):
-        self._folder = folder
-        reader = folder.spark.read.format("binaryFile").options(**ALL_JSON_FILES)
-        self._files = folder.load(reader, subfolders)
-
-    @cached_property
-    def paths(self) -> list[str]:
-        """The relative paths that Spark's listing found."""
-        return self._folder.files_of(self._files)
+    def __init__(self, root: Folder, listing: DataFrame, store: Store = materialize):
+        self.root = root
+        self.listing = listing
+        self._store = store
 
     def entries(self, record_type: str) -> DataFrame:
-        """The files taken apart into unnumbered records of a type. See `documents.entries`."""
-        return documents.entries(self._documents, record_type).drop("pos")
+        """The files taken apart into records of a type. See `documents.entries`."""
+        found = documents.entries(self._documents, record_type)
+        return found.withColumn("pos", F.col("first_pos") + F.col("pos")).drop("first_pos")
 
     @cached_property
     def _documents(self) -> DataFrame:
-        """One document for each file, or many for a large file that can be read in pieces."""
-        folder, uri = self._folder, F.col("_metadata.file_path")
-        large = self._files.where(F.col("_metadata.file_size") > large_arrays.LARGE_FILE_BYTES)
-        candidates = dict(large.select(uri, _relative_path(folder)).collect()) if self.paths else {}
-        if split := large_arrays.splittable(folder, candidates):
-            others = as_documents(self._files.where(~uri.isin(list(split))), folder)
-            return others.unionByName(large_arrays.read_split(folder, split))
-        return as_documents(self._files, folder)
-
-    def empty_files(self) -> DataFrame:
-        """The files of no bytes, as a failed upload leaves them. No file is opened.
-
-        Spark has them in its listing but gives them no row, so the two are compared by name.
-        """
-        spark = self._folder.spark
-        listed = small_frame(spark, [(path,) for path in self.paths], "path string")
-        filled = self._files.select(_relative_path(self._folder)).coalesce(n_cores(spark))
-        return listed.join(filled, "path", "left_anti").withColumn("content", F.lit(""))
+        """One document for each file, or many for a large one."""
+        size = F.col("size")
+        work, largest = self.listing.agg(F.sum(size + BYTES_PER_OPENING), F.max(size)).first()
+        n_tasks = max(n_cores(self.root.spark), math.ceil((work or 0) / BYTES_PER_TASK))
+        is_large = size > large_arrays.LARGE_FILE_BYTES
+        pieces = self.listing.where(~is_large).selectExpr(
+            "path", "0L AS start", "CAST(NULL AS BIGINT) AS end", "0L AS first_pos"
+        )
+        if (largest or 0) > large_arrays.LARGE_FILE_BYTES:
+            large = self.listing.where(is_large)
+            pieces = pieces.union(large_arrays.find_pieces(self.root, large, n_tasks))
+        read = large_arrays.read_pieces(self.root, self._described(pieces), n_tasks)
+        return read.drop("start", "end")
+
+    def _described(self, files: DataFrame) -> DataFrame:
+        """Add the columns that a `path` gives to each of its records."""
+        return files
 
     def list_fields(self, by: Sequence[str] = ()) -> Inspection:
         """Read all files once, to find the names of their fields and the broken ones."""
-        found = documents.list_fields(self.entries(TEXT_FIELDS), by)
-        return Inspection(found.fields, self._with_empty_files(found.broken))
+        return documents.list_fields(self.entries(TEXT_FIELDS), by, self._store)
 
     def inspect(self, by: Sequence[str] = (), nested: bool = False) -> Inspection:
         """As `list_fields`, with the types of the values. See `documents.inspect`."""
-        found = documents.inspect(self.entries(TYPED_FIELDS), by, nested)
-        return Inspection(found.fields, self._with_empty_files(found.broken))
+        return documents.inspect(self.entries(TYPED_FIELDS), by, nested, self._store)
 
     def scan(self) -> JsonScan:
         """Read the records under one schema that is inferred from all sound files.
@@ -98,29 +87,30 @@ class JsonFiles:
             for row in found.fields.where(F.col("field_name").isNotNull()).collect()
         }
         schema = documents.record_schema(types, named={}, reserved=[SOURCE_FILE])
-        entries = self.entries(documents.record_type(schema))
-        records = documents.records_as(entries, schema, F.col("path").alias(SOURCE_FILE))
-        return JsonScan(records, found.broken)
+        record_type = documents.record_type(schema)
+        origin = F.col("path").alias(SOURCE_FILE)
+        records = documents.records_as(self.entries(record_type), schema, origin)
+        return JsonScan(self._settled(records, record_type), found.broken)
 
     def scan_declared(self, types: Mapping[str, str], *kept: str) -> JsonScan:
-        """Read the declared fields of the records, after the `kept` columns. Nothing runs yet."""
-        records = documents.declared_records(self.entries(declared_struct(types)), types, *kept)
-        broken = documents.broken_documents(self.entries(NO_FIELDS))
-        return JsonScan(records, self._with_empty_files(broken))
+        """Read the declared fields of the records, after the `kept` columns."""
+        record_type = declared_struct(types)
+        entries = self._settled(self.entries(record_type), record_type)
+        records = documents.declared_records(entries, types, *kept)
+        return JsonScan(records, documents.broken_documents(entries))
 
-    def _with_empty_files(self, broken: DataFrame) -> DataFrame:
-        return broken.unionByName(self.empty_files())
+    def _settled(self, parsed: DataFrame, record_type: str) -> DataFrame:
+        """Parse variants now, since later the caller's settings would decide what is sound."""
+        if "variant" not in record_type:
+            return parsed
+        with documents.parsing_variants(parsed.sparkSession):
+            return self._store(parsed, "records")
 
 
 def scan_json(spark: SparkSession, path: str) -> JsonScan:
     """Read all `*.json` files below `path`, or the one at it. See `JsonFiles.scan`."""
-    return JsonFiles(Folder(spark, path)).scan()
-
-
-def as_documents(files: DataFrame, folder: Folder) -> DataFrame:
-    """Turn rows of the binaryFile source into `path`, relative to `folder`, and text `content`."""
-    return files.select(_relative_path(folder), F.col("content").cast("string"))
-
-
-def _relative_path(folder: Folder) -> Column:
-    return F.substr("path", F.lit(len(folder.path) + 2)).alias("path")
+    root = Folder(spark, path)
+    if not root.exists():
+        raise FileNotFoundError(root.path)
+    files = list_tree(root).where(F.col("path").endswith(".json") | (F.col("path") == ""))
+    return JsonFiles(root, materialize(files, "listing")).scan()

@@ -1,108 +1,164 @@
-"""Landing extracts in the raw layer as JSON Lines, which Spark writes and reads in parallel.
+"""Landing extracts in the raw layer, as plain JSON arrays that any reader can find by path.
 
-    raw/extracted_at=DATE/landing=…/part-….txt     {"source_id":7,"record":{…}} on each line
+    raw/extracted_at=DATE/source-7-page-….json
 
-One landing holds any number of sources in a few large files. An index says which landing has the
-current extract of each source and date, and is committed last. So a rerun replaces its own sources
-in one step without rewriting the others, and a landing that dies half-way is never read.
+A task joins the consecutive pages that it holds into one file, without parsing or shuffling them,
+so names sort in page order and records keep every byte. Files are first written as drafts in the
+subfolder `landings`. Once an index of them is committed, they are moved into place, and the other
+files of the same source and date are emptied. A landing that dies before that commit never shows,
+and one that dies after it is finished by the next job.
 """
 
+import sys
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Iterator
 from datetime import UTC, date, datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.frames import empty_frame, small_frame
+from lauter.frames import small_frame
 from lauter.functions.names import column
 from lauter.operators.dates import distinct_dates
 from lauter.operators.latest import latest_rows
-from lauter.operators.skew import spread_join
 from lauter.sources.scratch import materialize
 from lauter.sources.storage import Folder
-from lauter.sources.versioned import VersionedTable
+from lauter.sources.task_files import TaskFolder
+from lauter.sources.versioned import LOAD_VERSION, VersionedTable
+
+# The code that tasks run travels with them, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EXTRACT_KEY = ["source_id", "extracted_at"]
 RUN_ORDER = ["started_at", "run_id"]
-EXTRACTS = "source_id bigint, extracted_at date, started_at timestamp_ntz, run_id bigint"
-
+# `checksum` tells apart two extracts of one run, between which a page was fetched again.
+EXTRACT_COLUMNS = [*EXTRACT_KEY, *RUN_ORDER, "checksum"]
+LANDED_FILES = (
+    "source_id bigint, extracted_at date, started_at timestamp_ntz, run_id bigint, "
+    "checksum bigint, path string, draft string"
+)
+BYTES_PER_FILE = 16 << 20
+JSON_SPACE = " \t\r\n"
 
-@dataclass(frozen=True)
-class LandedRecords:
-    """The `folders` that hold current extracts, and the extracts in them that are `replaced`."""
 
-    raw: Folder
-    folders: list[str]
-    replaced: DataFrame | None = None
-
-    def read(self, record_type: str) -> DataFrame:
-        """Each current `record`, parsed as the given type, with its source_id and extracted_at."""
-        columns = f"source_id bigint, extracted_at date, record {record_type}"
-        if not self.folders:
-            return empty_frame(self.raw.spark, columns)
-        reader = self.raw.spark.read.format("json").schema(f"{columns}, landing string")
-        lines = self.raw.load(reader.options(basePath=self.raw.path, mode="FAILFAST"), self.folders)
-        if self.replaced is not None:
-            lines = spread_join(lines, self.replaced, self.replaced.columns, how="left_anti")
-        return lines.select(*EXTRACT_KEY, "record")
+def landed_source(path: Column | str) -> Column:
+    """The `source_id` in the path of a landed file, or null for any other file."""
+    number = F.regexp_extract(path, r"/source-(-?[0-9]+)-page-[0-9]+\.json\z", 1)
+    return number.try_cast("bigint").alias("source_id")
 
 
 class Landings:
     """The landed extracts of the lake at `root`."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.folder = Folder(spark, f"{root}/raw")
-        self.index = VersionedTable(spark, f"{root}/audit/landings", ["extracted_at"])
-
-    def land(self, extracts: DataFrame, records: DataFrame) -> None:
-        """Land `extracts`, at most one per source and date, with their `records`.
+    def __init__(self, root: Folder):
+        self.root = root
+        self.index = VersionedTable(root.spark, f"{root.path}/audit/landed_files", ["extracted_at"])
 
-        `records` has source_id, extracted_at and `record`, a JSON object on one line; further
-        columns are written beside the record. An extract takes the place of an earlier one unless
-        that comes from a later run. It does so even if it has no records.
+    def due(self, extracts: DataFrame) -> DataFrame:
+        """Those `extracts` that have neither landed already nor been overtaken by a later run."""
+        if self.index.head is None:
+            return extracts
+        files = self.index.read_partitions(list(map(str, distinct_dates(extracts))), stamped=True)
+        current = latest_rows(files, EXTRACT_KEY, [LOAD_VERSION], [*RUN_ORDER, "checksum"])
+        run, checksum = F.struct(*RUN_ORDER), F.col("checksum")
+        landed = current.select(*EXTRACT_KEY, run.alias("_run"), checksum.alias("_checksum"))
+        is_mended = (run == F.col("_run")) & (checksum != F.col("_checksum"))
+        is_due = F.col("_run").isNull() | (run > F.col("_run")) | is_mended
+        due = extracts.join(landed, EXTRACT_KEY, "left").where(is_due)
+        return materialize(due.select(*extracts.columns), "due-extracts")
+
+    def land(self, pages: DataFrame) -> None:
+        """Land whole extracts, each in place of any earlier one of its source and date.
+
+        `pages` has the `EXTRACT_COLUMNS`, a `page` number, and a JSON array of objects as `body`.
         """
-        # Names start with a serial number, so the later of two landings has the greater name.
-        name = f"{len(self.index.log.commits()):08d}-{uuid.uuid4().hex}"
-        landing = F.lit(name).alias("landing")
-        origin = F.to_json(F.struct(*records.drop("extracted_at", "record").columns))
-        line = F.concat(F.rtrim(origin, F.lit("}")), F.lit(',"record":'), "record", F.lit("}"))
-        lines = records.select(line.alias("line"), "extracted_at", landing)
-        lines.write.mode("append").partitionBy("extracted_at", "landing").text(self.folder.path)
-        landed = extracts.select(*EXTRACT_KEY, *RUN_ORDER, landing)
-        self.index.commit(self.index.stage(landed, cluster=False))
+        self.finish()
+        drafts = pages.select(*EXTRACT_COLUMNS, "page", "body").mapInArrow(
+            partial(_write_drafts, self.root.path), LANDED_FILES
+        )
+        load = self.index.stage(drafts, cluster=False)
+        if load.write_id:
+            self.index.commit(load)
+            self.finish()
 
     def land_rows(self, rows: DataFrame, day: date | None = None, source_id: int = 0) -> None:
         """Land a DataFrame as one source's extract of `day`, or of each row's `extracted_at`."""
-        dated = F.lit(day) if day else F.col("extracted_at")
         fields = [column(name) for name in rows.columns if day or name != "extracted_at"]
-        record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-        records = rows.select(
-            F.lit(source_id).alias("source_id"), dated.alias("extracted_at"), record.alias("record")
+        pages = (rows if day else rows.sortWithinPartitions("extracted_at")).select(
+            (F.lit(day) if day else F.col("extracted_at")).alias("extracted_at"),
+            (F.monotonically_increasing_id() + 1).alias("page"),
+            F.to_json(F.array(F.struct(*fields)), {"ignoreNullFields": "false"}).alias("body"),
         )
-        now = datetime.now(UTC).replace(tzinfo=None)
-        extracts = [(source_id, d, now, 0) for d in ([day] if day else distinct_dates(rows))]
-        self.land(small_frame(self.spark, extracts, EXTRACTS), records)
-
-    def read(self, record_type: str = "string") -> DataFrame:
-        """All current records, by default as JSON text. See `LandedRecords.read`."""
-        days = [date.fromisoformat(name) for name in self.index.partitions()]
-        return self.current(days).read(record_type)
-
-    def current(self, days: Collection[date]) -> LandedRecords:
-        """Look up where the current extracts of `days` lie."""
-        if self.index.head is None:
-            return LandedRecords(self.folder, [])
-        index = self.index.read_partitions([day.isoformat() for day in days])
-        n_landings = F.count("*").alias("n_landings")
-        current = latest_rows(index, EXTRACT_KEY, [*RUN_ORDER, "landing"], ["landing"], n_landings)
-        in_use = current.groupBy("extracted_at", "landing").agg(F.max("n_landings")).collect()
-        folders = [f"extracted_at={day}/landing={landing}" for day, landing, _ in in_use]
-        folders = [folder for folder in folders if self.folder.exists(folder)]
-        if all(most_landings == 1 for _, _, most_landings in in_use):
-            return LandedRecords(self.folder, folders)
-        key = [*EXTRACT_KEY, "landing"]
-        replaced = index.select(*key).join(current, key, "left_anti")
-        return LandedRecords(self.folder, folders, materialize(replaced, "replaced-extracts"))
+        if day:
+            # An empty page makes even an extract without rows replace the one before it.
+            empty_page = small_frame(self.root.spark, [(day, 0, "[]")], pages.schema.toDDL())
+            pages = pages.union(empty_page)
+        numbers = {"source_id": source_id, "run_id": 0, "checksum": 0}
+        extract = {name: F.lit(number).cast("bigint") for name, number in numbers.items()}
+        now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+        self.land(pages.withColumns(extract | {"started_at": now}))
+
+    def finish(self) -> None:
+        """Move the drafts of the newest landing into place, unless that has been done."""
+        head = self.index.head
+        days = sorted(head.partitions) if head else []
+        marks = [f"raw/extracted_at={day}/landings/{head.version}.done" for day in days]
+        if not marks or self.root.exists(marks[-1]):
+            return
+        new = self.index.read_loads([head.version])
+        moves = new.select("path", "draft")
+        if len(self.index.contents(days)) > 1:
+            extracts = new.select(*EXTRACT_KEY).distinct()
+            replaced = self.index.read_partitions(days).join(extracts, EXTRACT_KEY, "left_semi")
+            surplus = replaced.select("path").subtract(new.select("path"))
+            moves = moves.unionByName(surplus, allowMissingColumns=True)
+        moved = moves.mapInArrow(partial(_move_into_place, self.root.path), moves.schema)
+        moved.write.format("noop").mode("append").save()
+        # A stream that watches the raw layer notices these marks, but no file that is replaced.
+        for mark in marks:
+            if not self.root.exists(mark):
+                self.root.create(mark, head.committed_at)
+
+
+def _write_drafts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = TaskFolder(root)
+    for batch in filter(len, batches):
+        pages = batch.sort_by([(name, "ascending") for name in (*EXTRACT_KEY, "page")])
+        arrays = pc.ascii_trim(pages["body"], JSON_SPACE)
+        records = pc.ascii_rtrim(pc.utf8_slice_codeunits(arrays, 1, -1), JSON_SPACE)
+        texts, starts = records.cast(pa.binary()).to_pylist(), _file_starts(pages)
+        files, paths, drafts = pages.drop_columns("body").take(starts), [], []
+        for file, (start, end) in zip(files.to_pylist(), pairwise([*starts, len(pages)])):
+            day_folder = f"raw/extracted_at={file['extracted_at']}"
+            paths.append(f"{day_folder}/source-{file['source_id']}-page-{file['page']:016d}.json")
+            drafts.append(f"{day_folder}/landings/{uuid.uuid4().hex}.draft")
+            folder.write(drafts[-1], b"[%b]\n" % b",".join(filter(None, texts[start:end])))
+        files = files.select(EXTRACT_COLUMNS).append_column("path", pa.array(paths))
+        yield files.append_column("draft", pa.array(drafts))
+
+
+def _file_starts(pages: pa.RecordBatch) -> np.ndarray:
+    """The sorted pages that start an extract, follow a gap or would overfill a file."""
+    source, day, page = (pages[name].to_numpy(False) for name in (*EXTRACT_KEY, "page"))
+    filling = np.cumsum(pc.binary_length(pages["body"]).to_numpy()) // BYTES_PER_FILE
+    goes_on = (source[1:] == source[:-1]) & (day[1:] == day[:-1]) & (np.diff(page) == 1)
+    return np.flatnonzero([True, *~(goes_on & (np.diff(filling) == 0))])
+
+
+def _move_into_place(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each draft that is still there. A path without a draft gets an empty array."""
+    folder = TaskFolder(root)
+    for batch in batches:
+        for path, draft in zip(batch["path"].to_pylist(), batch["draft"].to_pylist()):
+            if draft is None:
+                draft = f"{path.rpartition('/')[0]}/landings/{uuid.uuid4().hex}.draft"
+                folder.write(draft, b"[]\n")
+            if folder.info(draft).is_file:
+                folder.move(draft, path)
+        yield batch

@@ -1,71 +1,133 @@
-"""Reading one large JSON array with many tasks.
+"""Cutting one large JSON array into pieces that many tasks can read, however it is laid out.
 
-JSON has line breaks only between its values. In an array that is indented by two spaces, a line
-that starts with two spaces and a brace therefore starts a record, and Spark's text source can cut
-the file there. A first pass proves that the pieces make up the whole file. A file for which it
-can't, because it is broken or laid out otherwise, is left to be read in one piece.
+A comma separates two records if it stands outside all strings and within just one bracket. Every
+chunk of the file counts its quotes and brackets, and running sums over those counts tell each chunk
+how it starts. It can then find its first such comma. A file is one array of objects exactly if each
+piece between those commas is one too, once it has been given the brackets that it lacks.
 """
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauter.frames import small_frame
-from lauter.functions.payloads import json_records
-from lauter.operators.skew import spread_join
+from lauter.functions.payloads import record_count
+from lauter.sources.scratch import materialize
 from lauter.sources.storage import Folder
+from lauter.sources.task_files import TaskFolder, with_content
+
+# The code that tasks run travels with them, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LARGE_FILE_BYTES = 32 << 20
-RECORD_START = "\n  {"
-JSON_SPACE = " \t\r\n"
-
-# Some files of a folder: the relative path of each, by the URI under which Spark knows it.
-Files = Mapping[str, str]
-
-
-def splittable(folder: Folder, files: Files) -> Files:
-    """Those of the files that hold one array of objects which can be read in pieces."""
-    if not files:
-        return {}
-    ending = F.when(json_records(_as_array()).isNotNull(), F.right("piece", F.lit(1)))
-    role, place = F.col("role"), F.struct("block_start", "serial")
-    is_whole = (
-        (F.min_by(role, place) == "[")
-        & (F.count_if(role == ",") == F.count("*") - 2)
-        & (F.max_by(role, place) == "]")
-        & (F.sum("n_bytes") + (F.count("*") - 1) * len(RECORD_START) == F.max("file_size"))
-    )
-    verdicts = (
-        _pieces(folder, files)
-        .withColumn("serial", F.monotonically_increasing_id())
-        .withColumn("role", F.when(F.col("piece") == "[", "[").otherwise(ending))
-        .groupBy("uri")
-        .agg(is_whole.alias("is_whole"))
-    )
-    return {row.uri: files[row.uri] for row in verdicts.where("is_whole").collect()}
+CHUNK_BYTES = 8 << 20
+# No row could hold a longer stretch without a new record, so its file counts as broken.
+MAX_PIECE_BYTES = 1 << 30
+LOOK_BACK_BYTES = 4_096
+
 
+def find_pieces(root: Folder, files: DataFrame, n_tasks: int) -> DataFrame:
+    """Cut files, given by `path` and `size`, into pieces from `start` up to `end`.
 
-def read_split(folder: Folder, files: Files) -> DataFrame:
-    """The `splittable` files as many small documents, each under the `path` of its file."""
-    paths = small_frame(folder.spark, list(files.items()), "uri string, path string")
-    pieces = _pieces(folder, files).where(F.col("piece") != "[")
-    return spread_join(pieces, paths, ["uri"]).select("path", _as_array().alias("content"))
+    The last piece has no `end`, and `first_pos` counts the records before a piece. A file that
+    isn't one array of objects gets a single piece without any bytes.
+    """
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(CHUNK_BYTES))
+    chunks = files.select("path", "size", F.explode(starts).alias("start"))
+    in_order = Window.partitionBy("path").orderBy("start")
 
+    def before(value: Column | str) -> Column:
+        return F.zeroifnull(F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
-def _pieces(folder: Folder, files: Files) -> DataFrame:
-    reader = folder.spark.read.format("text").options(
-        lineSep=RECORD_START, recursiveFileLookup="true"
+    def measured(chunks: DataFrame, measure: Callable, *names: str) -> DataFrame:
+        schema = chunks.withColumns({name: F.lit(None).cast("bigint") for name in names}).schema
+        work = partial(_measure_chunks, root.path, CHUNK_BYTES, measure, names)
+        return chunks.repartition(n_tasks, "path", "start").mapInArrow(work, schema)
+
+    counted = measured(chunks, _count_marks, "n_quotes", "from_outside", "from_inside")
+    deepening = F.when(F.col("in_string"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    placed = counted.withColumn("in_string", before("n_quotes") % 2 == 1)
+    cuts = measured(placed.withColumn("depth", before(deepening)), _first_cut, "cut").dropna()
+    pieces = cuts.select("path", "size", F.col("cut").alias("start")).withColumn(
+        "end", F.lead("start").over(in_order) - 1
     )
-    return folder.load(reader, list(files.values())).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_size"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.octet_length("value").alias("n_bytes"),
-        F.btrim("value", F.lit(JSON_SPACE)).alias("piece"),
+
+    is_readable = F.coalesce("end", "size") - F.col("start") <= MAX_PIECE_BYTES
+    bounded = pieces.withColumn("end", F.when(is_readable, F.col("end")).otherwise(F.col("start")))
+    sized = read_pieces(root, bounded, n_tasks).withColumn("n_records", record_count("content"))
+    is_whole_file = (F.col("start") == 0) & F.col("end").isNull()
+    is_sound = F.col("n_records").isNotNull() & ((F.col("n_records") > 0) | is_whole_file)
+    judged = sized.withColumns(
+        {
+            "is_sound": F.bool_and(is_sound).over(Window.partitionBy("path")),
+            "first_pos": before("n_records"),
+        }
     )
+    end = F.when(F.col("is_sound"), F.col("end")).otherwise(0).alias("end")
+    kept = judged.where("is_sound OR start = 0").select("path", "start", end, "first_pos")
+    return materialize(kept, "pieces")
+
+
+def read_pieces(root: Folder, pieces: DataFrame, n_tasks: int) -> DataFrame:
+    """Add the text of each piece as `content`, with the brackets that it lacks."""
+    opening, closing = F.when(F.col("start") > 0, "["), F.when(F.col("end").isNotNull(), "]")
+    text = F.concat_ws("", opening, F.col("content").cast("string"), closing)
+    read = with_content(root, pieces.repartition(n_tasks, "path", "start"))
+    return read.withColumn("content", text)
+
+
+def _measure_chunks(
+    root: str,
+    chunk_bytes: int,
+    measure: Callable,
+    names: tuple[str, ...],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    folder = TaskFolder(root)
+    for batch in batches:
+        results = [
+            measure(chunk, *_marks(folder, chunk["path"], chunk["start"], chunk_bytes))
+            for chunk in batch.to_pylist()
+        ]
+        for at, name in enumerate(names):
+            batch = batch.append_column(name, pa.array([row[at] for row in results], pa.int64()))
+        yield batch
+
+
+def _marks(folder: TaskFolder, path: str, start: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A chunk's brackets, commas and unescaped quotes, and their places in it."""
+    n_backslashes, end = 0, start
+    while end > 0 and n_backslashes == start - end:
+        earlier = folder.read(path, max(0, end - LOOK_BACK_BYTES), min(end, LOOK_BACK_BYTES))
+        n_backslashes += len(earlier) - len(earlier.rstrip(b"\\"))
+        end -= LOOK_BACK_BYTES
+    open_escape = b"\\" * (n_backslashes % 2)
+    text = (open_escape + folder.read(path, start, size)).replace(b"\\\\", b"__")
+    data = np.frombuffer(text.replace(b'\\"', b"__"), np.uint8)[len(open_escape) :]
+    places = np.flatnonzero(np.isin(data, list(b'"[]{},')))
+    return data[places], places
+
+
+def _steps(marks: np.ndarray, starts_in_string: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which marks stand outside strings, and by how much each changes the depth."""
+    is_outside = (np.cumsum(marks == ord('"')) + starts_in_string) % 2 == 0
+    steps = np.isin(marks, list(b"[{")).astype(int) - np.isin(marks, list(b"]}"))
+    return is_outside, steps * is_outside
+
+
+def _count_marks(chunk: dict, marks: np.ndarray, places: np.ndarray) -> tuple[int, int, int]:
+    return (marks == ord('"')).sum(), _steps(marks, False)[1].sum(), _steps(marks, True)[1].sum()
 
 
-def _as_array() -> Column:
-    """A piece with its opening brace again, and without the comma or bracket that ends it."""
-    return F.concat(F.lit("[{"), F.left("piece", F.length("piece") - 1), F.lit("]"))
+def _first_cut(chunk: dict, marks: np.ndarray, places: np.ndarray) -> tuple[int | None]:
+    """Where in the file the chunk's piece starts: just after its first comma between records."""
+    if chunk["start"] == 0:
+        return (0,)
+    is_outside, steps = _steps(marks, chunk["in_string"])
+    commas = places[is_outside & (marks == ord(",")) & (chunk["depth"] + np.cumsum(steps) == 1)]
+    return (chunk["start"] + commas[0] + 1 if len(commas) else None,)

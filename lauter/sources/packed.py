@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.sources.storage import Folder
+from lauter.sources.task_files import TaskFolder
 
-# Spark hides names that start with a dot or an underscore, Hadoop refuses colons, and `..` would
-# leave the root. Such names are stored under escapes.
+# Hadoop refuses colons, and `..` would leave the root. Such names are stored under escapes.
 ESCAPES = {"%": "%25", ":": "%3A"}
 NAME_GUARD = "%-"
 
@@ -15,7 +15,7 @@ def stored_path(path: Column) -> Column:
     """The relative path under which a packed file is restored. Ordinary paths don't change."""
     for plain, escaped in ESCAPES.items():
         path = F.replace(path, F.lit(plain), F.lit(escaped))
-    return F.regexp_replace(path, r"(^|/)(?=[._/]|\z)", f"$1{NAME_GUARD}")
+    return F.regexp_replace(path, r"(^|/)(?=\.{0,2}(/|\z))", f"$1{NAME_GUARD}")
 
 
 def packed_path(path: Column) -> Column:
@@ -27,28 +27,16 @@ def packed_path(path: Column) -> Column:
 
 
 def unpack_files(files: DataFrame, root: str) -> None:
-    """Write each row as a file below `root`, from the executors.
-
-    Spark's writers choose their own file names, so the tasks use Arrow's file systems: local or
-    mounted disks, HDFS, S3 and GCS. A task that runs again writes the same bytes again.
-    """
+    """Write each row as a file below `root`. A task that runs again writes the same bytes again."""
     folder = Folder(files.sparkSession, root)
     folder.make()
-    target = folder.path.removeprefix("file:").replace("s3a://", "s3://")
+    target = folder.path
 
     def write(batches):
-        from pyarrow.fs import FileSystem
-
-        storage, base = FileSystem.from_uri(target)
-        parents = set()
+        storage = TaskFolder(target)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                parent = f"{base}/{path}".rpartition("/")[0]
-                if parent not in parents:
-                    storage.create_dir(parent)
-                    parents.add(parent)
-                with storage.open_output_stream(f"{base}/{path}", compression=None) as output:
-                    output.write(content.as_buffer())
+                storage.write(path, content.as_buffer())
             yield batch.select(["path"])
 
     named = files.select(stored_path(F.col("path")).alias("path"), "content")

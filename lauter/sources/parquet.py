@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauter.frames import estimated_bytes
@@ -21,6 +22,10 @@ SHUFFLE_EXPANSION = 4
 MIN_BYTES_PER_WRITER = 8 << 20
 MAX_BYTES_PER_WRITER = 128 << 20
 
+MAX_FOLDER_NAME_BYTES = 255
+# The characters that take three bytes in the name of a partition's folder.
+ESCAPED_IN_FOLDER_NAMES = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+
 
 def write_parquet(
     frame: DataFrame,
@@ -42,6 +47,16 @@ def write_parquet(
         frame.write.options(**NO_SIDE_FILES).parquet(path, mode, list(partition_by) or None)
 
 
+def fits_folder_names(partition_by: Sequence[str]) -> Column:
+    """Whether a row's partition values are short enough to name folders on any file system."""
+    fits = F.lit(True)
+    for name in partition_by:
+        text = F.concat_ws("", F.lit(name), column(name).cast("string"))
+        size, n_escaped = F.octet_length(text), F.regexp_count(text, F.lit(ESCAPED_IN_FOLDER_NAMES))
+        fits &= (3 * size < MAX_FOLDER_NAME_BYTES) | (size + 2 * n_escaped < MAX_FOLDER_NAME_BYTES)
+    return fits
+
+
 def _even_writers(frame: DataFrame) -> dict[str, str]:
     """Settings that share even a modest load out among all cores.
 

@@ -1,28 +1,24 @@
 """The raw layer: one folder per extraction date.
 
-A date's records lie in the files `raw/extracted_at=DATE/*.json`, one JSON array each, which any
-tool may put there, and in the landings that the ingest job writes.
+A date's records lie in the files `raw/extracted_at=DATE/*.json`, one JSON array each. The ingest
+job puts them there, and any other tool may do so too.
 """
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from contextlib import suppress
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.session import session_preferring
-from lauter.sources.inputs import batch_limit
-from lauter.sources.json_files import (
-    ALL_JSON_FILES,
-    LOAD_SETTINGS,
-    JsonFiles,
-    JsonScan,
-    as_documents,
-)
-from lauter.sources.landing import Landings
+from lauter.sources.json_files import JsonFiles, JsonScan
+from lauter.sources.landing import Landings, landed_source
+from lauter.sources.scratch import Store, materialize
 from lauter.sources.storage import Folder, literal_path, quick_listing
+from lauter.sources.task_files import list_folders
 
 DAY_FOLDER = r"raw/extracted_at=((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -39,27 +35,36 @@ def dated(files: DataFrame) -> DataFrame:
     return with_date.where(F.col("extracted_at").isNotNull())
 
 
+class Fingerprint(NamedTuple):
+    """A digest of the names, sizes and times of a date's files, and the time of the `newest`."""
+
+    files: str
+    newest: int
+    older_files: str
+
+
 class RawExtracts(JsonFiles):
-    """The files and landings of some dates, without strays. No other date's folder is listed."""
+    """The files of some dates, without strays. Their entries have `extracted_at`."""
 
-    def __init__(self, root: Folder, landings: Landings, days: Collection[date]):
-        folders = [f"raw/extracted_at={day}" for day in days]
-        if absent := [folder for folder in folders if not root.exists(folder)]:
-            raise FileNotFoundError(f"Never landed in {root.path}: {', '.join(absent)}")
-        super().__init__(root, folders)
-        self._landed = landings.current(days)
+    def fingerprints(self, times: Mapping[date, int]) -> dict[date, Fingerprint]:
+        """For each date with files, ascending. `older_files` covers those up to the date's time."""
+        file = F.xxhash64("path", "size", "modified_ns")
 
-    def entries(self, record_type: str) -> DataFrame:
-        """As for any files, with `extracted_at`. Landed records have no `path`."""
-        in_files = dated(super().entries(record_type))
-        if not self._landed.folders:
-            return in_files
-        landed = self._landed.read(record_type).drop("source_id")
-        return in_files.unionByName(landed, allowMissingColumns=True)
+        def digest(hashes: Column) -> Column:
+            return F.concat_ws("-", F.count(hashes), F.hex(F.bit_xor(hashes)))
 
-    def empty_files(self) -> DataFrame:
-        """The files of no bytes that belong to a date."""
-        return dated(super().empty_files()).drop("extracted_at")
+        found = self.listing.groupBy("extracted_at").agg(
+            digest(file), F.max("modified_ns"), digest(F.when(~_is_newer(times), file))
+        )
+        return {day: Fingerprint(*rest) for day, *rest in sorted(found.collect())}
+
+    def only(self, days: Iterable[date], newer_than: Mapping[date, int]) -> "RawExtracts":
+        """The files of `days`, except those that aren't newer than a time given for their date."""
+        chosen = F.col("extracted_at").isin(list(days)) & _is_newer(newer_than)
+        return RawExtracts(self.root, self.listing.where(chosen), self._store)
+
+    def _described(self, files: DataFrame) -> DataFrame:
+        return dated(files)
 
 
 class RawLayer:
@@ -68,33 +73,66 @@ class RawLayer:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.landings = Landings(spark, root)
+        self.landings = Landings(self.root)
 
     def days(self) -> list[date]:
         """The dates that have a folder, ascending."""
-        days = []
-        for name in self.root.find("raw/extracted_at=*"):
-            if match := re.fullmatch(DAY_FOLDER, name):
-                with suppress(ValueError):
-                    days.append(date.fromisoformat(match[1]))
-        return days
+        return self._days_matching("raw/extracted_at=*")
 
-    def extracts(self, days: Collection[date]) -> RawExtracts:
-        """Open one or more dates. A date that was never landed is an error."""
-        return RawExtracts(self.root, self.landings, days)
+    def has(self, day: date) -> bool:
+        """Whether a date has a folder."""
+        return self.root.exists(f"raw/extracted_at={day}")
+
+    def extracts(self, days: Collection[date], store: Store = materialize) -> RawExtracts:
+        """List the folders of some dates, in tasks. A date that was never landed is an error."""
+        if absent := [str(day) for day in days if not self.has(day)]:
+            raise FileNotFoundError(f"Never landed in {self.root.path}: {', '.join(absent)}")
+        files = list_folders(self.root, [f"raw/extracted_at={day}" for day in set(days)])
+        return RawExtracts(self.root, store(dated(files), "listing"), store)
 
     def scan(self, day: date, types: Mapping[str, str] | None = None) -> JsonScan:
         """The records of one date under declared `types`, or else under an inferred schema."""
         extract = self.extracts([day])
         return extract.scan() if types is None else extract.scan_declared(types, "extracted_at")
 
-    def stream(self) -> DataFrame:
-        """The dated `*.json` files as a stream of documents, each once, whenever it lands."""
-        session = session_preferring(self.spark, quick_listing(self.spark) | LOAD_SETTINGS)
+    def landed(self, record_type: str = "string") -> DataFrame:
+        """Each `record` that was ingested, by default as JSON text, with its source and date."""
+        entries = self.extracts(self.days()).entries(record_type)
+        return entries.select(landed_source("path"), "extracted_at", "record").dropna()
+
+    def arrivals(self) -> DataFrame:
+        """A stream with the `extracted_at` of each new file below a date's folder.
+
+        Spark doesn't report files without bytes, nor those of `days_with_hidden_files`.
+        """
+        settings = quick_listing(self.spark) | {"spark.sql.files.openCostInBytes": "64k"}
         files = (
-            session.readStream.format("binaryFile")
+            session_preferring(self.spark, settings)
+            .readStream.format("binaryFile")
             .schema(BINARY_FILES)
-            .options(maxFileAge="36500d", **ALL_JSON_FILES, **batch_limit(self.spark))
+            .options(maxFileAge="36500d", recursiveFileLookup="true", ignoreMissingFiles="true")
+            .option("pathGlobFilter", "*.{json,done}")
             .load(f"{literal_path(self.root.path)}/raw/extracted_at=*")
         )
-        return dated(as_documents(files, self.root))
+        below_root = F.substr("path", F.lit(len(self.root.path) + 2))
+        day = F.regexp_extract(below_root, f"^{DAY_FOLDER}/", 1).try_cast("date")
+        return files.select(day.alias("extracted_at")).dropna()
+
+    def days_with_hidden_files(self) -> list[date]:
+        """The dates with a file whose name starts with a dot or an underscore."""
+        return self._days_matching("raw/extracted_at=*/[._]*json")
+
+    def _days_matching(self, pattern: str) -> list[date]:
+        days = set()
+        for name in self.root.find(pattern):
+            if match := re.match(rf"{DAY_FOLDER}(/|\Z)", name):
+                with suppress(ValueError):
+                    days.add(date.fromisoformat(match[1]))
+        return sorted(days)
+
+
+def _is_newer(times: Mapping[date, int]) -> Column:
+    if not times:
+        return F.lit(True)
+    time = F.map_from_arrays(F.lit(list(times)), F.lit(list(times.values())))[F.col("extracted_at")]
+    return F.coalesce(F.col("modified_ns") > time, F.lit(True))

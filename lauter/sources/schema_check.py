@@ -29,6 +29,8 @@ def fitted_schema(table: StructType, load: StructType, evolve: bool = False) ->
     }
     if not evolve:
         faults |= {f.name: "is not in the table" for f in added}
+    folded = {name.lower() for name in types}
+    faults |= {f.name: "is a column in another case" for f in added if f.name.lower() in folded}
     if faults:
         raise SchemaMismatch(faults)
     return StructType([*table, *added])

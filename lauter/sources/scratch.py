@@ -35,14 +35,17 @@ def shared_folder(spark: SparkSession) -> str:
     return shared.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path in the shared folder, for what has to last as long as the application."""
+    return f"{_workspace(spark, shared_folder(spark)).path}/{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `frame` once into a table that lasts as long as the application, and read that.
 
     The result has no lineage, and gives the optimizer a true size for its choice of join.
     """
-    spark = frame.sparkSession
-    path = f"{_workspace(spark, shared_folder(spark)).path}/{purpose}-{uuid.uuid4().hex}"
-    return _written(frame, path, partition_by)
+    return _written(frame, scratch_folder(frame.sparkSession, purpose), partition_by)
 
 
 @contextmanager

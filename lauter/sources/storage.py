@@ -3,7 +3,6 @@
 import re
 import uuid
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -12,6 +11,8 @@ from lauter.session import n_cores, preferring
 # Up to this many folders on a local disk are listed faster without tasks than with them.
 LOCAL_FOLDERS_WITHOUT_TASKS = 4_096
 
+_own_paths: set[str] = set()
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark and Hadoop would take for a file pattern."""
@@ -53,12 +54,6 @@ class Folder:
         paths = self._texts(self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found))
         return sorted(path[len(self.path) + 1 :] for path in paths)
 
-    def files_of(self, frame: DataFrame) -> list[str]:
-        """The relative paths of the files that Spark has listed for a frame read from here."""
-        prefix = len(self._at("").toUri().getPath().rstrip("/")) + 1
-        uris = self._texts(frame._jdf.inputFiles())
-        return [unquote(urlsplit(uri).path)[prefix:] for uri in uris]
-
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         stream = self._files.open(self._at(name))
@@ -84,6 +79,11 @@ class Folder:
         with preferring(self.spark, quick_listing(self.spark)):
             return reader.load([literal_path(path) for path in paths])
 
+    def remove_if_own(self, name: str) -> bool:
+        """Remove `name` if it lies in an `OwnFolder` that this process made here, and say so."""
+        is_own = f"{self.path}/{name.partition('/')[0]}" in _own_paths
+        return is_own and self._files.delete(self._at(name), True)
+
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
@@ -102,10 +102,12 @@ class OwnFolder(Folder):
     def __init__(self, parent: Folder, prefix: str):
         self.token = uuid.uuid4().hex
         super().__init__(parent.spark, f"{parent.path}/{prefix}{self.token}")
+        _own_paths.add(self.path)
 
-    def remove(self, name: str = "") -> None:
-        """Remove this folder, or one that this run wrote in it."""
-        self._files.delete(self._at(name), True)
+    def remove(self) -> None:
+        """Remove this folder."""
+        self._files.delete(self._at(""), True)
+        _own_paths.discard(self.path)
 
     def make_temporary(self) -> None:
         """Create this folder, and have it removed when the application ends."""

@@ -20,8 +20,12 @@ from pyspark.sql.types import StructType
 from lauter.frames import empty_frame
 from lauter.functions.names import column, quoted
 from lauter.sources.load_log import (
+    LOADING_OPERATIONS,
+    PART_MARK,
+    PREPARE,
+    REBUILD,
+    REPAIR,
     RESTORE,
-    WITHDRAW,
     Commit,
     Contents,
     LoadLog,
@@ -57,15 +61,14 @@ class VersionedTable:
         self.data = Folder(spark, f"{path}/data")
         self.log = LoadLog(Folder(spark, f"{path}/log"))
         self._wanted_partitions = None if partition_by is None else list(partition_by)
-        self._own_folders: dict[str, OwnFolder] = {}
 
     # What the log tells without a scan
 
     @property
     def head(self) -> Commit | None:
         """The newest version, or None before the first write."""
-        commits = self.log.commits()
-        return commits[-1] if commits else None
+        n_versions = self.log.n_versions()
+        return self.log.record(n_versions - 1) if n_versions else None
 
     @property
     def partition_by(self) -> list[str]:
@@ -91,12 +94,21 @@ class VersionedTable:
         """The names of the partitions that hold rows now."""
         return sorted(set().union(*self.contents().values()))
 
-    def whole_loads(self, labels: Collection[str]) -> list[int]:
-        """The loads with these labels. It is an error if rows of one have been rewritten since."""
-        loads = {c.version: c.partition_names for c in self.log.in_effect() if c.label in labels}
-        if changed := without(loads, self.contents()):
-            raise VersionError(f"Rows of version {min(changed)} have been rewritten in {self.path}")
-        return list(loads)
+    def loads(self) -> list[Commit]:
+        """The versions that brought in new rows, except those that were replaced or undone."""
+        commits = self.log.in_effect()
+        dropped = {load for c in commits if c.operation == REPAIR for load in c.dropped}
+        loading = (commit for commit in commits if commit.operation in LOADING_OPERATIONS)
+        return [commit for commit in loading if commit.version not in dropped]
+
+    def labelled_contents(self, labels: Collection[str]) -> Contents:
+        """What the loads with these labels, and their parts, wrote."""
+        return {
+            commit.version: commit.partition_names
+            for commit in self.log.in_effect()
+            if commit.label is not None
+            if commit.label in labels or commit.label.partition(PART_MARK)[0] in labels
+        }
 
     def stores_load(self, commit: Commit) -> bool:
         """Whether the files that a version wrote are still there."""
@@ -129,11 +141,10 @@ class VersionedTable:
 
     def read_loads(self, versions: Collection[int]) -> DataFrame:
         """All rows that the given versions added, stamped, with the columns of the newest one."""
-        commits = self.log.commits()
-        wanted = {version: commits[version].partition_names for version in versions}
+        wanted = {version: self.log.record(version).partition_names for version in versions}
         # A load outlives its expired version for as long as the table holds it.
         self.log.readable(*without(wanted, self.contents()))
-        return self.scan(wanted, commits[max(versions)].schema, stamped=True)
+        return self.scan(wanted, self.log.record(max(versions)).schema, stamped=True)
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that were committed under a label."""
@@ -153,9 +164,9 @@ class VersionedTable:
         return F.expr(partition_name_sql(self.partition_by))
 
     def _folders(self, contents: Contents) -> list[str]:
-        commits, folders = self.log.commits(), []
+        folders = []
         for version, names in sorted(contents.items()):
-            load = commits[version]
+            load = self.log.record(version)
             if names and names == load.partition_names:
                 folders.append(load_folder(load))
             else:
@@ -218,14 +229,8 @@ class VersionedTable:
 
     def drop_loads(self, versions: Iterable[int], operation: str) -> int:
         """Make a version without the rows that the given versions added. No data is copied."""
-        commits = self.log.commits()
-        dropped = {version: sorted(commits[version].partitions) for version in versions}
-        return self._derive(commits[-1], operation, dropped)
-
-    def withdraw(self, labels: Collection[str]) -> int | None:
-        """Make a version without the loads that have these labels, so that they can be redone."""
-        loads = self.whole_loads(labels)
-        return self.drop_loads(loads, WITHDRAW) if loads else None
+        dropped = {version: sorted(self.log.record(version).partitions) for version in versions}
+        return self._derive(self.head, operation, dropped)
 
     def restore(self, version: int) -> int:
         """Make a new version with the rows of an earlier one. No data is copied."""
@@ -240,7 +245,7 @@ class VersionedTable:
         Turn `cluster` off if the frame's own partitioning is to decide on the files.
         """
         schema = self._schema_after(frame.schema, evolve)
-        version = len(self.log.commits())
+        version = self.log.n_versions()
         stamped = frame.withColumn(LOAD_VERSION, F.lit(version))
         return self._write_loads(stamped, schema, {version: label}, cluster)[0]
 
@@ -256,7 +261,7 @@ class VersionedTable:
         if not slices:
             return []
         schema = self._schema_after(frame.drop(LOAD_VERSION).schema, evolve)
-        labels = dict(enumerate(slices, start=len(self.log.commits())))
+        labels = dict(enumerate(slices, start=self.log.n_versions()))
         versions_of: dict[object, list[int]] = {}
         for version, label in labels.items():
             versions_of.setdefault(slices[label], []).append(version)
@@ -266,9 +271,15 @@ class VersionedTable:
         return self._write_loads(stamped, schema, labels, cluster=True)
 
     def commit(self, load: Commit, overwrite: bool = False, operation: str | None = None) -> int:
-        """Make a staged load visible, beside the current rows or, with `overwrite`, instead."""
+        """Make a staged load visible, beside the current rows or, with `overwrite`, instead.
+
+        It takes the place of any load that has its label, and of the parts of that.
+        """
         if overwrite:
             load = replace(load, operation="overwrite", base=None)
+        elif load.label and operation != PREPARE:
+            earlier = self.labelled_contents([load.label])
+            load = replace(load, dropped=load.dropped | {v: sorted(n) for v, n in earlier.items()})
         now = datetime.now(UTC).isoformat()
         self.log.add(replace(load, operation=operation or load.operation, committed_at=now))
         return load.version
@@ -280,8 +291,15 @@ class VersionedTable:
         dropped = {version: sorted(names) for version, names in old.items()}
         return self.commit(replace(load, dropped=dropped), operation=operation)
 
+    def commit_in_place_of_all(self, loads: Sequence[Commit]) -> int:
+        """Make several staged loads all that the table holds, in one step."""
+        adopted = [self.commit(load, operation=PREPARE) for load in loads]
+        last = loads[-1]
+        switch = Commit(last.version + 1, REBUILD, None, last.schema_json, last.partition_by)
+        return self.commit(replace(switch, adopted=adopted))
+
     def _derive(self, base: Commit, operation: str, dropped: dict[int, list[str]]) -> int:
-        version = len(self.log.commits())
+        version = self.log.n_versions()
         derived = Commit(version, operation, base.version, base.schema_json, base.partition_by)
         return self.commit(replace(derived, dropped=dropped))
 
@@ -306,7 +324,6 @@ class VersionedTable:
             partition_by=[LOAD_VERSION, *partition_by],
             cluster=cluster and bool(partition_by),
         )
-        self._own_folders[folder.token] = folder
 
         written: dict[int, dict[str, str]] = {}
         for path in folder.find("*=*/*=*" if partition_by else "*=*"):
@@ -333,17 +350,15 @@ class VersionedTable:
     def expire(self, keep: int) -> Expiry:
         """Make all but the newest `keep` versions unreadable and free what only they needed.
 
-        Only folders that this very object wrote are removed. Those of earlier runs are returned
+        Only folders that this process wrote are removed. Those of earlier runs are returned
         as reclaimable, for whoever administers the storage to delete.
         """
         if keep < 1:
             raise ValueError("At least one version must be kept")
-        self.log.retain_from(len(self.log.commits()) - keep)
+        self.log.retain_from(self.log.n_versions() - keep)
         expiry = Expiry([], [])
         for folder in self._unneeded_folders():
-            write, _, within_write = folder.partition("/")
-            if own := self._own_folders.get(folder_value(write)):
-                own.remove(within_write)
+            if self.data.remove_if_own(folder):
                 expiry.removed.append(f"{self.data.path}/{folder}")
             else:
                 expiry.reclaimable.append(f"{self.data.path}/{folder}")
@@ -351,14 +366,15 @@ class VersionedTable:
 
     def _unneeded_folders(self) -> Iterator[str]:
         """What no retained version holds, and what a stopped job staged and can't commit now."""
-        commits = self.log.commits()
-        needed = combined(self.log.contents(commits[version]) for version in self.log.retained())
+        retained = self.log.retained()
+        needed = combined(map(self.log.contents, self.log.commits(retained.start)))
         for folder in self.data.find(f"{WRITE_ID}=*/{LOAD_VERSION}=*"):
             version = int(folder.rpartition("=")[2])
-            if version >= len(commits):
+            if version >= retained.stop:
                 continue
-            if folder == load_folder(commits[version]):
-                unneeded = without({version: commits[version].partition_names}, needed)
+            load = self.log.record(version)
+            if folder == load_folder(load):
+                unneeded = without({version: load.partition_names}, needed)
                 yield from filter(self.data.exists, self._folders(unneeded))
             else:
                 yield folder

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lauter.operators.paging import PAGE_KEY, last_responses, planned_pages, with_plan
+from lauter.operators.paging import PAGE_KEY, is_answered, last_responses, planned_pages, with_plan
 from lauter.session import n_cores
+from lauter.sources.scratch import materialize, scratch_folder
+from lauter.sources.task_files import TaskFolder
 
 # The code that tasks run travels with them, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -108,7 +110,7 @@ class OfflineClient:
 def fetch_metadata(runs: DataFrame, client: HttpClient) -> DataFrame:
     """Ask each run's `url` for its sizes, adding started_at, meta_status and meta_body.
 
-    Like `fetch_pages`, this sends requests whenever it is computed, so store the result first.
+    This sends requests whenever it is computed, so store the result first.
     """
     added = StructType.fromDDL("started_at timestamp_ntz, meta_status int, meta_body string")
 
@@ -132,38 +134,67 @@ def fetch_pages(
     recorded: DataFrame | None = None,
     pause: float = PAUSE_SECONDS,
 ) -> DataFrame:
-    """Request the planned pages of all runs. One row per request that was made.
-
-    A run is cut into lanes of consecutive pages, which Spark deals out to tasks. A lane requests
-    its pages in order, pauses after each uncached one, and stops at the first error. Each of a
-    run's n lanes pauses n times as long, so the source never sees more than one request per `pause`
-    on average. `recorded` responses, matched by run and page, are handed to the client.
+    """Request the planned pages of all runs, and store one row per request that was made.
+
+    A lane requests consecutive pages in order, pauses after each uncached one, and stops at the
+    first error. A run starts with one lane of `PAGES_PER_LANE` pages. Only if that succeeds is the
+    rest cut into several, which Spark deals out to tasks. A lane that meets an error leaves a mark
+    in the shared folder, so each other lane makes at most one more request. Each of n lanes pauses
+    n times as long, so the source never sees more than one request per `pause` on average.
+    `recorded` responses, matched by run and page, are handed to the client.
     """
     plans = with_plan(runs).where(F.col("pages_planned").isNotNull())
-    lanes = F.least(F.ceil(F.col("pages_planned") / PAGES_PER_LANE), F.lit(client.max_lanes))
-    requests = planned_pages(plans.withColumn("lanes", lanes)).withColumn(
-        "lane", F.expr("(page - 1) * lanes div pages_planned")
+    opening = {"pages_planned": F.least("pages_planned", F.lit(PAGES_PER_LANE)), "lanes": F.lit(1)}
+    opened = _fetch_lanes(plans.withColumns(opening), 0, client, recorded, pause)
+
+    passed = opened.where((F.col("page") == PAGES_PER_LANE) & is_answered())
+    pages_left = F.col("pages_planned") - PAGES_PER_LANE
+    longer = plans.where(pages_left > 0).join(passed, "run_id", "left_semi")
+    if longer.isEmpty():
+        return opened
+    lanes = F.least(F.ceil(pages_left / PAGES_PER_LANE), F.lit(client.max_lanes))
+    rest = longer.withColumns({"pages_planned": pages_left, "lanes": lanes})
+    return opened.union(_fetch_lanes(rest, PAGES_PER_LANE, client, recorded, pause))
+
+
+def _fetch_lanes(
+    plans: DataFrame, pages_done: int, client: Client, recorded: DataFrame | None, pause: float
+) -> DataFrame:
+    """Fetch the next `pages_planned` pages of each run in its number of `lanes`."""
+    requests = planned_pages(plans).withColumns(
+        {"lane": F.expr("(page - 1) * lanes div pages_planned"), "page": F.col("page") + pages_done}
     )
     answer = StructType.fromDDL(ANSWER)
     if recorded is not None:
         last = last_responses(recorded, answer.names)
         replies = last.select(*PAGE_KEY, F.struct(*answer.names).alias("recorded"))
         requests = requests.join(replies, PAGE_KEY, "left")
+    marks_path = scratch_folder(plans.sparkSession, "aborts")
 
     def work_off(rows: Iterator[dict]) -> Iterator[dict]:
         for _, lane in groupby(rows, lambda request: (request["run_id"], request["lane"])):
-            yield from _fetch_lane(lane, client, pause)
+            yield from _fetch_lane(lane, client, pause, marks_path)
 
-    tasks = n_cores(runs.sparkSession)
+    tasks = n_cores(plans.sparkSession)
     queues = requests.repartition(tasks, "run_id", "lane").sortWithinPartitions(*PAGE_KEY)
     schema = StructType.fromDDL(f"run_id bigint, page bigint, {ANSWER}, paused boolean")
-    return _map_rows(queues, work_off, schema)
+    return materialize(_map_rows(queues, work_off, schema), "requests")
 
 
-def _fetch_lane(requests: Iterator[dict], client: Client, pause: float) -> Iterator[dict]:
+def _fetch_lane(
+    requests: Iterator[dict], client: Client, pause: float, marks_path: str
+) -> Iterator[dict]:
+    marks = None
     for request in requests:
+        run, own_mark = str(request["run_id"]), f"{request['run_id']}/{request['lane']}"
+        if request["lanes"] > 1:
+            marks = marks or TaskFolder(marks_path)
+            if marks.children(run).keys() - {own_mark}:
+                return
         answer = client.answer(request)
         failed = answer["status"] is None or answer["status"] >= 400
+        if failed and marks:
+            marks.write(own_mark, b"")
         paused = not failed and not answer["from_cache"]
         yield {"run_id": request["run_id"], "page": request["page"], **answer, "paused": paused}
         if failed:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lauter.lake import Lake
 from lauter.plans.compaction import compact
+from lauter.sources.load_log import BATCH_MARK
 from lauter.sources.scratch import materialized
 from lauter.sources.versioned import VersionedTable
 
@@ -40,7 +41,7 @@ def start_stream(
 
     def store_batch(rows: DataFrame, number: int) -> None:
         checkpoint = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(rows, f"{name}-{checkpoint}-{number}")
+        store(rows, f"{name}-{checkpoint}{BATCH_MARK}{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -65,6 +66,11 @@ def start_aggregate(
     return start_stream(lake, name, aggregate, store_changes, every)
 
 
+def lasting(label: str) -> str:
+    """A batch's label in a form that the log doesn't forget, for a load that is promoted later."""
+    return label.replace(BATCH_MARK, "-")
+
+
 def remember(table: VersionedTable, rows: DataFrame, label: str) -> DataFrame:
     """Append a batch to a table that later batches look back on, and return its rows as stored.
 

@@ -3,36 +3,43 @@
 For `every`, see `start_stream`.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lauter.functions.payloads import NO_FIELDS, declared_struct
 from lauter.lake import Lake
 from lauter.operators.counts import GOLD_KEYS, as_stored, daily_counts
-from lauter.operators.documents import broken_documents, declared_records, entries
-from lauter.operators.latest import current_listings
-from lauter.plans.bronze import quarantine_files
+from lauter.operators.dates import distinct_dates
+from lauter.plans.bronze import load_new_files
 from lauter.plans.merging import unseen, upsert
+from lauter.plans.promote import oversized_table, with_reason
 from lauter.session import preferring
+from lauter.sources.parquet import fits_folder_names
 from lauter.sources.versioned import VersionedTable
-from lauter.streaming.batches import STATE_ON_DISK, remember, start_aggregate, start_stream
+from lauter.streaming.batches import STATE_ON_DISK, lasting, remember, start_aggregate, start_stream
+from lauter.streaming.moves import group_moves
 
 
 def raw_to_bronze(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append the records of each raw file to bronze as it lands, and quarantine broken files."""
-    declared = lake.dataset.field_types
+    """Append the records of each raw file to bronze as it lands, and quarantine broken files.
+
+    A batch lists only the dates on which something has landed, and loads what bronze lacks of them.
+    A file that Spark's stream can't see loads with the next one of its date, or, if its name is a
+    hidden one, when the stream starts. A date that doesn't fit bronze stops the stream.
+    """
 
-    def store(files: DataFrame, label: str) -> None:
-        broken = broken_documents(entries(files, NO_FIELDS))
-        if days := lake.raw.days():
-            broken = broken.unionByName(lake.raw.extracts(days).empty_files())
-        quarantine_files(lake, broken)
-        parsed = entries(files, declared_struct(declared))
-        records = declared_records(parsed, declared, "path", "pos", "extracted_at")
-        lake.bronze.write(records, "append", label)
+    def load(days: list[date]) -> None:
+        for mismatch in load_new_files(lake, days).rejected.values():
+            raise mismatch
 
-    return start_stream(lake, "raw_to_bronze", lake.raw.stream(), store, every)
+    def store(arrivals: DataFrame, label: str) -> None:
+        load(distinct_dates(arrivals))
+
+    if unwatched := lake.raw.days_with_hidden_files():
+        load(unwatched)
+    return start_stream(lake, f"{lake.dataset.name}_raw_files", lake.raw.arrivals(), store, every)
 
 
 def bronze_to_silver(lake: Lake, listings: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -42,10 +49,15 @@ def bronze_to_silver(lake: Lake, listings: DataFrame, every: str | None = None)
     `audit/promoted`, of which a batch reads only the dates that it has rows of.
     """
     silver, promoted = lake.silver(), lake.table("audit", "promoted", ["extracted_at"])
+    fits, oversized = fits_folder_names(lake.dataset.partition_by), oversized_table(lake)
 
     def store(rows: DataFrame, label: str) -> None:
-        silver.write(unseen(rows, promoted, "record_no"), "append", label)
-        remember(promoted, silver.read_labelled(label).select("record_no", "extracted_at"), label)
+        if not rows.where(~fits).isEmpty():
+            misfits = unseen(rows.where(~fits), oversized, "record_no")
+            oversized.write(with_reason(misfits), "append", label)
+        silver.write(unseen(rows.where(fits), promoted, "record_no"), "append", lasting(label))
+        stored = silver.read_labelled(lasting(label))
+        remember(promoted, stored.select("record_no", "extracted_at"), label)
 
     return start_stream(lake, "bronze_to_silver", listings, store, every)
 
@@ -72,25 +84,16 @@ def current_counts_table(lake: Lake) -> VersionedTable:
 def count_current(lake: Lake, listings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count each id once, in the group of its newest row, and move it when that changes.
 
-    The stream's state holds the newest row of each id. The table `silver/group_moves` has a row of
-    +1 or -1 for each time that an id entered or left a group. A batch thus writes only the moves
-    that it causes, and adds them to the counts.
+    The stream's state holds the group of each id and reports only the moves, which a batch adds to
+    the stored counts. Nothing else that earlier batches wrote is read.
     """
-    moves, counts = lake.table("silver", "group_moves"), current_counts_table(lake)
+    counts = current_counts_table(lake)
 
-    def store(newest: DataFrame, label: str) -> None:
-        entering = newest.withColumn("n_breweries", F.lit(1).cast("bigint"))
-        earlier = moves.latest(or_empty=entering.schema).join(newest, "id", "left_semi")
-        leaving = earlier.withColumn("n_breweries", -F.col("n_breweries"))
-        change = _balances(remember(moves, _balances(entering.unionByName(leaving), "id"), label))
-        total = counts.latest(or_empty=change.schema).unionByName(change)
-        counts.write(_balances(total), "overwrite", label)
+    def store(moves: DataFrame, label: str) -> None:
+        both = counts.latest(or_empty=moves.schema).unionByName(moves)
+        totals = both.groupBy(*GOLD_KEYS).agg(F.sum("n_breweries").alias("n_breweries"))
+        counts.write(totals.where(F.col("n_breweries") != 0), "overwrite", label)
 
-    newest_rows = current_listings(as_stored(listings), *GOLD_KEYS)
+    changes = group_moves(as_stored(listings))
     with preferring(listings.sparkSession, STATE_ON_DISK):
-        return start_aggregate(lake, "count_current", newest_rows, store, every)
-
-
-def _balances(moves: DataFrame, *further_keys: str) -> DataFrame:
-    sums = moves.groupBy(*further_keys, *GOLD_KEYS).agg(F.sum("n_breweries").alias("n_breweries"))
-    return sums.where(F.col("n_breweries") != 0)
+        return start_aggregate(lake, "count_current", changes, store, every)

@@ -1,10 +1,11 @@
 import pytest
 
-from lauter.cli import main
-from lauter.plans import ingest
+from lauter.cli import common, main
+from lauter.plans import deliveries, ingest
 from lauter.queries.audits import extract_completeness
 from lauter.queries.reports import GROUPED_COUNT_SQL
 from lauter.queries.streams import DAILY_COUNTS_SQL
+from lauter.sources import storage
 from lauter.sources.web import HttpClient
 from tests import awkward_tables
 from tests.support import MON, TUE, assert_matches_sql, put_file, rows, values
@@ -102,8 +103,9 @@ def test_further_tables_are_derived_from_bronze(lake, lauter, two_extracts, alia
     assert stored("silver/curated", "country", "longitude") == [("Velmora", 4.5)] * 2
     assert lauter("validate") == 0
     assert stored("quarantine/invalid", "id", "reasons") == [("b", "no_country")]
-    assert lauter("upsert") == 0
-    assert stored("silver/current", "id", "last_seen") == [("a", TUE), ("b", MON), ("c", TUE)]
+    assert lauter("upsert") == lauter("current") == 0
+    current = deliveries.current_rows(deliveries.current_table(lake))
+    assert rows(current, "id", "last_seen") == [("a", TUE), ("b", MON), ("c", TUE)]
     assert lauter("periods") == 0
     assert stored("silver/history", "valid_to") == [(None,), (None,), (TUE,), (TUE,)]
     assert lauter("changes", "--date", TUE) == 0
@@ -164,19 +166,33 @@ def test_drift_names_the_fields_that_have_changed(lake, lauter, capsys):
     assert changes == {"note": "removed", "tags": "added", "taps": "retyped"}
 
 
-def test_table_upkeep(spark, lake, lauter, capsys):
+def test_table_upkeep(spark, lake, lauter, capsys, caplog, monkeypatch):
     for _ in range(2):
         lake.bronze.write(spark.range(3), "append")
     assert lauter("repair", "bronze") == lauter("compact", "bronze") == 0
     assert lauter("restore", "bronze/breweries", "--version", 3) == 0
     assert lauter("diff", "bronze", "--version", 1) == 0
     assert capsys.readouterr().out.count("|-1 ") == 3
+    monkeypatch.setattr(storage, "_own_paths", set())
     assert lauter("expire", "bronze", "--keep", 1) == 0
+    assert "Freed nothing" in caplog.text
     assert len(capsys.readouterr().out.splitlines()) == 2
     assert lauter("restore", "bronze", "--version", 0) == 1
     assert rows(lake.bronze.latest()) == [(0,), (1,), (2,)]
 
 
+def test_a_long_report_says_that_it_is_cut_and_can_be_written_whole(
+    spark, lake, lauter, tmp_path, caplog, monkeypatch
+):
+    monkeypatch.setattr(common, "SHOWN_LINES", 5)
+    for n_rows in (0, 30):
+        lake.bronze.write(spark.range(n_rows), "append")
+    assert lauter("diff", "bronze", "--version", 0) == 0
+    assert "Only the first 5 lines" in caplog.text
+    assert lauter("diff", "bronze", "--version", 0, "--output", tmp_path / "diff") == 0
+    assert spark.read.parquet(str(tmp_path / "diff")).count() == 30
+
+
 def test_ready_made_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "grouped_count" in capsys.readouterr().out

@@ -1,17 +1,21 @@
 import io
 import json
+import time
 from pathlib import Path
+from unittest.mock import patch
 from urllib.error import HTTPError, URLError
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from lauter.operators.paging import flatten_in_order, page_sizes, run_outcomes
+from lauter.operators.paging import fetch_summary, flatten_in_order, page_sizes, run_outcomes
+from lauter.plans.bronze import load_bronze
 from lauter.plans.ingest import fetch, ingest
 from lauter.sources import web
 from lauter.sources.archive import replay_archive, write_archive
-from tests.support import MON, TUE, frame, response, rows, run, values
+from lauter.sources.landing import Landings
+from tests.support import MON, TUE, Stop, frame, response, rows, run, stopping_before_commit, values
 
 URL = "https://listings.example/v1/breweries"
 PAGE = "?per_page=2&page="
@@ -24,15 +28,44 @@ def land(lake, runs, responses, days=None):
 
 
 def landed(lake):
-    found = rows(lake.raw.landings.read())
+    found = rows(lake.raw.landed())
     return [(source, day, json.loads(record)["id"]) for source, day, record in found]
 
 
 def test_records_land_whole_as_json_under_their_date(lake):
     record = {"id": "a", "note": None, "hours": {"days": [1, 2.0]}, "name": 'line\n"break" 🍺'}
     land(lake, [run(1, 1, 1)], [response(1, 1, 1, json.dumps([record], indent=2))])
-    [file] = Path(lake.root, "raw", f"extracted_at={MON}").rglob("part-*")
-    assert json.loads(file.read_text("utf-8"))["record"] == record
+    [file] = Path(lake.root, "raw", f"extracted_at={MON}").glob("*.json")
+    assert json.loads(file.read_text("utf-8")) == [record]
+
+
+def published(lake):
+    files = sorted(Path(lake.root).glob("raw/*/*.json"))
+    return [record["id"] for file in files for record in json.loads(file.read_text("utf-8"))]
+
+
+def test_other_readers_see_only_the_current_extract_even_after_a_stop(lake):
+    pages = [response(n, 1, n, [{"id": f"{n}a"}, {"id": f"{n}b"}]) for n in (3, 1, 2, 2)]
+    land(lake, [run(1, 6, 2)], pages)
+    assert published(lake) == ["1a", "1b", "2a", "2b", "3a", "3b"]
+
+    shorter = [run(2, 1, 2)], [response(9, 2, 1, '[{"id": 1.10}]')]
+    with stopping_before_commit(1), pytest.raises(Stop):
+        land(lake, *shorter)
+    assert len(published(lake)) == 6
+    with patch.object(Landings, "finish"):
+        land(lake, *shorter)
+    load_bronze(lake, [MON])
+    assert published(lake) == values(lake.bronze.latest(), "id") == [1.1]
+    assert any("1.10" in file.read_text() for file in Path(lake.root).glob("raw/*/*.json"))
+
+
+def test_a_run_lands_again_only_if_one_of_its_pages_was_fetched_again(lake):
+    first = response(1, 1, 1, [{"id": "stale"}])
+    for log in ([first], [first], [first, response(2, 1, 1, [{"id": "fresh"}])]):
+        land(lake, [run(1, 1, 1)], log)
+    assert published(lake) == ["fresh"]
+    assert lake.raw.landings.index.head.version == 1
 
 
 def test_a_rerun_replaces_only_its_own_source_and_date(lake):
@@ -163,7 +196,20 @@ def test_the_lanes_of_a_large_run_share_the_request_rate(spark, service):
     requests = web.fetch_pages(runs, service.client(total=5_000))
     assert values(requests, "page") == list(range(1, 2_501))
     pauses = [float(entry) for entry in service.take_entries() if not entry.startswith("?")]
-    assert pauses == [pytest.approx(3 * 0.4)] * 2_500
+    assert pauses == [0.4] * 1_000 + [2 * 0.4] * 1_500
+
+
+@pytest.mark.parametrize(("refused_page", "most_requests"), [(2, 2), (22, 35)])
+def test_an_error_stops_all_lanes(spark, service, monkeypatch, refused_page, most_requests):
+    monkeypatch.setattr(web, "PAGES_PER_LANE", 20)
+    runs = frame(spark, [run(1, 200, 2)], "extract_runs").selectExpr("*", f"'{URL}' AS url")
+    get = service.client(200, refused_page).get
+    client = web.HttpClient(get=get, wait=lambda seconds: time.sleep(seconds - 0.4))
+    requests = web.fetch_pages(runs, client)
+    n_made = len(service.take_entries())
+    summary = rows(fetch_summary(runs, requests), "outcome", "failed_page", "n_requests")
+    assert summary == [("aborted", refused_page, n_made)]
+    assert n_made <= most_requests
 
 
 class Page(io.BytesIO):

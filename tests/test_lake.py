@@ -82,7 +82,7 @@ def test_one_date_is_read_without_the_others(lake):
     put_file(lake, TUE, "b.json", [{"id": "b"}])
     records = lake.raw.scan(MON, RECORD_TYPES).records
     assert rows(records, "extracted_at", "id", "latitude", "longitude") == [(MON, "a", None, 2.0)]
-    assert all(str(MON) in path for path in records.inputFiles())
+    assert values(lake.raw.extracts([MON]).listing, "path") == [f"raw/extracted_at={MON}/a.json"]
     assert values(lake.read("json", "raw", day=TUE), "id") == ["b"]
 
 

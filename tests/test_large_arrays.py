@@ -8,32 +8,33 @@ from pyspark.sql import functions as F
 from lauter.plans.bronze import load_bronze
 from lauter.queries import files, layers
 from lauter.sources import large_arrays
-from tests.support import MON, assert_matches_sql, put_file, rows, setting, values
+from lauter.streaming.layers import raw_to_bronze
+from tests.support import MON, assert_matches_sql, put_file, rows, values
 
 RECORDS = [
     {"id": n, "note": 'é\n  {"id": 0},\n]' * (n % 7), "taps": [{"n": n}, {}]} for n in range(500)
 ]
+RECORDS[7]["note"] = "\\" * 5_000 + '",{'
 INDENTED = json.dumps(RECORDS, indent=2, ensure_ascii=False)
 
 
 @pytest.fixture(autouse=True)
 def every_file_is_large(monkeypatch):
     monkeypatch.setattr(large_arrays, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(large_arrays, "CHUNK_BYTES", 211)
 
 
-def test_an_indented_array_is_read_by_many_tasks_and_any_other_by_one(spark, lake):
-    put_file(lake, MON, "indented 100%.json", INDENTED)
-    put_file(lake, MON, "one line.json", json.dumps(RECORDS))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
-        scanned = lake.raw.scan(MON).records
-        found = rows(scanned, "source_file", "id", "note", F.spark_partition_id())
-    indented, one_line = found[: len(RECORDS)], found[len(RECORDS) :]
-    assert [row[1:3] for row in found] == [(r["id"], r["note"]) for r in RECORDS] * 2
-    assert {row[0] for row in indented} == {f"raw/extracted_at={MON}/indented 100%.json"}
-    assert len({row[3] for row in indented}) > 20 and len({row[3] for row in one_line}) == 1
+def test_an_array_of_any_layout_is_read_by_many_tasks(lake):
+    for indent in (None, 0, 2, 4):
+        put_file(lake, MON, f"{indent} 100%.json", json.dumps(RECORDS, indent=indent))
+    entries = lake.raw.extracts([MON]).entries("struct<id:int,note:string>")
+    found = rows(entries, "path", "pos", "record.id", "record.note", F.spark_partition_id())
+    assert [row[1:4] for row in found] == [(r["id"], r["id"], r["note"]) for r in RECORDS] * 4
+    assert len({(path, task) for path, *_, task in found}) > 4
 
 
-def test_a_broken_file_gives_none_of_its_sound_pieces(lake):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_broken_file_gives_none_of_its_sound_pieces(lake, streamed):
     broken = [
         INDENTED[:-2],
         INDENTED[:-2] + ",",
@@ -44,13 +45,19 @@ def test_a_broken_file_gives_none_of_its_sound_pieces(lake):
         INDENTED + "\n  {",
         INDENTED.replace("\n  {", "\n  null,\n  {", 2),
         "\ufeff" + INDENTED,
+        "[{}," + " " * 500 + ",{}]",
+        "[{}" + " " * 500 + ",]",
     ]
     for n, content in enumerate(broken):
         put_file(lake, MON, f"{n}.json", content)
     put_file(lake, MON, "sound.json", [{"id": 1}, {}])
-    load_bronze(lake, [MON])
-    assert values(lake.bronze.latest(), "id") == [None, 1]
-    assert values(lake.table("quarantine", "files").latest(), "content") == sorted(broken)
+    if streamed:
+        raw_to_bronze(lake).awaitTermination()
+    else:
+        load_bronze(lake, [MON])
+    assert values(lake.bronze.latest(), F.col("id").cast("int")) == [None, 1]
+    paths = sorted(f"raw/extracted_at={MON}/{n}.json" for n in range(len(broken)))
+    assert values(lake.table("quarantine", "files").latest(), "path") == paths
 
 
 @pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"], indirect=True)

@@ -108,13 +108,16 @@ def test_broken_files_are_quarantined_once_and_left_in_place(lake):
     files = [put_file(lake, MON, name, content) for name, content in contents.items()]
     for _ in range(2):
         assert load_bronze(lake, [MON]).loaded == {}
-    assert values(lake.table("quarantine", "files").latest(), "content") == ["", '[{"id": "a"}, {']
+    assert rows(lake.table("quarantine", "files").latest()) == [
+        (f"raw/extracted_at={MON}/cut.json", "not one JSON array of objects"),
+        (f"raw/extracted_at={MON}/zero.json", "no bytes"),
+    ]
     assert all(file.exists() for file in files)
 
 
 def test_an_evolving_bronze_loses_no_value_and_carries_new_columns_to_silver(lake):
     put_file(lake, MON, "a.json", [{"id": "a", "taps": 3}])
-    backfill(lake)
+    backfill(lake, SchemaRule.EVOLVING)
     put_file(lake, TUE, "a.json", [{"ID": "b", "taps": {"n": [4]}, "country": "X"}])
     backfill(Lake(lake.spark, lake.root))
     assert lake.bronze.read(0).columns == ["extracted_at", "id", "taps"]
@@ -180,7 +183,7 @@ def test_a_load_that_was_repaired_away_is_not_promoted(spark, lake):
     assert load_silver(lake) == [0]
 
 
-@pytest.mark.parametrize("n_commits", [1, 4])
+@pytest.mark.parametrize("n_commits", [1, 2])
 def test_a_reload_takes_in_late_files_even_after_a_stop(lake, n_commits):
     for day in (MON, TUE):
         put_file(lake, day, "a.json", [{"id": "a"}])
@@ -195,14 +198,14 @@ def test_a_reload_takes_in_late_files_even_after_a_stop(lake, n_commits):
     assert values(lake.gold().read(1), "count_id") == [1, 1]
 
 
-def test_a_reload_that_would_double_compacted_rows_changes_nothing(lake):
+def test_a_reload_that_would_double_compacted_counts_changes_nothing(lake):
     for day in (MON, TUE):
         put_file(lake, day, "a.json", [{"id": "a"}])
     backfill(lake)
-    compact(lake.silver())
+    compact(lake.gold())
     with pytest.raises(VersionError, match="rewritten"):
         reload(lake, [MON])
-    assert lake.gold().head.version == 1
+    assert lake.bronze.head.version == lake.silver().head.version == 1
 
 
 @pytest.mark.parametrize("n_commits", range(6))

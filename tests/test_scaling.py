@@ -16,6 +16,8 @@ from lauter.session import preferring, shuffle_defaults
 from lauter.sources.scratch import materialize, shared_folder
 from tests.support import frame, plan_of, rows, setting, values
 
+PARSING_A_BODY = "from_json(MapType(StringType,ArrayType"
+
 
 def test_the_gold_count_reads_three_columns_and_shuffles_partial_counts_once(spark, sample_dir):
     plan = plan_of(reports.grouped_count(spark, sample_dir))
@@ -41,12 +43,18 @@ def test_cities_are_cut_to_ten_before_a_country_meets_in_one_task(spark, sample_
 
 
 @pytest.mark.parametrize(
-    "query",
-    [pages.paged_scan, pages.flatten_pages, audits.extract_completeness, audits.source_freshness],
+    "query", [pages.paged_scan, audits.extract_completeness, audits.source_freshness]
 )
 def test_a_page_body_is_parsed_once(spark, sample_dir, query):
     with setting(spark, "spark.sql.maxMetadataStringLength", "10000"):
-        assert plan_of(query(spark, sample_dir)).count("from_json(ArrayType(ArrayType") == 1
+        assert plan_of(query(spark, sample_dir)).count(PARSING_A_BODY) == 1
+
+
+def test_a_page_with_one_response_is_neither_sorted_nor_shuffled(spark, sample_dir):
+    plan = plan_of(pages.flatten_pages(spark, sample_dir))
+    up_to_its_scan = plan.partition("FileScan")[0]
+    assert "LeftAnti" in up_to_its_scan and not re.search("Sort|Exchange", up_to_its_scan)
+    assert plan.count(PARSING_A_BODY) == 1
 
 
 @pytest.fixture

@@ -62,7 +62,7 @@ CASES = {
         ["listings"],
         layers.current_counts_table,
         streams.CURRENT_COUNTS_SQL,
-        2,
+        1,
     ),
     "run_progress": Case(
         monitoring.track_runs,

@@ -1,4 +1,6 @@
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lauter import Lake
 from lauter.plans.versions import changes_between, totals_as_of
+from lauter.sources import storage
 from lauter.sources.catalog import PublishedTable
 from lauter.sources.load_log import LONG_LOG, CommitConflict, VersionError
 from lauter.sources.schema_check import SchemaMismatch
@@ -87,6 +90,20 @@ def test_a_long_log_is_read_like_a_short_one(lake, table, things):
     assert reopened(lake).log.commits() == table.log.commits()
 
 
+def test_a_batch_reads_one_summary_and_the_tail_of_an_old_log(lake, table, things):
+    table.write(things("a"), "append", "first")
+    empty = table.stage(things())
+    for n in range(1, 5 * LONG_LOG + 2):
+        table.commit(replace(empty, version=n, base=n - 1, label=f"stream#{n}"))
+    later, read_text = reopened(lake), storage.Folder.read_text
+    with patch.object(storage.Folder, "read_text", autospec=True, side_effect=read_text) as reads:
+        assert later.write(things("again"), "append", f"stream#{n}") is None
+        later.write(things("b"), "append", f"stream#{n + 1}")
+        assert values(later.latest(), "id") == ["a", "b"]
+    assert reads.call_count == 3
+    assert later.labels() == {"first", f"stream#{n + 1}"}
+
+
 def test_a_load_without_rows_is_a_version(table, things):
     table.write(things())
     assert table.is_empty() and table.latest().columns == ["country", "id"]
@@ -179,11 +196,11 @@ def test_two_versions_are_compared_without_the_files_that_they_share(table, thin
     assert rows(changes_between(table, 1, 1)) == []
 
 
-def test_expiry_frees_only_what_no_retained_version_needs(table, things):
+def test_expiry_frees_only_what_no_retained_version_needs(lake, table, things):
     table.write(things("gone"))
     table.write(things("kept").union(things("replaced", country="Y")), "overwrite")
     table.replace_partitions(things("new", country="Y"), ["Y"], "update")
-    assert len(table.expire(keep=1).removed) == 2
+    assert len(reopened(lake).expire(keep=1).removed) == 2
     assert len(data_files(table.path)) == 2
     assert values(table.latest(), "id") == ["kept", "new"]
     assert table.expire(keep=1).removed == table.expire(keep=3).removed == []
@@ -191,10 +208,11 @@ def test_expiry_frees_only_what_no_retained_version_needs(table, things):
         table.read(1)
 
 
-def test_expiry_lists_the_files_of_earlier_runs_but_leaves_them(lake, table, things):
+def test_expiry_lists_the_files_of_earlier_runs_but_leaves_them(lake, table, things, monkeypatch):
     table.write(things("a"))
     table.write(things("b"), "overwrite")
     before = data_files(table.path)
+    monkeypatch.setattr(storage, "_own_paths", set())
     expiry = reopened(lake).expire(keep=1)
     assert expiry.removed == []
     assert [Path(path).name for path in expiry.reclaimable] == ["load_version=0"]
