@@ -11,6 +11,7 @@ from lauter.queries import (
     files,
     layers,
     matching,
+    operations,
     pages,
     predictions,
     reports,
@@ -18,7 +19,19 @@ from lauter.queries import (
     tables,
 )
 
-MODULES = (layers, pages, files, tables, curation, audits, reports, matching, predictions, streams)
+MODULES = (
+    layers,
+    operations,
+    pages,
+    files,
+    tables,
+    curation,
+    audits,
+    reports,
+    matching,
+    predictions,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

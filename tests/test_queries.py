@@ -2,7 +2,17 @@
 
 import pytest
 
-from lauter.queries import audits, curation, files, layers, pages, reports, streams, tables
+from lauter.queries import (
+    audits,
+    curation,
+    files,
+    layers,
+    operations,
+    pages,
+    reports,
+    streams,
+    tables,
+)
 from tests.support import assert_matches_sql, setting
 
 SQL_OF = {
@@ -15,6 +25,10 @@ SQL_OF = {
     layers.api_to_gold: layers.FETCHED_GOLD_SQL,
     layers.backfill_missed_dates: layers.BACKFILLED_GOLD_SQL,
     layers.other_dataset_to_gold: layers.CUSTOMER_COUNTS_SQL,
+    operations.publish_raw_layer: operations.PUBLISHED_RECORDS_SQL,
+    operations.rerun_loaded_dates: operations.GOLD_AFTER_EACH_PASS_SQL,
+    operations.typed_raw_to_silver: operations.STORED_TYPES_SQL,
+    operations.stage_log: operations.STAGE_ENTRIES_SQL,
     pages.fetch_live_listing: pages.FETCH_SUMMARY_SQL,
     pages.paged_scan: pages.PAGE_OUTCOMES_SQL,
     pages.failed_runs: pages.FAILED_RUNS_SQL,
