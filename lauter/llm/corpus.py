@@ -14,6 +14,8 @@ from lauter.session import n_cores
 MIN_BYTES_TO_SPREAD = 2 << 20
 MAX_BYTES_TO_SPREAD = 1 << 30
 SAMPLE_RESOLUTION = 1 << 40
+# A sieve has at most this many rows of 64 bits, however many documents it has to let through.
+SIEVE_WORDS = 1 << 20
 
 
 def document_key() -> Column:
@@ -37,10 +39,24 @@ def join_by_document(rows: DataFrame, notes: DataFrame, how: str) -> DataFrame:
     """Join wide `rows` with a stored table that has at most one narrow row for each `document`.
 
     Notes within the session's broadcast threshold are broadcast. Beyond it both sides are shuffled,
-    and the notes are hashed, which saves sorting the texts.
+    and the notes are hashed, which saves sorting the texts. Where rows without a note aren't
+    wanted, most of them are left out before that shuffle.
     """
-    strategy = "broadcast" if fits_broadcast(notes) else "shuffle_hash"
-    return rows.join(notes.hint(strategy), "document", how)
+    if fits_broadcast(notes):
+        return rows.join(F.broadcast(notes), "document", how)
+    if how in ("inner", "left_semi"):
+        rows = _sieved(rows, notes)
+    return rows.join(notes.hint("shuffle_hash"), "document", how)
+
+
+def _sieved(rows: DataFrame, notes: DataFrame) -> DataFrame:
+    """All rows that have a note, and those whose bit in a bitmap of the notes is set by chance."""
+    bit = F.pmod(F.xxhash64("document"), F.lit(64 * SIEVE_WORDS))
+    word_no = F.shiftright(bit, 6)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    sieve = notes.groupBy(word_no.alias("word_no")).agg(F.bit_or(mask).alias("word"))
+    is_set = (word_no == F.col("word_no")) & (mask.bitwiseAND(F.col("word")) != 0)
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")
 
 
 def on_all_cores(frame: DataFrame) -> DataFrame:
