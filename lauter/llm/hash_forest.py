@@ -10,7 +10,9 @@ the chance that was asked for (Aumüller et al., "PUFFINN", 2019), so recall hol
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from lauter.llm.vectors import (
 from lauter.sources.scratch import materialize
 
 HASH_BITS = 32
-VECTORS_PER_SHARD = 32_768
+VECTORS_PER_SHARD = 65_536
 QUERIES_PER_BLOCK = 1_024
 VECTORS_PER_PRODUCT = 512
 
@@ -60,7 +62,7 @@ class HashForest:
             self.table.withColumn("shard", part_by_id(n_shards)),
             asked.withColumn("shard", each_of(0, n_shards - 1)),
             n_blocks,
-            partial(_search_shard, k, recall),
+            partial(_search_shard, _Goal.within_shard(k, recall, n_shards)),
             "double",
         )
         return best_per_query(found, k)
@@ -101,6 +103,23 @@ def _hash_vectors(
             yield batch[rows].append_column("hashes", list_array(hashes))
 
 
+class _Goal(NamedTuple):
+    """Keep the best `k`, and ascend until any of the best `n_sure` is found with this `recall`."""
+
+    k: int
+    n_sure: int
+    recall: float
+
+    @classmethod
+    def within_shard(cls, k: int, recall: float, n_shards: int) -> "_Goal":
+        """Vectors are dealt out at random, so one of many shards holds few of the `k` nearest."""
+        for n_sure in range(1, k + 1):
+            chance_of_more = Fraction(math.comb(k - 1, n_sure), n_shards**n_sure)
+            if chance_of_more <= (1 - recall) / 10:
+                break
+        return cls(k, n_sure, recall + chance_of_more)
+
+
 class _Shard:
     """A shard's trees, as one sorted array of hash strings, each after its tree's number."""
 
@@ -110,45 +129,56 @@ class _Shard:
         self.shortest, self.longest = lengths.min(), lengths.max()
         hashes = as_matrix(rows["hashes"]).view(np.uint32).T
         self.trees = np.arange(len(hashes)) << HASH_BITS
-        order = np.argsort(hashes, axis=1).astype(np.int32)
-        self.strings = (np.take_along_axis(hashes, order, axis=1) + self.trees[:, None]).ravel()
-        self.rows = order.ravel()
+        orders = [np.argsort(tree).astype(np.int32) for tree in hashes]
+        strings = np.empty(hashes.shape, np.int64)
+        for tree, order in enumerate(orders):
+            strings[tree] = self.trees[tree] + hashes[tree, order]
+        self.strings, self.rows = strings.ravel(), np.concatenate(orders)
 
     def nearest(
-        self, query_id: int, vector: np.ndarray, hashes: np.ndarray, k: int, recall: float
+        self, query_id: int, vector: np.ndarray, hashes: np.ndarray, goal: _Goal
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best `k` vectors that the ascent meets."""
         strings, length = self.trees + hashes.view(np.uint32), np.linalg.norm(vector)
         lows = highs = np.searchsorted(self.strings, strings)
-        is_seen, ids, scores = self.ids == query_id, self.ids[:0], np.zeros(0)
+        seen, ids, scores = np.zeros(len(self.ids), np.int32), self.ids[:0], np.zeros(0)
         for depth in range(self._longest_match(strings, lows), -1, -1):
             span = 1 << HASH_BITS - depth
             wider_lows = np.searchsorted(self.strings, strings & -span)
             wider_highs = np.searchsorted(self.strings, (strings & -span) + span)
             starts = np.concatenate([wider_lows, highs])
-            rows = self._unseen(starts, np.concatenate([lows, wider_highs]) - starts, is_seen)
+            rows = self._unseen(starts, np.concatenate([lows, wider_highs]) - starts, seen)
+            rows = rows[self.ids[rows] != query_id]
             lows, highs = wider_lows, wider_highs
 
-            added = np.einsum("ij,j->i", self.vectors[rows], vector[: self.vectors.shape[1]])
-            ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, added), k)
-            if len(ids) == k and self._chance_found(scores[-1], length, depth) >= recall:
-                break
+            scores = np.concatenate([scores, *self._scores(rows, vector)])
+            ids, scores = _best(np.concatenate([ids, self.ids[rows]]), scores, goal.k)
+            if len(ids) == goal.k:
+                if self._chance_found(scores[goal.n_sure - 1], length, depth) >= goal.recall:
+                    break
         return ids, scores
 
+    def _scores(self, rows: np.ndarray, vector: np.ndarray) -> Iterator[np.ndarray]:
+        """Inner products, a few at a time so that the gathered vectors stay in the cache."""
+        for start in range(0, len(rows), VECTORS_PER_PRODUCT):
+            gathered = self.vectors.take(rows[start : start + VECTORS_PER_PRODUCT], axis=0)
+            yield np.einsum("ij,j->i", gathered, vector[: gathered.shape[1]])
+
     def _longest_match(self, strings: np.ndarray, places: np.ndarray) -> int:
         neighbours = self.strings.take([places - 1, places], mode="clip")
         return HASH_BITS - int((neighbours ^ strings).min()).bit_length()
 
-    def _unseen(self, starts: np.ndarray, sizes: np.ndarray, is_seen: np.ndarray) -> np.ndarray:
+    def _unseen(self, starts: np.ndarray, sizes: np.ndarray, seen: np.ndarray) -> np.ndarray:
         """The rows in these stretches of the trees that are new, each once. Marks them as seen."""
-        was_seen = is_seen.copy()
-        is_seen[self.rows[ranges(starts, sizes)]] = True
-        return np.flatnonzero(is_seen != was_seen)
+        rows = self.rows.take(ranges(starts, sizes)).astype(np.intp)
+        rows = rows.compress(seen.take(rows) == 0)
+        seen[rows] = stamps = np.arange(1, len(rows) + 1, dtype=np.int32)
+        return rows.compress(seen.take(rows) == stamps)
 
     def _chance_found(self, score: float, query_length: float, depth: int) -> float:
         """The least chance that a vector with this score shares `depth` bits with the query."""
         cosine = score / (query_length * (self.longest if score > 0 else self.shortest))
-        same_bit = 1 - np.arccos(min(max(cosine, -1), 1)) / np.pi
+        same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
         return 1 - (1 - same_bit**depth) ** len(self.trees)
 
 
@@ -160,12 +190,12 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return ids[order], scores[order]
 
 
-def _search_shard(k: int, recall: float, vectors: pa.Table, queries: pa.Table) -> pa.Table:
+def _search_shard(goal: _Goal, vectors: pa.Table, queries: pa.Table) -> pa.Table:
     shard, query_ids = _Shard(vectors), queries["query_vec_id"].to_numpy()
     asked = as_matrix(queries["query_vector"])
     asked = np.pad(asked, [(0, 0), (0, max(0, shard.vectors.shape[1] - asked.shape[1]))])
     each_query = zip(query_ids, asked, as_matrix(queries["query_hashes"]))
-    ids, scores = zip(*(shard.nearest(*query, k, recall) for query in each_query))
+    ids, scores = zip(*(shard.nearest(*query, goal) for query in each_query))
     return pa.table(
         {
             "query_id": np.repeat(query_ids, list(map(len, ids))),
