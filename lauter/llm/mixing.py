@@ -22,7 +22,6 @@ from lauter.sources.scratch import materialize
 # COUNTS_PER_DRAW on are less likely than a double can tell from never.
 MAX_MEAN_PER_DRAW = 16
 COUNTS_PER_DRAW = 64
-CHARS_PER_TASK = 64 << 20
 
 
 def mix_sources(
@@ -44,7 +43,7 @@ def mix_sources(
     """
     rates = source_rates(docs, weights, temperature, epochs)
     mixed_chars = rates.agg(F.sum(F.col("rate") * F.col("n_chars"))).first()[0] or 0
-    n_tasks = max(n_cores(docs.sparkSession), math.ceil(mixed_chars / CHARS_PER_TASK))
+    n_tasks = max(n_cores(docs.sparkSession), math.ceil(mixed_chars / _bytes_per_task(docs)))
 
     identity = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
     rows = enclosed(docs, source_key=_source_key(), identity=identity)
@@ -96,6 +95,11 @@ def source_rates(
     return weighted.select("source_key.source", "n_chars", share.alias("share"), rate.alias("rate"))
 
 
+def _bytes_per_task(docs: DataFrame) -> int:
+    """As much as the session lets one task read from files."""
+    return docs.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def _source_key() -> Column:
     """The source within a struct, where null equals null in a join."""
     return F.struct(F.col("source").cast("string").alias("source"))
