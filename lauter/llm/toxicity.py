@@ -1,9 +1,9 @@
 """Scoring texts for toxicity, after undoing the disguises that slip insults past word lists.
 
 Texts are first restored under a character model of the whole corpus; see `deobfuscation`. Labelled
-texts then show which restored words and stems are markers, that is, far more common in toxic texts
-than chance allows. A logistic regression turns the strength and density of a text's markers into
-its score. Nothing but the text goes into a score, and no list of words is built in.
+texts then show how far each restored word and stem leans towards toxic texts, and which are
+markers, that is, lean far more than chance allows. A logistic regression turns a text's markers and
+its overall lean into its score. Only the text goes into a score, and no word list is built in.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +37,13 @@ STEM_LENGTHS = (5, 6, 7)
 # Few features are markers, and a marker multiplies the odds that its text is toxic by about this.
 MARKER_PRIOR = 1e-3
 MARKER_LIFT = 50.0
-MAX_MARKERS = 200_000
+# A lean is measured as if the feature had this many more sightings of average toxicity.
+NEUTRAL_SIGHTINGS = 20
+MIN_SIGHTINGS = 8
+MAX_FEATURES = 200_000
 
 N_STRONGEST = 3
-N_SIGNALS = N_STRONGEST + 3
+N_SIGNALS = N_STRONGEST + 4
 # Densities are taken as if every text had this many more words, which steadies short ones.
 EXTRA_WORDS = 100
 RIDGE = 0.3
@@ -47,32 +51,33 @@ NEWTON_STEPS = 25
 FAMILY_SHINGLE_WORDS = 3
 
 
-class Markers(NamedTuple):
-    """Sorted features, with the numbers of toxic and clean examples that hold each."""
+class Lexicon(NamedTuple):
+    """How many toxic and clean examples hold each feature, and how many there are in all."""
 
     features: np.ndarray
     n_toxic: np.ndarray
     n_clean: np.ndarray
-    toxic_share: float
+    all_toxic: int
+    all_clean: int
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model. What it broadcasts is bounded: 8 MB of counts, and `MAX_MARKERS` markers."""
+    """A fitted model. It broadcasts at most 8 MB of counts and `MAX_FEATURES` features."""
 
     characters: Broadcast
-    markers: Broadcast
+    lexicon: Broadcast
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, how likely the whole text is toxic. Null scores as the empty text does."""
-        characters, markers, weights = self.characters, self.markers, self.weights
+        characters, lexicon, weights = self.characters, self.lexicon, self.weights
 
         def scores(texts: pa.Array) -> pa.Array:
             signals = np.zeros((len(texts), N_SIGNALS))
             for rows in text_slices(texts):
                 words = restore_words(texts[rows], characters.value)
-                signals[rows] = _signals(words, Markers(*markers.value))
+                signals[rows] = _signals(words, Lexicon(*lexicon.value))
             return pa.array(_sigmoid((signals * weights).sum(axis=1)))
 
         # Marked like this, the costly call is neither repeated nor moved before a shuffle.
@@ -101,20 +106,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000)
     characters = context.broadcast(count_characters(docs))
     with scratch_tables(docs.sparkSession) as store:
         examples = _examples(docs, labels, max_examples, characters, store)
-        markers = context.broadcast(tuple(_find_markers(examples)))
+        lexicon = context.broadcast(tuple(_count_lexicon(examples)))
         signals = examples.mapInArrow(
-            partial(_held_out_signals, markers), "toxic boolean, signals array<double>"
+            partial(_held_out_signals, lexicon), "toxic boolean, signals array<double>"
         ).toArrow()
     matrix = signals["signals"].combine_chunks().flatten().to_numpy().reshape(-1, N_SIGNALS)
     weights = _logistic_regression(matrix, signals["toxic"].to_numpy())
-    return ToxicityModel(characters, markers, weights)
+    return ToxicityModel(characters, lexicon, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id` and `score` for every row, be it a repeat or without an id; none for no rows.
 
-    A null or empty text scores as one without markers, and a long one is read to its end. Equal
-    texts get equal scores. Other columns are ignored.
+    A null or empty text scores as one without known words, and a long one is read to its end.
+    Equal texts get equal scores. Other columns are ignored.
     """
     texts = on_all_cores(docs.select("doc_id", "text"))
     return texts.select("doc_id", model.score("text").alias("score"))
@@ -148,18 +153,22 @@ def _restore_examples(
         yield pa.record_batch({"toxic": batch["toxic"], "family": family, "text": words.joined()})
 
 
-def _find_markers(examples: DataFrame) -> Markers:
-    n_toxic, n_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
-    toxic_share = (n_toxic + 1) / (n_examples + 2)
+def _count_lexicon(examples: DataFrame) -> Lexicon:
+    totals = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     counts = (
         examples.mapInArrow(_count_features, "feature long, n_toxic long, n_clean long")
         .groupBy("feature")
         .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
     )
-    evidence = _evidence(F.col("n_toxic"), F.col("n_clean"), toxic_share)
-    likely = counts.where((F.col("n_toxic") > 1) & (evidence > 0))
-    found = likely.orderBy(evidence.desc(), "feature").limit(MAX_MARKERS).toArrow()
-    return Markers(*(column.to_numpy() for column in found.sort_by("feature").columns), toxic_share)
+    in_toxic, in_clean = F.col("n_toxic"), F.col("n_clean")
+    may_be_marker = (in_toxic > 1) & (_evidence(in_toxic, in_clean, _toxic_share(*totals)) > 0)
+    found = (
+        counts.where(may_be_marker | (in_toxic + in_clean >= MIN_SIGHTINGS))
+        .orderBy(may_be_marker.desc(), (in_toxic + in_clean).desc(), "feature")
+        .limit(MAX_FEATURES)
+        .toArrow()
+    )
+    return Lexicon(*(column.to_numpy() for column in found.columns), *totals)
 
 
 def _features(words: Words) -> np.ndarray:
@@ -187,49 +196,72 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"feature": features, "n_toxic": n_toxic, "n_clean": n_clean})
 
 
+def _toxic_share(all_toxic: int, all_clean: int) -> float:
+    return (max(all_toxic, 0) + 1) / (max(all_toxic, 0) + max(all_clean, 0) + 2)
+
+
 def _evidence(n_toxic, n_clean, toxic_share: float):
     """The logarithm of how much likelier such counts, arrays or columns, are for a marker."""
     per_sighting = float(np.log1p(toxic_share * (MARKER_LIFT - 1)))
     return n_toxic * float(np.log(MARKER_LIFT)) - (n_toxic + n_clean) * per_sighting
 
 
-def _signals(words: Words, markers: Markers, own_label: np.ndarray | None = None) -> np.ndarray:
-    """What the regression sees of each text: a constant, its markers' density, sum and strongest.
+def _ratings(words: Words, lexicon: Lexicon, own_labels: list[bool | None]) -> np.ndarray:
+    """Each word's chance of being a marker and its lean, once for each label that it is given.
 
-    With `own_label`, each text is taken out of the counts, as if it had been no example.
+    One sighting with that label is taken out of the counts, as if its text had been no example.
+    """
+    features, ratings = _features(words), []
+    places = pc.index_in(pa.array(features.ravel()), pa.array(lexicon.features))
+    is_known = places.is_valid().to_numpy(zero_copy_only=False).reshape(features.shape)
+    slots = places.drop_null().to_numpy()
+    for label in own_labels:
+        own_toxic, own_clean = label is True, label is False
+        n_toxic = np.maximum(lexicon.n_toxic[slots] - own_toxic, 0)
+        n_clean = np.maximum(lexicon.n_clean[slots] - own_clean, 0)
+        share = _toxic_share(lexicon.all_toxic - own_toxic, lexicon.all_clean - own_clean)
+        chance, lean = np.zeros((2, *features.shape))
+        chance[is_known] = _sigmoid(_evidence(n_toxic, n_clean, share) + np.log(MARKER_PRIOR))
+        odds = (n_toxic / share + NEUTRAL_SIGHTINGS) / (n_clean / (1 - share) + NEUTRAL_SIGHTINGS)
+        lean[is_known] = np.log(odds) * (n_toxic + n_clean >= MIN_SIGHTINGS)
+        ratings.append([chance.max(axis=1), lean.mean(axis=1)])
+    return np.concatenate(ratings, axis=1)
+
+
+def _signals(words: Words, lexicon: Lexicon, is_toxic: np.ndarray | None = None) -> np.ndarray:
+    """What the regression sees of each text: 1, its lean, its markers' density, sum and strongest.
+
+    If the texts are examples, `is_toxic` has their labels.
     """
     signals = np.zeros((words.n_texts, N_SIGNALS))
     signals[:, 0] = 1
-    if not len(markers.features):
+    if not len(lexicon.features):
         return signals
-    features = _features(words)
-    slot = np.searchsorted(markers.features[:-1], features)
-    is_marker = markers.features[slot] == features
-    is_marked = is_marker.any(axis=1)[words.ids]
-    text_no, ids, uses = _distinct_pairs(words.text_no[is_marked], words.ids[is_marked])
-
-    n_toxic, n_clean = markers.n_toxic[slot[ids]], markers.n_clean[slot[ids]]
-    if own_label is not None:
-        n_toxic, n_clean = n_toxic - own_label[text_no, None], n_clean - ~own_label[text_no, None]
-    chance = _sigmoid(_evidence(n_toxic, n_clean, markers.toxic_share) + np.log(MARKER_PRIOR))
-    strength = (chance * is_marker[ids]).max(axis=1)
-
-    density = np.bincount(text_no, strength * uses, words.n_texts) / (words.per_text + EXTRA_WORDS)
-    signals[:, 1] = np.tanh(EXTRA_WORDS * density)
-    signals[:, 2] = np.log1p(np.bincount(text_no, strength**2, words.n_texts))
+    chance, lean = _ratings(words, lexicon, [None] if is_toxic is None else [False, True])
+    text_no, ids, uses = _distinct_pairs(words.text_no, words.ids)
+    if is_toxic is not None:
+        ids = ids + len(words.vocabulary) * is_toxic[text_no]
+    length = words.per_text + EXTRA_WORDS
+    signals[:, 1] = np.bincount(text_no, lean[ids], words.n_texts) / np.sqrt(length)
+
+    marked = np.flatnonzero(chance[ids] > MARKER_PRIOR)
+    text_no, strength, uses = text_no[marked], chance[ids[marked]], uses[marked]
+    density = np.bincount(text_no, strength * uses, words.n_texts) / length
+    signals[:, 2] = np.tanh(EXTRA_WORDS * density)
+    signals[:, 3] = np.log1p(np.bincount(text_no, strength**2, words.n_texts))
     order = np.lexsort((-strength, text_no))
     place = ranges(0, np.bincount(text_no))
     strongest, place = order[place < N_STRONGEST], place[place < N_STRONGEST]
-    signals[text_no[strongest], 3 + place] = strength[strongest]
+    signals[text_no[strongest], place - N_STRONGEST] = strength[strongest]
     return signals
 
 
 def _held_out_signals(
-    markers: Broadcast, batches: Iterator[pa.RecordBatch]
+    lexicon: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        signals = _signals(split_words(batch["text"]), Markers(*markers.value), is_toxic)
+        signals = _signals(split_words(batch["text"]), Lexicon(*lexicon.value), is_toxic)
         yield pa.record_batch({"toxic": batch["toxic"], "signals": pa.array(list(signals))})
 
 

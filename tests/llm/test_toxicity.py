@@ -85,10 +85,22 @@ def test_disguised_insults_are_caught_and_clean_texts_kept(spark, model):
     assert values(kept, "text") == sorted(clean)
 
 
+def test_toxicity_that_no_single_word_gives_away_is_learnt_too(spark):
+    rng, harsh = random.Random(2), [f"grr{word}" for word in set(prose(7, 60).split())]
+
+    def text(doc_id):
+        return " ".join([prose(doc_id, 30), *rng.sample(harsh, 3 if doc_id % 4 else 9)])
+
+    docs = table_of(spark, [(doc_id, text(doc_id)) for doc_id in range(1_500)])
+    labels = frame(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(1_000)], LABELS)
+    scores = rows(score_toxicity(docs.where("doc_id >= 1000"), fit_toxicity(docs, labels)))
+    assert np.mean([(score >= 0.3) == (doc_id % 4 == 0) for doc_id, score in scores]) > 0.9
+
+
 def test_odd_rows(spark, model):
     filler = prose(5, 100_000)
     records = [(None, "nitwit buffoon"), (1, None), (2, ""), (3, filler), (4, "1l0!" * 20_000)]
-    records += [(5, f"{filler} {' '.join(INSULTS * 200)}"), *[(6, "bade")] * 2]
+    records += [(5, f"{filler} {' '.join(INSULTS * 200)}"), *[(6, "unheard")] * 2]
     scores = [score for _, score in rows(score_toxicity(table_of(spark, records), model))]
     assert [score >= 0.3 for score in scores] == [True, *[False] * 4, True, False, False]
     assert scores[1] == scores[2] == scores[6] == scores[7] > 0
