@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lauter.session import n_cores
+
+MIN_BYTES_TO_SPREAD = 2 << 20
+MAX_BYTES_TO_SPREAD = 1 << 30
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame with the given columns and no rows."""
@@ -40,3 +45,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def on_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a modest table whose few files would leave most cores idle, by any `keys`."""
+    cores = n_cores(frame.sparkSession)
+    is_modest = MIN_BYTES_TO_SPREAD < estimated_bytes(frame) < MAX_BYTES_TO_SPREAD
+    has_few_files = is_modest and len(frame.inputFiles()) < cores
+    return frame.repartition(cores, *keys) if has_few_files else frame

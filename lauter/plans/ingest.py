@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauter.frames import fits_broadcast
+from lauter.frames import fits_broadcast, on_all_cores
 from lauter.functions.payloads import record_count
 from lauter.lake import Lake
 from lauter.operators.latest import latest_rows
@@ -97,6 +97,7 @@ def ingest(
     if days is not None:
         runs = runs.where(F.col("extracted_at").isin(list(days)))
         responses = _narrowed_to(runs, responses)
+    responses = on_all_cores(responses, "run_id")
     outcomes = _stored(lake.table("audit", "runs"), run_outcomes(runs, responses))
     successes = outcomes.where(F.col("failure").isNull())
     described_by = [*RUN_ORDER, "checksum", "pages_planned"]

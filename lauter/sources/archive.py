@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.frames import on_all_cores
 from lauter.operators.paging import (
     PAGE_KEY,
     flatten_in_order,
@@ -28,7 +29,8 @@ class Replay:
 
 def answered_pages(responses: DataFrame) -> DataFrame:
     """The body of each page whose last response has no error status."""
-    return last_bodies(responses, ["status", "body"]).where(is_answered()).drop("status")
+    pages = last_bodies(on_all_cores(responses, *PAGE_KEY), ["status", "body"])
+    return pages.where(is_answered()).drop("status")
 
 
 def write_archive(responses: DataFrame, path: str, mode: str | None = None) -> None:

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, date, datetime
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from lauter.operators.dates import distinct_dates
 from lauter.operators.latest import latest_rows
 from lauter.sources.scratch import materialize
 from lauter.sources.storage import Folder
-from lauter.sources.task_files import TaskFolder
+from lauter.sources.task_files import TaskFolder, for_each_file
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
 # The code that tasks run travels with them, so executors needn't have this package installed.
@@ -44,7 +44,6 @@ LANDED_FILES = (
     "checksum bigint, path string, draft string"
 )
 BYTES_PER_FILE = 16 << 20
-JSON_SPACE = " \t\r\n"
 
 
 def landed_source(path: Column | str) -> Column:
@@ -128,37 +127,49 @@ class Landings:
 
 def _write_drafts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = TaskFolder(root)
+
+    def write(draft: str, bodies: pa.Array, rows: pa.Array) -> None:
+        records = (body.strip()[1:-1].rstrip() for body in bodies.take(rows).to_pylist())
+        folder.write(draft, b"[%b]\n" % b",".join(filter(None, records)))
+
     for batch in filter(len, batches):
-        pages = batch.sort_by([(name, "ascending") for name in (*EXTRACT_KEY, "page")])
-        arrays = pc.ascii_trim(pages["body"], JSON_SPACE)
-        records = pc.ascii_rtrim(pc.utf8_slice_codeunits(arrays, 1, -1), JSON_SPACE)
-        texts, starts = records.cast(pa.binary()).to_pylist(), _file_starts(pages)
-        files, paths, drafts = pages.drop_columns("body").take(starts), [], []
-        for file, (start, end) in zip(files.to_pylist(), pairwise([*starts, len(pages)])):
+        bodies = batch["body"].cast(pa.binary())
+        order = pc.sort_indices(batch, [(name, "ascending") for name in (*EXTRACT_KEY, "page")])
+        pages = batch.drop_columns("body").take(order)
+        starts = _file_starts(pages, pc.binary_length(bodies).take(order).to_numpy())
+        files, paths, drafts = pages.take(starts), [], []
+        for file in files.select([*EXTRACT_KEY, "page"]).to_pylist():
             day_folder = f"raw/extracted_at={file['extracted_at']}"
             paths.append(f"{day_folder}/source-{file['source_id']}-page-{file['page']:016d}.json")
-            drafts.append(f"{day_folder}/landings/{uuid.uuid4().hex}.draft")
-            folder.write(drafts[-1], b"[%b]\n" % b",".join(filter(None, texts[start:end])))
+            drafts.append(_new_draft(day_folder))
+        parts = (order[start:end] for start, end in pairwise([*starts, len(pages)]))
+        for_each_file(write, drafts, repeat(bodies), parts)
         files = files.select(EXTRACT_COLUMNS).append_column("path", pa.array(paths))
         yield files.append_column("draft", pa.array(drafts))
 
 
-def _file_starts(pages: pa.RecordBatch) -> np.ndarray:
+def _new_draft(day_folder: str) -> str:
+    return f"{day_folder}/landings/{uuid.uuid4().hex}.draft"
+
+
+def _file_starts(pages: pa.RecordBatch, sizes: np.ndarray) -> np.ndarray:
     """The sorted pages that start an extract, follow a gap or would overfill a file."""
     source, day, page = (pages[name].to_numpy(False) for name in (*EXTRACT_KEY, "page"))
-    filling = np.cumsum(pc.binary_length(pages["body"]).to_numpy()) // BYTES_PER_FILE
     goes_on = (source[1:] == source[:-1]) & (day[1:] == day[:-1]) & (np.diff(page) == 1)
-    return np.flatnonzero([True, *~(goes_on & (np.diff(filling) == 0))])
+    return np.flatnonzero([True, *~(goes_on & (np.diff(np.cumsum(sizes) // BYTES_PER_FILE) == 0))])
 
 
 def _move_into_place(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move each draft that is still there. A path without a draft gets an empty array."""
     folder = TaskFolder(root)
+
+    def move(path: str, draft: str | None) -> None:
+        if draft is None:
+            draft = _new_draft(path.rpartition("/")[0])
+            folder.write(draft, b"[]\n")
+        if folder.info(draft).is_file:
+            folder.move(draft, path)
+
     for batch in batches:
-        for path, draft in zip(batch["path"].to_pylist(), batch["draft"].to_pylist()):
-            if draft is None:
-                draft = f"{path.rpartition('/')[0]}/landings/{uuid.uuid4().hex}.draft"
-                folder.write(draft, b"[]\n")
-            if folder.info(draft).is_file:
-                folder.move(draft, path)
+        for_each_file(move, batch["path"].to_pylist(), batch["draft"].to_pylist())
         yield batch

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.sources.storage import Folder
-from lauter.sources.task_files import TaskFolder
+from lauter.sources.task_files import TaskFolder, for_each_file
 
 # Hadoop refuses colons, and `..` would leave the root. Such names are stored under escapes.
 ESCAPES = {"%": "%25", ":": "%3A"}
@@ -35,8 +35,8 @@ def unpack_files(files: DataFrame, root: str) -> None:
     def write(batches):
         storage = TaskFolder(target)
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                storage.write(path, content.as_buffer())
+            contents = (content.as_buffer() for content in batch["content"])
+            for_each_file(storage.write, batch["path"].to_pylist(), contents)
             yield batch.select(["path"])
 
     named = files.select(stored_path(F.col("path")).alias("path"), "content")

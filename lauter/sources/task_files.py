@@ -6,7 +6,8 @@ Arrow's file systems: local or mounted disks, HDFS, S3, GCS and Azure.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LISTING = "path string, size bigint, modified_ns bigint"
 LEVELS_BEFORE_DEALING_OUT = 2
 BYTES_PER_BATCH = 16 << 20
+FILES_AT_ONCE = 8
 
 
 class TaskFolder:
@@ -65,6 +67,12 @@ class TaskFolder:
         return f"{self._base}/{name}" if name else self._base
 
 
+def for_each_file(action: Callable, *arguments: Iterable) -> None:
+    """Act on several files at once, since most of the time goes into waiting for the storage."""
+    with ThreadPoolExecutor(FILES_AT_ONCE) as threads:
+        list(threads.map(action, *arguments))
+
+
 def list_folders(root: Folder, names: Sequence[str]) -> DataFrame:
     """The `LISTING` of the files that lie directly in some subfolders."""
     return _listed(root, _unlisted(root, names), levels=1).dropna(subset="size")
