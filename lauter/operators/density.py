@@ -15,13 +15,14 @@ from lauter.functions import geo
 from lauter.operators.components import connected_components
 from lauter.operators.map_cells import with_cubes_around
 from lauter.operators.skew import spread_join
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import keeping_only_its_result, materialize
 
 # Two cells are compared point by point only if one of them holds no more points than this.
 FEW_POINTS = 32
 LINK = ["left_id", "right_id"]
 
 
+@keeping_only_its_result
 def density_clusters(points: DataFrame, radius_m: int, min_neighbours: int) -> DataFrame:
     """Give each located `id` a `role` and a `cluster_id`, the least core id of its cluster.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.skew import spread_join
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import keeping_only_its_result, materialize
 
 MAX_COMPARISONS_PER_BUCKET = 4_096
 IDS_PER_TILE = 256
@@ -32,6 +32,7 @@ def near_pairs(rows: DataFrame, max_edits: int) -> DataFrame:
     return _between_ids(_near_spellings(spellings, max_edits).union(shared), rows, spellings)
 
 
+@keeping_only_its_result
 def _near_spellings(spellings: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of different spellings: their keys, the edits, and the second one's number of ids.
 

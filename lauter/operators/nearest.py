@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lauter.functions import geo
 from lauter.operators.map_cells import with_cubes_around
 from lauter.operators.skew import spread_join
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import keeping_only_its_result, materialize
 
 GRID_RATIO = 4
 MAX_SEEKERS_PER_CUBE = 256
@@ -24,6 +24,7 @@ MAX_SEEKERS_PER_CUBE = 256
 MAX_SPLITS = 24
 
 
+@keeping_only_its_result
 def nearest_neighbours(points: DataFrame, within_m: int) -> DataFrame:
     """For each located `id`, the other one at the least whole-metre distance, then the least id.
 

@@ -1,7 +1,5 @@
 """What the queries share: a lake to work in, and a way to read their results back from it."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -12,15 +10,15 @@ from lauter.operators.documents import source_fields
 from lauter.plans.versions import load_dates
 from lauter.sources.inputs import read_input
 from lauter.sources.packed import unpack_files
-from lauter.sources.scratch import shared_folder
+from lauter.sources.scratch import scratch_folder
 from lauter.sources.versioned import LOAD_VERSION, VersionedTable
 
 GOLD_LOADS = "load_version bigint, brewery_type string, country string, count_id bigint"
 
 
 def new_lake(spark: SparkSession, dataset: Dataset = BREWERIES) -> Lake:
-    """An empty lake in the shared folder."""
-    return Lake(spark, f"{shared_folder(spark)}/lauter-lake-{uuid.uuid4().hex}", dataset)
+    """An empty lake in the shared folder, which lasts as long as the application."""
+    return Lake(spark, scratch_folder(spark, "lake"), dataset)
 
 
 def lake_with_raw_files(spark: SparkSession, data_dir: str) -> Lake:

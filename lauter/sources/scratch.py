@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ Store = Callable[[DataFrame, str], DataFrame]
 # Once a table is written, nothing needs the shuffles that led to it.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_enclosing: ContextVar[OwnFolder | None] = ContextVar("enclosing", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which the session names in `spark.checkpoint.dir`.
@@ -37,7 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder, for what has to last as long as the application."""
-    return f"{_workspace(spark, shared_folder(spark)).path}/{purpose}-{uuid.uuid4().hex}"
+    parent = _enclosing.get() or _workspace(spark, shared_folder(spark))
+    return f"{parent.path}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -65,6 +69,24 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         folder.remove()
 
 
+def keeping_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame store its result, and remove all else that it materializes."""
+
+    @functools.wraps(operator)
+    def run(frame: DataFrame, *arguments, **options) -> DataFrame:
+        spark = frame.sparkSession
+        result_path = scratch_folder(spark, "result")
+        folder = OwnFolder(_workspace(spark, shared_folder(spark)), "steps-")
+        outer = _enclosing.set(folder)
+        try:
+            return _written(operator(frame, *arguments, **options), result_path)
+        finally:
+            _enclosing.reset(outer)
+            folder.remove()
+
+    return run
+
+
 def _written(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = frame.sparkSession
     with preferring(spark, FREE_SHUFFLES):

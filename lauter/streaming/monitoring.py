@@ -17,7 +17,7 @@ from lauter.sources.versioned import VersionedTable
 from lauter.streaming.batches import remember, start_stream
 
 # Runs with neighbouring ids are active together, so they share a partition.
-RUNS_PER_STRIPE = 65_536
+RUNS_PER_STRIPE = 1_024
 RUN_SHARDS = 256
 
 REQUEST_COLUMNS = ("response_id", "requested_at", "elapsed_ms", "status", "from_cache")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from lauter.operators.skew import spread_join, with_earlier_max, with_earlier_sum, with_even_chunks
 from lauter.queries import audits, files, pages, reports, tables
 from lauter.session import preferring, shuffle_defaults
-from lauter.sources.scratch import materialize, shared_folder
+from lauter.sources.scratch import keeping_only_its_result, materialize, shared_folder
 from tests.support import frame, plan_of, rows, setting, values
 
 PARSING_A_BODY = "from_json(MapType(StringType,ArrayType"
@@ -111,6 +112,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_an_operator_can_leave_nothing_but_its_result(spark):
+    @keeping_only_its_result
+    def doubled(numbers):
+        return materialize(numbers, "passing").selectExpr("2 * id AS id")
+
+    assert values(doubled(spark.range(3)), "id") == [0, 2, 4]
+    assert not list(Path(shared_folder(spark)).glob("*/*/passing-*"))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
