@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauter.frames import on_all_cores
 from lauter.llm.arrays import small_batches
-from lauter.llm.corpus import bounded_sample, on_all_cores
+from lauter.llm.corpus import bounded_sample
 from lauter.llm.page_features import (
     CONTENT,
     LABEL_ATTRIBUTE,

@@ -17,8 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.frames import small_frame
-from lauter.llm.corpus import on_all_cores
+from lauter.frames import on_all_cores, small_frame
 from lauter.llm.license_templates import TEMPLATES, WORD, Template, words_of
 from lauter.operators.skew import spread_join
 from lauter.sources.scratch import materialize, scratch_tables

@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.frames import on_all_cores
 from lauter.llm.arrays import (
     Words,
     prefix_hashes,
@@ -27,7 +28,7 @@ from lauter.llm.arrays import (
     text_slices,
 )
 from lauter.llm.char_model import count_characters
-from lauter.llm.corpus import bounded_sample, on_all_cores
+from lauter.llm.corpus import bounded_sample
 from lauter.llm.deobfuscation import restore_words
 from lauter.llm.shingles import shingle_sets
 from lauter.sources.scratch import Store, scratch_tables
