@@ -1,6 +1,7 @@
 """Token ids for batches of texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,16 @@ from lauter.llm.arrays import binary_array, offsets_of, utf8_bytes
 
 MAX_REMEMBERED_WORDS = 2_000_000
 WORDS_PER_CALL = 4_096
+# The special tokens within which no cut can fall.
+UNCUT_TOKEN = re.compile(r"[\w<>|/\[\]-]+", re.ASCII)
 
 
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A byte-level tokenizer never joins white space to the word before it. Texts can be cut there,
-    and each distinct word is then encoded only once, which takes a third of the time. Any other
-    kind of tokenizer is given whole texts.
+    A byte-level tokenizer never joins white space or punctuation to the word before it. Texts can
+    be cut there, and each distinct word is then encoded only once. Any other kind of tokenizer is
+    given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -47,11 +50,13 @@ class Encoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if len(self._words) > MAX_REMEMBERED_WORDS:
             self._forget()
-        new = words.filter(pc.invert(pc.is_in(words, self._words)))
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
         calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
         self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
         self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(pc.index_in(words, self._words))
+        return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         [encoding] = self._tokenizer.encode_batch_fast(
@@ -76,7 +81,7 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
         and not splitter.add_prefix_space
         and vocabulary.keys() >= set(ByteLevel.alphabet())
         and all(
-            all("!" <= c <= "~" for c in added.content) and not (added.lstrip or added.rstrip)
+            UNCUT_TOKEN.fullmatch(added.content) and not (added.lstrip or added.rstrip)
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
@@ -88,11 +93,13 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the spaces and line breaks that surely follow no white space."""
+    """The ends of the texts, and the spaces, line breaks, commas and stops that end a word."""
     # Printable ASCII, and the two-byte characters from U+00C0 on, hold no white space.
     ends_word = (data > 0x20) & (data < 0x7F)
     ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ends_word[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    is_cut[1:-1] |= is_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
