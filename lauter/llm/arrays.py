@@ -1,6 +1,6 @@
 """Array helpers with which a task handles a batch of texts without a loop over their words."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 # A task works on this much text at a time, however large the batches are that Spark hands it.
 SLICE_BYTES = 4 << 20
+MAX_REMEMBERED_WORDS = 1_000_000
 
 
 class Words(NamedTuple):
@@ -30,6 +31,25 @@ class Words(NamedTuple):
         return pc.binary_join(lists, " ")
 
 
+class Remembering:
+    """A function of distinct words that computes each only once, and `batch_size` at a time."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType, batch_size: int):
+        self._compute, self._batch_size = compute, batch_size
+        self._words, self._results = pa.array([], pa.string()), pa.array([], kind)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        if len(self._words) > MAX_REMEMBERED_WORDS:
+            self._words, self._results = self._words[:0], self._results[:0]
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        batches = (new.slice(at, self._batch_size) for at in range(0, len(new), self._batch_size))
+        self._results = pa.concat_arrays([self._results, *map(self._compute, batches)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._results.take(places)
+
+
 def split_words(texts: pa.Array) -> Words:
     """The lower-cased runs of characters between white space. A null text has none."""
     lists = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.string()).fill_null("")))
@@ -89,10 +109,13 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit numbers: one step of the SplitMix64 generator."""
-    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values.astype(np.uint64)
+    values += np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def running_sums(hashes: np.ndarray) -> np.ndarray:

@@ -5,6 +5,8 @@ table of fixed size, so the model takes 8 MB however large the corpus is.
 """
 
 from collections.abc import Iterator
+from itertools import batched
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,9 @@ SMOOTHING = 8.0
 UNSEEN_CHANCE = 0.01
 MIN_CHANCE = 1e-5
 
-PLAIN_WORD = r"^[^\pL\pN]*(?P<word>\pL[\pL\pM]*|[0-9]+)[^\pL\pN]*$"
+PLAIN_WORD = r"^(\pL[\pL\pM]*|[0-9]+)$"
+SLICES_COUNTED_TOGETHER = 8
+WORDS_PER_STEP = 32_768
 
 
 def count_characters(docs: DataFrame) -> np.ndarray:
@@ -58,8 +62,8 @@ def surprise(table: np.ndarray, contexts: np.ndarray, symbols: np.ndarray) -> np
     grams = contexts << SYMBOL_BITS | symbols
     chance = np.full(len(grams), UNSEEN_CHANCE)
     for mask in ORDER_MASKS:
-        n_context = table[(grams & mask & ~SYMBOL_MASK) % TABLE_SIZE]
-        n_gram = np.minimum(table[(grams & mask) % TABLE_SIZE], n_context)
+        n_context = _look_up(table, grams & (mask & ~SYMBOL_MASK))
+        n_gram = np.minimum(_look_up(table, grams & mask), n_context)
         chance = (n_gram + SMOOTHING * chance) / (n_context + SMOOTHING)
     return -np.log(np.maximum(chance, MIN_CHANCE))
 
@@ -70,17 +74,36 @@ def advanced(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols == BOUNDARY, WORD_START, longer)
 
 
+def _look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    # NumPy divides by a constant much faster than it takes the remainder.
+    return table.take(keys - keys // TABLE_SIZE * TABLE_SIZE)
+
+
 def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
-        words = split_words(batch["text"])
-        found = pc.extract_regex(words.vocabulary, PLAIN_WORD)
-        is_plain = found.is_valid().to_numpy(zero_copy_only=False)
-        uses = np.bincount(words.ids, minlength=len(found))[is_plain]
-        points, offsets = code_points(found.drop_null().field("word"))
-        symbols, sizes = np.insert(symbols_of(points), offsets[1:], BOUNDARY), np.diff(offsets) + 1
-        place, grams = ranges(0, sizes), symbols.copy()
-        for back in range(1, ORDER):
-            grams |= np.where(place < back, BOUNDARY, np.roll(symbols, back)) << SYMBOL_BITS * back
-        sightings = pa.table({"gram": grams, "n": np.repeat(uses, sizes)})
-        totals = sightings.group_by("gram", use_threads=False).aggregate([("n", "sum")])
-        yield from totals.select(["gram", "n_sum"]).rename_columns(["gram", "n"]).to_batches()
+    counted = map(_word_counts, small_batches(batches, "text"))
+    for parts in batched(counted, SLICES_COUNTED_TOGETHER):
+        words = _summed(pa.concat_tables(parts), "word")
+        plain = words.filter(pc.match_substring_regex(words["word"], PLAIN_WORD))
+        if len(plain):
+            grams = pa.concat_tables(map(_sequence_counts, plain.to_batches(WORDS_PER_STEP)))
+            yield from _summed(grams, "gram").to_batches()
+
+
+def _word_counts(batch: pa.RecordBatch) -> pa.Table:
+    words = split_words(batch["text"])
+    uses = np.bincount(words.ids, minlength=len(words.vocabulary))
+    return pa.table({"word": pc.ascii_trim(words.vocabulary, punctuation), "n": uses})
+
+
+def _sequence_counts(words: pa.RecordBatch) -> pa.Table:
+    points, offsets = code_points(words["word"])
+    symbols, sizes = np.insert(symbols_of(points), offsets[1:], BOUNDARY), np.diff(offsets) + 1
+    place, grams = ranges(0, sizes), symbols.copy()
+    for back in range(1, ORDER):
+        grams |= np.where(place < back, BOUNDARY, np.roll(symbols, back)) << SYMBOL_BITS * back
+    return _summed(pa.table({"gram": grams, "n": np.repeat(words["n"].to_numpy(), sizes)}), "gram")
+
+
+def _summed(counts: pa.Table, key: str) -> pa.Table:
+    totals = counts.group_by(key, use_threads=False).aggregate([("n", "sum")])
+    return pa.table({key: totals[key], "n": totals["n_sum"]})

@@ -7,13 +7,22 @@ lattices of all distinct words in a batch are decoded side by side, one characte
 """
 
 import unicodedata
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lauter.llm.arrays import Words, code_points, offsets_of, ranges, split_words
+from lauter.llm.arrays import (
+    Remembering,
+    Words,
+    code_points,
+    offsets_of,
+    ranges,
+    scrambled,
+    split_words,
+)
 from lauter.llm.char_model import BOUNDARY, SYMBOL_MASK, WORD_START, advanced, surprise, symbols_of
 
 # Characters that are written in place of letters: digits, signs, and Cyrillic look-alikes.
@@ -33,6 +42,7 @@ STRETCHING_COST = 1.0
 MIN_SPACED_LETTERS = 3
 # A longer run of characters without white space is decoded in pieces of this length.
 MAX_LATTICE_LENGTH = 128
+WORDS_PER_DECODING = 32_768
 
 NOTHING, SPACE = 0, ord(" ")
 RARE_SIGNS = "@$|+€*"
@@ -50,15 +60,21 @@ class Lattices(NamedTuple):
     arc_cost: np.ndarray
 
 
-def restore_words(texts: pa.Array, table: np.ndarray) -> Words:
-    """The likeliest plain words of each text, in lower case and without punctuation."""
-    written = _with_spaced_letters_joined(split_words(texts))
-    spans = pc.utf8_trim(written.vocabulary, OUTER_PUNCTUATION).dictionary_encode()
-    readings = split_words(decode(spans.dictionary, table))
-    span_ids = spans.indices.to_numpy()[written.ids]
-    n_words = readings.per_text[span_ids]
-    ids = readings.ids[ranges(offsets_of(readings.per_text)[span_ids], n_words)]
-    return Words(readings.vocabulary, ids, np.repeat(written.text_no, n_words), len(texts))
+class Restorer:
+    """Restores texts under the `table` of a character model, decoding no word twice."""
+
+    def __init__(self, table: np.ndarray):
+        self._decode = Remembering(partial(decode, table=table), pa.string(), WORDS_PER_DECODING)
+
+    def restore(self, texts: pa.Array) -> Words:
+        """The likeliest plain words of each text, in lower case and without punctuation."""
+        written = _with_spaced_letters_joined(split_words(texts))
+        spans = pc.ascii_trim(written.vocabulary, OUTER_PUNCTUATION).dictionary_encode()
+        readings = split_words(self._decode(spans.dictionary))
+        sizes, span_ids = readings.per_text, spans.indices.to_numpy()[written.ids]
+        ids = readings.ids[ranges(offsets_of(sizes)[span_ids], sizes[span_ids])]
+        text_no = np.repeat(written.text_no, sizes[span_ids])
+        return Words(readings.vocabulary, ids, text_no, len(texts))
 
 
 def decode(spans: pa.Array, table: np.ndarray) -> pa.Array:
@@ -170,6 +186,9 @@ def _extensions(
 
 
 def _cheapest_per_state(at: np.ndarray, context: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    order = np.lexsort((cost, context, at))
-    is_first = (np.diff(at[order], prepend=-1) != 0) | (np.diff(context[order], prepend=-1) != 0)
-    return order[is_first]
+    states = pa.array(scrambled(context).view(np.int64) + at).dictionary_encode()
+    state, least = states.indices.to_numpy(), np.full(len(states.dictionary), np.inf)
+    np.minimum.at(least, state, cost)
+    cheapest, best = np.flatnonzero(cost == least[state]), np.full(len(least), len(cost))
+    np.minimum.at(best, state[cheapest], cheapest)
+    return best

@@ -2,16 +2,15 @@
 
 import os
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lauter.llm.arrays import binary_array, offsets_of, utf8_bytes
+from lauter.llm.arrays import Remembering, binary_array, offsets_of, utf8_bytes
 
-MAX_REMEMBERED_WORDS = 2_000_000
 WORDS_PER_CALL = 4_096
 # The special tokens within which no cut can fall.
 UNCUT_TOKEN = re.compile(r"[\w<>|/\[\]-]+", re.ASCII)
@@ -31,7 +30,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _bytes_per_token(self._tokenizer)
-        self._forget()
+        encode_words = partial(_encode_words, self._tokenizer, self._token_bytes)
+        self._ids_of = Remembering(encode_words, pa.list_(pa.uint32()), WORDS_PER_CALL)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts. Null is empty."""
@@ -47,28 +47,14 @@ class Encoder:
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [words.to_pylist()], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, np.uint32)
-        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), utf8_bytes(words)[1])
-        return pa.ListArray.from_arrays(first_ids, ids)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.Array:
+    [encoding] = tokenizer.encode_batch_fast(
+        [words.to_pylist()], is_pretokenized=True, add_special_tokens=False
+    )
+    ids = np.array(encoding.ids, np.uint32)
+    first_ids = np.searchsorted(offsets_of(token_bytes[ids]), utf8_bytes(words)[1])
+    return pa.ListArray.from_arrays(first_ids, ids)
 
 
 def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:

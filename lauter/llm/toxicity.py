@@ -29,7 +29,7 @@ from lauter.llm.arrays import (
 )
 from lauter.llm.char_model import count_characters
 from lauter.llm.corpus import bounded_sample
-from lauter.llm.deobfuscation import restore_words
+from lauter.llm.deobfuscation import Restorer
 from lauter.llm.shingles import shingle_sets
 from lauter.sources.scratch import Store, scratch_tables
 
@@ -75,9 +75,9 @@ class ToxicityModel:
         characters, lexicon, weights = self.characters, self.lexicon, self.weights
 
         def scores(texts: pa.Array) -> pa.Array:
-            signals = np.zeros((len(texts), N_SIGNALS))
+            restorer, signals = Restorer(characters.value), np.zeros((len(texts), N_SIGNALS))
             for rows in text_slices(texts):
-                words = restore_words(texts[rows], characters.value)
+                words = restorer.restore(texts[rows])
                 signals[rows] = _signals(words, Lexicon(*lexicon.value))
             return pa.array(_sigmoid((signals * weights).sum(axis=1)))
 
@@ -89,7 +89,8 @@ class ToxicityModel:
         characters = self.characters
 
         def restore(texts: pa.Array) -> pa.Array:
-            parts = [restore_words(texts[rows], characters.value) for rows in text_slices(texts)]
+            restorer = Restorer(characters.value)
+            parts = (restorer.restore(texts[rows]) for rows in text_slices(texts))
             return pa.concat_arrays([words.joined() for words in parts])
 
         return F.arrow_udf(restore, "string")(text)
@@ -148,8 +149,9 @@ def _examples(
 def _restore_examples(
     characters: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    restorer = Restorer(characters.value)
     for batch in small_batches(batches, "text"):
-        words = restore_words(batch["text"], characters.value)
+        words = restorer.restore(batch["text"])
         family = shingle_sets(words, FAMILY_SHINGLE_WORDS).min_hashes(1)[:, 0].astype(np.int64)
         yield pa.record_batch({"toxic": batch["toxic"], "family": family, "text": words.joined()})
 
