@@ -1,7 +1,6 @@
 """The Spark session and its settings."""
 
 import logging
-import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -15,9 +14,6 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On a local disk, Hadoop starts a process for each file that it creates. This is the quickest way.
-LINUX_SETTINGS = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
-
 # These give way to the cluster's defaults and to spark-submit.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,8 +38,6 @@ def build_session(
     builder = SparkSession.builder.appName("lauter")
     if master:
         builder = builder.master(master)
-        if master.startswith("local") and sys.platform == "linux":
-            builder = builder.config(map=LINUX_SETTINGS)
     spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
     _set_unless_chosen(spark, SQL_DEFAULTS | shuffle_defaults(spark))
     if spark.sparkContext._jvm.java.lang.System.getProperty("sun.jnu.encoding") != "UTF-8":
