@@ -83,20 +83,23 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2_
 
 def _encoded(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> DataFrame:
     """The first pass. It is stored, so that the totals and the cuts see the very same rows."""
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     encoded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_encode_partition, definition, end_id),
+        partial(_encode_partition, tokenizer, end_id),
         "doc_id long, tokens_before long, doc_tokens long, ids binary",
     )
     return materialize(encoded.withColumn("partition", F.spark_partition_id()), "tokens")
 
 
 def _encode_partition(
-    definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, tokens_before = None, 0
+    # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
+    encoder, tokens_before = tokenizer.value["encoder"], 0
     for batch in small_batches(batches, "text"):
-        encoder = encoder or Encoder(definition.value)
         ids, offsets = encoder.encode(batch["text"])
         ids = np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], end_id)
         offsets = offsets + np.arange(len(offsets))

@@ -42,18 +42,23 @@ class Encoder:
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()
 
         data, text_offsets = utf8_bytes(texts)
-        cuts = _word_cuts(data, text_offsets)
+        is_cut = _is_safe_cut(data)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).cast(pa.string()).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
 
 def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.Array:
+    # Words go in as one text wherever the tokenizer is sure to part them again by itself.
+    data, offsets = utf8_bytes(words)
+    runs = binary_array(data, offsets[~_is_safe_cut(data)[offsets]]).cast(pa.string())
     [encoding] = tokenizer.encode_batch_fast(
-        [words.to_pylist()], is_pretokenized=True, add_special_tokens=False
+        [runs.to_pylist()], is_pretokenized=True, add_special_tokens=False
     )
     ids = np.array(encoding.ids, np.uint32)
-    first_ids = np.searchsorted(offsets_of(token_bytes[ids]), utf8_bytes(words)[1])
+    first_ids = np.searchsorted(offsets_of(token_bytes[ids]), offsets)
     return pa.ListArray.from_arrays(first_ids, ids)
 
 
@@ -78,8 +83,8 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
     return sizes
 
 
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the spaces, line breaks, commas and stops that end a word."""
+def _is_safe_cut(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a space, line break, comma or stop ends a word there."""
     # Printable ASCII, and the two-byte characters from U+00C0 on, hold no white space.
     ends_word = (data > 0x20) & (data < 0x7F)
     ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
@@ -87,5 +92,4 @@ def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut[1:-1] = ends_word[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
     is_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     is_cut[1:-1] |= is_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    return is_cut

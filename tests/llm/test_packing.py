@@ -19,7 +19,7 @@ from tests.support import plan_of
 VOCABULARY = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(str(VOCABULARY))
 ENCODER = Encoder(VOCABULARY.read_text("utf-8"))
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　aZé语🙂1.'", "  ", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　aZé语🙂1.,'", "  ", "'s", "word", "<|endoftext|>"]
 
 
 def ids_of(text, tokenizer=TOKENIZER):
