@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 
 # A task works on this much text at a time, however large the batches are that Spark hands it.
 SLICE_BYTES = 4 << 20
-MAX_REMEMBERED_WORDS = 1_000_000
+# In a script without spaces a word can be a whole text, so a number of words would be no bound.
+MAX_REMEMBERED_BYTES = 32 << 20
 
 
 class Words(NamedTuple):
@@ -39,7 +40,7 @@ class Remembering:
         self._words, self._results = pa.array([], pa.string()), pa.array([], kind)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > MAX_REMEMBERED_WORDS:
+        if self._words.nbytes + self._results.nbytes > MAX_REMEMBERED_BYTES:
             self._words, self._results = self._words[:0], self._results[:0]
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
