@@ -24,6 +24,7 @@ from lauter.functions.payloads import (
     json_records,
     lenient_value,
     shape_has_kind,
+    text_struct,
     with_last_of_each_key,
 )
 from lauter.functions.text import names_that_apply
@@ -204,9 +205,16 @@ def record_schema(
 
 
 def record_type(schema: StructType) -> str:
-    """How to read records for these columns: as text, which is faster, unless some are nested."""
-    is_flat = all(isinstance(f.dataType, StringType | NumericType | BooleanType) for f in schema)
-    return TEXT_FIELDS if is_flat else TYPED_FIELDS
+    """The fastest way to read records for these columns.
+
+    That is a struct of texts. Nested columns need variants, and a map is needed for fields whose
+    names a struct can't be relied on to tell apart.
+    """
+    if not all(isinstance(f.dataType, StringType | NumericType | BooleanType) for f in schema):
+        return TYPED_FIELDS
+    fields = source_fields(schema)
+    plain_names = {name.lower() for name in fields if name.isascii() and name.isidentifier()}
+    return text_struct(fields) if len(plain_names) == len(fields) else TEXT_FIELDS
 
 
 def records_as(entries: DataFrame, schema: StructType, *kept: Column | str) -> DataFrame:

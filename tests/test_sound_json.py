@@ -4,9 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from lauter.operators import documents
 from lauter.queries import audits, files, layers, streams
 from tests import awkward_tables
-from tests.support import rows, setting, values
+from tests.support import frame, rows, setting, values
 
 CONTENTS = [
     '[{"id": "nested", "latitude": {"a": 1, "a": 2}, "hours": {"opens": "8", "opens": "9"}}]',
@@ -46,3 +47,18 @@ def test_the_tree_scan_and_the_audits_agree(spark, folder):
     assert [verdict for _, verdict in verdicts] == ["ok", "ok", "broken", "broken", "broken"]
     drift = rows(audits.schema_drift(spark, folder), "field_name", "n_present")
     assert drift == [("hours", 1), ("id", 2), ("latitude", 1)]
+
+
+@pytest.mark.parametrize("name", ["note", "_corrupt_record", "ID", "a.b", "né"])
+def test_a_field_is_read_alike_whatever_its_name(spark, name):
+    contents = [
+        f'[{{"id": "a", "{name}": "x", "{name}": null}}, {{"{name}": [1, 2], "id": "b"}}, {{}}]',
+        '[{"id": "junk"}, ""]',
+        '[{"id": "junk"}, []]',
+    ]
+    found = frame(spark, [("file", content) for content in contents], "path string, content string")
+    schema = documents.record_schema({"id": "string", name: "string"}, named={}, reserved=[])
+    records = documents.records_as(documents.entries(found, documents.record_type(schema)), schema)
+    held = documents.source_fields(schema)
+    pairs = [(record[held["id"]], record[held[name]]) for record in records.collect()]
+    assert pairs == [("a", None), ("b", "[1,2]"), (None, None)]
