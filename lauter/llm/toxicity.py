@@ -38,6 +38,10 @@ STEM_LENGTHS = (5, 6, 7)
 # Few features are markers, and a marker multiplies the odds that its text is toxic by about this.
 MARKER_PRIOR = 1e-3
 MARKER_LIFT = 50.0
+# Towards being a marker, a text counts for a stem once per distinct word with it, up to this often.
+# In a text of more than FULL_WEIGHT_WORDS, which holds more by chance, each word counts for less.
+MAX_SIGHTING_WEIGHT = 3
+FULL_WEIGHT_WORDS = 400
 # A lean is measured as if the feature had this many more sightings of average toxicity.
 NEUTRAL_SIGHTINGS = 20
 MIN_SIGHTINGS = 8
@@ -53,15 +57,28 @@ FAMILY_SHINGLE_WORDS = 3
 
 
 class Lexicon(NamedTuple):
-    """How many toxic and clean examples hold each feature, and how many there are in all."""
+    """How many toxic and clean examples hold each feature, and how many there are in all.
+
+    `evidence` says how far a feature's weighted sightings speak for its being a marker.
+    """
 
     features: np.ndarray
     n_toxic: np.ndarray
     n_clean: np.ndarray
+    evidence: np.ndarray
     all_toxic: int
     all_clean: int
 
 
+class _Sightings(NamedTuple):
+    """The distinct pairs of a text and a feature, and the pair for each feature of each word."""
+
+    text_no: np.ndarray
+    feature_ids: np.ndarray
+    weights: np.ndarray
+    of_words: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A fitted model. It broadcasts at most 8 MB of counts and `MAX_FEATURES` features."""
@@ -158,13 +175,14 @@ def _restore_examples(
 
 def _count_lexicon(examples: DataFrame) -> Lexicon:
     totals = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    counts = (
-        examples.mapInArrow(_count_features, "feature long, n_toxic long, n_clean long")
-        .groupBy("feature")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+    partial_counts = examples.mapInArrow(
+        partial(_count_features, _toxic_share(*totals)),
+        "feature long, n_toxic long, n_clean long, evidence double",
     )
+    sums = [F.sum(name).alias(name) for name in ("n_toxic", "n_clean", "evidence")]
+    counts = partial_counts.groupBy("feature").agg(*sums)
     in_toxic, in_clean = F.col("n_toxic"), F.col("n_clean")
-    may_be_marker = (in_toxic > 1) & (_evidence(in_toxic, in_clean, _toxic_share(*totals)) > 0)
+    may_be_marker = (in_toxic > 1) & (F.col("evidence") > 0)
     found = (
         counts.where(may_be_marker | (in_toxic + in_clean >= MIN_SIGHTINGS))
         .orderBy(may_be_marker.desc(), (in_toxic + in_clean).desc(), "feature")
@@ -186,49 +204,76 @@ def _distinct_pairs(text_no: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, .
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sightings(words: Words, text_no: np.ndarray, feature_ids: np.ndarray) -> _Sightings:
+    """Weigh the features of distinct words, given as a row of `feature_ids` for each `text_no`."""
+    keys = text_no[:, None] << 32 | feature_ids
+    pairs, of_words, n_words = np.unique(keys, return_inverse=True, return_counts=True)
+    brevity = np.minimum(1, (FULL_WEIGHT_WORDS + EXTRA_WORDS) / (words.per_text + EXTRA_WORDS))
+    weights = np.minimum(n_words * brevity[pairs >> 32], MAX_SIGHTING_WEIGHT)
+    return _Sightings(pairs >> 32, pairs & 0xFFFFFFFF, weights, of_words.reshape(keys.shape))
+
+
+def _count_features(
+    toxic_share: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         words = split_words(batch["text"])
         text_no, word_ids, _ = _distinct_pairs(words.text_no, words.ids)
-        features, feature_ids = np.unique(_features(words), return_inverse=True)
-        of_words = feature_ids.reshape(len(words.vocabulary), -1)[word_ids]
-        text_no, held, _ = _distinct_pairs(text_no[:, None], of_words)
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text_no]
-        n_toxic = np.bincount(held[is_toxic], minlength=len(features))
-        n_clean = np.bincount(held[~is_toxic], minlength=len(features))
-        yield pa.record_batch({"feature": features, "n_toxic": n_toxic, "n_clean": n_clean})
+        of_words = _features(words)
+        features, feature_ids = np.unique(of_words, return_inverse=True)
+        seen = _sightings(words, text_no, feature_ids.reshape(of_words.shape)[word_ids])
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[seen.text_no]
+        evidence = seen.weights * _evidence(is_toxic, toxic_share)
+        yield pa.record_batch(
+            {
+                "feature": features,
+                "n_toxic": np.bincount(seen.feature_ids[is_toxic], minlength=len(features)),
+                "n_clean": np.bincount(seen.feature_ids[~is_toxic], minlength=len(features)),
+                "evidence": np.bincount(seen.feature_ids, evidence, len(features)).astype(float),
+            }
+        )
 
 
 def _toxic_share(all_toxic: int, all_clean: int) -> float:
     return (max(all_toxic, 0) + 1) / (max(all_toxic, 0) + max(all_clean, 0) + 2)
 
 
-def _evidence(n_toxic, n_clean, toxic_share: float):
-    """The logarithm of how much likelier such counts, arrays or columns, are for a marker."""
-    per_sighting = float(np.log1p(toxic_share * (MARKER_LIFT - 1)))
-    return n_toxic * float(np.log(MARKER_LIFT)) - (n_toxic + n_clean) * per_sighting
+def _evidence(is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The logarithm of how much likelier a sighting with each label is for a marker."""
+    return is_toxic * np.log(MARKER_LIFT) - np.log1p(toxic_share * (MARKER_LIFT - 1))
 
 
-def _ratings(words: Words, lexicon: Lexicon, own_labels: list[bool | None]) -> np.ndarray:
-    """Each word's chance of being a marker and its lean, once for each label that it is given.
-
-    One sighting with that label is taken out of the counts, as if its text had been no example.
-    """
-    features, ratings = _features(words), []
+def _slots(words: Words, lexicon: Lexicon) -> np.ndarray:
+    """Where each feature of each word stands in the lexicon. An unknown one stands at its end."""
+    features = _features(words)
     places = pc.index_in(pa.array(features.ravel()), pa.array(lexicon.features))
-    is_known = places.is_valid().to_numpy(zero_copy_only=False).reshape(features.shape)
-    slots = places.drop_null().to_numpy()
-    for label in own_labels:
-        own_toxic, own_clean = label is True, label is False
-        n_toxic = np.maximum(lexicon.n_toxic[slots] - own_toxic, 0)
-        n_clean = np.maximum(lexicon.n_clean[slots] - own_clean, 0)
-        share = _toxic_share(lexicon.all_toxic - own_toxic, lexicon.all_clean - own_clean)
-        chance, lean = np.zeros((2, *features.shape))
-        chance[is_known] = _sigmoid(_evidence(n_toxic, n_clean, share) + np.log(MARKER_PRIOR))
-        odds = (n_toxic / share + NEUTRAL_SIGHTINGS) / (n_clean / (1 - share) + NEUTRAL_SIGHTINGS)
-        lean[is_known] = np.log(odds) * (n_toxic + n_clean >= MIN_SIGHTINGS)
-        ratings.append([chance.max(axis=1), lean.mean(axis=1)])
-    return np.concatenate(ratings, axis=1)
+    return places.fill_null(len(lexicon.features)).to_numpy().reshape(features.shape)
+
+
+def _leans(slots: np.ndarray, lexicon: Lexicon, own_label: bool | None = None) -> np.ndarray:
+    """Each word's lean. A sighting with `own_label` is left out, as if its text were no example."""
+    own_toxic, own_clean = own_label is True, own_label is False
+    n_toxic = np.maximum(lexicon.n_toxic - own_toxic, 0)
+    n_clean = np.maximum(lexicon.n_clean - own_clean, 0)
+    share = _toxic_share(lexicon.all_toxic - own_toxic, lexicon.all_clean - own_clean)
+    odds = (n_toxic / share + NEUTRAL_SIGHTINGS) / (n_clean / (1 - share) + NEUTRAL_SIGHTINGS)
+    return np.append(np.log(odds) * (n_toxic + n_clean >= MIN_SIGHTINGS), 0)[slots].mean(axis=1)
+
+
+def _ratings(
+    words: Words, text_no: np.ndarray, ids: np.ndarray, lexicon: Lexicon, labels: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The evidence and the lean of each distinct word of each text, less the text's own part."""
+    slots = _slots(words, lexicon)
+    evidence = np.append(lexicon.evidence, -np.inf)[slots]
+    if labels is None:
+        return evidence.max(axis=1)[ids], _leans(slots, lexicon)[ids]
+    seen = _sightings(words, text_no, slots[ids])
+    share = _toxic_share(lexicon.all_toxic, lexicon.all_clean)
+    own = seen.weights * _evidence(labels[seen.text_no], share)
+    if_toxic, if_clean = (_leans(slots, lexicon, label)[ids] for label in (True, False))
+    lean = np.where(labels[text_no], if_toxic, if_clean)
+    return (evidence[ids] - own[seen.of_words]).max(axis=1), lean
 
 
 def _signals(words: Words, lexicon: Lexicon, is_toxic: np.ndarray | None = None) -> np.ndarray:
@@ -240,15 +285,14 @@ def _signals(words: Words, lexicon: Lexicon, is_toxic: np.ndarray | None = None)
     signals[:, 0] = 1
     if not len(lexicon.features):
         return signals
-    chance, lean = _ratings(words, lexicon, [None] if is_toxic is None else [False, True])
     text_no, ids, uses = _distinct_pairs(words.text_no, words.ids)
-    if is_toxic is not None:
-        ids = ids + len(words.vocabulary) * is_toxic[text_no]
+    evidence, lean = _ratings(words, text_no, ids, lexicon, is_toxic)
     length = words.per_text + EXTRA_WORDS
-    signals[:, 1] = np.bincount(text_no, lean[ids], words.n_texts) / np.sqrt(length)
+    signals[:, 1] = np.bincount(text_no, lean, words.n_texts) / np.sqrt(length)
 
-    marked = np.flatnonzero(chance[ids] > MARKER_PRIOR)
-    text_no, strength, uses = text_no[marked], chance[ids[marked]], uses[marked]
+    marked = np.flatnonzero(evidence > 0)
+    text_no, uses = text_no[marked], uses[marked]
+    strength = _sigmoid(evidence[marked] + np.log(MARKER_PRIOR))
     density = np.bincount(text_no, strength * uses, words.n_texts) / length
     signals[:, 2] = np.tanh(EXTRA_WORDS * density)
     signals[:, 3] = np.log1p(np.bincount(text_no, strength**2, words.n_texts))

@@ -97,6 +97,26 @@ def test_toxicity_that_no_single_word_gives_away_is_learnt_too(spark):
     assert np.mean([(score >= 0.3) == (doc_id % 4 == 0) for doc_id, score in scores]) > 0.9
 
 
+def test_a_stem_is_learnt_from_few_texts_that_each_use_several_of_its_forms(spark):
+    def text(doc_id, n_forms):
+        forms = [f"nitwit{ending}" for ending in prose(-doc_id - 1, n_forms).split()]
+        return " ".join([prose(doc_id, 40), *forms])
+
+    toxic = [(doc_id, text(doc_id, 3)) for doc_id in range(3)]
+    toxic += [(doc_id, f"{text(doc_id, 0)} buffoon blockhead") for doc_id in range(3, 30)]
+    clean = [(doc_id, text(doc_id, 0)) for doc_id in range(30, 200)]
+    labels = frame(spark, [(doc_id, int(doc_id < 30)) for doc_id in range(200)], LABELS)
+    learnt = fit_toxicity(table_of(spark, toxic + clean), labels)
+    unseen = table_of(spark, [(doc_id, text(doc_id, doc_id % 2 * 3)) for doc_id in range(200, 210)])
+    assert values(drop_toxic(unseen, learnt), "doc_id") == list(range(200, 210, 2))
+
+
+def test_examples_without_words_teach_nothing(spark):
+    docs = table_of(spark, [(1, ""), (2, None), (3, "?!")])
+    learnt = fit_toxicity(docs, frame(spark, [(1, 0), (2, 0), (3, 0)], LABELS))
+    assert drop_toxic(docs, learnt).count() == 3
+
+
 def test_odd_rows(spark, model):
     filler = prose(5, 100_000)
     records = [(None, "nitwit buffoon"), (1, None), (2, ""), (3, filler), (4, "1l0!" * 20_000)]
