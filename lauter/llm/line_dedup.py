@@ -148,19 +148,24 @@ def _narrow_windows(texts: DataFrame, distinct: DataFrame, store: Store) -> Data
     suspects = spread_join(halves, store(shared, "shared"), ["context"], "first", "left_semi")
     wide, parts, narrow = _lines_at(texts, suspects.select("first.*"), store), _halves(), []
     while True:
-        windows = store(_with_shared_context(wide.select("place", F.inline(parts))), "windows")
+        windows = _with_shared_context(wide.select("place", F.inline(parts)), store)
         narrow.append(windows.where(F.col("width") <= MAX_FINAL_WIDTH))
         wide, parts = windows.where(F.col("width") > MAX_FINAL_WIDTH), _parts(WINDOWS_PER_PASS)
         if wide.isEmpty():
             return stacked(narrow)
 
 
-def _with_shared_context(windows: DataFrame) -> DataFrame:
+def _with_shared_context(windows: DataFrame, store: Store) -> DataFrame:
+    """The earliest place of each window whose context also surrounds a different one.
+
+    All lines that fill in one template have the same context, so that may be a hot key.
+    """
     content = F.xxhash64("window")
     contexts = windows.groupBy("context").agg((F.min(content) < F.max(content)).alias("is_shared"))
-    shared = windows.join(contexts.where("is_shared"), "context", "left_semi")
+    contexts = store(contexts.where("is_shared").select("context"), "contexts")
+    shared = spread_join(windows, contexts, ["context"], "place", "left_semi")
     earliest = shared.groupBy("context", "window", "width").agg(F.min("place").alias("place"))
-    return earliest.withColumn("length", F.length("window"))
+    return store(earliest.withColumn("length", F.length("window")), "windows")
 
 
 def _near_repeats(windows: DataFrame, max_edits: int) -> DataFrame:

@@ -3,10 +3,10 @@ from os.path import commonprefix
 
 import pytest
 
-from lauter.llm import queries
+from lauter.llm import line_dedup, queries
 from lauter.llm.line_dedup import dedup_lines
 from tests.llm.samples import prose, runs_python, sample_rows, table_of
-from tests.support import rows
+from tests.support import plan_of, rows
 
 
 def is_within(left, right, max_edits):
@@ -61,6 +61,14 @@ def test_a_line_in_every_document_is_spread_over_tasks(spark, as_if_large):
     assert rows(result, "doc_id", "text") == by_brute_force(records, 1)
 
 
+def test_the_lines_of_one_template_are_joined_on_a_salted_key(spark, as_if_large):
+    columns = ["id AS place", "id div 99 AS context", "string(id) AS window", "2 AS width"]
+    windows = spark.range(100).selectExpr(*columns)
+    shared = line_dedup._with_shared_context(windows, lambda table, purpose: table)
+    assert "_salt" in plan_of(shared)
+    assert rows(shared, "place") == [(place,) for place in range(99)]
+
+
 def test_odd_rows(spark):
     long_line = prose(1, 40_000)
     docs = table_of(
