@@ -8,6 +8,9 @@
 4. A task searches the forest within its tile, and verifies the candidates on their shingles. It
    reports a count of links and a spanning forest, never the pairs.
 5. Connected components of those forests are the classes.
+
+Where only the classes are wanted, the blocks of crowded subtrees are first compared along a tree.
+Entries that this connects are never compared again, so a crowd of near copies takes linear time.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauter.frames import on_all_cores
+from lauter.frames import on_all_cores, stacked
 from lauter.llm.arrays import binary_array, list_array, small_batches, split_words
 from lauter.llm.corpus import document_key, enclosed, join_by_document, opened
 from lauter.llm.minhash_forest import DEPTH, LABEL_BITS, MinHashForest
@@ -30,6 +33,10 @@ from lauter.sources.scratch import Store, materialize, scratch_tables
 SHINGLES_PER_BLOCK = 1 << 18
 ENTRIES_PER_BLOCK = 512
 SHINGLES_PER_PRODUCT = 4_096
+# Up to this many blocks, comparing each with each costs no more than comparing them along a tree.
+BLOCKS_PER_ROOMY_SUBTREE = 4
+# A crowd is a set of entries that are known to be connected and fill more than a block.
+NO_CROWD = -1
 
 
 def jaccard_join(
@@ -52,7 +59,8 @@ def jaccard_join(
     no rows give no rows.
     """
     forest = MinHashForest(threshold, recall, n_trees)
-    return _classified(docs, forest, shingle_words).select("document.doc_id", "class_id", "n_links")
+    classified = _classified(docs, forest, shingle_words, all_links=True)
+    return classified.select("document.doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -66,7 +74,8 @@ def drop_near_duplicates(
 
     Here a null id is the least. Of rows that repeat in id and text, blank ones too, any one stays.
     """
-    classified = _classified(docs, MinHashForest(threshold, recall, n_trees), shingle_words)
+    forest = MinHashForest(threshold, recall, n_trees)
+    classified = _classified(docs, forest, shingle_words, all_links=False)
     verdicts = classified.groupBy("document", "is_first").count()
     exceptions = materialize(verdicts.where("NOT is_first OR count > 1"), "duplicates")
     rows = enclosed(docs, document=document_key())
@@ -78,8 +87,11 @@ def drop_near_duplicates(
     return opened(kept)
 
 
-def _classified(docs: DataFrame, forest: MinHashForest, width: int) -> DataFrame:
-    """For each row: `document`, `class_id`, `n_links`, and whether it `is_first` in its class."""
+def _classified(docs: DataFrame, forest: MinHashForest, width: int, all_links: bool) -> DataFrame:
+    """For each row: `document`, `class_id`, `n_links`, and whether it `is_first` in its class.
+
+    Without `all_links` the classes are the same, but `n_links` only tells whether there are any.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), "text").select(
         document_key().alias("document"), "text"
     )
@@ -101,9 +113,17 @@ def _classified(docs: DataFrame, forest: MinHashForest, width: int) -> DataFrame
         def verify(tile: pa.Table) -> pa.Table:
             return _verify_tile(tile, forest, width)
 
-        tiles = _tiles(texts, entries, _visits(entries, forest, store), store)
-        links = tiles.groupBy("tile").applyInArrow(verify, "entry long, n_links long, root long")
-        grouped = _grouped_entries(entries, store(links, "links"), store)
+        def links_from(visits: DataFrame) -> DataFrame:
+            tiles = _tiles(texts, entries, visits, store).groupBy("tile")
+            return store(tiles.applyInArrow(verify, "entry long, n_links long, root long"), "links")
+
+        homes, links = _homes(entries, forest, store), []
+        crowded = homes.where(F.col("home.weight") > BLOCKS_PER_ROOMY_SUBTREE * SHINGLES_PER_BLOCK)
+        if not all_links and not crowded.isEmpty():
+            links.append(links_from(_visits_along_a_tree(_in_blocks(crowded, store))))
+            homes = _with_crowds(homes, links[0], store)
+        links.append(links_from(_visits(_in_blocks(homes, store), store)))
+        grouped = _grouped_entries(entries, stacked(links), store)
         rows = spread_join(worded, grouped, ["fingerprint"], "document", "left").unionByName(
             blank, allowMissingColumns=True
         )
@@ -131,30 +151,82 @@ def _sign(
         )
 
 
-def _visits(entries: DataFrame, forest: MinHashForest, store: Store) -> DataFrame:
-    """For each `entry` that shares a subtree: its `block`, and all `blocks` in its subtrees."""
+def _homes(entries: DataFrame, forest: MinHashForest, store: Store) -> DataFrame:
+    """For each `entry` that shares `subtrees`: the largest as its `home`, and its own `weight`."""
     prefix = F.shiftrightunsigned("path", LABEL_BITS * (DEPTH - forest.shortest_prefix))
-    leaves = entries.select("entry", "size", F.posexplode("paths").alias("tree", "path")).select(
+    size = F.greatest("size", F.lit(SHINGLES_PER_BLOCK // ENTRIES_PER_BLOCK)).alias("size")
+    leaves = entries.select("entry", size, F.posexplode("paths").alias("tree", "path")).select(
         "entry", "size", F.xxhash64("tree", prefix).alias("subtree")
     )
-    weight = F.sum(F.greatest("size", F.lit(SHINGLES_PER_BLOCK // ENTRIES_PER_BLOCK)))
-    subtrees = leaves.groupBy("subtree").agg(F.count("*").alias("n"), weight.alias("weight"))
+    subtrees = leaves.groupBy("subtree").agg(F.count("*").alias("n"), F.sum("size").alias("weight"))
     shared = store(subtrees.where("n > 1").drop("n"), "subtrees")
 
     homes = spread_join(leaves, shared, ["subtree"], "entry").groupBy("entry").agg(
+        F.max("size").alias("weight"),
         F.max(F.struct("weight", "subtree")).alias("home"),
         F.collect_list("subtree").alias("subtrees"),
     )
-    part = F.pmod(F.xxhash64("entry"), F.ceil(F.col("home.weight") / SHINGLES_PER_BLOCK))
-    block = F.xxhash64("home.subtree", part).alias("block")
-    placed = store(homes.select("entry", block, F.explode("subtrees").alias("subtree")), "blocks")
-
-    present = placed.groupBy("subtree").agg(F.collect_set("block").alias("blocks"))
-    met = spread_join(placed, store(present, "present"), ["subtree"], "entry")
+    return store(homes.withColumn("crowd", F.lit(NO_CROWD).cast("long")), "homes")
+
+
+def _in_blocks(homes: DataFrame, store: Store) -> DataFrame:
+    """Add `block`: the `part`, of bounded size, of the entries with one home and crowd."""
+    n_parts = F.ceil(F.sum("weight") / SHINGLES_PER_BLOCK).alias("n_parts")
+    split = store(homes.groupBy("home", "crowd").agg(n_parts).where("n_parts > 1"), "parts")
+    sized = spread_join(homes, split, ["home", "crowd"], "entry", "left").fillna({"n_parts": 1})
+    dealt = sized.withColumn("part", F.pmod(F.xxhash64("entry"), "n_parts"))
+    return store(dealt.withColumn("block", F.xxhash64("home", "crowd", "part")), "blocks")
+
+
+def _visits(placed: DataFrame, store: Store) -> DataFrame:
+    """For each `entry`: its `block`, and all `blocks` in its subtrees but those of its crowd."""
+    leaves = placed.select("entry", "block", "crowd", F.explode("subtrees").alias("subtree"))
+    present = leaves.groupBy("subtree").agg(F.collect_set(F.struct("block", "crowd")).alias("all"))
+    crowd = F.col("crowd")
+    strangers = F.filter("all", lambda other: (crowd == NO_CROWD) | (other.crowd != crowd))
+    wanted = present.withColumn("crowd", F.explode(F.array_distinct("all.crowd"))).select(
+        "subtree", "crowd", strangers["block"].alias("blocks")
+    )
+    wanted = store(wanted.where(F.size("blocks") > 0), "strangers")
+    met = spread_join(leaves, wanted, ["subtree", "crowd"], "entry")
     blocks = F.array_distinct(F.flatten(F.collect_list("blocks")))
     return met.groupBy("entry", "block").agg(blocks.alias("blocks"))
 
 
+def _visits_along_a_tree(placed: DataFrame) -> DataFrame:
+    """As `_visits`, but a block meets only its parent and its children.
+
+    The parts of a home form a binary tree, whose root hangs from that of the largest home that has
+    an entry in the same subtree.
+    """
+    leaves = placed.select("home", F.explode("subtrees").alias("subtree"))
+    largest = leaves.groupBy("subtree").agg(F.max("home").alias("largest"))
+    blocks = placed.select("home", "home.subtree", "crowd", "part", "block").distinct()
+    tops = blocks.where("part = 0").join(largest, "subtree")
+    edges = tops.select("block", F.xxhash64("largest", "crowd", "part").alias("other")).union(
+        blocks.where("part > 0").select("block", F.expr("xxhash64(home, crowd, (part - 1) div 2)"))
+    )
+    both_ways = edges.union(edges.select("other", "block"))
+    partners = both_ways.groupBy("block").agg(F.collect_set("other").alias("blocks"))
+    return placed.select("entry", "block").join(partners, "block")
+
+
+def _with_crowds(homes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """Set `crowd` for the entries that these links connect into more than a block."""
+    rooted = store(_with_roots(homes, links), "connected")
+    sizes = rooted.groupBy("root").agg(F.sum("weight").alias("total"))
+    large = store(sizes.where(F.col("total") > SHINGLES_PER_BLOCK), "crowds")
+    marked = spread_join(rooted, large, ["root"], "entry", "left")
+    return marked.withColumn("crowd", F.nvl2("total", "root", "crowd")).drop("root", "total")
+
+
+def _with_roots(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `root`, the least `entry` that a chain of links leads to."""
+    edges = links.where(F.col("entry") != F.col("root")).select("entry", "root")
+    roots = connected_components(edges).toDF("entry", "root")
+    return entries.join(roots, "entry", "left").withColumn("root", F.coalesce("root", "entry"))
+
+
 def _tiles(texts: DataFrame, entries: DataFrame, visits: DataFrame, store: Store) -> DataFrame:
     """Each visiting entry with its text, once for every `tile`, a pair of blocks, that needs it."""
     wanted = entries.select("entry", "document", "paths", "n_copies").join(visits, "entry")
@@ -212,18 +284,14 @@ def _roots(is_link: np.ndarray) -> np.ndarray:
 
 def _grouped_entries(entries: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """By `fingerprint`, the class and links of every entry that has a copy or a link."""
-    edges = links.where(F.col("entry") != F.col("root")).select("entry", "root")
-    roots = connected_components(edges).toDF("entry", "root")
     degrees = links.groupBy("entry").agg(F.sum("n_links").alias("n_links"))
-    members = (
+    linked = (
         entries.join(degrees, "entry", "left")
         .withColumn("n_links", F.zeroifnull("n_links") + F.col("n_copies") - 1)
         .where("n_links > 0")
-        .join(roots, "entry", "left")
-        .withColumn("root", F.coalesce("root", "entry"))
-        .select("fingerprint", "document", "least_id", "n_links", "root")
+        .select("entry", "fingerprint", "document", "least_id", "n_links")
     )
-    members = store(members, "members")
+    members = store(_with_roots(linked, links).drop("entry"), "members")
     classes = members.groupBy("root").agg(
         F.min("least_id").alias("class_id"), F.min("document").alias("first")
     )

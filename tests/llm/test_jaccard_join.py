@@ -12,7 +12,7 @@ from lauter.llm.minhash_forest import MinHashForest
 from lauter.llm.shingles import shingle_sets
 from lauter.operators import components
 from tests.llm.samples import prose, reworded, sample_rows, table_of
-from tests.support import rows
+from tests.support import rows, values
 
 LONG_TEXT = prose(9, 120_000)
 ODD_ROWS = [
@@ -63,6 +63,28 @@ def test_groups_that_span_many_tiles_lose_no_link(spark, as_if_large, monkeypatc
     assert rows(jaccard_join(table_of(spark, records))) == by_brute_force(records)
 
 
+def test_skipping_the_pairs_within_crowds_changes_no_class(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joining, "SHINGLES_PER_BLOCK", 600)
+    records = tangled_corpus()
+    firsts = sorted({class_id for _, class_id, _ in by_brute_force(records)})
+    assert values(drop_near_duplicates(table_of(spark, records)), "doc_id") == firsts
+
+
+def test_a_crowd_of_a_hundred_blocks_sends_each_text_to_few_tiles(spark, monkeypatch):
+    tiles, n_sent = joining._tiles, []
+
+    def counted_tiles(*arguments):
+        sent = tiles(*arguments)
+        n_sent.append(sent.count())
+        return sent
+
+    monkeypatch.setattr(joining, "_tiles", counted_tiles)
+    monkeypatch.setattr(joining, "SHINGLES_PER_BLOCK", 1_500)
+    records = [(doc_id, reworded(prose(0, 150), 1, doc_id)) for doc_id in range(1_000)]
+    assert values(drop_near_duplicates(table_of(spark, records)), "doc_id") == [0]
+    assert sum(n_sent) < 4 * len(records)
+
+
 def test_another_threshold_and_width(spark):
     records = tangled_corpus()
     result = jaccard_join(table_of(spark, records), threshold=0.6, shingle_words=2)
