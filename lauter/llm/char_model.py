@@ -1,7 +1,8 @@
 """A character language model of the plain words in a corpus.
 
-It counts the five-character sequences within words, over all documents. Counts are kept in a hash
-table of fixed size, so the model takes 8 MB however large the corpus is.
+It counts the five-character sequences within words, over all documents. Every count is kept under
+its own key, so a sequence that was never seen counts as 0, and the model grows with the number of
+distinct sequences.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.frames import on_all_cores
-from lauter.llm.arrays import code_points, ranges, small_batches, split_words
+from lauter.llm.arrays import code_points, offsets_of, ranges, scrambled, small_batches, split_words
 
 # A sequence is packed into one integer, with its last symbol in the lowest bits. With 0 in that
 # place, it stands for a context followed by any symbol.
@@ -26,7 +27,6 @@ SYMBOL_MASK, CONTEXT_MASK = ORDER_MASKS[0], ORDER_MASKS[-2]
 BOUNDARY, DIGIT, FIRST_LETTER = 1, 2, 3
 WORD_START = sum(BOUNDARY << SYMBOL_BITS * n for n in range(ORDER - 1))
 
-TABLE_SIZE = 2_097_143
 # The estimate from the next shorter context weighs as much as this many sightings.
 SMOOTHING = 8.0
 UNSEEN_CHANCE = 0.01
@@ -37,16 +37,43 @@ SLICES_COUNTED_TOGETHER = 8
 WORDS_PER_STEP = 32_768
 
 
-def count_characters(docs: DataFrame) -> np.ndarray:
+class CountTable:
+    """The counts of distinct keys, in 24 to 32 bytes a key.
+
+    Keys are scrambled one to one and sorted, so their leading bits tell where to start looking.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        keys, n_bits = scrambled(keys), max(len(keys).bit_length(), 1)
+        order = np.argsort(keys)
+        self._shift = np.uint64(64 - n_bits)
+        self._starts = offsets_of(np.bincount(self._buckets(keys), minlength=1 << n_bits))
+        # A last key that no other exceeds ends every search.
+        self._keys = np.append(keys[order], ~np.uint64(0))
+        self._counts = np.append(counts[order], 0)
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key, or 0 if it has none."""
+        keys = scrambled(keys)
+        at = self._starts.take(self._buckets(keys))
+        behind = np.flatnonzero(self._keys.take(at) < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._keys.take(at[behind]) < keys[behind]]
+        return self._counts.take(at) * (self._keys.take(at) == keys)
+
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> self._shift).view(np.int64)
+
+
+def count_characters(docs: DataFrame) -> CountTable:
     """The model's table, from every word of `text` that is all letters or all digits."""
     counted = on_all_cores(docs.select("text")).mapInArrow(_count_sequences, "gram long, n long")
     totals = counted.groupBy("gram").agg(F.sum("n").alias("n"))
     masks = [*ORDER_MASKS, *(mask & ~SYMBOL_MASK for mask in ORDER_MASKS)]
-    slots = F.array(*[F.col("gram").bitwiseAND(mask) % TABLE_SIZE for mask in masks])
-    filled = totals.select(F.explode(slots).alias("slot"), "n").groupBy("slot").sum("n").toArrow()
-    table = np.zeros(TABLE_SIZE, np.float32)
-    table[filled[0].to_numpy()] = filled[1].to_numpy()
-    return table
+    keys = F.array(*[F.col("gram").bitwiseAND(mask) for mask in masks])
+    counts = totals.select(F.explode(keys).alias("key"), "n").groupBy("key").sum("n").toArrow()
+    return CountTable(counts[0].to_numpy(), counts[1].to_numpy())
 
 
 def symbols_of(points: np.ndarray) -> np.ndarray:
@@ -57,15 +84,16 @@ def symbols_of(points: np.ndarray) -> np.ndarray:
     return symbols
 
 
-def surprise(table: np.ndarray, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+def surprise(table: CountTable, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The negative logarithm of the chance that each symbol follows its context."""
-    grams = contexts << SYMBOL_BITS | symbols
+    asked = pa.array(contexts << SYMBOL_BITS | symbols).dictionary_encode()
+    grams = asked.dictionary.to_numpy()
     chance = np.full(len(grams), UNSEEN_CHANCE)
     for mask in ORDER_MASKS:
-        n_context = _look_up(table, grams & (mask & ~SYMBOL_MASK))
-        n_gram = np.minimum(_look_up(table, grams & mask), n_context)
+        n_context = table.look_up(grams & (mask & ~SYMBOL_MASK))
+        n_gram = table.look_up(grams & mask)
         chance = (n_gram + SMOOTHING * chance) / (n_context + SMOOTHING)
-    return -np.log(np.maximum(chance, MIN_CHANCE))
+    return -np.log(np.maximum(chance, MIN_CHANCE))[asked.indices.to_numpy()]
 
 
 def advanced(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -74,11 +102,6 @@ def advanced(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols == BOUNDARY, WORD_START, longer)
 
 
-def _look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    # NumPy divides by a constant much faster than it takes the remainder.
-    return table.take(keys - keys // TABLE_SIZE * TABLE_SIZE)
-
-
 def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counted = map(_word_counts, small_batches(batches, "text"))
     for parts in batched(counted, SLICES_COUNTED_TOGETHER):

@@ -23,7 +23,15 @@ from lauter.llm.arrays import (
     scrambled,
     split_words,
 )
-from lauter.llm.char_model import BOUNDARY, SYMBOL_MASK, WORD_START, advanced, surprise, symbols_of
+from lauter.llm.char_model import (
+    BOUNDARY,
+    SYMBOL_MASK,
+    WORD_START,
+    CountTable,
+    advanced,
+    surprise,
+    symbols_of,
+)
 
 # Characters that are written in place of letters: digits, signs, and Cyrillic look-alikes.
 STAND_INS = {
@@ -63,7 +71,7 @@ class Lattices(NamedTuple):
 class Restorer:
     """Restores texts under the `table` of a character model, decoding no word twice."""
 
-    def __init__(self, table: np.ndarray):
+    def __init__(self, table: CountTable):
         self._decode = Remembering(partial(decode, table=table), pa.string(), WORDS_PER_DECODING)
 
     def restore(self, texts: pa.Array) -> Words:
@@ -77,7 +85,7 @@ class Restorer:
         return Words(readings.vocabulary, ids, text_no, len(texts))
 
 
-def decode(spans: pa.Array, table: np.ndarray) -> pa.Array:
+def decode(spans: pa.Array, table: CountTable) -> pa.Array:
     """The cheapest reading of each lower-case string."""
     points, offsets = code_points(spans)
     lattices = _lattices(points)
@@ -137,7 +145,7 @@ def _lattices(points: np.ndarray) -> Lattices:
 
 
 def _viterbi(
-    lattices: Lattices, starts: np.ndarray, ends: np.ndarray, table: np.ndarray
+    lattices: Lattices, starts: np.ndarray, ends: np.ndarray, table: CountTable
 ) -> np.ndarray:
     """For each written character between a start and its end, what the best path reads it as."""
     at, context, cost = starts, np.full(len(starts), WORD_START), np.zeros(len(starts))
@@ -165,7 +173,7 @@ def _viterbi(
 
 
 def _extensions(
-    lattices: Lattices, at: np.ndarray, context: np.ndarray, table: np.ndarray
+    lattices: Lattices, at: np.ndarray, context: np.ndarray, table: CountTable
 ) -> tuple[np.ndarray, ...]:
     """Every way to read each path's next character: the path, code point, new context and cost."""
     origin = np.repeat(np.arange(len(at)), lattices.n_arcs[at])

@@ -81,7 +81,7 @@ class _Sightings(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model. It broadcasts at most 8 MB of counts and `MAX_FEATURES` features."""
+    """A fitted model. It broadcasts the corpus's character counts and the examples' lexicon."""
 
     characters: Broadcast
     lexicon: Broadcast

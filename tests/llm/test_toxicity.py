@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,11 @@ DISGUISES = {
 }
 
 
+def random_words(seed, n_words, length):
+    rng = random.Random(seed)
+    return ["".join(rng.choices(ascii_lowercase, k=length)) for _ in range(n_words)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng, docs, labels = random.Random(0), [], []
@@ -48,6 +54,21 @@ def test_disguises_are_undone_and_plain_words_left_alone(spark, model):
     assert dict(docs.select("text", model.restored("text")).collect()) == cases
 
 
+def test_disguises_are_undone_among_millions_of_unrelated_words(spark):
+    texts = [f"{prose(n, 60)} {' '.join(INSULTS)} {n}" for n in range(40)]
+    texts += [" ".join(random_words(n, 10_000, 6)) for n in range(200)]
+    table = char_model.count_characters(table_of(spark, list(enumerate(texts))))
+    restored = deobfuscation.Restorer(table).restore(pa.array(list(DISGUISES))).joined()
+    assert dict(zip(DISGUISES, restored.to_pylist())) == DISGUISES
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 100_000])
+def test_a_key_reads_its_own_count_and_an_unseen_one_none(n_keys):
+    keys, counts = np.arange(2 * n_keys + 1) << char_model.SYMBOL_BITS, np.arange(n_keys) + 2**40
+    table = char_model.CountTable(keys[:n_keys], counts)
+    assert table.look_up(keys).tolist() == [*counts, *[0] * (n_keys + 1)]
+
+
 def test_the_decoder_finds_the_cheapest_of_all_paths(model):
     table, rng = model.characters.value, random.Random(1)
 
