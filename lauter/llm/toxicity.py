@@ -45,7 +45,6 @@ FULL_WEIGHT_WORDS = 400
 # A lean is measured as if the feature had this many more sightings of average toxicity.
 NEUTRAL_SIGHTINGS = 20
 MIN_SIGHTINGS = 8
-MAX_FEATURES = 200_000
 
 N_STRONGEST = 3
 N_SIGNALS = N_STRONGEST + 4
@@ -183,12 +182,7 @@ def _count_lexicon(examples: DataFrame) -> Lexicon:
     counts = partial_counts.groupBy("feature").agg(*sums)
     in_toxic, in_clean = F.col("n_toxic"), F.col("n_clean")
     may_be_marker = (in_toxic > 1) & (F.col("evidence") > 0)
-    found = (
-        counts.where(may_be_marker | (in_toxic + in_clean >= MIN_SIGHTINGS))
-        .orderBy(may_be_marker.desc(), (in_toxic + in_clean).desc(), "feature")
-        .limit(MAX_FEATURES)
-        .toArrow()
-    )
+    found = counts.where(may_be_marker | (in_toxic + in_clean >= MIN_SIGHTINGS)).toArrow()
     return Lexicon(*(column.to_numpy() for column in found.columns), *totals)
 
 

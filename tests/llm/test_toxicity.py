@@ -10,7 +10,7 @@ import pytest
 
 from lauter.llm import char_model, deobfuscation, queries
 from lauter.llm.deobfuscation import DOUBLING_COST
-from lauter.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from lauter.llm.toxicity import STEM_LENGTHS, Lexicon, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.samples import prose, sample_rows, table_of
 from tests.support import frame, rows, values
 
@@ -132,6 +132,16 @@ def test_a_stem_is_learnt_from_few_texts_that_each_use_several_of_its_forms(spar
     assert values(drop_toxic(unseen, learnt), "doc_id") == list(range(200, 210, 2))
 
 
+def test_the_lexicon_holds_every_word_and_stem_that_is_seen_often_enough(spark):
+    rng = random.Random(3)
+    # No word repeats a letter, so each is restored as it is written.
+    words = ["".join(rng.sample(ascii_lowercase, 9)) for _ in range(60_000)]
+    docs = table_of(spark, [(n, " ".join(rng.sample(words, len(words)))) for n in range(10)])
+    learnt = fit_toxicity(docs, frame(spark, [(n, int(n == 0)) for n in range(10)], LABELS))
+    n_features = sum(len({word[:length] for word in words}) for length in (None, *STEM_LENGTHS))
+    assert len(Lexicon(*learnt.lexicon.value).features) == n_features
+
+
 def test_examples_without_words_teach_nothing(spark):
     docs = table_of(spark, [(1, ""), (2, None), (3, "?!")])
     learnt = fit_toxicity(docs, frame(spark, [(1, 0), (2, 0), (3, 0)], LABELS))
