@@ -26,17 +26,14 @@ STANDARD_ERRORS = 2.5
 
 
 def find_personal_data(
-    docs: DataFrame,
-    seeds: DataFrame | None = None,
-    min_confidence: float = 0.5,
-    max_passes: int = 4,
+    docs: DataFrame, seeds: DataFrame | None = None, min_confidence: float = 0.5
 ) -> DataFrame:
     """For each row: `doc_id` and its `spans`, in the order in which they start.
 
     A span has `start` and `end` in code points, the end excluded, a `kind`, a `confidence`, and
     whether it was found `by_rule`. What patterns add never overlaps what rules find. `seeds` may
     add known identifiers as `value` and `kind`, also of further kinds. Patterns count from
-    `min_confidence` on, and scoring stops when it finds nothing new or after `max_passes`.
+    `min_confidence` on, and scoring goes on until it finds nothing new.
 
     A null or empty text has no spans, and a long one is searched to its end. Every row gets a row,
     be it a repeat or without an id, but repeats lend a pattern no weight. If two kinds tie for an
@@ -47,7 +44,7 @@ def find_personal_data(
         rows = texts.mapInArrow(_extract, f"doc_id long, mentions {MENTIONS}")
         rows = store(rows.withColumn("row_no", F.monotonically_increasing_id()), "mentions")
         mentions = rows.select("row_no", F.inline("mentions"))
-        known = _bootstrap(mentions, seeds, min_confidence, max_passes, store)
+        known = _bootstrap(mentions, seeds, min_confidence, store)
 
         unknown = mentions.where(F.col("kind").isNull()).drop("kind")
         discovered = spread_join(unknown, known, ["value"], "row_no")
@@ -112,11 +109,7 @@ def _as_spans(mentions: DataFrame, by_rule: bool) -> DataFrame:
 
 
 def _bootstrap(
-    mentions: DataFrame,
-    seeds: DataFrame | None,
-    min_confidence: float,
-    max_passes: int,
-    store: Store,
+    mentions: DataFrame, seeds: DataFrame | None, min_confidence: float, store: Store
 ) -> DataFrame:
     """Every `value` that is a seed or has been discovered, with its `kind` and `confidence`."""
     sightings = mentions.select("value", F.explode("patterns").alias("pattern"))
@@ -125,16 +118,18 @@ def _bootstrap(
     if seeds is not None:
         certain = certain.union(seeds.select("value", "kind"))
     known = store(_likeliest_kind(certain.dropna().withColumn("confidence", F.lit(1.0))), "seeds")
-    for _ in range(max_passes):
-        graph = store(spread_join(edges, known, ["value"], "pattern", "left"), "graph")
-        trusted = _scored_patterns(graph).where(F.col("confidence") >= min_confidence)
-        open_edges = graph.where(F.col("kind").isNull()).select("value", "pattern")
-        pointed_to = spread_join(open_edges, store(trusted, "patterns"), ["pattern"], "value")
-        discovered = store(_likeliest_kind(pointed_to), "discovered")
+    # Each pass but the last leaves fewer values unknown, so the loop ends.
+    while True:
+        with scratch_tables(mentions.sparkSession) as for_pass:
+            graph = for_pass(spread_join(edges, known, ["value"], "pattern", "left"), "graph")
+            scored = _scored_patterns(graph)
+            trusted = for_pass(scored.where(F.col("confidence") >= min_confidence), "patterns")
+            open_edges = graph.where(F.col("kind").isNull()).select("value", "pattern")
+            pointed_to = spread_join(open_edges, trusted, ["pattern"], "value")
+            discovered = store(_likeliest_kind(pointed_to), "discovered")
         if discovered.isEmpty():
-            break
+            return known
         known = known.union(discovered)
-    return known
 
 
 def _likeliest_kind(votes: DataFrame) -> DataFrame:

@@ -66,6 +66,20 @@ def test_patterns_discover_identifiers_that_lead_to_further_patterns(spark, as_i
     }
 
 
+def test_a_long_chain_of_patterns_is_followed_to_its_end(spark):
+    words = ["badge", "pass", "permit", "ticket", "token", "voucher"]
+    anchors = [f"AB-{n}" for n in range(1000, 1030)]
+    links = [[f"AB-2{step}{n:02}" for n in range(10)] for step in range(len(words) + 1)]
+    # The anchors alone leave a pattern short of trust, so each waits for the link before it.
+    texts = [
+        f"{word} {value}"
+        for step, word in enumerate(words)
+        for value in anchors + links[step] + links[step + 1]
+    ]
+    seeds = frame(spark, [(v, "badge") for v in anchors + links[0]], "value string, kind string")
+    assert discoveries(spark, texts, seeds=seeds) == {text.split()[1]: "badge" for text in texts}
+
+
 def test_given_seeds_teach_a_new_kind_but_repeats_teach_nothing(spark):
     known = [(f"AB-{n}", "badge") for n in range(1000, 1020)]
     seeds = frame(spark, known, "value string, kind string")
