@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import batched, groupby
+from itertools import groupby
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lauter.operators.paging import PAGE_KEY, is_answered, last_responses, planned_pages, with_plan
-from lauter.session import n_cores
+from lauter.session import BYTES_PER_BATCH, SMALL_BATCHES, n_cores, requiring
 from lauter.sources.scratch import materialize, scratch_folder
 from lauter.sources.task_files import TaskFolder
 
@@ -178,7 +178,8 @@ def _fetch_lanes(
     tasks = n_cores(plans.sparkSession)
     queues = requests.repartition(tasks, "run_id", "lane").sortWithinPartitions(*PAGE_KEY)
     schema = StructType.fromDDL(f"run_id bigint, page bigint, {ANSWER}, paused boolean")
-    return materialize(_map_rows(queues, work_off, schema), "requests")
+    with requiring(plans.sparkSession, SMALL_BATCHES):
+        return materialize(_map_rows(queues, work_off, schema), "requests")
 
 
 def _fetch_lane(
@@ -211,7 +212,20 @@ def _map_rows(
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for answers in batched(work(rows), ANSWERS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
+        for answers in _in_batches(work(rows)):
+            yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
     return frame.mapInArrow(convert, schema.toNullable())
+
+
+def _in_batches(answers: Iterator[dict]) -> Iterator[list[dict]]:
+    """End a batch once it has enough answers or enough text, whichever comes first."""
+    batch, size = [], 0
+    for answer in answers:
+        batch.append(answer)
+        size += sum(len(value) for value in answer.values() if isinstance(value, str))
+        if len(batch) == ANSWERS_PER_BATCH or size >= BYTES_PER_BATCH:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
