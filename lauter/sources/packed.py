@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.session import SMALL_BATCHES, requiring
 from lauter.sources.storage import Folder
 from lauter.sources.task_files import TaskFolder, for_each_file
 
@@ -40,4 +41,5 @@ def unpack_files(files: DataFrame, root: str) -> None:
             yield batch.select(["path"])
 
     named = files.select(stored_path(F.col("path")).alias("path"), "content")
-    named.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    with requiring(files.sparkSession, SMALL_BATCHES):
+        named.mapInArrow(write, "path string").write.format("noop").mode("append").save()
