@@ -25,7 +25,7 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Non
     plan = materialize(_plan(table, target_bytes), "compaction")
     scattered = collect_contents(plan, "partition")
     rows = table.scan(scattered, table.head.schema)
-    arranged = _arranged(table, rows, plan) if scattered else rows
+    arranged = _arranged(table, rows, plan, target_bytes) if scattered else rows
     table.rewrite(scattered, arranged, "compact", cluster=False)
 
 
@@ -36,7 +36,7 @@ def _folder(table: VersionedTable) -> Column:
 
 
 def _plan(table: VersionedTable, target_bytes: int) -> DataFrame:
-    """The loads and partitions to merge, and the `_n_files` that each `_folder` of them gets."""
+    """The loads and partitions to merge, with each `_folder`'s `_bytes` and new `_n_files`."""
     partition = table.partition_name().alias("partition")
     sizes = (
         table.latest(stamped=True)
@@ -62,21 +62,44 @@ def _plan(table: VersionedTable, target_bytes: int) -> DataFrame:
         sizes.repartition("partition")
         .withColumn("has_small_files", has_small_files)
         .where("has_small_files")
-        .withColumns({"_n_files": needed, "shrinks": needed < files})
+        .withColumns({"_bytes": size, "_n_files": needed, "shrinks": needed < files})
         .withColumn("is_due", F.bool_or("shrinks").over(Window.partitionBy("partition")))
         .where("is_due")
-        .select(LOAD_VERSION, "partition", "_folder", "_n_files")
+        .select(LOAD_VERSION, "partition", "_folder", "_bytes", "_n_files")
     )
 
 
-def _arranged(table: VersionedTable, rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Deal the rows of each folder out to as many tasks as it gets files."""
-    large = plan.where(F.col("_n_files") > 1).select("_folder", "_n_files").distinct()
-    [n_large_files] = large.agg(F.zeroifnull(F.sum("_n_files"))).first()
+def _tasks(plan: DataFrame, target_bytes: int) -> DataFrame:
+    """The `_first_task` of each `_folder`, whose further files go to the tasks that follow it.
+
+    A large file has a task to itself. Small ones share tasks, up to `target_bytes` in each.
+    """
+    folders = plan.select("_folder", "_bytes", "_n_files").distinct()
+    per_core = F.sum("_bytes").over(Window.partitionBy()) / n_cores(plan.sparkSession)
+    share, n_files = F.col("share"), F.col("_n_files")
+    room = F.when(n_files > 1, n_files * share).otherwise(F.least("_bytes", share))
+    larger = Window.orderBy(F.desc("room"), "_folder").rowsBetween(Window.unboundedPreceding, -1)
+    first_task = F.floor(F.zeroifnull(F.sum("room").over(larger)) / share)
+    return (
+        folders.withColumn("share", F.ceil(F.least(per_core, F.lit(target_bytes / 2))))
+        .withColumn("room", room)
+        .select("_folder", "_n_files", first_task.alias("_first_task"))
+    )
+
+
+def _arranged(
+    table: VersionedTable, rows: DataFrame, plan: DataFrame, target_bytes: int
+) -> DataFrame:
+    """Deal the rows of each folder out to as many tasks as it gets files.
+
+    Tasks are chosen by number, since a hash would let several large files meet in one.
+    """
+    tasks = materialize(_tasks(plan, target_bytes), "compaction-tasks")
+    [n_tasks] = tasks.agg(F.max(F.col("_first_task") + F.col("_n_files"))).first()
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
+    task = F.col("_first_task") + F.pmod("_place", "_n_files")
     return (
-        spread_join(rows.select("*", _folder(table), place), large, ["_folder"], how="left")
-        .withColumn("_slot", F.pmod("_place", F.coalesce("_n_files", F.lit(1))))
-        .repartition(n_cores(table.spark) + n_large_files, "_folder", "_slot")
+        spread_join(rows.select("*", _folder(table), place), tasks, ["_folder"], how="left")
+        .repartitionById(n_tasks, task.cast("int"))
         .select(*map(quoted, rows.columns))
     )

@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +133,21 @@ def test_new_small_files_do_not_cause_a_large_one_to_be_rewritten(spark, lake):
         silver.write(spark.range(n_rows).withColumn("country", F.lit("X")), "append")
     compact(silver, target_bytes=100_000)
     assert Counter(values(silver.latest(stamped=True), "load_version")) == {0: 20_000, 3: 5}
+
+
+def test_no_task_of_a_compaction_takes_more_than_a_full_file(spark, lake):
+    silver, n_countries = lake.silver(), 4 * spark.sparkContext.defaultParallelism
+    country = F.nullif(F.col("id") % n_countries, F.lit(0)).cast("string")
+    for _ in range(2):
+        silver.write(spark.range(10 * n_countries).withColumn("country", country), "append")
+    before, sizes, taken = data_files(silver.path), Counter(), Counter()
+    for file in (Path(silver.path, name) for name in before):
+        sizes[file.parent.name] += file.stat().st_size
+    target_bytes = 3 * max(sizes.values())
+    compact(silver, target_bytes)
+    written = [Path(name) for name in data_files(silver.path) - before]
+    for file in written:
+        taken[file.name.split("-")[1]] += sizes[file.parent.name]
+    assert len(taken) < len(written) == n_countries
+    assert max(taken.values()) <= target_bytes
+    assert rows(silver.read(2)) == rows(silver.read(1))
