@@ -1,6 +1,7 @@
 """Following each brewery from one gold group to another, in a stream's state."""
 
 import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,11 +17,16 @@ from lauter.operators.latest import with_id
 # The code that tasks run travels with them, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-NEWEST_ROW = "day int, record_no bigint, group string"
+# A call into Python costs far more than a row, so ids share an entry of the state by their hash.
+# Checkpoints depend on this number.
+STATE_BUCKETS = 16_384
+NEWEST_ROWS = "id array<string>, day array<int>, record_no array<bigint>, group array<string>"
+# A row that lacks its date or number is older than any that has one.
+OLDEST = {"day": -(2**31), "record_no": -(2**63)}
 
 
 def group_moves(listings: DataFrame) -> DataFrame:
-    """`n_breweries` of 1 for each group that an id enters, and of -1 for each that it leaves."""
+    """Rows whose `n_breweries` add up to the ids that enter a group, less those that leave."""
     rows = with_id(listings).select(
         "id",
         F.unix_date("extracted_at").alias("day"),
@@ -28,10 +34,12 @@ def group_moves(listings: DataFrame) -> DataFrame:
         F.to_json(F.array(*GOLD_KEYS)).alias("group"),
     )
     moves = (
-        rows.mapInArrow(_newest_in_each_batch, rows.schema)
-        .groupBy("id")
+        rows.fillna(OLDEST)
+        .mapInArrow(_newest_in_each_batch, rows.schema)
+        .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(STATE_BUCKETS)))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _move, "group string, n bigint", NEWEST_ROW, "update", GroupStateTimeout.NoTimeout
+            _move, "group string, n bigint", NEWEST_ROWS, "update", GroupStateTimeout.NoTimeout
         )
     )
     group = F.from_json("group", "array<string>")
@@ -47,12 +55,19 @@ def _newest_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _move(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = (row for part in parts for row in zip(part["day"], part["record_no"], part["group"]))
-    newest, known = max(rows), state.getOption
-    if known is None:
-        state.update(newest)
-        yield pd.DataFrame({"group": [newest[-1]], "n": [1]})
-    elif newest > known:
-        state.update(newest)
-        if newest[-1] != known[-1]:
-            yield pd.DataFrame({"group": [newest[-1], known[-1]], "n": [1, -1]})
+    """Note the newest row of each id in a bucket, and report the groups whose size has changed."""
+    ids, *fields = state.getOption or [[]]
+    newest, moves = dict(zip(ids, zip(*fields))), Counter()
+    for part in parts:
+        ids, *fields = (part[name].tolist() for name in ("id", "day", "record_no", "group"))
+        for brewery, row in zip(ids, zip(*fields)):
+            known = newest.get(brewery)
+            if known is None or row > known:
+                newest[brewery] = row
+                moves[row[-1]] += 1
+                if known:
+                    moves[known[-1]] -= 1
+    if moves:
+        state.update((list(newest), *map(list, zip(*newest.values()))))
+    if changed := {group: n for group, n in moves.items() if n}:
+        yield pd.DataFrame({"group": list(changed), "n": list(changed.values())})

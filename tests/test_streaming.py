@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from lauter import Lake
 from lauter.queries import streams
 from lauter.sources.inputs import stream_input
-from lauter.streaming import batches, layers, monitoring
+from lauter.streaming import batches, layers, monitoring, moves
 from tests import awkward_tables
 from tests.support import (
     MON,
@@ -147,6 +147,30 @@ def test_a_running_stream_moves_a_brewery_and_removes_its_emptied_group(spark, l
         query.stop()
 
 
+def test_ids_that_share_a_state_entry_move_on_their_own(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(moves, "STATE_BUCKETS", 3, raising=False)
+    chance = random.Random(7)
+    records = [
+        listing(
+            record_no,
+            chance.choice([MON, TUE]),
+            id=chance.choice([None, "", *map(str, range(100))]),
+            brewery_type=chance.choice([None, "micro", "closed"]),
+            country=chance.choice([None, "", "X", "x"]),
+        )
+        for record_no in range(600)
+    ]
+    records += [*records[:50], listing(600, id="1") | {"extracted_at": None}]
+    chance.shuffle(records)
+    for number in range(N_DELIVERIES):
+        deliver(tmp_path, "listings", records[number::N_DELIVERIES])
+        query = layers.count_current(lake, stream_input(spark, tmp_path, "listings"))
+        query.awaitTermination()
+        counts = layers.current_counts_table(lake).latest()
+        assert_matches_sql(counts, tmp_path, streams.CURRENT_COUNTS_SQL)
+        assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 3
+
+
 def test_raw_files_load_once_whenever_they_land(spark, lake):
     put_file(lake, TUE, "a.json", [{"id": "a"}, {"id": "a", "extra": [1]}])
     put_file(lake, TUE, "old/stray.json", [{"id": "stray"}])
