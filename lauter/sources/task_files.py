@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.frames import small_frame
-from lauter.session import n_cores
+from lauter.session import BYTES_PER_BATCH, n_cores
 from lauter.sources.storage import Folder
 
 # The code that tasks run travels with them, so executors needn't have this package installed.
@@ -26,7 +26,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A folder that is still to be listed has a null size.
 LISTING = "path string, size bigint, modified_ns bigint"
 LEVELS_BEFORE_DEALING_OUT = 2
-BYTES_PER_BATCH = 16 << 20
 FILES_AT_ONCE = 8
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from lauter.sources import packed
+from lauter.sources import packed, task_files
+from tests.support import arrow_table
 
 FILE_BYTES = 500_000
 
@@ -18,3 +19,14 @@ def test_packed_files_are_restored_a_few_at_a_time(spark, tmp_path, monkeypatch)
     packed.unpack_files(files, str(tmp_path))
     sizes = {file.name: file.stat().st_size for file in tmp_path.iterdir()}
     assert sizes == {str(n): FILE_BYTES for n in range(40)}
+
+
+def test_files_are_read_a_few_at_a_time(spark, tmp_path):
+    contents = {str(n): bytes([n]) * FILE_BYTES for n in range(43)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    wanted = arrow_table([(name, 0) for name in contents], "path string, start long, end long")
+    batches = list(task_files._read(str(tmp_path), wanted.to_batches()))
+    read = {row["path"]: row["content"] for batch in batches for row in batch.to_pylist()}
+    assert read == contents
+    assert max(map(len, batches)) < 8
