@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -27,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LISTING = "path string, size bigint, modified_ns bigint"
 LEVELS_BEFORE_DEALING_OUT = 2
 FILES_AT_ONCE = 8
+NAMES_PER_BATCH = 1_000
 
 
 class TaskFolder:
@@ -113,8 +115,8 @@ def _list(
     for batch in batches:
         yield batch.filter(batch["size"].is_valid())
         for name in batch["path"].filter(batch["size"].is_null()).to_pylist():
-            found = list(walk(name, folder.info(name), levels))
-            yield pa.RecordBatch.from_pylist(found, batch.schema)
+            for found in batched(walk(name, folder.info(name), levels), NAMES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(found), batch.schema)
 
 
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

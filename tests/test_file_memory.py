@@ -30,3 +30,13 @@ def test_files_are_read_a_few_at_a_time(spark, tmp_path):
     read = {row["path"]: row["content"] for batch in batches for row in batch.to_pylist()}
     assert read == contents
     assert max(map(len, batches)) < 8
+
+
+def test_a_crowded_folder_is_listed_in_several_batches(spark, tmp_path):
+    names = sorted(f"{n}.json" for n in range(2_500))
+    for name in names:
+        (tmp_path / name).touch()
+    root = arrow_table([("",)], task_files.LISTING)
+    batches = list(task_files._list(str(tmp_path), None, root.to_batches()))
+    assert sorted(name for batch in batches for name in batch["path"].to_pylist()) == names
+    assert max(map(len, batches)) <= 1_000
