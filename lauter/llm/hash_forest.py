Nearest neighbours: make the hash forest's search cheaper

Symptom: op3 (approximate_neighbours) took 1439 CPU seconds a GB, 1125 of them in Python, nearly all while searching a shard.
Evidence: A profile of the search showed scattered memory reads: about 40% went to fetching and scoring candidates as doubles, and 20% to binary searches over all trees at once, depth by depth.
Fix: Touch less memory in the same ascent. Float vectors stay floats, each tree is searched for several queries at once, and a candidate is scored in double precision unless a single-precision product with an error bound rules it out. Candidates, stopping rule and scores are unchanged.
Effect: at 0.6 GB of input CPU 405 -> 300 s, shuffle 0.31 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 13619 -> 5099 s, shuffle 24.97 -> 21.40 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.12 GB, longest task 194 -> 82 s, peak JVM execution memory of a task 592 -> 491 MB; with hot keys, at 0.6 GB of input CPU 313 -> 269 s, shuffle 0.25 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 170 -> 137 MB.

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,7 @@ from lauter.sources.scratch import materialize
 HASH_BITS = 32
 VECTORS_PER_SHARD = 65_536
 QUERIES_PER_BLOCK = 1_024
+QUERIES_PER_DESCENT = 32
 VECTORS_PER_PRODUCT = 512
 
 
@@ -73,12 +75,14 @@ def build_forest(embeddings: DataFrame, n_trees: int = 128, seed: int = 0) -> Ha
 
     Rows take no part if their id is null, or if their vector is null, zero or holds a null or
     non-finite component. Rows that share an id count once. Shorter vectors are taken to end in
-    zeros, and other columns are ignored.
+    zeros, and other columns are ignored. Vectors of floats are stored as such, others as doubles.
     """
     vectors = finite_vectors(embeddings).where(F.exists("vector", lambda x: x != 0))
+    kind = "float" if ("embedding", "array<float>") in embeddings.dtypes else "double"
+    vectors = vectors.withColumn("vector", F.col("vector").cast(f"array<{kind}>"))
     hashed = one_per_id(vectors).mapInArrow(
         partial(_hash_vectors, n_trees, seed),
-        "vec_id long, vector array<double>, hashes array<int>",
+        f"vec_id long, vector array<{kind}>, hashes array<int>",
     )
     return HashForest(materialize(hashed, "forest"), n_trees, seed)
 
@@ -121,36 +125,43 @@ class _Goal(NamedTuple):
 
 
 class _Shard:
-    """A shard's trees, as one sorted array of hash strings, each after its tree's number."""
+    """A shard's trees: for each, the sorted hash `strings` and the `rows` that have them."""
 
     def __init__(self, rows: pa.Table):
         self.ids, self.vectors = rows["vec_id"].to_numpy(), as_matrix(rows["vector"])
-        lengths = np.linalg.norm(self.vectors, axis=1)
+        lengths = np.sqrt(np.square(self.vectors, dtype=np.float64).sum(axis=1))
         self.shortest, self.longest = lengths.min(), lengths.max()
-        hashes = as_matrix(rows["hashes"]).view(np.uint32).T
-        self.trees = np.arange(len(hashes)) << HASH_BITS
-        orders = [np.argsort(tree).astype(np.int32) for tree in hashes]
-        strings = np.empty(hashes.shape, np.int64)
-        for tree, order in enumerate(orders):
-            strings[tree] = self.trees[tree] + hashes[tree, order]
-        self.strings, self.rows = strings.ravel(), np.concatenate(orders)
+        self.strings = as_matrix(rows["hashes"]).view(np.uint32).T.copy()
+        self.rows = np.empty(self.strings.shape, np.int32)
+        for tree, strings in enumerate(self.strings):
+            order = np.argsort(strings)
+            self.strings[tree], self.rows[tree] = strings[order], order
+
+    def descend(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, where its prefixes start and end in the flat `rows`, by depth and tree.
+
+        A tree is searched for all prefixes of several queries at once, while it is in the cache.
+        """
+        free_bits = (2 ** np.arange(HASH_BITS, -1, -1) - 1).astype(np.uint32)
+        for start in range(0, len(hashes), QUERIES_PER_DESCENT):
+            asked = hashes[start : start + QUERIES_PER_DESCENT].view(np.uint32)
+            lows, highs = np.empty((2, len(asked), len(self.strings), len(free_bits)), np.intp)
+            for tree, strings in enumerate(self.strings):
+                own, offset = asked[:, tree, None], tree * len(strings)
+                lows[:, tree] = offset + strings.searchsorted(own & ~free_bits)
+                highs[:, tree] = offset + strings.searchsorted(own | free_bits, "right")
+            yield from zip(lows.swapaxes(1, 2), highs.swapaxes(1, 2))
 
     def nearest(
-        self, query_id: int, vector: np.ndarray, hashes: np.ndarray, goal: _Goal
+        self, query_id: int, vector: np.ndarray, paths: tuple[np.ndarray, np.ndarray], goal: _Goal
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best `k` vectors that the ascent meets."""
-        strings, length = self.trees + hashes.view(np.uint32), np.linalg.norm(vector)
-        lows = highs = np.searchsorted(self.strings, strings)
-        seen, ids, scores = np.zeros(len(self.ids), np.int32), self.ids[:0], np.zeros(0)
-        for depth in range(self._longest_match(strings, lows), -1, -1):
-            span = 1 << HASH_BITS - depth
-            wider_lows = np.searchsorted(self.strings, strings & -span)
-            wider_highs = np.searchsorted(self.strings, (strings & -span) + span)
-            starts = np.concatenate([wider_lows, highs])
-            rows = self._unseen(starts, np.concatenate([lows, wider_highs]) - starts, seen)
-            rows = rows[self.ids[rows] != query_id]
-            lows, highs = wider_lows, wider_highs
-
+        """The ids and scores of the best `k` vectors that the ascent of a query's `paths` meets."""
+        length, is_new = np.linalg.norm(vector), self.ids != query_id
+        ids, scores = self.ids[:0], np.zeros(0)
+        for depth, starts, sizes in _ascent(*paths):
+            rows = self._unseen(starts, sizes, is_new)
+            if len(rows) > len(ids) == goal.k and self.vectors.dtype == np.float32:
+                rows = self._within_reach(rows, vector, length, scores[-1])
             scores = np.concatenate([scores, *self._scores(rows, vector)])
             ids, scores = _best(np.concatenate([ids, self.ids[rows]]), scores, goal.k)
             if len(ids) == goal.k:
@@ -158,28 +169,58 @@ class _Shard:
                     break
         return ids, scores
 
-    def _scores(self, rows: np.ndarray, vector: np.ndarray) -> Iterator[np.ndarray]:
-        """Inner products, a few at a time so that the gathered vectors stay in the cache."""
+    def _gathered(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """The vectors of some rows, a few at a time so that they stay in the cache."""
         for start in range(0, len(rows), VECTORS_PER_PRODUCT):
-            gathered = self.vectors.take(rows[start : start + VECTORS_PER_PRODUCT], axis=0)
-            yield np.einsum("ij,j->i", gathered, vector[: gathered.shape[1]])
+            yield self.vectors.take(rows[start : start + VECTORS_PER_PRODUCT], axis=0)
+
+    def _scores(self, rows: np.ndarray, vector: np.ndarray) -> Iterator[np.ndarray]:
+        """Inner products in double precision."""
+        for gathered in self._gathered(rows):
+            doubles = gathered.astype(np.float64, copy=False)
+            yield np.einsum("ij,j->i", doubles, vector[: gathered.shape[1]])
 
-    def _longest_match(self, strings: np.ndarray, places: np.ndarray) -> int:
-        neighbours = self.strings.take([places - 1, places], mode="clip")
-        return HASH_BITS - int((neighbours ^ strings).min()).bit_length()
+    def _within_reach(
+        self, rows: np.ndarray, vector: np.ndarray, length: float, least: float
+    ) -> np.ndarray:
+        """Leave out the rows whose product in single precision proves a score below `least`.
 
-    def _unseen(self, starts: np.ndarray, sizes: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        `error` bounds what rounding and underflow can cost. A product that overflows is no proof.
+        """
+        dimension, single = self.vectors.shape[1], np.finfo(np.float32)
+        with np.errstate(all="ignore"):
+            per_term = single.eps * length * self.longest + single.tiny * (1 + self.longest)
+            error, rounded = (dimension + 2) * per_term, vector[:dimension].astype(np.float32)
+            rough = np.concatenate([gathered.dot(rounded) for gathered in self._gathered(rows)])
+            return rows[~(np.isfinite(rough) & (rough < least - error))]
+
+    def _unseen(self, starts: np.ndarray, sizes: np.ndarray, is_new: np.ndarray) -> np.ndarray:
         """The rows in these stretches of the trees that are new, each once. Marks them as seen."""
-        rows = self.rows.take(ranges(starts, sizes)).astype(np.intp)
-        rows = rows.compress(seen.take(rows) == 0)
-        seen[rows] = stamps = np.arange(1, len(rows) + 1, dtype=np.int32)
-        return rows.compress(seen.take(rows) == stamps)
+        rows = np.sort(self.rows.take(ranges(starts, sizes))).astype(np.intp)
+        is_kept = is_new.take(rows)
+        is_kept[1:] &= rows[1:] != rows[:-1]
+        rows = rows.compress(is_kept)
+        is_new[rows] = False
+        return rows
 
     def _chance_found(self, score: float, query_length: float, depth: int) -> float:
         """The least chance that a vector with this score shares `depth` bits with the query."""
         cosine = score / (query_length * (self.longest if score > 0 else self.shortest))
         same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        return 1 - (1 - same_bit**depth) ** len(self.trees)
+        return 1 - (1 - same_bit**depth) ** len(self.strings)
+
+
+def _ascent(lows: np.ndarray, highs: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each step up the trees, the depth reached and the starts and sizes of what it adds.
+
+    The first step adds the longest match. Each goes on through the depths that add nothing more.
+    """
+    lows, highs = np.vstack([lows, lows[-1]]), np.vstack([highs, lows[-1]])
+    starts = np.hstack([lows[:-1], highs[1:]])
+    sizes = np.hstack([lows[1:], highs[:-1]]) - starts
+    adding = np.flatnonzero(sizes.any(axis=1)).tolist()
+    for depth, following in pairwise([*reversed(adding), -1]):
+        yield following + 1, starts[depth], sizes[depth]
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,9 +233,9 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 def _search_shard(goal: _Goal, vectors: pa.Table, queries: pa.Table) -> pa.Table:
     shard, query_ids = _Shard(vectors), queries["query_vec_id"].to_numpy()
-    asked = as_matrix(queries["query_vector"])
+    asked = as_matrix(queries["query_vector"]).astype(np.float64, copy=False)
     asked = np.pad(asked, [(0, 0), (0, max(0, shard.vectors.shape[1] - asked.shape[1]))])
-    each_query = zip(query_ids, asked, as_matrix(queries["query_hashes"]))
+    each_query = zip(query_ids, asked, shard.descend(as_matrix(queries["query_hashes"])))
     ids, scores = zip(*(shard.nearest(*query, goal) for query in each_query))
     return pa.table(
         {

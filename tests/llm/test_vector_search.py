@@ -1,4 +1,5 @@
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -101,6 +102,54 @@ def test_the_forest_of_odd_rows(spark):
     ]
 
 
+def by_plain_ascent(forest, every, k, recall):
+    """What a search finds if it takes one depth at a time and scores all that it meets exactly."""
+    ids, vectors, hashes = map(np.array, zip(*rows(forest.table)))
+    lengths, found = np.linalg.norm(vectors, axis=1), []
+    for query in np.flatnonzero(ids % every == 0):
+        scores = np.einsum("ij,j->i", vectors, vectors[query])
+        differences = (hashes ^ hashes[query]).astype(np.uint32).min(axis=1).astype(int)
+        order = np.lexsort((ids, -scores))
+        for depth in range(32, -1, -1):
+            best = order[(differences[order] >> 32 - depth == 0) & (order != query)][:k]
+            if len(best) == k:
+                length = lengths.max() if scores[best[-1]] > 0 else lengths.min()
+                angle = np.arccos(np.clip(scores[best[-1]] / (lengths[query] * length), -1, 1))
+                if 1 - (1 - (1 - angle / np.pi) ** depth) ** forest.n_trees >= recall:
+                    break
+        found += [(ids[query], rank, ids[at], scores[at]) for rank, at in enumerate(best, 1)]
+    return found
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-23, 1e20])
+def test_single_precision_loses_no_neighbour_to_rounding_underflow_or_overflow(spark, scale):
+    matrix = np.array([vector for _, vector in random_vectors(1_000, 0.0)])
+    matrix[2::5] = matrix[2] + 1e-7 * np.random.default_rng(1).normal(size=(200, 24))
+    vectors = table_of(spark, list(enumerate((scale * matrix).tolist())), EMBEDDINGS)
+    forest = build_forest(vectors, n_trees=16)
+    result = forest.search(vectors.where("vec_id % 21 = 0"), k=5, recall=0.8)
+    assert rows(result) == by_plain_ascent(forest, 21, 5, 0.8)
+
+
+def test_few_candidates_are_scored_in_double_precision(spark):
+    shard = build_forest(table_of(spark, random_vectors(3_000, 0.0)[::5], EMBEDDINGS)).table
+    asked = shard.where("vec_id < 50").toDF(*[f"query_{name}" for name in shard.columns])
+    scores = hash_forest._Shard._scores
+    with patch.object(hash_forest._Shard, "_scores", autospec=True, side_effect=scores) as scoring:
+        hash_forest._search_shard(hash_forest._Goal(5, 5, 0.99), shard.toArrow(), asked.toArrow())
+    assert sum(len(call.args[1]) for call in scoring.call_args_list) < 50 * asked.count()
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_the_forest_keeps_odd_rows_in_the_precision_that_they_came_in(spark, kind):
+    records = [*ODD_ROWS, (11, [0.1, 0.0]), (11, [0.3, 0.0])]
+    vectors = table_of(spark, records, f"vec_id bigint, embedding array<{kind}>")
+    forest, tenth = build_forest(vectors), float(np.float32(0.1)) if kind == "float" else 0.1
+    assert dict(forest.table.dtypes)["vector"] == f"array<{kind}>"
+    found = rows(forest.search(vectors.where("vec_id <= 6"), k=4), "rank", "vec_id", "score")
+    assert found == [(1, 7, 0.75), (2, 8, 0.75), (3, 10, 0.25), (4, 11, tenth)]
+
+
 def test_the_forest_of_the_sample(spark, sample_dir):
     records = sample_rows(sample_dir, "embeddings", "vec_id", "embedding")
     result = queries.approximate_neighbours(spark, sample_dir)
