@@ -102,9 +102,13 @@ def ingest(
     successes = outcomes.where(F.col("failure").isNull())
     described_by = [*RUN_ORDER, "checksum", "pages_planned"]
     extracts = lake.raw.landings.due(latest_rows(successes, EXTRACT_KEY, RUN_ORDER, described_by))
-    pages = spread_join(last_bodies(responses, ["body"]), extracts, ["run_id"], "page")
     log.info("Writing JSON to %s/raw", lake.root)
-    lake.raw.landings.land(pages.where(is_planned()))
+    if lake.raw.landings.index.head and extracts.isEmpty():
+        # No page is needed, but the last landing may have stopped before its files were in place.
+        lake.raw.landings.finish()
+    else:
+        pages = spread_join(last_bodies(responses, ["body"]), extracts, ["run_id"], "page")
+        lake.raw.landings.land(pages.where(is_planned()))
     log.info("Wrote JSON to %s/raw", lake.root)
 
     if causes := dict(outcomes.dropna(subset="failure").groupBy("failure").count().collect()):

@@ -3,6 +3,7 @@
 import logging
 import os
 from itertools import permutations
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,6 +17,7 @@ from lauter.plans.promote import oversized_table
 from lauter.plans.stage_log import read_entries
 from lauter.plans.status import bronze_errors, gold_errors
 from lauter.sources import raw
+from lauter.sources.landing import Landings
 from lauter.streaming.layers import raw_to_bronze
 from tests.support import (
     MON,
@@ -139,6 +141,16 @@ def test_a_late_file_is_reported_and_then_reloaded_into_compacted_tables(lake):
     assert values(lake.gold().latest(), "count_id") == [1, 2]
 
 
+def test_an_ingest_with_nothing_due_seeks_no_pages_but_finishes_a_stopped_landing(lake):
+    fetched = fetch_log(lake, 1, 1, ["a", "a", None])
+    with patch.object(Landings, "finish", side_effect=[None, Stop]), pytest.raises(Stop):
+        ingest(lake, *fetched)
+    assert lake.raw.landed().isEmpty()
+    with patch("lauter.plans.ingest.last_bodies", side_effect=AssertionError("sought pages")):
+        assert values(ingest(lake, *fetched), "n_records") == [3]
+    assert values(lake.raw.landed("struct<id:string>"), "record.id") == [None, "a", "a"]
+
+
 def test_an_overlong_partition_value_is_set_aside_and_blocks_no_date(lake):
     longest, too_long = "x" * 247, ["x" * 248, "é" * 150, "/" * 90]
     put_file(lake, MON, "a.json", [{"id": "a", "country": name} for name in (longest, *too_long)])
